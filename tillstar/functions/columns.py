@@ -1,10 +1,12 @@
-"""Small helpers for columns whose names or values are only known at run time."""
+"""Small helpers for columns and tables whose names or values are only known at run time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +56,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: T.StructType) -> DataFrame:
-    """A few rows as a table of constants, which needs no Python worker and whose size Spark knows."""
-    records = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
-    table = spark.range(1, numPartitions=1).select(one_row_each(records or [F.lit(None).cast(schema)]))
-    return table if rows else table.where(F.lit(False))
+    """A few rows as a table. They go through Arrow, so no Python worker is needed and Spark knows their size."""
+    columns = [pa.array([row[index] for row in rows]) for index in range(len(schema))]
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

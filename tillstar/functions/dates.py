@@ -61,6 +61,11 @@ def month_number(year: Column, month: Column) -> Column:
     return year * 12 + month - 1
 
 
+def month_of(day: Column) -> Column:
+    """The ``month_number`` of a day."""
+    return month_number(F.year(day), F.month(day))
+
+
 def month_label(number: Column) -> Column:
     """A ``month_number`` written as yyyy-MM."""
     return F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, F.lit(12)) + 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.schemas import MONEY_TOTAL
+
 
 def sales_count() -> Column:
     """The number of facts, null amounts included."""
@@ -16,6 +18,11 @@ def revenue() -> Column:
     return F.sum("total_amount").alias("revenue")
 
 
+def total_of(name: str) -> Column:
+    """The sum of a column of money subtotals, under the same name and type."""
+    return F.sum(name).cast(MONEY_TOTAL).alias(name)
+
+
 def avg_order_value() -> Column:
     """The mean amount. It divides the exact sum, so it does not depend on the order of the rows."""
     return F.try_divide(F.sum("total_amount").cast("double"), F.count("total_amount")).alias("avg_order_value")

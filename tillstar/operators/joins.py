@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillstar.sources.scratch import materialize
 
-# The most frequent keys are salted. Any other holds under 1/HOT_KEYS of the rows, and adaptive execution
-# splits its partition if that is still too much.
-HOT_KEYS = 128
+# Keys with at least this share of the rows are salted. Adaptive execution splits the partition of a rarer
+# key if that is still too much for one task.
+HOT_SHARE = 0.005
 SALTS_PER_PARTITION = 4
 MAX_SALTS = 8192
 
@@ -21,7 +21,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key. The rows joined to it have key columns of the same names."""
+    """A table with one or a few rows per key. The rows joined to it have key columns of the same names."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -43,18 +43,19 @@ def measured(df: DataFrame) -> DataFrame:
 def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
     """Add the columns of each lookup to the rows.
 
-    A lookup within the broadcast limit is broadcast. For a larger one, a pass over the key columns finds the
-    most frequent keys; their rows are spread over many tasks and their lookup rows repeated to match.
+    A lookup within the broadcast limit is broadcast. For larger ones, a single pass over the key columns
+    sketches the frequent keys; their rows are spread over many tasks and their lookup rows repeated to match.
     ``spread_by`` names columns that tell rows of one key apart. The salt is their hash, not a random
     number, so a task that is run again sends every row to the same place.
     """
-    joined = rows
-    for lookup in lookups:
-        if fits_broadcast(lookup.table):
-            joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how, lookup.nulls_match)
+    large = {index: lookup.keys for index, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
+    is_hot = dict(zip(large, _hot_key_tests(rows, list(large.values())))) if large else {}
+    for index, lookup in enumerate(lookups):
+        if index in large:
+            rows = _salted_join(rows, lookup, is_hot[index], spread_by)
         else:
-            joined = _salted_join(joined, lookup, _is_hot(rows, lookup.keys), spread_by)
-    return joined
+            rows = join_on(rows, F.broadcast(lookup.table), lookup.keys, lookup.how, lookup.nulls_match)
+    return rows
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
@@ -66,11 +67,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+    """For each set of key columns, a test that holds for its hot keys and for at most 1 / HOT_SHARE in all."""
     # The cast makes both sides hash alike, even if the lookup stores a key in another type.
-    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    heaviest = rows.groupBy(digest.alias("digest")).count().where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
-    return digest.isin([row.digest for row in heaviest])
+    digests = [F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]) for keys in key_sets]
+    hashed = rows.select(*[digest.alias(f"digest_{index}") for index, digest in enumerate(digests)])
+    frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()
+    return [digest.isin(hot) for digest, hot in zip(digests, frequent)]
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:

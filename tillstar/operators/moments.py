@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +21,44 @@ from tillstar.functions.columns import column, record
 # Up to here one aggregate per pair of columns still fits whole-stage code generation.
 MAX_COLUMNS_FOR_SUMS = 12
 
+Number = int | float | Decimal
+
 
 @dataclass(frozen=True)
 class Extent:
-    """Where a column's values lie. All three are None for a table without rows."""
+    """Where a column's values lie, the ends in the column's own type. All are None for a table without rows."""
 
-    low: float | None
+    low: Number | None
     mean: float | None
-    high: float | None
+    high: Number | None
 
     @property
     def varies(self) -> bool:
         """Whether the column is finite and not constant."""
-        return self.low is not None and self.low < self.high and math.isfinite(self.high - self.low)
+        return self.low is not None and self.low < self.high and math.isfinite(self.span)
 
     @property
     def span(self) -> float:
         """The distance from the smallest to the largest value."""
-        return self.high - self.low
+        return float(self.high - self.low)
 
     def normalise(self, value: Column) -> Column:
-        """The distance from the mean in units of the span; 0 throughout if the column does not vary."""
-        return (value - self.mean) / self.span if self.varies else F.lit(0.0)
+        """The distance from about the mean in units of the span; 0 throughout if the column does not vary."""
+        if not self.varies:
+            return F.lit(0.0)
+        # Whole numbers and decimals that are far from zero move towards it before a double can round them.
+        origin = self.low if abs(self.low) > self.span else 0
+        rest = min(max(self.mean - float(origin), float(self.low - origin)), float(self.high - origin))
+        return ((value - F.lit(origin)).cast("double") - rest) / self.span
 
 
 def extents(df: DataFrame) -> tuple[int, list[Extent]]:
     """The row count and each column's extent. The columns must be numeric and have no missing values."""
-    values = [column(name).cast("double") for name in df.columns]
-    figures = [record(low=F.min(value), mean=F.avg(value), high=F.max(value)) for value in values]
-    row_count, *found = df.agg(F.count("*"), *figures).collect()[0]
+    figures = [
+        record(low=F.min(value), mean=F.avg(value.cast("double")), high=F.max(value))
+        for value in map(column, df.columns)
+    ]
+    row_count, *found = df.agg(F.count("*"), *figures).first()
     return row_count, [Extent(*row) for row in found]
 
 
@@ -60,7 +70,7 @@ def cross_products(df: DataFrame, scales: list[Extent]) -> DataFrame:
     width = len(scales)
     normalised = df.select(
         *[
-            scale.normalise(column(name).cast("double")).alias(f"v{index}")
+            scale.normalise(column(name)).alias(f"v{index}")
             for index, (name, scale) in enumerate(zip(df.columns, scales))
         ],
         F.lit(1.0).alias(f"v{width}"),

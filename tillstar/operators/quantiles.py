@@ -20,6 +20,7 @@ from tillstar.operators.sketches import sketch_aggregate
 from tillstar.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+SUMMARY_FIGURES = ("value_count", "missing_count", "min_value", "q1", "median", "mean", "q3", "max_value")
 
 # The sketch is off by at most 1 / SKETCH_ACCURACY in rank, so the sketch's quantiles at p - BRACKET_MARGIN
 # and p + BRACKET_MARGIN enclose the true one once the margin is worth a few ranks more than that error.

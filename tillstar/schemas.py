@@ -1,21 +1,30 @@
-"""Declared schemas of the six warehouse tables and of the sales feed."""
+"""Names and declared schemas of the six warehouse tables and of the sales feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
+STAGING = "staging_sales"
+CUSTOMERS = "dim_customers"
+PRODUCTS = "dim_products"
+CALENDAR = "dim_time"
+FACTS = "fact_sales"
+JOBS = "etl_jobs"
+DELIVERIES = "incoming_sales"
+
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 MONEY = T.DecimalType(18, 2)
+PROFIT = T.DecimalType(20, 3)
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampType()
 
-# What Spark makes of a sum of MONEY, and of a sum of such sums.
+# The types of sums. A sum taken in two steps is cast back to them, so that all reports agree.
 MONEY_TOTAL = T.DecimalType(28, 2)
-MONEY_GRAND_TOTAL = T.DecimalType(38, 2)
+PROFIT_TOTAL = T.DecimalType(30, 3)
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -37,8 +46,8 @@ SALES_COLUMNS = {
 DELIVERY = schema_of(feed_seq=BIGINT, **SALES_COLUMNS)
 
 TABLES = {
-    "staging_sales": schema_of(id=BIGINT, **SALES_COLUMNS, processed=BOOLEAN, created_at=TIMESTAMP),
-    "dim_customers": schema_of(
+    STAGING: schema_of(id=BIGINT, **SALES_COLUMNS, processed=BOOLEAN, created_at=TIMESTAMP),
+    CUSTOMERS: schema_of(
         customer_id=BIGINT,
         customer_name=TEXT,
         email=TEXT,
@@ -48,7 +57,7 @@ TABLES = {
         created_date=DATE,
         updated_date=DATE,
     ),
-    "dim_products": schema_of(
+    PRODUCTS: schema_of(
         product_id=BIGINT,
         product_name=TEXT,
         category=TEXT,
@@ -58,7 +67,7 @@ TABLES = {
         created_date=DATE,
         updated_date=DATE,
     ),
-    "dim_time": schema_of(
+    CALENDAR: schema_of(
         date_key=INT,
         full_date=DATE,
         year=INT,
@@ -70,7 +79,7 @@ TABLES = {
         month_name=TEXT,
         is_weekend=BOOLEAN,
     ),
-    "fact_sales": schema_of(
+    FACTS: schema_of(
         sale_id=TEXT,
         customer_id=BIGINT,
         product_id=BIGINT,
@@ -79,10 +88,10 @@ TABLES = {
         unit_price=MONEY,
         total_amount=MONEY,
         discount=MONEY,
-        profit=T.DecimalType(20, 3),
+        profit=PROFIT,
         created_date=TIMESTAMP,
     ),
-    "etl_jobs": schema_of(
+    JOBS: schema_of(
         job_id=TEXT,
         job_name=TEXT,
         status=TEXT,
@@ -94,16 +103,24 @@ TABLES = {
     ),
 }
 
-# Stored beside the declared columns to say where a row came from. Readers see them only on request.
+# Where a staged row came from: a numbered delivery or a line of a file.
+ORIGIN_COLUMNS = {"feed_seq": BIGINT, "file_path": TEXT, "line_no": BIGINT}
+
+# Stored beside the declared columns to say where a row came from and what became of it. Shown only on request.
 LINEAGE = {
-    "staging_sales": schema_of(feed_seq=BIGINT, file_name=TEXT, line_no=BIGINT, job_id=TEXT, reject_reason=TEXT),
-    "fact_sales": schema_of(staging_id=BIGINT, job_id=TEXT),
+    STAGING: schema_of(**ORIGIN_COLUMNS, customer_id=BIGINT, product_id=BIGINT, date_key=INT, reject_reason=TEXT),
+    FACTS: schema_of(staging_id=BIGINT, job_id=TEXT, load_no=BIGINT),
 }
 
 
-def table_schema(table: str, *, lineage: bool = False) -> T.StructType:
-    """The schema of a warehouse table. Any other name raises ``ValueError``."""
+def check_table_name(table: str) -> None:
+    """Raise ``ValueError`` unless the name is that of one of the six tables."""
     if table not in TABLES:
         raise ValueError(f"{table!r} is not a warehouse table; choose one of {', '.join(TABLES)}")
+
+
+def table_schema(table: str, *, lineage: bool = False) -> T.StructType:
+    """The schema of a warehouse table, with or without its lineage columns."""
+    check_table_name(table)
     extra = LINEAGE.get(table, []) if lineage else []
     return T.StructType([*TABLES[table], *extra])

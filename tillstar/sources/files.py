@@ -24,12 +24,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at the path."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, location = locate(spark, pattern)
@@ -53,14 +47,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def draft_of(path: str) -> str:
+    """An unused name beside the path, which Spark's readers skip."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+
+
+def claim(spark: SparkSession, draft: str, path: str) -> bool:
+    """Give a finished file or folder its name in one step. Returns False, changing nothing, if that is taken."""
+    file_system, source = locate(spark, draft)
+    _, target = locate(spark, path)
+    with _CLAIM:
+        return not file_system.exists(target) and file_system.rename(source, target)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small text file appear whole. Returns False, leaving the path as it is, if it is taken."""
-    file_system, target = locate(spark, path)
-    draft = target.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = draft_of(path)
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    with _CLAIM:
-        return not file_system.exists(target) and file_system.rename(draft, target)
+    return claim(spark, draft, path)

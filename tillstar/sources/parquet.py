@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.schemas import DELIVERY, TABLES
+from tillstar.schemas import DELIVERIES, DELIVERY, TABLES
 
-_DECLARED = {**TABLES, "incoming_sales": DELIVERY}
+_DECLARED = {**TABLES, DELIVERIES: DELIVERY}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -18,8 +18,3 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of the folder, under its declared schema if it has one and otherwise under its own."""
     reader = spark.read.schema(_DECLARED[table]) if table in _DECLARED else spark.read
     return reader.parquet(table_path(folder, table))
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """Several tables of the folder, in the order named."""
-    return [read_table(spark, folder, table) for table in tables]

@@ -46,22 +46,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid4().hex}"
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a stored table: its rows are fixed and its size is known."""
-    return _write_and_read(df, scratch_path(df.sparkSession, "table"))
+    return _write_and_read(df, scratch_path(df.sparkSession, "table"), df.sparkSession)
 
 
 @contextmanager
-def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for jobs that recur in one application: the table goes when the block ends."""
+def temporary_table(df: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that recur in one application: the table goes when the block ends.
+
+    A stream's batch belongs to a session with adaptive execution turned off; pass another as the ``reader``.
+    """
     path = scratch_path(df.sparkSession, "table")
     try:
-        yield _write_and_read(df, path)
+        yield _write_and_read(df, path, reader or df.sparkSession)
     finally:
         file_system, location = files.locate(df.sparkSession, path)
         file_system.delete(location, True)
+
+
+def _write_and_read(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    df.write.parquet(path)
+    return reader.read.schema(df.schema).parquet(path)
