@@ -1,0 +1,28 @@
+"""Each named query against the SQL statement beside it."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.support import assert_matches_sql
+from tillstar.plans.catalog import QUERIES
+from tillstar.plans.statements import STATEMENTS, statement
+
+STATED = [name for name in QUERIES if name in STATEMENTS]
+# These statements find the columns in the rows, so they say nothing about a table that has none.
+NEEDS_ROWS = {"numeric_summary", "non_numeric_summary", "correlation_matrix", "dataset_analysis", "fact_measure_analysis"}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_folder, name):
+    result = QUERIES[name](spark, empty_folder)
+    if name in STATED and name not in NEEDS_ROWS:
+        assert_matches_sql(result, statement(name), empty_folder)
+    else:
+        assert all(data_type != "void" for _, data_type in result.dtypes)
+        result.collect()

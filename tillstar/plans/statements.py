@@ -8,13 +8,14 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
 _MENTION = re.compile(r"\{\{(\w+)\}\}")
 
 
 def statement(name: str) -> str:
     """The complete statement in the file ``<name>.sql``."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return expand(path.read_text(encoding="utf-8"))
+    return expand(STATEMENTS[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:
