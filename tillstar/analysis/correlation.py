@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analysis.summary import numeric_columns
-from tillstar.functions.columns import column, small_table
+from tillstar.functions.columns import all_of, as_number, column, small_table
 from tillstar.operators.moments import cross_products, extents
 from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
@@ -15,7 +15,8 @@ _MATRIX = schema_of(column_a=TEXT, column_b=TEXT, complete_rows=BIGINT, correlat
 
 def complete_cases(df: DataFrame) -> DataFrame:
     """The numeric columns, and the rows in which none of them is null or NaN."""
-    return df.select(*map(column, numeric_columns(df))).dropna()
+    names = numeric_columns(df)
+    return df.select(*map(column, names)).where(all_of([as_number(name).isNotNull() for name in names]))
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:

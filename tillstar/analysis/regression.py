@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillstar.functions.columns import column, is_finite, small_table
+from tillstar.functions.columns import all_of, column, is_finite, small_table
 from tillstar.operators.moments import Extent, cross_products, extents
 from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
@@ -23,9 +23,8 @@ def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> Data
     Both are null if the solution is not unique or leaves no degree of freedom. Two scans reduce the table to a
     matrix with one row per column, and only that is solved outside Spark.
     """
-    rows = df.select(*map(column, [*predictors, target]))
-    for name in rows.columns:
-        rows = rows.where(is_finite(column(name).cast("double")))
+    values = [column(name) for name in (*predictors, target)]
+    rows = df.select(*values).where(all_of([is_finite(value.cast("double")) for value in values]))
     n, scales = extents(rows)
     terms = ["intercept", *predictors]
     estimates = None

@@ -32,6 +32,14 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def all_of(conditions: Sequence[Column]) -> Column:
+    """The conjunction of any number of conditions. It is a balanced tree, so wide tables do not nest it deeply."""
+    half = len(conditions) // 2
+    if half:
+        return all_of(conditions[:half]) & all_of(conditions[half:])
+    return conditions[0] if conditions else F.lit(True)
+
+
 def record(**fields: Any) -> Column:
     """A struct of named columns and plain values."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
