@@ -6,17 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def derived_uuid(namespace: str, key: Column) -> Column:
-    """Text in the layout of a name-based (version 3) UUID, derived from a namespace and a key unique within it."""
-    digest = F.md5(F.concat(F.lit(f"{namespace}/"), key.cast("string")))
-    return F.concat(
-        F.substring(digest, 1, 8),
-        F.lit("-"),
-        F.substring(digest, 9, 4),
-        F.lit("-3"),
-        F.substring(digest, 14, 3),
-        F.lit("-8"),
-        F.substring(digest, 18, 3),
-        F.lit("-"),
-        F.substring(digest, 21, 12),
-    )
+def derived_uuid(parent: str, key: Column) -> Column:
+    """A UUID made of the first digits of a random ``parent`` UUID and all 64 bits of a bigint key.
+
+    Different keys can never collide, and the shared start makes the column compress well.
+    """
+    digits = F.format_string("%016x", key)
+    parts = (parent[:17], digits.substr(1, 1), "-8", digits.substr(2, 3), "-", digits.substr(5, 12))
+    return F.concat(*map(F.lit, parts))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import union_all
 from tillstar.sources.scratch import materialize
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits the partition of a rarer
@@ -58,6 +59,13 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) ->
     return rows
 
 
+def join_where_needed(rows: DataFrame, needed: Column, lookup: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    """A left lookup that matters only where ``needed`` is true. Other rows skip any shuffle and may get nulls."""
+    if fits_broadcast(lookup.table):
+        return join_lookups(rows, lookup, spread_by=spread_by)
+    return union_all([join_lookups(rows.where(needed), lookup, spread_by=spread_by), rows.where(~needed.eqNullSafe(True))])
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """An equi-join that keeps the left side's columns in place and can treat nulls as equal."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -7,13 +7,14 @@ interpolate linearly at the zero-based position (n - 1) * p.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import as_number, record, small_table
+from tillstar.functions.columns import as_number, number_array, record, small_table
 from tillstar.operators.joins import join_on
 from tillstar.operators.ordering import SLICE, ordered_slices
 from tillstar.operators.sketches import sketch_aggregate
@@ -41,45 +42,30 @@ _COLUMN_FIGURES = schema_of(
 )
 
 
-@dataclass(frozen=True)
-class _Brackets:
-    """Narrow value ranges, each of which is sure to hold one wanted quantile of a column."""
-
-    value_count: int
-    edges: Sequence[float] | None
-
-    def snap(self, value: Column) -> Column:
-        """Move values outside the brackets onto an edge. Their order, and so the wanted quantiles, stay."""
-        if self.value_count < MIN_VALUES_TO_BRACKET:
-            return value
-        snapped = F.when(value > self.edges[-1], self.edges[-1])
-        for low, high in zip(self.edges[::2], self.edges[1::2]):
-            snapped = snapped.when(value <= high, F.greatest(value, F.lit(low)))
-        return snapped
-
-    def most_values_left(self) -> float:
-        """An upper bound on the distinct values after ``snap``."""
-        share_per_edge = BRACKET_MARGIN + 1 / SKETCH_ACCURACY
-        return MIN_VALUES_TO_BRACKET + len(self.edges or ()) * share_per_edge * self.value_count
-
-
 def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
     """One row per numeric column: its counts, minimum, mean, maximum and one column per level.
 
     Null and NaN are missing. A first scan brackets each quantile with a sketch. A second keeps only the
     values inside the brackets apart, so about 2% of the values are shuffled and the result is still exact.
     """
-    figures, brackets = _scan_columns(df, columns, levels)
-    snapped = F.array(*[bracket.snap(as_number(name)) for name, bracket in zip(columns, brackets)])
+    numbers = df.select(*[as_number(name).alias(f"v{position}") for position, name in enumerate(columns)])
+    row_count, *sketched = sketch_aggregate(
+        numbers, F.count("*"), *[_sketch(F.col(name), levels) for name in numbers.columns]
+    ).first()
     counts = (
-        df.select(F.posexplode(snapped.cast("array<double>")).alias("position", "value"))
+        numbers.select(F.posexplode(F.array(*numbers.columns).cast("array<double>")).alias("position", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy("position", "value")
+        .groupBy("position", _snapped_to_brackets(sketched, len(levels)).alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    few_left = all(bracket.most_values_left() <= MAX_VALUES_PER_TASK for bracket in brackets)
-    ranked = _rank_whole_groups(counts, ["position"]) if few_left else _rank_in_slices(counts, ["position"])
-    return figures.join(ranked.groupBy("position").agg(*_interpolated(levels)), "position", "left").drop("position")
+    most_left = row_count * len(levels) * 2 * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY)
+    rank = _rank_whole_groups if most_left <= MAX_VALUES_PER_TASK else _rank_in_slices
+    quantiles = rank(counts, ["position"]).groupBy("position").agg(*_interpolated(levels))
+    figures = [
+        (position, name, seen.n, row_count - seen.n, seen.low, seen.mean, seen.high)
+        for position, (name, seen) in enumerate(zip(columns, sketched))
+    ]
+    return small_table(df.sparkSession, figures, _COLUMN_FIGURES).join(quantiles, "position", "left").drop("position")
 
 
 def group_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -103,27 +89,29 @@ def group_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str
     )
 
 
-def _scan_columns(
-    df: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
-) -> tuple[DataFrame, list[_Brackets]]:
+def _sketch(value: Column, levels: Mapping[str, float]) -> Column:
+    """A column's exact figures, and the lower and upper edge of a bracket around each level."""
     edges = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in sorted(levels.values()) for side in (-1, 1)]
-    described = [
-        record(
-            n=F.count(value),
-            low=F.min(value),
-            mean=F.avg(value),
-            high=F.max(value),
-            edges=F.percentile_approx(value, edges, SKETCH_ACCURACY),
-        )
-        for value in (F.col(f"v{index}") for index in range(len(columns)))
-    ]
-    numbers = df.select(*[as_number(name).alias(f"v{index}") for index, name in enumerate(columns)])
-    row_count, *found = sketch_aggregate(numbers, F.count("*"), *described).collect()[0]
-    figures = [
-        (position, name, seen.n, row_count - seen.n, seen.low, seen.mean, seen.high)
-        for position, (name, seen) in enumerate(zip(columns, found))
-    ]
-    return small_table(df.sparkSession, figures, _COLUMN_FIGURES), [_Brackets(seen.n, seen.edges) for seen in found]
+    return record(
+        n=F.count(value),
+        low=F.min(value),
+        mean=F.avg(value),
+        high=F.max(value),
+        edges=F.percentile_approx(value, number_array(edges, DOUBLE), SKETCH_ACCURACY),
+    )
+
+
+def _snapped_to_brackets(sketched: Sequence[Row], brackets: int) -> Column:
+    """The value, moved onto an edge if it is outside its column's brackets. That keeps the wanted quantiles."""
+    unbounded = [-math.inf, math.inf] * brackets
+    per_column = (seen.edges if seen.n >= MIN_VALUES_TO_BRACKET else unbounded for seen in sketched)
+    all_edges = number_array(chain.from_iterable(per_column), DOUBLE)
+    edges = [F.get(all_edges, F.col("position") * (2 * brackets) + index) for index in range(2 * brackets)]
+    value = F.col("value")
+    snapped = F.when(value > edges[-1], edges[-1])
+    for low, high in zip(edges[::2], edges[1::2]):
+        snapped = snapped.when(value <= high, F.greatest(value, low))
+    return snapped
 
 
 def _present_weight() -> Column:

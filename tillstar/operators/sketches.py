@@ -17,6 +17,5 @@ def sketch_aggregate(df: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def distinct_sketch(value: Column) -> Column:
-    """A mergeable HyperLogLog sketch of the non-null values of a column of any type."""
-    # Hashing first admits every type, and also the empty text, which the sketch would skip.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+    """A mergeable HyperLogLog sketch of the non-null values of a bigint column."""
+    return F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)

@@ -61,8 +61,8 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the pending sales and return every staged row's flag, and whether this load set it."""
     warehouse = trial_warehouse(spark, folder, STAGING, CUSTOMERS)
-    run_load(warehouse)
-    newly_processed = F.col("date_key").isNotNull() & F.col("reject_reason").isNull()
+    load = run_load(warehouse)
+    newly_processed = F.col("job_id").eqNullSafe(load.job_id) & F.col("processed")
     return warehouse.state().with_lineage(STAGING).select("id", "processed", newly_processed.alias("newly_processed"))
 
 

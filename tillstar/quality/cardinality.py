@@ -19,6 +19,8 @@ _REPORTED_FROM = 0.8
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones, good to about 1%."""
+    # Hashing admits every type, and also the empty text, which the sketch would skip.
+    hashed = df.select(*[F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(name) for name in df.columns])
     described = (
         record(
             column_name=name,
@@ -27,7 +29,7 @@ def column_cardinality(df: DataFrame) -> DataFrame:
         )
         for name in df.columns
     )
-    return sketch_aggregate(df, one_row_each(described))
+    return sketch_aggregate(hashed, one_row_each(described))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Lookup, join_lookups, measured
 from tillstar.schemas import SALES_COLUMNS, STAGING
-from tillstar.session import side_by_side
-from tillstar.sources.scratch import temporary_table
 from tillstar.warehouse.staging import LAST_STAGING_ID, last_staging_id
 from tillstar.warehouse.tables import State, Warehouse, is_pending, retire_pending
 
@@ -28,8 +26,8 @@ def duplicate_groups(staging: DataFrame) -> DataFrame:
     return groups.where(F.col("row_count") > 1).select("first_id", "last_id", *SAME_SALE, "row_count", "pending_count")
 
 
-def with_originals(pending: DataFrame, staging: DataFrame) -> DataFrame:
-    """Add the ``original_id`` of the earliest staged row that a pending row repeats, or null if it repeats none.
+def repeated_sales(pending: DataFrame, staging: DataFrame) -> DataFrame:
+    """The pending rows that repeat an earlier staged row, with the ``original_id`` of the earliest.
 
     ``same_values`` says whether the two also agree in the other sales columns.
     """
@@ -37,37 +35,31 @@ def with_originals(pending: DataFrame, staging: DataFrame) -> DataFrame:
     originals = (
         staging.groupBy(*SAME_SALE)
         .agg(
-            F.min(F.struct("id", values.alias("values"))).alias("original"),
+            F.min("id").alias("original_id"),
+            F.min_by(values, "id").alias("original_values"),
             F.max(F.when(is_pending(), F.col("id"))).alias("last_pending_id"),
         )
-        .where(F.col("last_pending_id") > F.col("original.id"))
-        .drop("last_pending_id")
+        .where(F.col("last_pending_id") > F.col("original_id"))
     )
-    matched = join_lookups(pending, Lookup(measured(originals), SAME_SALE, nulls_match=True), spread_by=["id"])
-    repeats = F.col("id") > F.col("original.id")
-    return matched.select(
-        *pending.columns,
-        F.when(repeats, F.col("original.id")).alias("original_id"),
-        F.when(repeats, values == F.col("original.values")).alias("same_values"),
+    lookup = Lookup(measured(originals), SAME_SALE, "inner", nulls_match=True)
+    return (
+        join_lookups(pending, lookup, spread_by=["id"])
+        .where(F.col("id") > F.col("original_id"))
+        .select(*pending.columns, "original_id", (values == F.col("original_values")).alias("same_values"))
     )
 
 
 def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
-    """Move pending repeats from staging to the table ``held_sales``, leaving the rest to load. Returns them."""
+    """Move the ``repeated_sales`` from staging to the table ``held_sales``, leaving the rest to load. Returns them."""
     with warehouse.store.transaction() as changes:
         state = State(changes.base)
-        with temporary_table(with_originals(state.pending(), state[STAGING])) as rows:
-            is_held = F.col("original_id").isNotNull()
-            folder, _, _, last_id = side_by_side(
-                warehouse.spark,
-                lambda: changes.append(HELD_SALES, rows.where(is_held)),
-                lambda: changes.append(STAGING, rows.where(~is_held)),
-                lambda: retire_pending(changes),
-                lambda: last_staging_id(changes.base),
-            )
+        folder = changes.append(HELD_SALES, repeated_sales(state.pending(), state[STAGING]))
+        held = changes.preview().read(HELD_SALES, [folder])
+        retire_pending(changes)
+        changes.append(STAGING, state.pending().join(held, "id", "anti"))
         # A held row keeps its id, so that id must not be given out again.
-        changes.mark(LAST_STAGING_ID, last_id)
-    return changes.preview().read(HELD_SALES, [folder])
+        changes.mark(LAST_STAGING_ID, last_staging_id(changes.base))
+    return held
 
 
 def release_held_sales(warehouse: Warehouse, ids: DataFrame) -> None:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import one_row_each, record, union_all
 from tillstar.functions.dates import parse_date, utc_day, utc_hour
-from tillstar.operators.joins import Lookup, join_lookups
+from tillstar.operators.joins import Lookup, join_where_needed
 from tillstar.operators.ordering import running_totals
 from tillstar.schemas import CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
+from tillstar.warehouse.facts import is_nameless
 from tillstar.warehouse.job_log import COMPLETED, FAILED
 from tillstar.warehouse.tables import is_pending
 
@@ -53,19 +54,14 @@ def missed_hourly_loads(staging: DataFrame, customers: DataFrame) -> DataFrame:
     whichever is later, and the rejects are the running difference between arrivals and loads.
     """
     hour = utc_hour(F.coalesce("created_at", F.timestamp_seconds(F.lit(0))))
-    pending = staging.where(is_pending()).withColumn("hour", hour)
-    emails = Lookup(_known_emails(pending, customers), ["customer_email"])
-    is_sound = F.col("product_name").isNotNull() & parse_date(F.col("sale_date")).isNotNull()
-    loads_at = F.when(F.col("stored"), F.col("hour")).when(~F.col("stored"), F.greatest("hour", "named_at"))
+    timed = _with_load_hour(staging.where(is_pending()).withColumn("hour", hour), customers)
     size, none = F.count("*"), F.lit(0).cast("bigint")
     events = [
         record(run_hour=F.col("hour"), arrived=size, loaded=none),
-        record(run_hour=F.col("loads_at"), arrived=none, loaded=size),
+        record(run_hour=F.col("load_hour"), arrived=none, loaded=size),
     ]
     hours = (
-        join_lookups(pending, emails, spread_by=["id"])
-        .withColumn("loads_at", F.when(is_sound, loads_at))
-        .groupBy("hour", "loads_at")
+        timed.groupBy("hour", "load_hour")
         .agg(one_row_each(events))
         .where(F.col("run_hour").isNotNull())
         .groupBy("run_hour")
@@ -75,12 +71,20 @@ def missed_hourly_loads(staging: DataFrame, customers: DataFrame) -> DataFrame:
     return with_errors
 
 
-def _known_emails(pending: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per email, whether it is ``stored`` already, and the hour in which a pending row first names it."""
+def _with_load_hour(pending: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the hour in which each row loads; null if it never does."""
     named = pending.where(F.col("customer_name").isNotNull()).select("customer_email", "hour")
     stored = customers.select(F.col("email").alias("customer_email"), "customer_id")
-    return (
+    emails = (
         union_all([named, stored])
         .groupBy("customer_email")
-        .agg((F.count("customer_id") > 0).alias("stored"), F.min("hour").alias("named_at"))
+        .agg((F.count("customer_id") > 0).alias("is_stored"), F.min("hour").alias("named_at"))
     )
+    load_hour = (
+        F.when(F.col("customer_email").isNull() | F.col("product_name").isNull(), None)
+        .when(parse_date(F.col("sale_date")).isNull(), None)
+        .when(~is_nameless() | F.col("is_stored"), F.col("hour"))
+        .when(F.col("named_at").isNotNull(), F.greatest("hour", "named_at"))
+    )
+    looked_up = join_where_needed(pending, is_nameless(), Lookup(emails, ["customer_email"]), spread_by=["id"])
+    return looked_up.withColumn("load_hour", load_hour)

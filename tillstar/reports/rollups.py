@@ -9,27 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import revenue, sales_count, total_of
-from tillstar.schemas import PROFIT_TOTAL
 from tillstar.warehouse.calendar import on_calendar
 from tillstar.warehouse.dimensions import PRODUCT, with_members
 
 
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, exact distinct buyers, items, revenue and profit per subcategory, per category and in total."""
-    per_buyer = (
-        with_members(facts, PRODUCT.attributes(products, "category", "subcategory"))
-        .groupBy("category", "subcategory", "customer_id")
-        .agg(sales_count(), F.sum("quantity").alias("items_sold"), revenue(), F.sum("profit").alias("profit"))
-    )
-    levels = per_buyer.rollup("category", "subcategory").agg(
-        _finest_level("subcategory", "category").otherwise("total").alias("grain"),
-        F.sum("sales_count").alias("sales_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("items_sold").alias("items_sold"),
-        total_of("revenue"),
-        F.sum("profit").cast(PROFIT_TOTAL).alias("profit"),
+    hierarchy = ["category", "subcategory"]
+    return (
+        with_members(facts, PRODUCT.attributes(products, *hierarchy))
+        .rollup(*hierarchy)
+        .agg(
+            _finest_level("subcategory", "category").otherwise("total").alias("grain"),
+            sales_count(),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("quantity").alias("items_sold"),
+            revenue(),
+            F.sum("profit").alias("profit"),
+        )
+        .select("grain", *hierarchy, "sales_count", "customer_count", "items_sold", "revenue", "profit")
     )
-    return levels.select("grain", *levels.drop("grain").columns)
 
 
 def geography_rollup(facts: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -22,9 +22,8 @@ PROFIT = T.DecimalType(20, 3)
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampType()
 
-# The types of sums. A sum taken in two steps is cast back to them, so that all reports agree.
+# The type of a sum of MONEY. A sum taken in two steps is cast back to it, so that all reports agree.
 MONEY_TOTAL = T.DecimalType(28, 2)
-PROFIT_TOTAL = T.DecimalType(30, 3)
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -108,7 +107,7 @@ ORIGIN_COLUMNS = {"feed_seq": BIGINT, "file_path": TEXT, "line_no": BIGINT}
 
 # Stored beside the declared columns to say where a row came from and what became of it. Shown only on request.
 LINEAGE = {
-    STAGING: schema_of(**ORIGIN_COLUMNS, customer_id=BIGINT, product_id=BIGINT, date_key=INT, reject_reason=TEXT),
+    STAGING: schema_of(**ORIGIN_COLUMNS, job_id=TEXT, date_key=INT, reject_reason=TEXT),
     FACTS: schema_of(staging_id=BIGINT, job_id=TEXT, load_no=BIGINT),
 }
 

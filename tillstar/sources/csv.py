@@ -47,8 +47,10 @@ def read_csv(spark: SparkSession, path: str) -> CsvDataset:
     header = _header(lines, path)
     records = split_records(lines, len(header))
     fields = [field(index) for index in range(len(header))]
-    allowed = records.agg(*[F.coalesce(F.bit_and(_readable_as(text)), F.lit(_BOOLEAN)) for text in fields]).first()
-    typed = [_typed(text, types).alias(name) for text, types, name in zip(fields, allowed, unique_names(header))]
+    values = records.select(F.posexplode(F.array(*fields)).alias("index", "text")).where(F.col("text") != "")
+    allowed = dict(values.groupBy("index").agg(F.bit_and(_readable_as(F.col("text")))).collect())
+    names = unique_names(header)
+    typed = [_typed(text, allowed.get(index, _BOOLEAN)).alias(names[index]) for index, text in enumerate(fields)]
     return CsvDataset(header, records.select(*typed))
 
 
@@ -114,12 +116,12 @@ def _header(lines: DataFrame, path: str) -> list[str]:
 
 
 def _readable_as(text: Column) -> Column:
-    """The bits of the types that can hold a field; null if it is missing or empty and so rules out none."""
+    """The bits of the types that can hold a value."""
     return (
         F.when(parse_flag(text).isNotNull(), _BOOLEAN)
         .when(parse_whole_number(text).isNotNull(), _BIGINT | _DOUBLE)
         .when(is_numeral(text), _DOUBLE)
-        .when(text != "", 0)
+        .otherwise(0)
     )
 
 

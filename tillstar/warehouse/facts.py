@@ -1,4 +1,8 @@
-"""Which staged rows become facts, and what those facts hold."""
+"""Which staged rows become facts, and what those facts hold.
+
+A load adds members before it makes facts. A row that names its product or its customer therefore always finds
+that member, and only a row with an email but no name has to be looked up to decide whether it loads.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import date_key, parse_date
 from tillstar.functions.free_form_dates import with_guessed_date
 from tillstar.functions.identifiers import derived_uuid
-from tillstar.operators.joins import Lookup, join_lookups
-from tillstar.warehouse.dimensions import with_member_keys
+from tillstar.operators.joins import Lookup, join_where_needed
 
 
 @dataclass(frozen=True)
@@ -27,19 +30,43 @@ class LoadRules:
 DEFAULT_RULES = LoadRules()
 
 
-def resolve(sales: DataFrame, customers: DataFrame, products: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Set the three keys of staged rows, and the ``reject_reason`` of those that lack one."""
-    keyed = with_member_keys(sales, customers, products).withColumn("day", parse_date(F.col("sale_date")))
-    if rules.guess_dates:
-        guessed = with_guessed_date(keyed, F.when(F.col("day").isNull(), F.col("sale_date")))
-        keyed = guessed.withColumn("day", F.coalesce("day", "guessed_date")).select(*keyed.columns)
-    reason = _reject_reason(F.col("customer_id"), F.col("product_id"), F.col("day"))
-    return keyed.withColumns({"date_key": date_key(F.col("day")), "reject_reason": reason}).drop("day")
+def is_nameless() -> Column:
+    """Whether a staged row has an email but no customer name."""
+    return F.col("customer_email").isNotNull() & F.col("customer_name").isNull()
+
+
+def screen(pending: DataFrame, known_emails: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Set each row's ``date_key``, and its ``reject_reason`` if it lacks a ``customer``, ``product`` or ``date``.
+
+    ``known_emails`` has one column: the emails of all customers, including those that the rows bring.
+    """
+    emails = known_emails.toDF("customer_email").distinct().withColumn("is_known", F.lit(True))
+    rows = join_where_needed(pending, is_nameless(), Lookup(emails, ["customer_email"]), spread_by=["id"])
+    reason = (
+        F.when(F.col("customer_email").isNull() | (is_nameless() & F.col("is_known").isNull()), "customer")
+        .when(F.col("product_name").isNull(), "product")
+        .when(F.col("day").isNull(), "date")
+    )
+    screened = _with_day(rows, rules).withColumns({"date_key": date_key(F.col("day")), "reject_reason": reason})
+    return screened.drop("is_known", "day")
+
+
+def rejects(screened: DataFrame) -> DataFrame:
+    """The rejected rows with their reason and the three values that a repair would touch."""
+    return screened.where(F.col("reject_reason").isNotNull()).select(
+        F.col("id").alias("staging_id"), "reject_reason", "customer_email", "product_name", "sale_date"
+    )
+
+
+def expected_rejects(pending: DataFrame, customers: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The ``rejects`` that the next load will have, found without adding a member."""
+    named = pending.where(F.col("customer_name").isNotNull()).select("customer_email")
+    return rejects(screen(pending, named.union(customers.select("email")), rules))
 
 
-def to_facts(resolved: DataFrame, job_id: str, loaded_at: datetime, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """One fact per resolved row that was not rejected. Repeated sales and null measures load like any other."""
-    return resolved.where(F.col("reject_reason").isNull()).select(
+def to_facts(keyed: DataFrame, job_id: str, loaded_at: datetime, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """One fact per staged row that has its three keys. Repeated sales and null measures load like any other."""
+    return keyed.select(
         derived_uuid(job_id, F.col("id")).alias("sale_id"),
         "customer_id",
         "product_id",
@@ -55,26 +82,9 @@ def to_facts(resolved: DataFrame, job_id: str, loaded_at: datetime, rules: LoadR
     )
 
 
-def rejects(resolved: DataFrame) -> DataFrame:
-    """The rejected rows with their reason and the three values that a repair would touch."""
-    return resolved.where(F.col("reject_reason").isNotNull()).select(
-        F.col("id").alias("staging_id"), "reject_reason", "customer_email", "product_name", "sale_date"
-    )
-
-
-def expected_rejects(pending: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``rejects`` that a load under the default rules would have, found without assigning any key.
-
-    A load first adds members, so every named product will be known, and so will every email that some pending
-    row gives a name.
-    """
-    named = pending.where(F.col("customer_name").isNotNull()).select("customer_email")
-    known = named.union(customers.select("email")).distinct().withColumn("known", F.lit(True))
-    checked = join_lookups(pending, Lookup(known, ["customer_email"]), spread_by=["id"])
-    reason = _reject_reason(F.col("known"), F.col("product_name"), parse_date(F.col("sale_date")))
-    return rejects(checked.withColumn("reject_reason", reason))
-
-
-def _reject_reason(customer: Column, product: Column, day: Column) -> Column:
-    """Which of the three is the first to be null."""
-    return F.when(customer.isNull(), "customer").when(product.isNull(), "product").when(day.isNull(), "date")
+def _with_day(rows: DataFrame, rules: LoadRules) -> DataFrame:
+    parsed = rows.withColumn("day", parse_date(F.col("sale_date")))
+    if not rules.guess_dates:
+        return parsed
+    guessed = with_guessed_date(parsed, F.when(F.col("day").isNull(), F.col("sale_date")))
+    return guessed.withColumn("day", F.coalesce("day", "guessed_date")).select(*parsed.columns)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS, STAGING
 from tillstar.session import side_by_side
 from tillstar.sources.store import Transaction
-from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_members
-from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules, expected_rejects, rejects, resolve, to_facts
+from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_member_keys, with_members
+from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules, expected_rejects, rejects, screen, to_facts
 from tillstar.warehouse.job_log import Run, logged_run
 from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, is_pending, retire_pending
 
@@ -53,7 +53,13 @@ def run_load(
             lambda: add_members(changes, PRODUCT, pending, today),
             lambda: retire_pending(changes),
         )
-        loaded, rejected = _add_facts(changes, pending, run, rules)
+        flagged = _flag_rows(changes, pending, run, rules)
+        (loaded, rejected), _, _ = side_by_side(
+            warehouse.spark,
+            lambda: flagged.agg(F.count_if("processed"), F.count_if(is_pending())).first(),
+            lambda: _add_facts(changes, flagged.where("processed"), run, rules),
+            lambda: changes.append(STAGING, flagged.where(is_pending())),
+        )
         if audit:
             audit(State(changes.preview()))
         run.complete(changes, loaded, rejected)
@@ -76,26 +82,24 @@ def loaded_sales(warehouse: Warehouse, after_load_no: int = 0) -> DataFrame:
     ).select("staging_id", "email", "product_name", "date_key", "quantity", "total_amount", "profit")
 
 
-def screen_pending(warehouse: Warehouse) -> DataFrame:
+def screen_pending(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Store and return the table ``expected_rejects``: the rows to repair before the next load. They stay pending."""
     with warehouse.store.transaction() as changes:
         state = State(changes.base)
-        changes.replace(EXPECTED_REJECTS, expected_rejects(state.pending(), state[CUSTOMERS]))
+        changes.replace(EXPECTED_REJECTS, expected_rejects(state.pending(), state[CUSTOMERS], rules))
     return changes.preview().read(EXPECTED_REJECTS)
 
 
-def _add_facts(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> tuple[int, int]:
-    """Resolve the rows once, into the staging archive, and take the facts and the rejects from there."""
-    state = State(changes.preview())
-    resolved = resolve(pending, state[CUSTOMERS], state[PRODUCTS], rules)
-    folder = changes.append(STAGING_ARCHIVE, resolved.withColumn("processed", F.col("reject_reason").isNull()))
-    flagged = changes.preview().read(STAGING_ARCHIVE, [folder])
-    facts = to_facts(flagged, run.job_id, run.start_time, rules).withColumn("load_no", F.lit(changes.number))
+def _flag_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> DataFrame:
+    """Decide once which rows load, and store that in the staging archive. Hardly any row is shuffled for it."""
+    screened = screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
+    flagged = screened.withColumns({"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)})
+    folder = changes.append(STAGING_ARCHIVE, flagged)
+    return changes.preview().read(STAGING_ARCHIVE, [folder])
+
+
+def _add_facts(changes: Transaction, accepted: DataFrame, run: Run, rules: LoadRules) -> None:
+    members = changes.preview()
+    keyed = with_member_keys(accepted, members.read(CUSTOMERS), members.read(PRODUCTS))
+    changes.append(FACTS, to_facts(keyed, run.job_id, run.start_time, rules).withColumn("load_no", F.lit(changes.number)))
     changes.mark(LAST_LOAD, changes.number)
-    (loaded, rejected), _, _ = side_by_side(
-        changes.store.spark,
-        lambda: flagged.agg(F.count_if("processed"), F.count_if(is_pending())).first(),
-        lambda: changes.append(FACTS, facts),
-        lambda: changes.append(STAGING, flagged.where(is_pending())),
-    )
-    return loaded, rejected
