@@ -32,7 +32,8 @@ GOOD_DATES = [
     *("2023-01-01 08:00:00", "2024-12-31 x\ny", "2025-01-01", "0001-01-01", "9999-12-31", "1582-10-10", "0012/3/4"),
 ]
 BAD_DATES = [
-    *("", "unknown", "2023-02-29", "27/03/2024", "5 Mar 2024", "05.03.2024", "2024-03-05t1", "2024-03-05\n", "0000-01-01"),
+    *("", "unknown", "2023-02-29", "27/03/2024", "5 Mar 2024", "05.03.2024", "2024-03-05t1", "0000-01-01"),
+    *("2024-03-05\n", "2024-13-01", "2024-00-10"),
     *("\t2024-03-05", "2024-003-05", "24-03-05", "+2024-03-05", "2024035", "２024-03-05", "2024-03", "T2024-03-05"),
 ]
 ODD_DATE_KEYS = [0, -20240101, 20230229, 20241301, 19700101, 15821010, 9991231, 99991231, 120240101, 20221231, 20250101]

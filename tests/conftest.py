@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE, settings
-from tillstar import Warehouse, start_session
+from tests.support import AS_IF_LARGE
+from tillstar import Warehouse
+from tillstar.session import changed_settings, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -44,7 +45,7 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -52,7 +53,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 def folder(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The sample tables as they are, and the awkward ones as if they were large and in another time zone."""
     unusual = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with settings(spark, unusual if request.param == "awkward" else {}):
+    with changed_settings(spark, unusual if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_folder")
 
 

@@ -1,17 +1,16 @@
-"""Comparing results, running the SQL statements, and changing settings for one test."""
+"""Comparing results, and running the SQL statements."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # With these no table counts as small and no shuffle is merged, so small inputs take the paths of large ones.
 AS_IF_LARGE = {
@@ -20,19 +19,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the ``<table>.parquet`` files of a folder."""
     with duckdb.connect() as connection:

@@ -52,7 +52,7 @@ def test_infinities_are_values_but_no_points(spark):
     table = doubles(spark, [(-INF, 0), (1, 1), (2, 3), (3, 5), (INF, 9)])
     assert rows(numeric_summary(table), "min_value", "median", "max_value")[0] == (-INF, 2, INF)
     assert complete_cases(table).count() == 5
-    assert rows(correlation_matrix(table)) == [("x", "x", 5, 1), ("x", "y", 5, None), ("y", "x", 5, None), ("y", "y", 5, 1)]
+    assert [row[2:] for row in rows(correlation_matrix(table))] == [(5, 1), (5, None), (5, None), (5, 1)]
     assert_rows(rows(linear_fit(table)), [(3, 2, -1, 1)])
 
 

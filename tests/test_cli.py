@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from tests.sales import EDGE_CASES, delivery, sale
 from tests.support import rows
 from tillstar import Warehouse, cli
-from tillstar.schemas import CALENDAR, FACTS, SALES_COLUMNS
+from tillstar.schemas import SALES_COLUMNS
 
 
 @pytest.fixture
@@ -33,17 +35,22 @@ def test_build_prints_the_report_and_named_queries_read_the_warehouse(spark, run
 def test_a_warehouse_can_be_run_step_by_step(spark, run, tmp_path):
     root = tmp_path / "shop"
     # One made-up sale, and one record that is too short.
-    (tmp_path / "till.csv").write_text(f"{','.join(SALES_COLUMNS)}\nAna,a@example.com,Pen,,5 Mar 2030,1,2.50,2.50\nshort\n")
-    delivery(spark, [sale(day="2030-03-06")]).write.parquet(str(tmp_path / "inbox"))
+    lines = [",".join(SALES_COLUMNS), "Ana,a@example.com,Pen,,5 Mar 2030,1,2.50,2.50", "short"]
+    (tmp_path / "till.csv").write_text("\n".join(lines))
+    delivery(spark, [sale(day="2030-04-06")]).write.parquet(str(tmp_path / "inbox"))
 
     run("init", root)
     run("calendar", root, "--first", "2030-03-01", "--last", "2030-03-31")
     assert "bad_field_count" in run("stage", root, tmp_path / "till.csv", "--csv")
     assert "records_processed=1" in run("load", root, "--guess-dates")
     run("follow", root, tmp_path / "inbox", tmp_path / "checkpoint", "--until-caught-up")
+    assert "334" in run("calendar", root, "--extend")
+    for unused in run("tidy", root, "--compact-dimensions").split():
+        shutil.rmtree(unused.removeprefix("file:"))
 
     assert "7.50" in run("report", root)
-    assert [Warehouse(spark, str(root)).read(table).count() for table in (CALENDAR, FACTS)] == [31, 2]
+    assert [table.count() for table in Warehouse(spark, str(root)).state().values()] == [2, 1, 2, 365, 2, 2]
+    assert spark.read.parquet(run("export", root, tmp_path / "flat").strip()).count() == 2
 
 
 def test_analyse_prints_every_result(run, tmp_path):

@@ -61,12 +61,14 @@ def test_dates_parse_as_by_hand_however_they_are_mistyped(spark):
 
 
 def test_only_real_days_come_from_keys(spark):
-    expected = {20240305: MARCH_5, 10101: date(1, 1, 1), **dict.fromkeys([None, 0, 101, -20240305, 20230229, 120240305])}
+    expected = {20240305: MARCH_5, 10101: date(1, 1, 1)}
+    expected |= dict.fromkeys([None, 0, 101, -20240305, 20230229, 120240305])
     assert applied(spark, key_date, expected, INT) == expected
 
 
 def test_free_form_dates_are_guessed_and_doubt_is_flagged(spark):
-    sure = ["5 Mar 2024", "March 5, 2024", "Tue, 5th of march 2024", "05-MAR-24", "5Mar2024", "2024.03.05", "Mar. 5 2024 3pm"]
+    sure = ["5 Mar 2024", "March 5, 2024", "Tue, 5th of march 2024", "05-MAR-24", "5Mar2024"]
+    sure += ["2024.03.05", "Mar. 5 2024 3pm"]
     expected = {
         **dict.fromkeys(sure, (MARCH_5, False)),
         **dict.fromkeys(["05.03.2024", "3-5-2024", "3/5/24"], (MARCH_5, True)),
@@ -123,4 +125,5 @@ def test_money_labels_round_halves_to_even(spark):
 def test_critical_values_agree_with_published_tables(spark):
     expected = {0: None, 1: 12.706204736, 2: 4.302652730, 3: 3.182446305, 10: 2.228138852, 30: 2.042272456}
     expected |= {120: 1.979930405, 200: 1.971896224, 1000: 1.962339081, 10**12: 1.959963985}
-    assert applied(spark, lambda degrees: critical_value(0.95, degrees), expected, BIGINT) == pytest.approx(expected, abs=1e-9)
+    found = applied(spark, lambda degrees: critical_value(0.95, degrees), expected, BIGINT)
+    assert found == pytest.approx(expected, abs=1e-9)

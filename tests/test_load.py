@@ -17,6 +17,7 @@ from tillstar.quality.reconciliation import reconcile_job_log, reconcile_staging
 from tillstar.schemas import CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.sources.store import ConflictError
 from tillstar.warehouse.dimensions import CUSTOMER, load_dimension
+from tillstar.warehouse.staging import correct_pending
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,8 @@ def test_rejects_stay_pending_with_their_first_reason(built):
 
 def test_the_run_is_logged_once_with_both_counts(built):
     [(job_id, name, status, start, end, loaded, rejected, error)] = rows(built.warehouse.read(JOBS))
-    assert (job_id, name, status, loaded, rejected, error) == (built.load.job_id, "ETL Process", "COMPLETED", 6, 4, None)
+    assert (job_id, name, status) == (built.load.job_id, "ETL Process", "COMPLETED")
+    assert (loaded, rejected, error) == (6, 4, None)
     assert start < end
 
 
@@ -84,9 +86,11 @@ def test_quality_issues_are_reported_but_do_not_block(built):
 def test_the_report_comes_from_the_loaded_facts(built):
     sections = built.report.sections()
     assert rows(sections["sales_summary"]) == [(6, Decimal("44.00"), 8.8, 10)]
-    assert rows(sections["top_products"], "place", "product_name", "revenue") == [(1, "Pen", 25), (2, "Pad", 12), (3, "Ink", 7)]
+    products = rows(sections["top_products"], "place", "product_name", "revenue")
+    assert products == [(1, "Pen", 25), (2, "Pad", 12), (3, "Ink", 7)]
     assert rows(sections["monthly_sales"], "month", "sales_count", "revenue") == [(1, 3, 25), (2, 1, 7), (3, 1, None)]
-    assert rows(sections["top_customers"], "place", "customer_name", "avg_order_value") == [(1, "Ana", 8), (2, "Cy", 12)]
+    customers = rows(sections["top_customers"], "place", "customer_name", "avg_order_value")
+    assert customers == [(1, "Ana", 8), (2, "Cy", 12)]
 
 
 def test_a_load_leaves_nothing_to_reconcile(built):
@@ -113,6 +117,22 @@ def test_a_rerun_adds_nothing_and_a_reject_loads_once_its_customer_is_known(spar
     assert staged.read(FACTS).select("sale_id").distinct().count() == 8
 
 
+def test_corrected_rejects_load_in_the_next_run(spark, staged):
+    run_load(staged)
+    corrections = spark.sql(
+        "VALUES (7, 'Ink', NULL), (8, NULL, '2024-03-02'), (1, 'Pad', NULL) t(id, product_name, sale_date)"
+    )
+    with pytest.raises(ValueError, match="only one correction"):
+        correct_pending(staged, corrections.union(corrections))
+    correct_pending(staged, corrections)
+    assert counts(run_load(staged)) == (0, 0, 2, 2)
+    assert rows(staged.read(STAGING).where("id IN (1, 7, 8)"), "id", "product_name", "sale_date") == [
+        (1, "Pen", "2024-01-15"),
+        (7, "Ink", "2024-03-01"),
+        (8, "Pad", "2024-03-02"),
+    ]
+
+
 def test_an_empty_run_is_completed(warehouse):
     assert counts(run_load(warehouse)) == (0, 0, 0, 0)
     assert rows(warehouse.read(JOBS), "status") == [("COMPLETED",)]
@@ -162,6 +182,14 @@ def test_loading_a_dimension_again_adds_nothing(staged):
     assert counts(run_load(staged)) == (0, 4, 6, 4)
 
 
+def test_a_trial_load_leaves_the_warehouse_that_it_starts_from(spark, staged):
+    run_load(staged)
+    stage_sales(staged, delivery(spark, [sale("Zed", "z@example.com")]))
+    before = staged.store.snapshot(), staged.store.unused_folders()
+    assert rows(queries.incremental_load(spark, staged.store.root), "staging_id", "customer_id") == [(6, 5), (11, 5)]
+    assert (staged.store.snapshot(), staged.store.unused_folders()) == before
+
+
 def test_new_facts_match_their_statement(spark, folder):
     started = datetime.now(UTC).replace(tzinfo=None)
     facts = queries.incremental_load(spark, folder)

@@ -16,6 +16,7 @@ from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, JOBS, PRODUCTS
 from tillstar.sources.store import TableStore, Transaction
 from tillstar.warehouse.calendar import calendar_days, extend_calendar
 from tillstar.warehouse.maintenance import compact_dimensions, merge_small_folders
+from tillstar.warehouse.tables import STAGING_ARCHIVE
 
 
 @pytest.fixture
@@ -113,9 +114,11 @@ def test_merging_small_folders_changes_no_row_and_counts_no_fact_twice(spark, lo
     refresh_monthly_report(loaded)
     load(spark, loaded, [sale()])
     before = loaded.state()
-    assert [merge_small_folders(loaded.store, table) for table in (FACTS, JOBS, JOBS)] == [2, 2, 0]
-    assert all(rows(loaded.read(table)) == rows(before[table]) for table in (FACTS, JOBS))
-    assert rows(refresh_monthly_report(loaded).drop("new_sales")) == rows(monthly_sales(before[FACTS], before[CALENDAR]))
+    assert merge_small_folders(loaded) == {STAGING_ARCHIVE: 2, FACTS: 2, JOBS: 2}
+    assert merge_small_folders(loaded) == {}
+    assert all(rows(loaded.read(table)) == rows(before[table]) for table in before)
+    afresh = monthly_sales(before[FACTS], before[CALENDAR])
+    assert rows(refresh_monthly_report(loaded).drop("new_sales")) == rows(afresh)
 
 
 def test_an_export_is_plain_parquet_and_replaces_the_one_before(spark, loaded, tmp_path):

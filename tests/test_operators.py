@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, chance, how, nulls_m
     many = small_table(spark, list(enumerate(keys)), schema_of(id=BIGINT, key=BIGINT))
 
     joined = join_lookups(many, Lookup(narrow_keys, ["key"], how, nulls_match), spread_by=["id"])
-    expected = [(index, key, names.get(key) if nulls_match or key is not None else None) for index, key in enumerate(keys)]
+    matches = names if nulls_match else names | {None: None}
+    expected = [(index, key, matches.get(key)) for index, key in enumerate(keys)]
     assert rows(joined) == [row for row in expected if how == "left" or row[2]]
 
 
@@ -92,7 +94,7 @@ def test_column_quantiles_are_exact_for_any_distribution(spark, monkeypatch, val
         "rising": np.arange(size) / 7,
         "sparse": np.where(np.arange(size) < 4, 2.0 ** (np.arange(size) % 4), np.nan),
     }
-    table = small_table(spark, np.column_stack(list(columns.values())).tolist(), schema_of(**dict.fromkeys(columns, DOUBLE)))
+    table = spark.createDataFrame(pa.table(columns))
     levels = {"least": 0.0, "q1": 0.25, "median": 0.5, "near_median": 0.501, "p99": 0.99, "most": 1.0}
     assert_rows(
         rows(quantiles.column_quantiles(table, list(columns), levels), "column_name", *levels),
@@ -134,7 +136,8 @@ def test_events_are_counted_in_every_interval_that_holds_them(spark, chance):
 def test_a_sample_has_its_size_and_depends_only_on_rows_and_seed(spark):
     table = spark.range(9000).select(F.greatest("id", F.lit(2999)).alias("value"))
     sample = rows(uniform_sample(table, 1200, seed=1))
-    assert sample == rows(uniform_sample(table.repartition(5), 1200, seed=1)) != rows(uniform_sample(table, 1200, seed=2))
+    assert sample == rows(uniform_sample(table.repartition(5), 1200, seed=1))
+    assert sample != rows(uniform_sample(table, 1200, seed=2))
     drawn = Counter(value for (value,) in sample)
     assert drawn.total() == 1200
     assert drawn.pop(2999) == pytest.approx(400, abs=60)
@@ -150,9 +153,11 @@ def test_a_sample_of_a_small_table_is_the_table(spark):
 @pytest.mark.parametrize("series_per_block", [500, 3])
 def test_each_pair_of_series_is_correlated_once(spark, chance, series_per_block):
     names = ["", "Z", "a", "\U0001f6d2", "Ａ", *(f"series {number}" for number in range(9))]
-    series = {name: [chance.choice([0.0, chance.gauss(0, 9)]) for _ in range(20)] for name in names} | {"flat": [0.1] * 20}
+    series = {name: [chance.choice([0.0, chance.gauss(0, 9)]) for _ in range(20)] for name in names}
+    series["flat"] = [0.1] * 20
     cells = [(name, step, value) for name, values in series.items() for step, value in enumerate(values) if value]
-    found = correlate_series(small_table(spark, cells, schema_of(name=TEXT, step=BIGINT, value=DOUBLE)), series_per_block)
+    table = small_table(spark, cells, schema_of(name=TEXT, step=BIGINT, value=DOUBLE))
+    found = correlate_series(table, series_per_block)
     expected = [
         (a, b, 20, None if "flat" in (a, b) else np.corrcoef(series[a], series[b])[0, 1])
         for a, b in combinations(sorted(series), 2)
@@ -174,8 +179,9 @@ def test_the_sparse_classifier_equals_the_full_model(spark, chance):
         best = max(odds, key=odds.get)
         return best, odds[best] / sum(odds.values())
 
+    asked = [(number, ", ".join(text).upper()) for number, text in enumerate(questions)]
     answers = classify(
         small_table(spark, [(" ".join(text), label) for text, label in examples], schema_of(text=TEXT, label=TEXT)),
-        small_table(spark, list(enumerate(", ".join(text).upper() for text in questions)), schema_of(id=BIGINT, text=TEXT)),
+        small_table(spark, asked, schema_of(id=BIGINT, text=TEXT)),
     )
     assert_rows(rows(answers), [(number, *full_model(text)) for number, text in enumerate(questions)], tolerance=1e-7)

@@ -1,0 +1 @@
+"""The shape of the plans that Spark really runs, read from its own records of every job that a query starts."""

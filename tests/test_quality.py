@@ -105,13 +105,15 @@ def test_clusters_equal_those_of_brute_force(spark, folder):
 
 
 def test_links_ignore_case_and_outer_spaces_but_never_match_a_name_with_an_email(spark):
-    members = [("Éva", "a@x.example"), (" éVA ", "b@x.example"), ("Bo", "B@X.example"), ("a@x.example", ""), (" ", ""), ("", None)]
+    members = [("Éva", "a@x.example"), (" éVA ", "b@x.example"), ("Bo", "B@X.example")]
+    members += [("a@x.example", ""), (" ", ""), ("", None)]
     table = numbered_table(spark, members, schema_of(customer_id=BIGINT, customer_name=TEXT, email=TEXT))
     assert rows(identity_clusters(table)) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
 
 
 def test_categories_are_suggested_from_words_in_their_usual_spelling(spark):
-    known = [("red rake", "Garden"), ("big rake", "Garden"), ("hose", " garden"), *[("pan", "Kitchen")] * 4, ("rake", "")]
+    known = [("red rake", "Garden"), ("big rake", "Garden"), ("hose", " garden"), ("rake", "")]
+    known += [("pan", "Kitchen")] * 4
     unknown = [("RAKE, small", None), ("pan", None), ("novelty", None)]
     suggestions = suggest_categories(numbered_table(spark, known + unknown, PRODUCT_COLUMNS))
     assert rows(suggestions, "product_id", "suggested_category") == [(9, "Garden"), (10, "Kitchen"), (11, "Kitchen")]

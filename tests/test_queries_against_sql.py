@@ -10,7 +10,13 @@ from tillstar.plans.statements import STATEMENTS, statement
 
 STATED = [name for name in QUERIES if name in STATEMENTS]
 # These statements find the columns in the rows, so they say nothing about a table that has none.
-NEEDS_ROWS = {"numeric_summary", "non_numeric_summary", "correlation_matrix", "dataset_analysis", "fact_measure_analysis"}
+NEEDS_ROWS = {
+    "numeric_summary",
+    "non_numeric_summary",
+    "correlation_matrix",
+    "dataset_analysis",
+    "fact_measure_analysis",
+}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -42,8 +42,8 @@ def test_months_come_in_time_order(spark, folder):
 
 
 def test_ties_go_to_the_lower_key_and_a_missing_revenue_comes_last(spark):
-    report = StandardReport(star(spark, [(1, 0, None), (2, 0, "-1999.98"), (4, 0, "1000"), (3, 0, "1000"), (5, 0, "0.08")]))
-    lines = rows(report.as_lines())
+    sales = [(1, 0, None), (2, 0, "-1999.98"), (4, 0, "1000"), (3, 0, "1000"), (5, 0, "0.08")]
+    lines = rows(StandardReport(star(spark, sales)).as_lines())
     assert [text for section, _, text in lines if section == "top_products"] == [
         "member 3 (group): $1,000.00",
         "member 4 (group): $1,000.00",

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from tests.sales import EDGE_CASES, delivery, sale
@@ -64,7 +65,20 @@ def test_ids_continue_across_deliveries_and_loads(spark, warehouse):
 def test_rows_without_a_sequence_are_numbered_by_value_or_as_asked(spark, warehouse):
     sales = delivery(spark, [sale("Cy", quantity=1), sale("Ana", quantity=3), sale("Bo", quantity=2)]).drop("feed_seq")
     assert rows(stage_sales(warehouse, sales), "id", "customer_name") == [(1, "Ana"), (2, "Bo"), (3, "Cy")]
-    assert rows(stage_sales(warehouse, sales, ["quantity"]), "id", "customer_name") == [(4, "Cy"), (5, "Bo"), (6, "Ana")]
+    by_quantity = stage_sales(warehouse, sales, ["quantity"])
+    assert rows(by_quantity, "id", "customer_name") == [(4, "Cy"), (5, "Bo"), (6, "Ana")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ids_are_right_when_every_reading_task_dies_once(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    sales = delivery(spark, [sale(quantity=number) for number in range(1, 301)]).repartition(3)
+    staged = stage_sales(warehouse, sales.mapInArrow(die_on_first_attempt, sales.schema))
+    assert rows(staged, "id", "quantity") == [(number, number) for number in range(1, 301)]
 
 
 def test_a_delivery_that_lacks_a_sales_column_is_refused(spark, warehouse):

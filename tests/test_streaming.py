@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -23,15 +24,17 @@ from tillstar.warehouse.load import loaded_sales
 class Inbox:
     """A folder that a job reads as a stream, with the job's checkpoint beside it."""
 
-    def __init__(self, spark, root, schema, start):
-        self.folder, self.checkpoint, self.schema, self.start = root / "inbox", root / "checkpoint", schema, start
+    def __init__(self, spark, root, schema, job, *arguments, **options):
+        self.folder, self.checkpoint, self.schema = root / "inbox", root / "checkpoint", schema
         self.folder.mkdir()
-        self.stream = read_stream(spark, str(self.folder), schema, files_per_batch=1)
+        stream = read_stream(spark, str(self.folder), schema, files_per_batch=1)
+        schedule = Schedule(str(self.checkpoint), until_caught_up=True, partitions=2)
+        self.start = partial(job, stream, *arguments, schedule, **options)
 
     def deliver(self, *batches):
         for batch in batches:
             conform(batch, self.schema).coalesce(1).write.mode("append").parquet(str(self.folder))
-        self.start(self.stream, Schedule(str(self.checkpoint), until_caught_up=True)).awaitTermination()
+        self.start().awaitTermination()
 
     def repeat_last_batch(self):
         """Restart as if the job had died just before recording its last batch as done."""
@@ -62,7 +65,7 @@ def facts(spark, *sales):
 
 
 def test_each_delivered_number_is_staged_once_however_late_it_repeats(spark, warehouse, tmp_path):
-    inbox = Inbox(spark, tmp_path, DELIVERY, lambda rows, schedule: stage_continuously(rows, warehouse, schedule))
+    inbox = Inbox(spark, tmp_path, DELIVERY, stage_continuously, warehouse)
     first = delivery(spark, [sale(), sale()], first_seq=7)
     inbox.deliver(first.union(first))
     inbox.deliver(delivery(spark, [sale("Bo"), sale()], first_seq=6))
@@ -78,21 +81,24 @@ def test_each_delivered_number_is_staged_once_however_late_it_repeats(spark, war
 
 def test_a_load_can_follow_each_delivery(spark, warehouse, tmp_path):
     rules = LoadRules(guess_dates=True)
-    inbox = Inbox(spark, tmp_path, DELIVERY, lambda rows, schedule: stage_continuously(rows, warehouse, schedule, rules))
+    inbox = Inbox(spark, tmp_path, DELIVERY, stage_continuously, warehouse, then_load=rules)
     inbox.deliver(delivery(spark, [sale(day="5 Mar 2024")]))
     assert rows(warehouse.read(FACTS), "date_key") == [(20240305,)]
 
 
 def test_streamed_rows_load_once_and_a_reject_waits_for_its_customer(spark, warehouse, tmp_path):
     stage_sales(warehouse, delivery(spark, [sale(day="never")]))
-    inbox = Inbox(spark, tmp_path, TABLES[STAGING], lambda rows, schedule: load_continuously(rows, warehouse, schedule))
-    inbox.deliver(staged(spark, (9, sale(None, "z@example.com"), False), (3, sale(), False), (4, sale(), True), (5, sale(), None)))
+    inbox = Inbox(spark, tmp_path, TABLES[STAGING], load_continuously, warehouse)
+    nameless = sale(None, "z@example.com")
+    inbox.deliver(staged(spark, (9, nameless, False), (3, sale(), False), (4, sale(), True), (5, sale(), None)))
     inbox.repeat_last_batch()
     assert rows(loaded_sales(warehouse), "staging_id") == [(3,)]
 
     inbox.deliver(staged(spark, (2, sale("Zed", "z@example.com"), False)))
-    assert rows(loaded_sales(warehouse), "staging_id", "email") == [(2, "z@example.com"), (3, "a@example.com"), (9, "z@example.com")]
-    assert rows(warehouse.read(STAGING), "id", "processed") == [(1, False), (2, True), (3, True), (4, True), (5, None), (9, True)]
+    loaded = rows(loaded_sales(warehouse), "staging_id", "email")
+    assert loaded == [(2, "z@example.com"), (3, "a@example.com"), (9, "z@example.com")]
+    flags = rows(warehouse.read(STAGING), "id", "processed")
+    assert flags == [(1, False), (2, True), (3, True), (4, True), (5, None), (9, True)]
     assert rows(warehouse.read(JOBS), "records_processed", "errors_count") == [(0, 2), (1, 2), (2, 1)]
     assert rows(stage_sales(warehouse, delivery(spark, [sale()])), "id") == [(10,)]
 
@@ -112,7 +118,7 @@ def test_by_default_a_stream_handles_what_is_there_and_then_waits(spark, warehou
 
 def test_the_feed_holds_each_committed_fact_once(spark, warehouse, store, tmp_path):
     calendar = calendar_days(spark)
-    feed = Inbox(spark, tmp_path, TABLES[FACTS], lambda rows, when: reports.follow_monthly_sales(rows, calendar, store, when))
+    feed = Inbox(spark, tmp_path, TABLES[FACTS], reports.follow_monthly_sales, calendar, store)
     for amount in ("1.00", "20.00"):
         stage_sales(warehouse, delivery(spark, [sale(amount=amount)]))
         with pytest.raises(ZeroDivisionError):
@@ -126,7 +132,7 @@ def test_the_feed_holds_each_committed_fact_once(spark, warehouse, store, tmp_pa
 
 def test_a_late_fact_restates_its_month(spark, store, tmp_path):
     calendar = calendar_days(spark)
-    inbox = Inbox(spark, tmp_path, TABLES[FACTS], lambda rows, when: reports.follow_monthly_sales(rows, calendar, store, when))
+    inbox = Inbox(spark, tmp_path, TABLES[FACTS], reports.follow_monthly_sales, calendar, store)
     inbox.deliver(facts(spark, (1, 20230105, "4"), (1, 20241201, None), (1, 20230229, "9"), (1, None, "9")))
     inbox.deliver(facts(spark, (None, 20230131, "-1")))
     inbox.repeat_last_batch()
@@ -134,11 +140,9 @@ def test_a_late_fact_restates_its_month(spark, store, tmp_path):
 
 
 def test_a_product_leaves_the_top_list_and_returns_with_its_history(spark, store, members, tmp_path):
-    def follow(stream, schedule):
-        products = members.toDF("product_id", "product_name", "category")
-        return reports.follow_top_products(stream, lambda: products, store, schedule, count=1)
-
-    inbox, leaders = Inbox(spark, tmp_path, TABLES[FACTS], follow), []
+    products = members.toDF("product_id", "product_name", "category")
+    inbox = Inbox(spark, tmp_path, TABLES[FACTS], reports.follow_top_products, lambda: products, store, count=1)
+    leaders = []
     for batch in ([(1, 0, "10"), (2, 0, "8"), (99, 0, "50")], [(1, 0, "-5")], [(1, 0, "4")]):
         inbox.deliver(facts(spark, *batch))
         leaders += rows(store.read(reports.TOP_PRODUCTS), "product_id", "sales_count", "revenue")
@@ -147,25 +151,29 @@ def test_a_product_leaves_the_top_list_and_returns_with_its_history(spark, store
 
 def test_only_customers_who_bought_are_written(spark, store, members, tmp_path):
     customers = members.toDF("customer_id", "customer_name", "email")
-    inbox = Inbox(spark, tmp_path, TABLES[FACTS], lambda rows, when: reports.follow_customer_spend(rows, lambda: customers, store, when))
+    inbox = Inbox(spark, tmp_path, TABLES[FACTS], reports.follow_customer_spend, lambda: customers, store)
     inbox.deliver(facts(spark, (1, 0, "10"), (2, 0, None), (None, 0, "3"), (99, 0, "3")))
     inbox.deliver(facts(spark, (1, 0, "5"), (1, 0, None)))
-    assert rows(reports.CUSTOMER_SPEND.read(store).drop("email")) == [(1, "member 1", 3, 15, 7.5), (2, "member 2", 1, None, None)]
+    spend = rows(reports.CUSTOMER_SPEND.read(store).drop("email"))
+    assert spend == [(1, "member 1", 3, 15, 7.5), (2, "member 2", 1, None, None)]
     assert store.read(reports.CUSTOMER_SPEND.name).count() == 3
 
 
 def test_nulls_count_for_their_own_day_of_arrival(spark, store, tmp_path):
-    late_evening = datetime(2024, 3, 1, 23, 59, tzinfo=UTC)
-    inbox = Inbox(spark, tmp_path, TABLES[STAGING], lambda rows, schedule: quality.follow_nulls(rows, store, schedule))
-    inbox.deliver(staged(spark, (1, sale(name=None), True), at=late_evening), staged(spark, (2, sale(name=None), None)))
-    inbox.deliver(staged(spark, (3, sale(name=""), False), at=late_evening).union(staged(spark, (4, sale(name=None), False))))
+    evening = datetime(2024, 3, 1, 23, 59, tzinfo=UTC)
+    inbox = Inbox(spark, tmp_path, TABLES[STAGING], quality.follow_nulls, store)
+    inbox.deliver(staged(spark, (1, sale(name=None), True), at=evening), staged(spark, (2, sale(name=None), None)))
+    inbox.deliver(staged(spark, (3, sale(name=""), False), at=evening), staged(spark, (4, sale(name=None), False)))
     counts = rows(quality.DAILY_NULLS.read(store))
     assert len(counts) == 16
-    assert [row for row in counts if row[3]] == [(None, "customer_name", 2, 2), (date(2024, 3, 1), "customer_name", 2, 1)]
+    assert [row for row in counts if row[3]] == [
+        (None, "customer_name", 2, 2),
+        (date(2024, 3, 1), "customer_name", 2, 1),
+    ]
 
 
 def test_a_group_is_stored_once_it_repeats_and_may_gain_an_earlier_row(spark, store, tmp_path):
-    inbox = Inbox(spark, tmp_path, TABLES[STAGING], lambda rows, schedule: quality.follow_duplicates(rows, store, schedule))
+    inbox = Inbox(spark, tmp_path, TABLES[STAGING], quality.follow_duplicates, store)
     seen = []
     for key in (5, 8, 2):
         inbox.deliver(staged(spark, (key, sale(email=None), True), (100 + key, sale(product=f"Pen {key}"), False)))

@@ -39,7 +39,7 @@ class Analysis:
         """Keep all ``RESULTS`` as tables, in place of earlier ones, and return the analysis as stored."""
         with store.transaction() as changes:
             side_by_side(store.spark, *[partial(changes.replace, name, getattr(self, name)) for name in RESULTS])
-        return replace(self, **{name: changes.preview().read(name) for name in RESULTS})
+        return replace(self, **{name: changes.added(name) for name in RESULTS})
 
     def figures(self, with_shape: bool = False) -> DataFrame:
         """The numeric results as rows of ``statistic``, ``column_a``, ``column_b`` and ``result``.

@@ -38,7 +38,7 @@ def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> Data
 def _solve(products: np.ndarray, scales: Sequence[Extent], n: int) -> list[tuple[float, float]] | None:
     """Solve the normal equations of centred columns, the target being the last."""
     gram, with_target, target_squares = products[:-1, :-1], products[:-1, -1], products[-1, -1]
-    lengths = np.outer(*[np.sqrt(np.diag(gram))] * 2)
+    lengths = np.sqrt(np.outer(np.diag(gram), np.diag(gram)))
     if np.any(np.linalg.eigvalsh(gram / lengths) < MIN_EIGENVALUE):
         return None
     inverse = np.linalg.inv(gram / lengths) / lengths
@@ -49,5 +49,6 @@ def _solve(products: np.ndarray, scales: Sequence[Extent], n: int) -> list[tuple
     spans, means = np.array([(scale.span, scale.mean) for scale in inputs]).reshape(-1, 2).T
     origin = means / spans
     coefficients = [output.mean - output.span * (origin @ slopes), *(slopes * output.span / spans)]
-    errors = output.span * np.sqrt(variance * np.array([1 / n + origin @ inverse @ origin, *(np.diag(inverse) / spans**2)]))
+    sensitivities = np.array([1 / n + origin @ inverse @ origin, *(np.diag(inverse) / spans**2)])
+    errors = output.span * np.sqrt(variance * sensitivities)
     return [(float(coefficient), float(error)) for coefficient, error in zip(coefficients, errors)]

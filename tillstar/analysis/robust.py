@@ -21,8 +21,8 @@ from tillstar.schemas import BIGINT, DOUBLE, schema_of
 # The usual threshold of 1.345 standard deviations, a deviation being the median absolute residual over 0.6745.
 THRESHOLD_IN_MEDIANS = 1.345 / 0.6745
 MAX_STEPS = 200
-# The line is final when the next step would move it by less than this share of the threshold.
-PRECISION = 1e-7
+# The line is final when the next step would lower the loss by less than this share, which is rounding noise.
+PRECISION = 1e-15
 
 _MIN_CAUTION = 1e-9
 _FIT = schema_of(n=BIGINT, threshold=DOUBLE, slope=DOUBLE, intercept=DOUBLE)
@@ -67,7 +67,7 @@ def _minimise(points: DataFrame, threshold: float) -> np.ndarray:
     loss = _loss_at(points, line, threshold)
     for _ in range(MAX_STEPS):
         step = loss.step(caution)
-        if np.abs(step).max() <= PRECISION * threshold:
+        if loss.downhill @ step <= PRECISION * max(loss.value, threshold**2):
             return line + step
         trial = _loss_at(points, line + step, threshold)
         # The loss is convex, so a step that ends still going downhill has lowered it even if rounding hides that.

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillstar.functions.columns import as_number, column, columns_of_type, one_row_each, record, small_table
 from tillstar.operators.quantiles import QUARTILES, SUMMARY_FIGURES, column_quantiles
-from tillstar.operators.sketches import sketch_aggregate
+from tillstar.operators.sketches import in_bounded_tasks
 from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
 _APPROXIMATE = schema_of(
@@ -40,6 +40,7 @@ def approximate_quartiles(df: DataFrame, rank_error: float = 0.0005) -> DataFram
     names = numeric_columns(df)
     if not names:
         return small_table(df.sparkSession, [], _APPROXIMATE)
+    numbers = df.select(*[as_number(name).alias(name) for name in names])
     described = (
         record(
             column_name=name,
@@ -48,10 +49,10 @@ def approximate_quartiles(df: DataFrame, rank_error: float = 0.0005) -> DataFram
             max_value=F.max(value),
             quartiles=F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error)),
         )
-        for name, value in zip(names, map(as_number, names))
+        for name, value in zip(names, map(column, names))
     )
     quartiles = {name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)}
-    return sketch_aggregate(df, one_row_each(described)).withColumns(quartiles).select(*_APPROXIMATE.names)
+    return in_bounded_tasks(numbers).agg(one_row_each(described)).withColumns(quartiles).select(*_APPROXIMATE.names)
 
 
 def non_numeric_summary(df: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The least-squares line through two columns of a table, and its confidence band."""
+"""The least-squares line of a table's second column on its first, and its confidence band.
+
+To use other columns, select them first: ``linear_fit(df.select("ad_spend", "revenue"))``.
+"""
 
 from __future__ import annotations
 
@@ -21,7 +24,7 @@ def trend_axes(df: DataFrame) -> list[str]:
 
 
 def trend_points(df: DataFrame) -> DataFrame:
-    """The ``trend_axes`` as the doubles ``x`` and ``y``, where both are finite. Select other columns first to use them."""
+    """The ``trend_axes`` as the doubles ``x`` and ``y``, where both are finite."""
     axes = trend_axes(df)
     if not axes:
         return small_table(df.sparkSession, [], schema_of(x=DOUBLE, y=DOUBLE))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillstar.quality.checks import quality_sweep
 from tillstar.reports.standard import StandardReport
-from tillstar.schemas import CALENDAR, STAGING
+from tillstar.schemas import STAGING
 from tillstar.session import side_by_side
-from tillstar.warehouse.calendar import fill_calendar
+from tillstar.warehouse.calendar import ensure_calendar
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.load import LoadResult, run_load
 from tillstar.warehouse.staging import stage_sales
@@ -34,12 +34,7 @@ def build_warehouse(sales: DataFrame, root: str, rules: LoadRules = DEFAULT_RULE
     are logged but do not hold up the load.
     """
     warehouse = Warehouse(sales.sparkSession, root).initialise()
-    side_by_side(warehouse.spark, lambda: stage_sales(warehouse, sales), lambda: _ensure_calendar(warehouse))
+    side_by_side(warehouse.spark, lambda: stage_sales(warehouse, sales), lambda: ensure_calendar(warehouse))
     quality = quality_sweep(warehouse.state(), [STAGING])
     load = run_load(warehouse, rules)
     return Build(warehouse, quality, load, StandardReport(warehouse.state()))
-
-
-def _ensure_calendar(warehouse: Warehouse) -> None:
-    if warehouse.read(CALENDAR).isEmpty():
-        fill_calendar(warehouse)

@@ -14,15 +14,17 @@ from tillstar.analysis.dataset import RESULTS, analyse_csv
 from tillstar.build import build_warehouse
 from tillstar.plans.catalog import QUERIES
 from tillstar.quality.checks import check_table, quality_sweep
+from tillstar.reports.published import export_sales
 from tillstar.reports.standard import StandardReport
 from tillstar.schemas import DELIVERY, TABLES
 from tillstar.session import start_session
 from tillstar.sources.store import TableStore
 from tillstar.streaming.loading import stage_continuously
 from tillstar.streaming.runner import HOURLY, Schedule, read_stream
-from tillstar.warehouse.calendar import FIRST_DAY, LAST_DAY, fill_calendar
+from tillstar.warehouse.calendar import FIRST_DAY, LAST_DAY, extend_calendar, fill_calendar
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.load import run_load
+from tillstar.warehouse.maintenance import compact_dimensions, merge_small_folders
 from tillstar.warehouse.staging import stage_csv, stage_sales
 from tillstar.warehouse.tables import Warehouse
 
@@ -42,8 +44,12 @@ def init(spark: SparkSession, args: Arguments) -> None:
 
 
 def calendar(spark: SparkSession, args: Arguments) -> None:
-    """Replace the calendar."""
-    fill_calendar(Warehouse(spark, args.warehouse), args.first, args.last)
+    """Replace the calendar, or extend it by the years of sales that fall outside it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.extend:
+        _show("added days", extend_calendar(warehouse).groupBy("year").count())
+    else:
+        fill_calendar(warehouse, args.first, args.last)
 
 
 def stage(spark: SparkSession, args: Arguments) -> None:
@@ -78,6 +84,20 @@ def report(spark: SparkSession, args: Arguments) -> None:
     _print_report(StandardReport(Warehouse(spark, args.warehouse).state()))
 
 
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Write the facts with their customer, product and day as one flat table, and print its folder."""
+    print(export_sales(Warehouse(spark, args.warehouse).state(), TableStore(spark, args.target)))
+
+
+def tidy(spark: SparkSession, args: Arguments) -> None:
+    """Merge small folders, and print the folders that no table uses any more. Nothing is deleted."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.compact_dimensions:
+        compact_dimensions(warehouse)
+    merge_small_folders(warehouse)
+    print(*warehouse.store.unused_folders(), sep="\n")
+
+
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Summarise a CSV file or folder, correlate its numeric columns and fit a trend."""
     analysis = analyse_csv(spark, args.csv)
@@ -126,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     days = command(calendar, "warehouse")
     days.add_argument("--first", type=date.fromisoformat, default=FIRST_DAY)
     days.add_argument("--last", type=date.fromisoformat, default=LAST_DAY)
+    days.add_argument("--extend", action="store_true", help="keep the calendar and add the missing years")
     command(stage, "warehouse", "sales").add_argument("--csv", action="store_true", help="the sales are CSV files")
     command(load, "warehouse", loads=True)
     stream = command(follow, "warehouse", "deliveries", "checkpoint", loads=True)
@@ -133,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--until-caught-up", action="store_true", help="stop once the present files are loaded")
     command(quality, "warehouse").add_argument("--table", choices=TABLES)
     command(report, "warehouse")
+    command(export, "warehouse", "target")
+    command(tidy, "warehouse").add_argument("--compact-dimensions", action="store_true", help="merge repeated members")
     command(analyse, "csv").add_argument("--output", help="folder that keeps the results")
     named = command(query)
     named.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

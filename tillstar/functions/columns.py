@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
@@ -45,6 +45,11 @@ def record(**fields: Any) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
+def text_of(*parts: Column | str) -> Column:
+    """Columns and plain strings joined into one text, which is null if any part is."""
+    return F.concat(*map(F.lit, parts))
+
+
 def one_row_each(records: Iterable[Column]) -> Column:
     """A generator that turns each struct into a row, with the struct's fields as columns."""
     return F.inline(F.array(*records))
@@ -72,3 +77,8 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: T.St
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all``, with a first column of this name that holds each table's key."""
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in tables.items())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import text_of
+
 
 def derived_uuid(parent: str, key: Column) -> Column:
     """A UUID made of the first digits of a random ``parent`` UUID and all 64 bits of a bigint key.
@@ -12,5 +14,4 @@ def derived_uuid(parent: str, key: Column) -> Column:
     Different keys can never collide, and the shared start makes the column compress well.
     """
     digits = F.format_string("%016x", key)
-    parts = (parent[:17], digits.substr(1, 1), "-8", digits.substr(2, 3), "-", digits.substr(5, 12))
-    return F.concat(*map(F.lit, parts))
+    return text_of(parent[:17], digits.substr(1, 1), "-8", digits.substr(2, 3), "-", digits.substr(5, 12))

@@ -50,7 +50,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.col("a"), F.col("b"))
     choices = edges.select(one_row_each(record(node=node, choice=choice) for node in ends for choice in ends))
-    return materialize(choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader")))
+    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    return materialize(choices.groupBy("node").agg(leader.alias("leader")))
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import union_all
+from tillstar.operators.sketches import in_bounded_tasks
 from tillstar.sources.scratch import materialize
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits the partition of a rarer
@@ -63,7 +64,8 @@ def join_where_needed(rows: DataFrame, needed: Column, lookup: Lookup, spread_by
     """A left lookup that matters only where ``needed`` is true. Other rows skip any shuffle and may get nulls."""
     if fits_broadcast(lookup.table):
         return join_lookups(rows, lookup, spread_by=spread_by)
-    return union_all([join_lookups(rows.where(needed), lookup, spread_by=spread_by), rows.where(~needed.eqNullSafe(True))])
+    looked_up = join_lookups(rows.where(needed), lookup, spread_by=spread_by)
+    return union_all([looked_up, rows.where(~needed.eqNullSafe(True))])
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
@@ -80,7 +82,7 @@ def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[C
     # The cast makes both sides hash alike, even if the lookup stores a key in another type.
     digests = [F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]) for keys in key_sets]
     hashed = rows.select(*[digest.alias(f"digest_{index}") for index, digest in enumerate(digests)])
-    frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()
+    frequent = in_bounded_tasks(hashed).freqItems(hashed.columns, HOT_SHARE).first()
     return [digest.isin(hot) for digest, hot in zip(digests, frequent)]
 
 

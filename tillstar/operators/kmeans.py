@@ -1,104 +1,121 @@
-"""Repeatable k-means for points in the plane.
+"""Repeatable k-means on two features.
 
 MLlib seeds its centres from a per-partition sample, so its clusters change with the way the input is split.
-Here the seeds come from a grid summary, which does not, and Lloyd's passes over all points then refine them.
+Here the seeds come from a grid summary, which does not, and Lloyd's passes over all rows then refine them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import record
+
 # Cells per axis of the seeding grid, which bounds the summary at 129 by 129 rows.
 GRID_CELLS = 128
-SEEDING_TRIALS = 20
+SEEDING_TRIALS = 10
 MAX_PASSES = 100
 # The centres are final once moving them to their clusters' means would reassign no more than this share.
 SETTLED_SHARE = 0.005
 
-Centre = tuple[float, float]
+Point = Sequence[Column]
+Centre = Sequence[float]
 
 
-def nearest_centre(centres: list[Centre]) -> Column:
-    """The number, from 1, of the centre nearest to a row's ``x`` and ``y``. Ties go to the first."""
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+def cluster_number(df: DataFrame, x: Column, y: Column, clusters: int, seed: int) -> Column:
+    """Learn clusters of the rows' standardised features, and return the expression that gives a row's cluster.
 
+    Clusters count from 1, from low features to high. Each has a row, and there are fewer than asked for only
+    if there are fewer distinct points. ``df`` is scanned several times.
+    """
+    scales = df.agg(_scale(x), _scale(y)).first()
+    point = [_standardised(feature, scale) for feature, scale in zip((x, y), scales)]
+    cell = [_grid_line(feature, scale) for feature, scale in zip((x, y), scales)]
+    summary = df.groupBy(F.array(*cell)).agg(F.array(*map(F.avg, point)), F.count("*")).collect()
+    if not summary:
+        return F.lit(None).cast("int")
+    _, places, weights = map(np.array, zip(*sorted(summary)))
+    seeds = _seed_centres(places, weights, min(clusters, len(places)), seed)
+    return _nearest(point, sorted(_refine(df, point, seeds, clusters), key=sum))
 
-def fit_centres(points: DataFrame, spans: tuple[float, float], clusters: int, seed: int) -> list[Centre]:
-    """Centres for the rows' ``x`` and ``y``, each nearest to some point, in ascending order of x + y.
 
-    ``spans`` are the widths of the ranges of x and y. There are fewer centres than ``clusters`` only if there
-    are fewer distinct points.
-    """
-    centres = _seed_centres(points, spans, clusters, seed)
-    candidate = None
-    for _ in range(MAX_PASSES):
-        found = _assign(points, centres, candidate or centres)
-        if candidate and sum(row.moved for row in found) <= SETTLED_SHARE * sum(row.size for row in found):
-            return sorted(candidate, key=sum)
-        if not found:
-            return []
-        means = [(row.x, row.y) for row in found]
-        if len(found) < clusters and any(row.varies for row in found):
-            candidate, centres = None, [*means, _farthest_point(points, means)]
-        else:
-            candidate, centres = [centres[row.cluster - 1] for row in found], means
-    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
+def _scale(feature: Column) -> Column:
+    return record(mean=F.avg(feature), sd=F.stddev_pop(feature), span=F.max(feature) - F.min(feature))
+
+
+def _standardised(feature: Column, scale: Row) -> Column:
+    return (feature - scale.mean) / scale.sd if scale.span else F.lit(0.0)
+
+
+def _grid_line(feature: Column, scale: Row) -> Column:
+    return F.floor(feature * (GRID_CELLS / scale.span)) if scale.span else F.lit(0)
 
 
-def _squared_distances(centres: list[Centre]) -> Column:
-    x, y = F.col("x"), F.col("y")
-    return F.array(*[(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centres]).cast("array<double>")
+def _squared_distances(point: Point, centres: Sequence[Centre]) -> Column:
+    x, y = point
+    return F.array(*[F.pow(x - centre_x, 2) + F.pow(y - centre_y, 2) for centre_x, centre_y in centres])
 
 
-def _assign(points: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list:
+def _nearest(point: Point, centres: Sequence[Centre]) -> Column:
+    """The number, from 1, of the nearest centre. Ties go to the first."""
+    distances = _squared_distances(point, centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _refine(df: DataFrame, point: Point, centres: Sequence[Centre], clusters: int) -> list[Centre]:
+    """Lloyd's passes, each one aggregate. A pass also tells whether the centres before it were good enough."""
+    earlier: list[Centre] = []
+    for _ in range(MAX_PASSES):
+        groups = _group_by_nearest(df, point, centres, earlier or centres)
+        if earlier and sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.size for group in groups):
+            return earlier
+        earlier, centres = [centres[group.cluster - 1] for group in groups], [group.mean for group in groups]
+        if len(groups) < clusters and any(group.varies for group in groups):
+            earlier, centres = [], [*centres, _farthest_point(df, point, centres)]
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
+
+
+def _group_by_nearest(df: DataFrame, point: Point, centres: Sequence[Centre], earlier: Sequence[Centre]) -> list[Row]:
     """One row per centre that has points: their number, their mean, and how many ``earlier`` placed elsewhere."""
-    assigned = points.select("x", "y", nearest_centre(centres).alias("cluster"), nearest_centre(earlier).alias("was"))
-    clusters = assigned.groupBy("cluster").agg(
+    x, y = axes = F.col("x"), F.col("y")
+    assigned = df.select(*point).toDF("x", "y").withColumn("cluster", _nearest(axes, centres))
+    groups = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
-        F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
-        F.avg("x").alias("x"),
-        F.avg("y").alias("y"),
-        ((F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))).alias("varies"),
+        F.count_if(F.col("cluster") != _nearest(axes, earlier)).alias("moved"),
+        F.array(F.avg(x), F.avg(y)).alias("mean"),
+        ((F.min(x) < F.max(x)) | (F.min(y) < F.max(y))).alias("varies"),
     )
-    return sorted(clusters.collect())
+    return sorted(groups.collect())
 
 
-def _farthest_point(points: DataFrame, centres: list[Centre]) -> Centre:
-    return tuple(points.select("x", "y").orderBy(F.array_min(_squared_distances(centres)).desc(), "x", "y").first())
+def _farthest_point(df: DataFrame, point: Point, centres: Sequence[Centre]) -> Centre:
+    candidate = record(distance=F.array_min(_squared_distances(point, centres)), place=F.array(*point))
+    return df.agg(F.max(candidate)).first()[0].place
 
 
-def _seed_centres(points: DataFrame, spans: tuple[float, float], clusters: int, seed: int) -> list[Centre]:
-    grid = [F.floor(F.col(axis) * (GRID_CELLS / (span or 1.0))).alias(f"{axis}_cell") for axis, span in zip("xy", spans)]
-    cells = np.array(sorted(points.groupBy(*grid).agg(F.avg("x"), F.avg("y"), F.count("*")).collect()))
-    if len(cells) == 0:
-        return []
-    places, weights = cells[:, 2:4], cells[:, 4]
+def _seed_centres(places: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> list[Centre]:
+    """The best of a few weighted k-means++ runs over the grid summary."""
     random = np.random.default_rng(seed)
-    trials = (_cluster_cells(places, weights, min(clusters, len(cells)), random) for _ in range(SEEDING_TRIALS))
-    _, best = min(trials, key=lambda trial: trial[0])
-    return [tuple(centre) for centre in best.tolist()]
-
-
-def _cluster_cells(
-    places: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ over the grid summary. Returns the squared error and the centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((places[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
-    centres = np.empty((0, 2))
-    for _ in range(clusters):
-        odds = weights * distances(centres).min(axis=1) if len(centres) else weights
-        centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-    nearest = None
-    for _ in range(MAX_PASSES):
-        previous, nearest = nearest, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(places[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-    return float(weights @ distances(centres).min(axis=1)), centres
+    def trial() -> np.ndarray:
+        centres = np.empty((0, 2))
+        for _ in range(clusters):
+            odds = weights * distances(centres).min(axis=1) if len(centres) else weights
+            centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
+        nearest = None
+        for _ in range(MAX_PASSES):
+            previous, nearest = nearest, distances(centres).argmin(axis=1)
+            if np.array_equal(previous, nearest):
+                break
+            for cluster in np.unique(nearest):
+                centres[cluster] = np.average(places[nearest == cluster], axis=0, weights=weights[nearest == cluster])
+        return centres
+
+    trials = (trial() for _ in range(SEEDING_TRIALS))
+    return min(trials, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist()

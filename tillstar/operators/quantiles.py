@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import as_number, number_array, record, small_table
 from tillstar.operators.joins import join_on
 from tillstar.operators.ordering import SLICE, ordered_slices
-from tillstar.operators.sketches import sketch_aggregate
+from tillstar.operators.sketches import in_bounded_tasks
 from tillstar.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -49,9 +49,8 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Mapping[str,
     values inside the brackets apart, so about 2% of the values are shuffled and the result is still exact.
     """
     numbers = df.select(*[as_number(name).alias(f"v{position}") for position, name in enumerate(columns)])
-    row_count, *sketched = sketch_aggregate(
-        numbers, F.count("*"), *[_sketch(F.col(name), levels) for name in numbers.columns]
-    ).first()
+    sketches = [_sketch(F.col(name), levels) for name in numbers.columns]
+    row_count, *sketched = in_bounded_tasks(numbers).agg(F.count("*"), *sketches).first()
     counts = (
         numbers.select(F.posexplode(F.array(*numbers.columns).cast("array<double>")).alias("position", "value"))
         .where(F.col("value").isNotNull())

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One task merges the sketches of all scanning tasks, so their number must not grow with the table.
 MAX_PARTIAL_SKETCHES = 16384
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 
-def sketch_aggregate(df: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row of aggregates over the whole table, for aggregates whose state is a sketch."""
-    return df.coalesce(MAX_PARTIAL_SKETCHES).agg(*aggregates)
+def in_bounded_tasks(df: DataFrame) -> DataFrame:
+    """The table in few enough partitions for one task to merge a sketch from each. Nothing is shuffled."""
+    return df.coalesce(MAX_PARTIAL_SKETCHES)
 
 
 def distinct_sketch(value: Column) -> Column:

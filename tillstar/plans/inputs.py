@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.schemas import CALENDAR
 from tillstar.sources.parquet import read_table, table_path
 from tillstar.sources.scratch import scratch_path
+from tillstar.sources.store import TableStore
 from tillstar.warehouse.calendar import calendar_days
 from tillstar.warehouse.tables import Warehouse
 
@@ -25,6 +26,12 @@ def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def trial_warehouse(spark: SparkSession, folder: str, *names: str) -> Warehouse:
-    """A warehouse in scratch space that starts from these ``<table>.parquet`` of the folder, without copying them."""
-    existing = {name: table_path(folder, name) for name in names}
-    return Warehouse(spark, scratch_path(spark, "warehouse")).initialise(existing)
+    """A warehouse in scratch space that starts from another, or from these ``<table>.parquet`` of a folder.
+
+    No file is copied, and nothing that is done to the trial reaches the folder.
+    """
+    root, source = scratch_path(spark, "warehouse"), TableStore(spark, folder)
+    if source.snapshot().version:
+        source.branch(root)
+        return Warehouse(spark, root)
+    return Warehouse(spark, root).initialise({name: table_path(folder, name) for name in names})

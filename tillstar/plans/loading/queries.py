@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.build import build_warehouse
-from tillstar.functions.columns import small_table, union_all
+from tillstar.functions.columns import small_table, union_labelled
 from tillstar.plans.inputs import tables, trial_warehouse
 from tillstar.quality.checks import profile_tables
 from tillstar.reports.loads import warehouse_status
 from tillstar.schemas import BIGINT, CUSTOMERS, DELIVERIES, FACTS, INT, JOBS, PRODUCTS, STAGING, TABLES, TEXT, schema_of
 from tillstar.sources.parquet import read_table
 from tillstar.sources.scratch import scratch_path
-from tillstar.warehouse.calendar import extend_calendar, fill_calendar
+from tillstar.warehouse.calendar import ensure_calendar, extend_calendar
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, load_dimension, with_member_keys
 from tillstar.warehouse.load import run_load, screen_pending
 from tillstar.warehouse.maintenance import compact_dimensions
@@ -41,8 +41,7 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
     """Initialise a warehouse around the folder's tables, then again, and list the columns and sizes of all six."""
     warehouse = trial_warehouse(spark, folder, *STORED_TABLES).initialise()
-    columns = profile_tables(warehouse.state())
-    return columns.select("table_name", "ordinal", "column_name", "data_type", F.col("total_records").alias("row_count"))
+    return profile_tables(warehouse.state()).drop("null_count").withColumnRenamed("total_records", "row_count")
 
 
 def staging_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +53,9 @@ def staging_append(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the pending sales and return the new facts, each with the id of its staged row."""
     warehouse = trial_warehouse(spark, folder, *STORED_TABLES)
+    last_load_no = warehouse.state().last_load_no
     run_load(warehouse)
-    return warehouse.state().facts_loaded_after(0).select("staging_id", *TABLES[FACTS].names)
+    return warehouse.state().facts_loaded_after(last_load_no).select("staging_id", *TABLES[FACTS].names)
 
 
 def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def load_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     seen["after_failure"] = warehouse.state()
     run_load(warehouse)
     seen["after_restart"] = warehouse.state()
-    return union_all(warehouse_status(state).select(F.lit(moment).alias("moment"), "*") for moment, state in seen.items())
+    return union_labelled("moment", {moment: warehouse_status(state) for moment, state in seen.items()})
 
 
 def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def dimension_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_extend(spark: SparkSession, folder: str) -> DataFrame:
-    """Extend the default calendar by the other years that have sales, and return the added days."""
+    """Extend the calendar by the other years that have sales, and return the added days."""
     warehouse = trial_warehouse(spark, folder, FACTS)
-    fill_calendar(warehouse)
+    ensure_calendar(warehouse)
     return extend_calendar(warehouse)

@@ -1,9 +1,13 @@
 WITH filled AS (
     SELECT 'staging_sales' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM staging_sales
-    UNION ALL BY NAME SELECT 'dim_customers' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM dim_customers
-    UNION ALL BY NAME SELECT 'dim_products' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM dim_products
-    UNION ALL BY NAME SELECT 'fact_sales' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM fact_sales
-    UNION ALL BY NAME SELECT 'etl_jobs' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM etl_jobs
+    UNION ALL BY NAME
+    SELECT 'dim_customers' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM dim_customers
+    UNION ALL BY NAME
+    SELECT 'dim_products' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM dim_products
+    UNION ALL BY NAME
+    SELECT 'fact_sales' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM fact_sales
+    UNION ALL BY NAME
+    SELECT 'etl_jobs' AS table_name, count(*) AS total_records, count(COLUMNS(*)) FROM etl_jobs
 )
 SELECT
     table_name,

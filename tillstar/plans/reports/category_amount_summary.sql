@@ -1,5 +1,6 @@
 WITH amounts AS (
-    SELECT category, CAST(total_amount AS DOUBLE) AS v, total_amount FROM fact_sales JOIN dim_products USING (product_id)
+    SELECT category, CAST(total_amount AS DOUBLE) AS v, total_amount
+    FROM fact_sales JOIN dim_products USING (product_id)
 )
 SELECT
     category, count(v) AS value_count, count(*) - count(v) AS missing_count,

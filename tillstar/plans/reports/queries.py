@@ -11,7 +11,7 @@ from tillstar.reports import categories, customers, loads, periods, products, pu
 from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.store import TableStore
-from tillstar.warehouse.calendar import FIRST_DAY, fill_calendar
+from tillstar.warehouse.calendar import FIRST_DAY, ensure_calendar
 from tillstar.warehouse.load import run_load
 
 STAR = (FACTS, CUSTOMERS, PRODUCTS, CALENDAR)
@@ -69,7 +69,7 @@ def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly report, load the pending sales, and return the report with them merged in."""
     warehouse = trial_warehouse(spark, folder, FACTS, STAGING, CUSTOMERS)
-    fill_calendar(warehouse)
+    ensure_calendar(warehouse)
     published.refresh_monthly_report(warehouse)
     run_load(warehouse)
     return published.refresh_monthly_report(warehouse)

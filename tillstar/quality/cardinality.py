@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import column, one_row_each, record, union_all
-from tillstar.operators.sketches import distinct_sketch, sketch_aggregate
+from tillstar.operators.sketches import distinct_sketch, in_bounded_tasks
 
 # The sketch's counts are off by at most 3.5 n / counters, so this many counters per frequent value keep the
 # error under a tenth of the share that is looked for. Reporting from a little below that share misses none.
@@ -29,7 +29,7 @@ def column_cardinality(df: DataFrame) -> DataFrame:
         )
         for name in df.columns
     )
-    return sketch_aggregate(hashed, one_row_each(described))
+    return in_bounded_tasks(hashed).agg(one_row_each(described))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -45,7 +45,8 @@ def _frequent_in_column(df: DataFrame, name: str, share: float) -> DataFrame:
     value = column(name).cast("string")
     top = F.call_function("approx_top_k", value, F.lit(most), F.lit(math.ceil(_COUNTERS_PER_FREQUENT_VALUE / share)))
     return (
-        sketch_aggregate(df.where(value.isNotNull()), F.count("*").alias("value_count"), top.alias("top"))
+        in_bounded_tasks(df.where(value.isNotNull()))
+        .agg(F.count("*").alias("value_count"), top.alias("top"))
         .select("value_count", F.inline("top").alias("key_value", "approx_count"))
         .where(F.col("approx_count") >= _REPORTED_FROM * share * F.col("value_count"))
         .select(F.lit(name).alias("column_name"), "key_value", "value_count", "approx_count")

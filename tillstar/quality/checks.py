@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import column, one_row_each, record, small_table, union_all
+from tillstar.functions.columns import column, one_row_each, record, small_table, union_labelled
 from tillstar.quality.duplicates import SAME_SALE
 from tillstar.schemas import BIGINT, CUSTOMERS, FACTS, INT, PRODUCTS, STAGING, TEXT, check_table_name, schema_of
 
@@ -43,7 +43,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``null_profile`` of each table under its ``table_name``."""
-    return union_all(null_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return union_labelled("table_name", {name: null_profile(rows) for name, rows in tables.items()})
 
 
 def quality_report(df: DataFrame, duplicate_key: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +77,7 @@ def check_table(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
 
 def quality_sweep(tables: Mapping[str, DataFrame], names: Sequence[str] = SWEPT_TABLES) -> DataFrame:
     """Check several tables in one job, log what is found, and return one row per table with its issues."""
-    reports = union_all(check_table(tables, name).withColumn("table_name", F.lit(name)) for name in names)
+    reports = union_labelled("table_name", {name: check_table(tables, name) for name in names})
     # There is one finding per column, whatever the size of the tables.
     findings = sorted(reports.collect(), key=lambda finding: finding.ordinal)
     rows = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import Lookup, join_lookups, measured
 from tillstar.schemas import SALES_COLUMNS, STAGING
 from tillstar.warehouse.staging import LAST_STAGING_ID, last_staging_id
-from tillstar.warehouse.tables import State, Warehouse, is_pending, retire_pending
+from tillstar.warehouse.tables import State, Warehouse, is_pending, replace_pending
 
 # Rows that agree in these columns are potential duplicates. Raw text is compared, and nulls are equal.
 SAME_SALE = ("customer_email", "product_name", "sale_date")
@@ -53,10 +53,9 @@ def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
     """Move the ``repeated_sales`` from staging to the table ``held_sales``, leaving the rest to load. Returns them."""
     with warehouse.store.transaction() as changes:
         state = State(changes.base)
-        folder = changes.append(HELD_SALES, repeated_sales(state.pending(), state[STAGING]))
-        held = changes.preview().read(HELD_SALES, [folder])
-        retire_pending(changes)
-        changes.append(STAGING, state.pending().join(held, "id", "anti"))
+        changes.append(HELD_SALES, repeated_sales(state.pending(), state[STAGING]))
+        held = changes.added(HELD_SALES)
+        replace_pending(changes, state.pending().join(held, "id", "anti"))
         # A held row keeps its id, so that id must not be given out again.
         changes.mark(LAST_STAGING_ID, last_staging_id(changes.base))
     return held

@@ -18,7 +18,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     members even if a third of them share an email.
     """
     members = customers.select("customer_id", _folded("customer_name").alias("name"), _folded("email").alias("email"))
-    linked = join_lookups(members, _first_with(members, "name"), _first_with(members, "email"), spread_by=["customer_id"])
+    firsts = [_first_with(members, value) for value in ("name", "email")]
+    linked = join_lookups(members, *firsts, spread_by=["customer_id"])
     node = F.coalesce("first_with_name", "first_with_email", "customer_id")
     links = materialize(linked.select("customer_id", node.alias("node"), "first_with_email"))
 

@@ -1,14 +1,13 @@
-"""Reports on how customers buy: cohorts, concentration of revenue, and segments."""
+"""Reports on how customers buy: cohorts, active buyers, concentration of revenue, and segments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import record
 from tillstar.functions.dates import month_label, month_number, month_of
 from tillstar.functions.money import revenue, sales_count, total_of
-from tillstar.operators.kmeans import fit_centres, nearest_centre
+from tillstar.operators.kmeans import cluster_number
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.sketches import distinct_sketch
 from tillstar.reports.standard import customer_totals
@@ -46,7 +45,8 @@ def active_customers(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("year", "month")
         .agg(sales_count(), distinct_sketch(F.col("customer_id")).alias("buyers"))
     )
-    spans = F.array(month_label(month_number(F.col("year"), F.col("month"))), F.col("year").cast("string"), F.lit("all"))
+    year = F.col("year")
+    spans = F.array(month_label(month_number(year, F.col("month"))), year.cast("string"), F.lit("all"))
     return (
         months.withColumn("time_span", F.explode(spans))
         .groupBy("time_span")
@@ -74,19 +74,9 @@ def segments(facts: DataFrame, customers: DataFrame, count: int = SEGMENTS, seed
     """
     spent = F.coalesce("total_spent", F.lit(0).cast(MONEY_TOTAL)).alias("total_spent")
     buyers = materialize(_member_totals(facts, customers).select("customer_id", "order_count", spent))
-    features = {"x": F.log1p("order_count"), "y": F.log1p(F.greatest(F.col("total_spent").cast("double"), F.lit(0.0)))}
-    scales = buyers.agg(
-        *[record(mean=F.avg(value), sd=F.stddev_pop(value), span=F.max(value) - F.min(value)) for value in features.values()]
-    ).first()
-    points = buyers.withColumns(
-        {
-            axis: (value - scale.mean) / scale.sd if scale.span else F.lit(0.0)
-            for (axis, value), scale in zip(features.items(), scales)
-        }
-    )
-    spans = [scale.span / scale.sd if scale.span else 0.0 for scale in scales]
-    centres = fit_centres(points, spans, count, seed)
-    return points.select(*buyers.columns, nearest_centre(centres).alias("segment"))
+    orders = F.log1p("order_count")
+    spend = F.log1p(F.greatest(F.col("total_spent").cast("double"), F.lit(0.0)))
+    return buyers.withColumn("segment", cluster_number(buyers, orders, spend, count, seed))
 
 
 def _member_totals(facts: DataFrame, customers: DataFrame) -> DataFrame:

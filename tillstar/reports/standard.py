@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstar.functions.columns import conform, union_all
+from tillstar.functions.columns import conform, one_row_each, record, text_of, union_all
 from tillstar.functions.dates import month_label, month_number
 from tillstar.functions.money import avg_order_value, money_label, revenue, sales_count
 from tillstar.operators.ordering import top_rows
@@ -19,7 +20,8 @@ TOP_PRODUCTS = 5
 TOP_CUSTOMERS = 10
 MONTH = ("year", "month", "month_name")
 
-_COMBINED = schema_of(
+_LINES = schema_of(section=TEXT, place=INT, line_text=TEXT)
+_TABLE = schema_of(
     section=TEXT,
     place=INT,
     label=TEXT,
@@ -29,6 +31,19 @@ _COMBINED = schema_of(
     avg_order_value=DOUBLE,
     items_sold=BIGINT,
 )
+# The column of the combined table that each section's own column goes to.
+_SHARED_NAMES = {
+    "product_name": "label",
+    "customer_name": "label",
+    "category": "detail",
+    "month_name": "detail",
+    "email": "detail",
+    "total_sales": "sales_count",
+    "order_count": "sales_count",
+    "total_revenue": "revenue",
+    "total_spent": "revenue",
+    "total_items_sold": "items_sold",
+}
 
 
 def sales_summary(facts: DataFrame) -> DataFrame:
@@ -90,8 +105,7 @@ def monthly_totals(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def monthly_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """``monthly_totals`` in time order."""
-    # The calendar bounds the months, so one task sorts them and no sampling for a range partitioning is needed.
-    return monthly_totals(facts, calendar).coalesce(1).sortWithinPartitions("year", "month")
+    return monthly_totals(facts, calendar).orderBy("year", "month")
 
 
 @dataclass(frozen=True)
@@ -102,79 +116,59 @@ class StandardReport:
 
     def sections(self) -> dict[str, DataFrame]:
         """Each section as a table with its own columns."""
-        facts = self.tables[FACTS]
         return {
-            "sales_summary": sales_summary(facts),
-            "top_products": top_products(product_revenue(facts, self.tables[PRODUCTS])),
-            "monthly_sales": monthly_sales(facts, self.tables[CALENDAR]),
-            "top_customers": top_customers(customer_spend(facts, self.tables[CUSTOMERS])),
+            "sales_summary": sales_summary(self.tables[FACTS]),
+            "top_products": self._top_products(),
+            "monthly_sales": monthly_sales(self.tables[FACTS], self.tables[CALENDAR]),
+            "top_customers": self._top_customers(),
         }
 
     def as_table(self) -> DataFrame:
         """All sections in one table, by ``section`` and ``place``. A figure that a section lacks is null."""
-        summary, products, months, customers = self.sections().values()
         month = month_number(F.col("year"), F.col("month"))
-        sections = [
-            _section(
-                "sales_summary",
-                summary,
-                place=F.lit(1),
-                sales_count="total_sales",
-                revenue="total_revenue",
-                items_sold="total_items_sold",
-            ),
-            _section("top_products", products, label="product_name", detail="category"),
-            _section(
-                "monthly_sales",
-                months,
-                place=F.row_number().over(Window.orderBy("year", "month")),
-                label=month_label(month),
-                detail="month_name",
-            ),
-            _section(
-                "top_customers",
-                customers,
-                label="customer_name",
-                detail="email",
-                sales_count="order_count",
-                revenue="total_spent",
-            ),
-        ]
-        return conform(union_all(sections), _COMBINED)
+        in_time_order = {"place": F.row_number().over(Window.orderBy(month)), "label": month_label(month)}
+        return _combined(
+            _TABLE,
+            sales_summary=sales_summary(self.tables[FACTS]).withColumn("place", F.lit(1)),
+            top_products=self._top_products(),
+            monthly_sales=monthly_totals(self.tables[FACTS], self.tables[CALENDAR]).withColumns(in_time_order),
+            top_customers=self._top_customers(),
+        )
 
     def as_lines(self) -> DataFrame:
         """The summary and the two top lists as ``line_text`` for printing. A line without an amount is null."""
-        facts = self.tables[FACTS]
-        products = top_products(product_revenue(facts, self.tables[PRODUCTS]))
-        customers = top_customers(customer_spend(facts, self.tables[CUSTOMERS]))
         category = F.coalesce("category", F.lit("None"))
-        product_line = _text(F.col("product_name"), " (", category, "): ", money_label(F.col("revenue")))
-        spent = money_label(F.col("total_spent"))
-        customer_line = _text(F.col("customer_name"), ": ", spent, " (", F.col("order_count"), " orders)")
-        sections = [
-            _section("sales_summary", _summary_lines(facts), place=F.col("pos") + 1),
-            _section("top_products", products, line_text=product_line),
-            _section("top_customers", customers, line_text=customer_line),
-        ]
-        return union_all(section.select("section", "place", "line_text") for section in sections)
-
-
-def _section(name: str, rows: DataFrame, **columns: str | Column) -> DataFrame:
-    renamed = {target: F.col(source) if isinstance(source, str) else source for target, source in columns.items()}
-    return rows.withColumns({"section": F.lit(name), **renamed})
+        earned, spent = money_label(F.col("revenue")), money_label(F.col("total_spent"))
+        product_line = text_of(F.col("product_name"), " (", category, "): ", earned)
+        customer_line = text_of(F.col("customer_name"), ": ", spent, " (", F.col("order_count"), " orders)")
+        return _combined(
+            _LINES,
+            sales_summary=_summary_lines(self.tables[FACTS]),
+            top_products=self._top_products().withColumn("line_text", product_line),
+            top_customers=self._top_customers().withColumn("line_text", customer_line),
+        )
+
+    def _top_products(self) -> DataFrame:
+        return top_products(product_revenue(self.tables[FACTS], self.tables[PRODUCTS]))
+
+    def _top_customers(self) -> DataFrame:
+        return top_customers(customer_spend(self.tables[FACTS], self.tables[CUSTOMERS]))
+
+
+def _combined(schema: StructType, **sections: DataFrame) -> DataFrame:
+    return union_all(
+        conform(rows.withColumnsRenamed(_SHARED_NAMES).withColumn("section", F.lit(name)), schema)
+        for name, rows in sections.items()
+    )
 
 
 def _summary_lines(facts: DataFrame) -> DataFrame:
     total = F.sum("total_amount")
     # The mean stays a decimal here, because a double would not land exactly on half a cent.
     mean = F.try_divide(total, F.count("total_amount"))
-    lines = F.array(
-        _text("Total Sales: ", F.count("*")),
-        _text("Total Revenue: ", money_label(total)),
-        _text("Average Order Value: ", money_label(mean)),
+    lines = (
+        text_of("Total Sales: ", F.count("*")),
+        text_of("Total Revenue: ", money_label(total)),
+        text_of("Average Order Value: ", money_label(mean)),
     )
-    return facts.agg(F.posexplode(lines).alias("pos", "line_text"))
-
-
-def _text(*parts: str | Column) -> Column:
-    return F.concat(*map(F.lit, parts))
+    return facts.agg(one_row_each(record(place=place, line_text=line) for place, line in enumerate(lines, start=1)))

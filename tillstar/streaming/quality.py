@@ -21,7 +21,8 @@ DUPLICATE_GROUPS = LiveTable("duplicate_groups", keys=SAME_SALE)
 
 def follow_nulls(staged: DataFrame, store: TableStore, schedule: Schedule) -> StreamingQuery:
     """Keep ``DAILY_NULLS`` current: the nulls of each sales column per UTC day of arrival."""
-    columns = (record(column_name=name, total_records=F.count("*"), null_count=null_count(name)) for name in SALES_COLUMNS)
+    total = F.count("*")
+    columns = (record(column_name=name, total_records=total, null_count=null_count(name)) for name in SALES_COLUMNS)
     days = staged.groupBy(utc_day(F.col("created_at")).alias("arrival_day")).agg(one_row_each(columns))
     return DAILY_NULLS.follow(days, store, schedule)
 

@@ -25,12 +25,16 @@ TOP_PRODUCTS = "top_products"
 Members = Callable[[], DataFrame]
 
 
-def follow_monthly_sales(facts: DataFrame, calendar: DataFrame, store: TableStore, schedule: Schedule) -> StreamingQuery:
+def follow_monthly_sales(
+    facts: DataFrame, calendar: DataFrame, store: TableStore, schedule: Schedule
+) -> StreamingQuery:
     """Keep ``MONTHLY_SALES`` current. A late fact restates its own month."""
     return MONTHLY_SALES.follow(standard.monthly_totals(facts, calendar), store, schedule)
 
 
-def follow_customer_spend(facts: DataFrame, customers: Members, store: TableStore, schedule: Schedule) -> StreamingQuery:
+def follow_customer_spend(
+    facts: DataFrame, customers: Members, store: TableStore, schedule: Schedule
+) -> StreamingQuery:
     """Keep ``CUSTOMER_SPEND`` current, writing only the customers who bought in each batch."""
 
     def upsert(batch: DataFrame, _: int) -> None:

@@ -9,22 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstar.session import changed_settings
+
 HOURLY = "1 hour"
 
+# State per customer or per sale outgrows the heap, so it is kept on disk and only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """Where a stream keeps its progress, and whether it runs at an interval or only until it has caught up."""
+    """Where a stream keeps its progress, and whether it runs at an interval or only until it has caught up.
+
+    A stream's first start fixes its number of ``partitions``, which is the session's unless given here.
+    """
 
     checkpoint: str
     interval: str = HOURLY
     until_caught_up: bool = False
+    partitions: int | None = None
 
     def start(self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Hand each batch to ``write``. After a failure the last batch comes again, which must do no harm."""
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        # A stream copies the session's settings as it starts, so they can be put back right after.
+        with changed_settings(rows.sparkSession, self._settings(rows.sparkSession)):
+            return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        return settings
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -49,6 +49,12 @@ def fill_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LA
         changes.replace(CALENDAR, calendar_days(warehouse.spark, first, last))
 
 
+def ensure_calendar(warehouse: Warehouse) -> None:
+    """Store the default calendar if the warehouse has none."""
+    if warehouse.read(CALENDAR).isEmpty():
+        fill_calendar(warehouse)
+
+
 def on_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str | Column) -> DataFrame:
     """The rows whose ``date_key`` is in the calendar, with these attributes of their day."""
     # A calendar has at most one row per day of the years 1 to 9999, however many sales there are.
@@ -59,11 +65,11 @@ def extend_calendar(warehouse: Warehouse) -> DataFrame:
     """Complete every year in which a sale falls outside the calendar. Returns the new days with a ``fact_count``."""
     with warehouse.store.transaction() as changes:
         state = State(changes.base)
-        real_days = state[FACTS].groupBy("date_key").agg(F.count("*").alias("fact_count"))
-        sold = materialize(real_days.where(F.year(key_date(F.col("date_key"))) >= FIRST_PLAUSIBLE_YEAR))
+        per_key = state[FACTS].groupBy("date_key").agg(F.count("*").alias("fact_count"))
+        sold = materialize(per_key.where(F.year(key_date(F.col("date_key"))) >= FIRST_PLAUSIBLE_YEAR))
         changes.relies_on(CALENDAR)
-        folder = changes.append(CALENDAR, _missing_days(sold, state[CALENDAR].select("date_key")))
-    return changes.preview().read(CALENDAR, [folder]).join(sold, "date_key", "left").fillna({"fact_count": 0})
+        changes.append(CALENDAR, _missing_days(sold, state[CALENDAR].select("date_key")))
+    return changes.added(CALENDAR).join(sold, "date_key", "left").fillna({"fact_count": 0})
 
 
 def _missing_days(sold: DataFrame, known: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ def with_members(facts: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def with_member_keys(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Set ``customer_id`` by email and ``product_id`` by name in staged rows; null where no member matches."""
+    """Add ``customer_id`` by email and ``product_id`` by name to staged rows; null where no member matches."""
     lookups = [_lowest_keys(customers, CUSTOMER, "customer_email"), _lowest_keys(products, PRODUCT, "product_name")]
-    return join_lookups(sales.drop(CUSTOMER.key, PRODUCT.key), *lookups, spread_by=["id"])
+    return join_lookups(sales, *lookups, spread_by=["id"])
 
 
 def unseen_members(sales: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -87,9 +87,8 @@ def add_members(changes: Transaction, dimension: Dimension, sales: DataFrame, to
 def load_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Add the members of the pending sales to one dimension ahead of the load, and return the new ones."""
     with warehouse.store.transaction() as changes:
-        count = add_members(changes, dimension, State(changes.base).pending(), datetime.now(UTC).date())
-    after = changes.preview()
-    return after.read(dimension.table, after.folders[dimension.table][-1:] if count else [])
+        add_members(changes, dimension, State(changes.base).pending(), datetime.now(UTC).date())
+    return changes.added(dimension.table)
 
 
 def _lowest_keys(members: DataFrame, dimension: Dimension, staged_as: str) -> Lookup:

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS, STAGING
+from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS
 from tillstar.session import side_by_side
 from tillstar.sources.store import Transaction
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_member_keys, with_members
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules, expected_rejects, rejects, screen, to_facts
 from tillstar.warehouse.job_log import Run, logged_run
-from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, is_pending, retire_pending
+from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, is_pending, replace_pending
 
 JOB_NAME = "ETL Process"
 EXPECTED_REJECTS = "expected_rejects"
@@ -47,18 +47,17 @@ def run_load(
     """
     with logged_run(warehouse.store, JOB_NAME) as run, warehouse.store.transaction() as changes:
         pending, today = State(changes.base).pending(), run.start_time.date()
-        new_customers, new_products, _ = side_by_side(
+        new_customers, new_products = side_by_side(
             warehouse.spark,
             lambda: add_members(changes, CUSTOMER, pending, today),
             lambda: add_members(changes, PRODUCT, pending, today),
-            lambda: retire_pending(changes),
         )
         flagged = _flag_rows(changes, pending, run, rules)
         (loaded, rejected), _, _ = side_by_side(
             warehouse.spark,
             lambda: flagged.agg(F.count_if("processed"), F.count_if(is_pending())).first(),
             lambda: _add_facts(changes, flagged.where("processed"), run, rules),
-            lambda: changes.append(STAGING, flagged.where(is_pending())),
+            lambda: replace_pending(changes, flagged.where(is_pending())),
         )
         if audit:
             audit(State(changes.preview()))
@@ -87,19 +86,20 @@ def screen_pending(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> Da
     with warehouse.store.transaction() as changes:
         state = State(changes.base)
         changes.replace(EXPECTED_REJECTS, expected_rejects(state.pending(), state[CUSTOMERS], rules))
-    return changes.preview().read(EXPECTED_REJECTS)
+    return changes.added(EXPECTED_REJECTS)
 
 
 def _flag_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> DataFrame:
     """Decide once which rows load, and store that in the staging archive. Hardly any row is shuffled for it."""
     screened = screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
     flagged = screened.withColumns({"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)})
-    folder = changes.append(STAGING_ARCHIVE, flagged)
-    return changes.preview().read(STAGING_ARCHIVE, [folder])
+    changes.append(STAGING_ARCHIVE, flagged)
+    return changes.added(STAGING_ARCHIVE)
 
 
 def _add_facts(changes: Transaction, accepted: DataFrame, run: Run, rules: LoadRules) -> None:
     members = changes.preview()
     keyed = with_member_keys(accepted, members.read(CUSTOMERS), members.read(PRODUCTS))
-    changes.append(FACTS, to_facts(keyed, run.job_id, run.start_time, rules).withColumn("load_no", F.lit(changes.number)))
+    facts = to_facts(keyed, run.job_id, run.start_time, rules)
+    changes.append(FACTS, facts.withColumn("load_no", F.lit(changes.number)))
     changes.mark(LAST_LOAD, changes.number)

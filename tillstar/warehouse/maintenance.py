@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import union_all
+from tillstar.functions.columns import union_labelled
 from tillstar.operators.joins import Lookup, join_lookups, measured
-from tillstar.schemas import FACTS
+from tillstar.schemas import CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.session import side_by_side
 from tillstar.sources import files
 from tillstar.sources.scratch import materialize
-from tillstar.sources.store import TableStore, Transaction, written_by
+from tillstar.sources.store import Transaction, written_by
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, with_members
-from tillstar.warehouse.tables import Warehouse
+from tillstar.warehouse.tables import STAGING_ARCHIVE, Warehouse
 
 SMALL_FOLDER_BYTES = 128 * 2**20
 
@@ -47,22 +47,24 @@ def compact_dimensions(warehouse: Warehouse) -> DataFrame:
         copies = dict(zip(dimensions, found))
         removals = [partial(_remove_copies, changes, dimension, copies[dimension]) for dimension in dimensions]
         side_by_side(spark, partial(_move_facts, changes, copies), *removals)
-    return union_all(rows.select(F.lit(dimension.table).alias("table_name"), "*") for dimension, rows in copies.items())
+    return union_labelled("table_name", {dimension.table: rows for dimension, rows in copies.items()})
 
 
-def merge_small_folders(store: TableStore, table: str, small: int = SMALL_FOLDER_BYTES) -> int:
-    """Rewrite the small folders that frequent jobs leave in a table as one, and return how many there were.
+def merge_small_folders(warehouse: Warehouse, small: int = SMALL_FOLDER_BYTES) -> dict[str, int]:
+    """Rewrite the small folders that frequent jobs leave as one per table, and return how many each table had.
 
-    Run it between loads: a load in progress fails with a conflict if its staging or log folders are merged.
+    Run it between loads: a load in progress fails with a conflict if the folders that it works on are merged.
     """
+    store, merged = warehouse.store, {}
     with store.transaction() as changes:
-        own = (folder for folder in changes.base.folders[table] if written_by(folder))
-        folders = [folder for folder in own if files.size_in_bytes(store.spark, store.path(folder)) < small]
-        if len(folders) < 2:
-            return 0
-        changes.append(table, changes.base.read(table, folders).hint("rebalance"))
-        changes.drop(table, folders)
-    return len(folders)
+        for table in (STAGING, STAGING_ARCHIVE, CUSTOMERS, PRODUCTS, FACTS, JOBS):
+            own = (folder for folder in changes.base.folders[table] if written_by(folder))
+            folders = [folder for folder in own if files.size_in_bytes(store.spark, store.path(folder)) < small]
+            if len(folders) > 1:
+                changes.append(table, changes.base.read(table, folders).hint("rebalance"))
+                changes.drop(table, folders)
+                merged[table] = len(folders)
+    return merged
 
 
 def _find_copies(changes: Transaction, dimension: Dimension) -> DataFrame:

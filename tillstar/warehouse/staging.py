@@ -17,7 +17,7 @@ from tillstar.session import side_by_side
 from tillstar.sources import csv
 from tillstar.sources.scratch import temporary_table
 from tillstar.sources.store import Snapshot, Transaction
-from tillstar.warehouse.tables import State, Warehouse
+from tillstar.warehouse.tables import State, Warehouse, replace_pending
 
 CSV_QUARANTINE = "csv_quarantine"
 LAST_STAGING_ID = "last_staging_id"
@@ -42,29 +42,43 @@ def stage_sales(warehouse: Warehouse, sales: DataFrame, order_by: Sequence[str]
     default that is ``feed_seq`` if the rows have one, and otherwise the order of their values.
     """
     with warehouse.store.transaction() as changes:
-        return append_sales(changes, sales, order_by)
+        append_sales(changes, sales, order_by)
+    return changes.added(STAGING)
 
 
-def append_sales(changes: Transaction, sales: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+def append_sales(changes: Transaction, sales: DataFrame, order_by: Sequence[str] = ()) -> None:
     """``stage_sales`` as a part of a larger transaction."""
     origin = [name for name in ORIGIN_COLUMNS if name in sales.columns]
     order = list(order_by or origin or SALES_COLUMNS)
     rows = sales.select(*dict.fromkeys([*SALES_COLUMNS, *origin, *order]))
     last_id = last_staging_id(changes.base)
     with numbered(rows, order, "id", first=last_id + 1) as (with_ids, count):
-        stamped = with_ids.withColumns({"processed": F.lit(False), "created_at": F.lit(datetime.now(UTC))})
-        folders = [changes.append(STAGING, stamped)] if count else []
+        if count:
+            stamped = with_ids.withColumns({"processed": F.lit(False), "created_at": F.lit(datetime.now(UTC))})
+            changes.append(STAGING, stamped)
     changes.mark(LAST_STAGING_ID, last_id + count)
     log.info("staged %d sales", count)
-    return changes.preview().read(STAGING, folders)
 
 
 def append_staged(changes: Transaction, rows: DataFrame) -> None:
     """Append rows that were staged elsewhere. They keep their flags and their ids, which must be new."""
-    folder = changes.append(STAGING, rows)
+    changes.append(STAGING, rows)
     if LAST_STAGING_ID in changes.base.marks:
-        highest = _highest_id(changes.preview().read(STAGING, [folder]))
-        changes.mark(LAST_STAGING_ID, max(highest, last_staging_id(changes.base)))
+        changes.mark(LAST_STAGING_ID, max(_highest_id(changes.added(STAGING)), last_staging_id(changes.base)))
+
+
+def correct_pending(warehouse: Warehouse, corrections: DataFrame) -> None:
+    """Repair pending rows, such as rejects, so that the next load takes them.
+
+    ``corrections`` has an ``id`` and any of the sales columns. Its non-null values replace the staged ones.
+    """
+    if not corrections.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        raise ValueError("each row can have only one correction")
+    names = [name for name in SALES_COLUMNS if name in corrections.columns]
+    fixes = corrections.select("id", F.struct(*names).alias("fix"))
+    with warehouse.store.transaction() as changes:
+        rows = State(changes.base).pending().join(fixes, "id", "left")
+        replace_pending(changes, rows.withColumns({name: F.coalesce(f"fix.{name}", name) for name in names}))
 
 
 def last_staging_id(snapshot: Snapshot) -> int:
@@ -82,12 +96,12 @@ def stage_csv(warehouse: Warehouse, path: str) -> CsvIntake:
     records = parse_sales(csv.read_lines(warehouse.spark, path))
     with temporary_table(records) as parsed, warehouse.store.transaction() as changes:
         is_sound = F.col("problem").isNull()
-        staged, folder = side_by_side(
+        side_by_side(
             warehouse.spark,
             lambda: append_sales(changes, parsed.where(is_sound)),
             lambda: changes.append(CSV_QUARANTINE, parsed.where(~is_sound).drop(*SALES_COLUMNS)),
         )
-    return CsvIntake(staged, changes.preview().read(CSV_QUARANTINE, [folder]))
+    return CsvIntake(changes.added(STAGING), changes.added(CSV_QUARANTINE))
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ writes only those rows anew.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ class State(Mapping[str, DataFrame]):
 
     def __init__(self, snapshot: Snapshot):
         self.snapshot = snapshot
+        # Reading a table lists its files, which is worth doing only once.
+        self._read = cache(snapshot.read)
 
     def __getitem__(self, table: str) -> DataFrame:
         columns = TABLES[table].names
@@ -43,14 +46,14 @@ class State(Mapping[str, DataFrame]):
 
     def with_lineage(self, table: str) -> DataFrame:
         """A table with the columns that say where its rows came from."""
-        rows = self.snapshot.read(table)
+        rows = self._read(table)
         if table == STAGING and self.snapshot.folders[STAGING_ARCHIVE]:
-            return rows.unionByName(self.snapshot.read(STAGING_ARCHIVE).where(~is_pending()))
+            return rows.unionByName(self._read(STAGING_ARCHIVE).where(~is_pending()))
         return rows
 
     def pending(self) -> DataFrame:
         """The staged rows that wait for a load, with lineage. The archive is not read."""
-        return self.snapshot.read(STAGING).where(is_pending())
+        return self._read(STAGING).where(is_pending())
 
     @property
     def last_load_no(self) -> int:
@@ -98,9 +101,10 @@ class Warehouse:
         return self.state()[table]
 
 
-def retire_pending(changes: Transaction) -> None:
-    """Take the rows that were pending when the transaction began out of staging, and keep all others."""
+def replace_pending(changes: Transaction, rows: DataFrame) -> None:
+    """Put these rows in place of those that were pending when the transaction began. All others stay."""
     folders = changes.base.folders[STAGING]
     changes.drop(STAGING, folders)
     if not changes.base.read(STAGING).where(~is_pending()).isEmpty():
         changes.add(STAGING_ARCHIVE, folders)
+    changes.append(STAGING, rows)
