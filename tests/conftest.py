@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, UNUSUAL_SESSION
 from tillstar import Warehouse
 from tillstar.session import changed_settings, start_session
 
@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -52,8 +54,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The sample tables as they are, and the awkward ones as if they were large and in another time zone."""
-    unusual = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with changed_settings(spark, unusual if request.param == "awkward" else {}):
+    with changed_settings(spark, UNUSUAL_SESSION if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_folder")
 
 

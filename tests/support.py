@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -17,6 +19,14 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+UNUSUAL_SESSION = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -52,10 +62,10 @@ def assert_rows(actual: Sequence[tuple], expected: Iterable[Sequence], tolerance
         assert all(_close(a, b, tolerance) for a, b in zip(found, wanted)), f"{found} != {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str, tolerance: float = 1e-9) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str, tolerance: float = 1e-9) -> None:
     """The same column names and rows as the statement gives."""
     expected = run_sql(sql, folder)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.column_names
     assert_rows(rows(actual), rows(expected), tolerance)
 
 

@@ -176,6 +176,13 @@ def test_rules_recover_free_form_dates_and_set_the_profit(spark, warehouse):
     assert rows(warehouse.read(FACTS), "date_key", "profit") == [(20240305, Decimal("0.625"))] * 2
 
 
+def test_further_date_formats_apply_only_where_the_accepted_ones_fail(spark, warehouse):
+    days = ["3/5/2024", " 27/03/2024 ", "5.3.2024", "30.2.2024", "5.3.+999999", "5 Mar 2024"]
+    stage_sales(warehouse, delivery(spark, [sale(day=day) for day in days]))
+    assert run_load(warehouse, LoadRules(date_formats=["d/M/yyyy", "d.M.yyyy"])).errors_count == 3
+    assert rows(warehouse.read(FACTS), "date_key") == [(20240305,), (20240305,), (20240327,)]
+
+
 def test_loading_a_dimension_again_adds_nothing(staged):
     assert load_dimension(staged, CUSTOMER).count() == 4
     assert load_dimension(staged, CUSTOMER).isEmpty()

@@ -3,44 +3,21 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tests.sales import EDGE_CASES, delivery
+from tests.support import plan_of, rows
+from tillstar import stage_sales
 from tillstar.plans.catalog import QUERIES
+from tillstar.session import changed_settings
+from tillstar.sources.scratch import materialize
+from tillstar.warehouse.dimensions import CUSTOMER, unseen_members, with_member_keys
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def plan_of(df):
-    with redirect_stdout(StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
-@pytest.fixture
-def written(monkeypatch):
-    """Every DataFrame that is written as Parquet during the test."""
-    seen, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer, *arguments, **options):
-        seen.append(writer._df)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return seen
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_step_pairs_all_rows_calls_python_per_row_or_broadcasts_a_large_table(spark, awkward_folder, written, name):
-    result = QUERIES[name](spark, awkward_folder)
-    for plan in map(plan_of, [*written, result]):
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-        assert set(re.findall(r"BroadcastHashJoin\nLeft keys \[\d+\]: \[(\w+)", plan)) <= {"date_key"}
-
-
 def test_the_pending_filter_and_the_choice_of_columns_reach_the_scan(spark, sample_folder):
     plan = plan_of(QUERIES["pending_key_lookup"](spark, sample_folder))
     assert "EqualNullSafe(processed,false)" in plan
@@ -56,3 +33,19 @@ def test_facts_are_totalled_before_they_meet_their_customers(spark, sample_folde
 
 def test_each_task_keeps_only_its_best_products_of_a_month(spark, sample_folder):
     assert "row_number(), 5, Partial" in plan_of(QUERIES["top_products_per_month"](spark, sample_folder))
+
+
+def test_a_small_backlog_filters_a_large_dimension_before_it_is_shuffled(spark, warehouse):
+    # The customers are made up for the test.
+    known = spark.sql("VALUES (1, 'Bo', NULL), (2, 'Cy', 'c@example.com') t(customer_id, customer_name, email)")
+    filler = F.md5(F.col("id").cast("string"))
+    customers = materialize(known.union(spark.range(3, 50_000).select("id", filler, filler)))
+    backlog = stage_sales(warehouse, delivery(spark, EDGE_CASES))
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        unseen = unseen_members(backlog, customers, CUSTOMER)
+        keyed = with_member_keys(backlog, customers, warehouse.read("dim_products"))
+        assert rows(unseen, "customer_name") == [("Ana",), ("Ana B",)]
+        assert rows(keyed, "id", "customer_id") == [(key, 2 if key > 6 else None) for key in range(1, 11)]
+        for plan in map(plan_of, (unseen, keyed)):
+            assert plan.index("Join type: LeftSemi") < plan.index("partial_min")

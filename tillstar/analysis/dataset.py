@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analysis.correlation import correlation_matrix
 from tillstar.analysis.summary import non_numeric_summary, numeric_columns, numeric_summary, shape
-from tillstar.analysis.trend import linear_fit, trend_axes, trend_band
+from tillstar.analysis.trend import FIT_FIGURES, band_around, line_statistics, trend_axes, trend_points
 from tillstar.functions.columns import one_row_each, record, union_all
 from tillstar.quality.checks import null_profile
 from tillstar.session import side_by_side
@@ -63,7 +63,12 @@ class Analysis:
 
 def analyse(df: DataFrame) -> Analysis:
     """Summarise all columns, correlate the numeric ones, and fit a trend if the first two are numeric."""
-    summary, correlations = side_by_side(df.sparkSession, lambda: numeric_summary(df), lambda: correlation_matrix(df))
+    summary, correlations, line = side_by_side(
+        df.sparkSession,
+        lambda: numeric_summary(df),
+        lambda: correlation_matrix(df),
+        lambda: materialize(line_statistics(trend_points(df))),
+    )
     return Analysis(
         numeric_columns=numeric_columns(df),
         trend_axes=trend_axes(df),
@@ -71,8 +76,8 @@ def analyse(df: DataFrame) -> Analysis:
         numeric_summary=summary,
         non_numeric_summary=non_numeric_summary(df),
         correlations=correlations,
-        trend=linear_fit(df),
-        band=trend_band(df),
+        trend=line.select(*FIT_FIGURES),
+        band=band_around(line),
     )
 
 

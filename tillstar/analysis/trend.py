@@ -13,6 +13,7 @@ from tillstar.functions.columns import column, is_finite, small_table
 from tillstar.functions.student_t import critical_value
 from tillstar.schemas import DOUBLE, schema_of
 
+FIT_FIGURES = ("n", "slope", "intercept", "r_squared")
 BAND_STEPS = 80
 BAND_CONFIDENCE = 0.95
 
@@ -60,7 +61,7 @@ def line_statistics(points: DataFrame) -> DataFrame:
 
 def linear_fit(df: DataFrame) -> DataFrame:
     """One row with the number of ``trend_points``, their line and its ``r_squared``."""
-    return line_statistics(trend_points(df)).select("n", "slope", "intercept", "r_squared")
+    return line_statistics(trend_points(df)).select(*FIT_FIGURES)
 
 
 def trend_band(df: DataFrame, steps: int = BAND_STEPS, confidence: float = BAND_CONFIDENCE) -> DataFrame:
@@ -68,16 +69,21 @@ def trend_band(df: DataFrame, steps: int = BAND_STEPS, confidence: float = BAND_
 
     Two points give a line without a band, and fewer give no rows.
     """
+    return band_around(line_statistics(trend_points(df)), steps, confidence)
+
+
+def band_around(line: DataFrame, steps: int = BAND_STEPS, confidence: float = BAND_CONFIDENCE) -> DataFrame:
+    """``trend_band`` from the one row of ``line_statistics``."""
     if steps < 2:
         raise ValueError(f"a band needs at least two steps, not {steps}")
     degrees = F.col("n") - 2
-    line = line_statistics(trend_points(df)).where(F.col("slope").isNotNull())
     x = F.col("x_min") + F.col("step") * (F.col("x_max") - F.col("x_min")) / (steps - 1)
     offset = F.col("x") - F.col("x_mean")
     variance = F.try_divide("residual_squares", degrees) * (1 / F.col("n") + offset * offset / F.col("sxx"))
     margin = F.col("std_error") * F.col("t")
     return (
-        line.withColumn("t", critical_value(confidence, degrees))
+        line.where(F.col("slope").isNotNull())
+        .withColumn("t", critical_value(confidence, degrees))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
         .withColumn("x", x)
         .withColumns({"fitted": F.col("y_mean") + F.col("slope") * offset, "std_error": F.sqrt(variance)})

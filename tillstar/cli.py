@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in paths:
             options.add_argument(name, help="a path or URI")
         if loads:
+            options.add_argument("--date-format", action="append", default=[], help="a further Spark date pattern")
             options.add_argument("--guess-dates", action="store_true", help="load free-form dates too")
             options.add_argument("--profit-share", type=Decimal, default=DEFAULT_RULES.profit_share)
         return options
@@ -165,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _rules(args: Arguments) -> LoadRules:
-    return LoadRules(args.profit_share, args.guess_dates)
+    return LoadRules(args.profit_share, args.guess_dates, args.date_format)
 
 
 def _print_report(standard: StandardReport) -> None:

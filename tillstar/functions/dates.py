@@ -11,6 +11,8 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 _YEAR = "(?<y>(?!0000)[0-9]{4})"
 _MONTH = "(?<m>[0-9]{1,2})"
 _DAY = "(?<d>[0-9]{1,2})"
+# A signed number from 290,000 on. As a year it overflows a timestamp, which makes even try_to_date fail.
+_OVERFLOWING_YEAR = "[+-]0*(?:29|[3-9][0-9]|[1-9][0-9]{2})[0-9]{4}"
 
 # The spellings of a day that a load accepts. Outer spaces and a time of day may surround each.
 ISO_FORM = "yyyy-M-d"
@@ -40,6 +42,12 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
+def parse_date_as(text: Column, pattern: str) -> Column:
+    """The day that the text names in a Spark date pattern, outer spaces aside; null outside the years 1 to 9999."""
+    day = F.try_to_date(F.when(~text.rlike(_OVERFLOWING_YEAR), F.trim(text)), pattern)
+    return F.when(F.year(day).between(1, 9999), day)
+
+
 def try_make_date(year: Column, month: Column, day: Column) -> Column:
     """The day with these parts, or null unless it exists and lies in the years 1 to 9999."""
     iso = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month, F.lit("-"), day)

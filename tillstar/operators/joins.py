@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +52,14 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) ->
     """
     large = {index: lookup.keys for index, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
     is_hot = dict(zip(large, _hot_key_tests(rows, list(large.values())))) if large else {}
+    joined = rows
     for index, lookup in enumerate(lookups):
         if index in large:
-            rows = _salted_join(rows, lookup, is_hot[index], spread_by)
+            relevant = replace(lookup, table=narrowed(lookup.table, rows, lookup.keys))
+            joined = _salted_join(joined, relevant, is_hot[index], spread_by)
         else:
-            rows = join_on(rows, F.broadcast(lookup.table), lookup.keys, lookup.how, lookup.nulls_match)
-    return rows
+            joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how, lookup.nulls_match)
+    return joined
 
 
 def join_where_needed(rows: DataFrame, needed: Column, lookup: Lookup, spread_by: Sequence[str]) -> DataFrame:
@@ -68,6 +70,17 @@ def join_where_needed(rows: DataFrame, needed: Column, lookup: Lookup, spread_by
     return union_all([looked_up, rows.where(~needed.eqNullSafe(True))])
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table without the keys that ``rows`` lacks, if their keys fit a broadcast; otherwise all of it.
+
+    This lets a small batch meet a huge table at the cost of scanning that table instead of shuffling it.
+    """
+    wanted = rows.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return join_on(table, F.broadcast(wanted), keys, "semi", nulls_match=True)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """An equi-join that keeps the left side's columns in place and can treat nulls as equal."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import column, one_row_each, record, small_table, union_labelled
+from tillstar.functions.columns import column, small_table, union_labelled
 from tillstar.quality.duplicates import SAME_SALE
 from tillstar.schemas import BIGINT, CUSTOMERS, FACTS, INT, PRODUCTS, STAGING, TEXT, check_table_name, schema_of
 
@@ -52,21 +52,19 @@ def quality_report(df: DataFrame, duplicate_key: Sequence[str] = ()) -> DataFram
     The checks are the row count, the nulls of each column and, given a key, the number of groups of rows
     that share it.
     """
-    null_checks = (
-        _check(ordinal, "null_checks", null_count(name), name) for ordinal, name in enumerate(df.columns, start=1)
-    )
-    checks = df.agg(one_row_each([_check(0, "total_records", F.count("*")), *null_checks]))
+    ordinal, found, width = F.col("ordinal"), F.col("found"), len(df.columns)
+    counts = df.agg(F.posexplode(F.array(F.count("*"), *map(null_count, df.columns))).alias("ordinal", "found"))
     if duplicate_key:
         sizes = df.groupBy(*map(column, duplicate_key)).agg(F.count("*").alias("_size"))
-        repeated = _check(len(df.columns) + 1, "potential_duplicates", F.count_if(F.col("_size") > 1))
-        checks = checks.union(sizes.agg(one_row_each([repeated])))
-    name, found = F.col("check_name"), F.col("found")
+        counts = counts.union(sizes.agg(F.lit(width + 1), F.count_if(F.col("_size") > 1)))
+    check = F.when(ordinal == 0, "total_records").when(ordinal > width, "potential_duplicates").otherwise("null_checks")
+    name = F.get(F.lit(df.columns), ordinal - 1)
     issue = (
-        F.when(found == 0, None)
-        .when(name == "null_checks", F.format_string(NULL_ISSUE, "column_name", found))
-        .when(name == "potential_duplicates", F.format_string(DUPLICATE_ISSUE, found))
+        F.when((ordinal == 0) | (found == 0), None)
+        .when(ordinal > width, F.format_string(DUPLICATE_ISSUE, found))
+        .otherwise(F.format_string(NULL_ISSUE, name, found))
     )
-    return checks.withColumn("issue", issue)
+    return counts.select(ordinal, check.alias("check_name"), name.alias("column_name"), found, issue.alias("issue"))
 
 
 def check_table(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
@@ -89,7 +87,3 @@ def quality_sweep(tables: Mapping[str, DataFrame], names: Sequence[str] = SWEPT_
             log.warning("%s: %s", name, issue)
         rows.append((name, total.found, len(issues), "; ".join(issues)))
     return small_table(reports.sparkSession, rows, _SWEEP)
-
-
-def _check(ordinal: int, check_name: str, found: Column, column_name: str | None = None) -> Column:
-    return record(ordinal=ordinal, check_name=check_name, column_name=F.lit(column_name).cast(TEXT), found=found)

@@ -12,21 +12,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tillstar.functions.columns import one_row_each
-from tillstar.functions.numerals import is_numeral, parse_double, parse_flag, parse_whole_number
+from tillstar.functions.numerals import is_numeral, parse_double, parse_flag, parse_money, parse_whole_number
 from tillstar.operators.joins import Lookup, join_lookups, measured
+from tillstar.schemas import BIGINT, BOOLEAN, DOUBLE, MONEY, TEXT
 from tillstar.sources.scratch import materialize
 
 MISSING = "NA"
 
-# One bit per type that a field can be read as. A column gets the first type that all its fields allow.
-_BOOLEAN, _BIGINT, _DOUBLE = 1, 2, 4
-_PARSERS: dict[int, Callable[[Column], Column]] = {
-    _BOOLEAN: parse_flag,
-    _BIGINT: parse_whole_number,
-    _DOUBLE: parse_double,
+_PARSERS: dict[DataType, Callable[[Column], Column]] = {
+    BOOLEAN: parse_flag,
+    BIGINT: parse_whole_number,
+    DOUBLE: parse_double,
+    MONEY: parse_money,
 }
+# One bit per type that can be inferred. A column gets the first that all its values allow.
+_BITS = {BOOLEAN: 1, BIGINT: 2, DOUBLE: 4}
 
 
 @dataclass(frozen=True)
@@ -37,20 +40,18 @@ class CsvDataset:
     table: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str) -> CsvDataset:
-    """Read a CSV file or a folder of them, inferring each column's type from all its values.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> CsvDataset:
+    """Read a CSV file or a folder of them. An empty field is missing, except in a text column.
 
-    The first file's header names the columns. A column is boolean, bigint or double if every value allows
-    it, and otherwise text; dates stay text. An empty field is missing, except in a text column.
+    Without a schema, the first file's header names the columns. A column is then boolean, bigint or double if
+    every one of its values allows it, and otherwise text; dates stay text. With a schema, a value that does not
+    fit its column is missing too.
     """
     lines = read_lines(spark, path)
-    header = _header(lines, path)
+    header = schema.names if schema else _header(lines, path)
     records = split_records(lines, len(header))
-    fields = [field(index) for index in range(len(header))]
-    values = records.select(F.posexplode(F.array(*fields)).alias("index", "text")).where(F.col("text") != "")
-    allowed = dict(values.groupBy("index").agg(F.bit_and(_readable_as(F.col("text")))).collect())
-    names = unique_names(header)
-    typed = [_typed(text, allowed.get(index, _BOOLEAN)).alias(names[index]) for index, text in enumerate(fields)]
+    types = [declared.dataType for declared in schema] if schema else _inferred_types(records, len(header))
+    typed = [typed_field(index, types[index]).alias(name) for index, name in enumerate(unique_names(header))]
     return CsvDataset(header, records.select(*typed))
 
 
@@ -96,6 +97,12 @@ def field(index: int) -> Column:
     return F.nullif(F.coalesce(f"field_{index}", F.lit("")), F.lit(MISSING))
 
 
+def typed_field(index: int, data_type: DataType) -> Column:
+    """A ``field`` as a value of this type; null if it is none."""
+    text = field(index)
+    return _PARSERS[data_type](text) if data_type in _PARSERS else text.try_cast(data_type)
+
+
 def unique_names(header: Sequence[str]) -> list[str]:
     """Column names that differ whatever their case. An empty or repeated one gets its position appended."""
     names: dict[str, str] = {}
@@ -115,15 +122,18 @@ def _header(lines: DataFrame, path: str) -> list[str]:
     return next(csv.reader([line])) or [""]
 
 
-def _readable_as(text: Column) -> Column:
-    """The bits of the types that can hold a value."""
-    return (
-        F.when(parse_flag(text).isNotNull(), _BOOLEAN)
-        .when(parse_whole_number(text).isNotNull(), _BIGINT | _DOUBLE)
-        .when(is_numeral(text), _DOUBLE)
+def _inferred_types(records: DataFrame, width: int) -> list[DataType]:
+    text = F.col("text")
+    values = records.select(F.posexplode(F.array(*map(field, range(width)))).alias("index", "text")).where(text != "")
+    readable_as = (
+        F.when(parse_flag(text).isNotNull(), _BITS[BOOLEAN])
+        .when(parse_whole_number(text).isNotNull(), _BITS[BIGINT] | _BITS[DOUBLE])
+        .when(is_numeral(text), _BITS[DOUBLE])
         .otherwise(0)
     )
+    allowed = dict(values.groupBy("index").agg(F.bit_and(readable_as)).collect())
 
+    def first_allowed(index: int) -> DataType:
+        return next((data_type for data_type, bit in _BITS.items() if allowed.get(index, bit) & bit), TEXT)
 
-def _typed(text: Column, allowed: int) -> Column:
-    return next((parse(text) for bit, parse in _PARSERS.items() if allowed & bit), text)
+    return [first_allowed(index) for index in range(width)]

@@ -11,7 +11,7 @@ _DECLARED = {**TABLES, DELIVERIES: DELIVERY}
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in the folder."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+    return f"{folder}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

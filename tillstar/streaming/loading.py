@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.joins import narrowed
 from tillstar.schemas import FACTS, STAGING, TABLES
 from tillstar.sources import files
 from tillstar.sources.scratch import temporary_table
@@ -23,7 +23,7 @@ _STREAM_ID = "sql.streaming.queryId"
 def stage_continuously(
     deliveries: DataFrame, warehouse: Warehouse, schedule: Schedule, then_load: LoadRules | None = None
 ) -> StreamingQuery:
-    """Stage a stream of deliveries, taking each ``feed_seq`` once however late it is repeated.
+    """Stage a stream of deliveries, taking each ``feed_seq`` once however late its row is delivered again.
 
     Staging itself remembers the numbers, so the stream has no state and a repeated batch adds nothing. Given
     rules in ``then_load``, a load follows every batch.
@@ -77,8 +77,6 @@ def publish_facts(warehouse: Warehouse, feed: str) -> None:
 
 def _not_yet_staged(delivered: DataFrame, staging: DataFrame) -> DataFrame:
     lowest, highest = delivered.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-    # Parquet statistics skip the files outside the range, and a small batch filters the rest before any shuffle.
+    # The range lets Parquet's statistics skip the older part of staging.
     staged = staging.select("feed_seq").where(F.col("feed_seq").between(lowest, highest))
-    if fits_broadcast(numbers := delivered.select("feed_seq")):
-        staged = staged.join(F.broadcast(numbers), "feed_seq", "semi")
-    return delivered.join(staged, "feed_seq", "anti")
+    return delivered.join(narrowed(staged, delivered, ["feed_seq"]).distinct(), "feed_seq", "anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import union_all
-from tillstar.operators.joins import Lookup, join_lookups
+from tillstar.operators.joins import Lookup, join_lookups, narrowed
 from tillstar.operators.ordering import numbered
 from tillstar.schemas import CUSTOMERS, PRODUCTS
 from tillstar.sources.store import Transaction
@@ -62,7 +62,7 @@ def unseen_members(sales: DataFrame, members: DataFrame, dimension: Dimension) -
     stored = members.select(*dimension.identity, F.lit(True).alias("stored"))
     # One aggregate over both tables treats nulls as equal and combines a hot member's rows before the shuffle.
     return (
-        union_all([mentioned, stored])
+        union_all([mentioned, narrowed(stored, mentioned, [dimension.lookup])])
         .where(F.col(dimension.name).isNotNull())
         .groupBy(*dimension.identity)
         .agg(F.min("id").alias("first_seen"), F.count("stored").alias("copies"))

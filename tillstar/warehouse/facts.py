@@ -6,6 +6,7 @@ that member, and only a row with an email but no name has to be looked up to dec
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -13,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import date_key, parse_date
+from tillstar.functions.dates import date_key, parse_date, parse_date_as
 from tillstar.functions.free_form_dates import with_guessed_date
 from tillstar.functions.identifiers import derived_uuid
 from tillstar.operators.joins import Lookup, join_where_needed
@@ -21,10 +22,15 @@ from tillstar.operators.joins import Lookup, join_where_needed
 
 @dataclass(frozen=True)
 class LoadRules:
-    """The share of each amount that is booked as profit, and whether free-form dates are guessed or rejected."""
+    """The share of each amount that is booked as profit, and what to do with dates in no accepted spelling.
+
+    They are tried with ``date_formats``, which are Spark patterns such as ``d.M.yyyy``, and then guessed at if
+    ``guess_dates`` is set. Otherwise their rows are rejected.
+    """
 
     profit_share: Decimal = Decimal("0.2")
     guess_dates: bool = False
+    date_formats: Sequence[str] = ()
 
 
 DEFAULT_RULES = LoadRules()
@@ -83,8 +89,10 @@ def to_facts(keyed: DataFrame, job_id: str, loaded_at: datetime, rules: LoadRule
 
 
 def _with_day(rows: DataFrame, rules: LoadRules) -> DataFrame:
-    parsed = rows.withColumn("day", parse_date(F.col("sale_date")))
+    text = F.col("sale_date")
+    by_format = [parse_date_as(text, pattern) for pattern in rules.date_formats]
+    parsed = rows.withColumn("day", F.coalesce(parse_date(text), *by_format))
     if not rules.guess_dates:
         return parsed
-    guessed = with_guessed_date(parsed, F.when(F.col("day").isNull(), F.col("sale_date")))
+    guessed = with_guessed_date(parsed, F.when(F.col("day").isNull(), text))
     return guessed.withColumn("day", F.coalesce("day", "guessed_date")).select(*parsed.columns)

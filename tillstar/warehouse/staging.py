@@ -10,9 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.numerals import parse_money, parse_whole_number
 from tillstar.operators.ordering import numbered
-from tillstar.schemas import ORIGIN_COLUMNS, SALES_COLUMNS, STAGING
+from tillstar.schemas import ORIGIN_COLUMNS, SALES_COLUMNS, STAGING, TEXT
 from tillstar.session import side_by_side
 from tillstar.sources import csv
 from tillstar.sources.scratch import temporary_table
@@ -22,8 +21,6 @@ from tillstar.warehouse.tables import State, Warehouse, replace_pending
 CSV_QUARANTINE = "csv_quarantine"
 LAST_STAGING_ID = "last_staging_id"
 
-_NUMBER_PARSERS = {"quantity": parse_whole_number, "unit_price": parse_money, "total_amount": parse_money}
-
 log = logging.getLogger(__name__)
 
 
@@ -109,14 +106,14 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
     That is ``bad_field_count``, or ``bad_number`` for a number that is malformed or too large.
     """
-    texts = {name: csv.field(index) for index, name in enumerate(SALES_COLUMNS)}
-    numbers = {name: parse(texts[name]) for name, parse in _NUMBER_PARSERS.items()}
-    problem = F.when(F.col("misfit"), "bad_field_count")
-    for name in numbers:
-        problem = problem.when((texts[name] != "") & F.col(name).isNull(), "bad_number")
+    values, problem = {}, F.when(F.col("misfit"), "bad_field_count")
+    for index, (name, data_type) in enumerate(SALES_COLUMNS.items()):
+        values[name] = csv.typed_field(index, data_type)
+        if data_type != TEXT:
+            problem = problem.when((csv.field(index) != "") & F.col(name).isNull(), "bad_number")
     return (
         csv.split_records(lines, len(SALES_COLUMNS))
-        .withColumns(texts | numbers)
+        .withColumns(values)
         .withColumn("problem", problem)
         .withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
         .select("file_path", "line_no", "line_text", "problem", *SALES_COLUMNS)
