@@ -8,13 +8,14 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 # A local rename replaces its target, so threads of one application take turns to claim a name.
 _CLAIM = threading.Lock()
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, _HADOOP_PATH)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

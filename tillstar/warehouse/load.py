@@ -31,10 +31,10 @@ class LoadResult:
     """What one run added, and how many rows it rejected."""
 
     job_id: str
-    new_customers: int
-    new_products: int
-    records_processed: int
-    errors_count: int
+    new_customers: int = 0
+    new_products: int = 0
+    records_processed: int = 0
+    errors_count: int = 0
 
 
 def run_load(
@@ -46,24 +46,13 @@ def run_load(
     tries it again. ``audit`` is shown the finished but unpublished tables, and stops the load by raising.
     """
     with logged_run(warehouse.store, JOB_NAME) as run, warehouse.store.transaction() as changes:
-        pending, today = State(changes.base).pending(), run.start_time.date()
-        new_customers, new_products = side_by_side(
-            warehouse.spark,
-            lambda: add_members(changes, CUSTOMER, pending, today),
-            lambda: add_members(changes, PRODUCT, pending, today),
-        )
-        flagged = _flag_rows(changes, pending, run, rules)
-        (loaded, rejected), _, _ = side_by_side(
-            warehouse.spark,
-            lambda: flagged.agg(F.count_if("processed"), F.count_if(is_pending())).first(),
-            lambda: _add_facts(changes, flagged.where("processed"), run, rules),
-            lambda: replace_pending(changes, flagged.where(is_pending())),
-        )
+        pending = State(changes.base).pending()
+        result = LoadResult(run.job_id) if pending.isEmpty() else _load(changes, pending, run, rules)
         if audit:
             audit(State(changes.preview()))
-        run.complete(changes, loaded, rejected)
-    log.info("job %s loaded %d sales and rejected %d", run.job_id, loaded, rejected)
-    return LoadResult(run.job_id, new_customers, new_products, loaded, rejected)
+        run.complete(changes, result.records_processed, result.errors_count)
+    log.info("job %s loaded %d sales and rejected %d", run.job_id, result.records_processed, result.errors_count)
+    return result
 
 
 def rejected_rows(warehouse: Warehouse) -> DataFrame:
@@ -89,6 +78,23 @@ def screen_pending(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> Da
     return changes.added(EXPECTED_REJECTS)
 
 
+def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> LoadResult:
+    spark, today = changes.store.spark, run.start_time.date()
+    new_customers, new_products = side_by_side(
+        spark,
+        lambda: add_members(changes, CUSTOMER, pending, today),
+        lambda: add_members(changes, PRODUCT, pending, today),
+    )
+    flagged = _flag_rows(changes, pending, run, rules)
+    (loaded, rejected), _, _ = side_by_side(
+        spark,
+        lambda: flagged.agg(F.count_if("processed"), F.count_if(is_pending())).first(),
+        lambda: _add_facts(changes, flagged.where("processed"), run, rules),
+        lambda: replace_pending(changes, flagged.where(is_pending())),
+    )
+    return LoadResult(run.job_id, new_customers, new_products, loaded, rejected)
+
+
 def _flag_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> DataFrame:
     """Decide once which rows load, and store that in the staging archive. Hardly any row is shuffled for it."""
     screened = screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
