@@ -74,6 +74,16 @@ def test_compaction_moves_facts_to_the_members_that_stay(spark, folder):
     assert warehouse.store.snapshot().version == version == before.snapshot.version + 1
 
 
+def test_compaction_leaves_the_folders_of_unaffected_facts(spark, sample_folder):
+    warehouse = trial_warehouse(spark, sample_folder, CUSTOMERS, PRODUCTS, FACTS)
+    load(spark, warehouse, EDGE_CASES)
+    count, (taken_over, loaded) = warehouse.read(FACTS).count(), warehouse.store.snapshot().folders[FACTS]
+    compact_dimensions(warehouse)
+    folders = warehouse.store.snapshot().folders[FACTS]
+    assert loaded in folders and taken_over not in folders
+    assert warehouse.read(FACTS).count() == count
+
+
 def test_compaction_that_cannot_write_the_facts_leaves_the_dimensions(spark, sample_folder, monkeypatch):
     warehouse = trial_warehouse(spark, sample_folder, CUSTOMERS, PRODUCTS, FACTS)
     before, write = warehouse.store.snapshot(), Transaction._write

@@ -1,0 +1,67 @@
+"""Importing a warehouse from an SQLite file. Its customers are made up for the tests."""
+
+from __future__ import annotations
+
+import sqlite3
+from contextlib import closing
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
+from tests.support import rows
+from tillstar import Warehouse, run_load
+from tillstar.schemas import BIGINT, CUSTOMERS, FACTS, PRODUCTS, STAGING, TABLES, TEXT, schema_of
+from tillstar.sources.sqlite import read_sqlite
+from tillstar.warehouse.migration import import_sqlite
+
+CONTENTS = {
+    STAGING: [
+        (1, "Ana", "a@example.com", "Pen", "", "2024-01-15", 1, 19.99, 19.99, 1, "2024-01-15 10:00:00"),
+        (2, None, "a@example.com", "Ink", None, 20240116, 2, 5, 10, 0, None),
+    ],
+    CUSTOMERS: [(7, "Ana", "a@example.com", None, None, None, "2024-01-15", "2024-01-15")],
+    PRODUCTS: [(3, "Pen", "", None, None, None, "2024-01-15", "2024-01-15")],
+    FACTS: [("first", 7, 3, 20240115, 1, 19.99, 19.99, 0, 19.99 * 0.2, "2024-01-15 11:00:00.250000")],
+}
+
+
+def sqlite_warehouse(path, contents):
+    with closing(sqlite3.connect(path)) as connection, connection:
+        for name, schema in TABLES.items():
+            connection.execute(f"CREATE TABLE {name} ({', '.join(schema.names)})")
+            insert = f"INSERT INTO {name} VALUES ({', '.join('?' * len(schema))})"
+            connection.executemany(insert, contents.get(name, []))
+    return str(path)
+
+
+def test_loading_carries_on_after_an_import(spark, tmp_path):
+    path = sqlite_warehouse(tmp_path / "old shop.db", CONTENTS)
+    warehouse = import_sqlite(spark, path, str(tmp_path / "new"))
+    loaded_at = datetime(2024, 1, 15, 11, 0, 0, 250000)
+    assert rows(warehouse.read(FACTS), "profit", "created_date") == [(Decimal("3.998"), loaded_at)]
+    assert rows(warehouse.read(CUSTOMERS), "created_date") == [(date(2024, 1, 15),)]
+
+    assert run_load(warehouse).records_processed == 1
+    assert rows(warehouse.read(FACTS), "customer_id", "product_id", "date_key") == [(7, 3, 20240115), (7, 4, 20240116)]
+    with pytest.raises(ValueError, match="already"):
+        import_sqlite(spark, path, str(tmp_path / "new"))
+
+
+def test_a_value_of_the_wrong_type_stops_the_whole_import(spark, tmp_path):
+    damaged = CONTENTS | {PRODUCTS: [(3, "Pen", "", None, "cheap", None, None, None)]}
+    with pytest.raises(SparkRuntimeException, match=r"price is not a decimal\(18,2\): cheap"):
+        import_sqlite(spark, sqlite_warehouse(tmp_path / "old.db", damaged), str(tmp_path / "new"))
+    assert Warehouse(spark, str(tmp_path / "new")).store.snapshot().version == 0
+
+
+def test_tasks_get_equal_runs_whatever_the_gaps_in_the_ids(spark, tmp_path):
+    expected = [(number**9, f"é{number}") for number in range(-20, 30)]
+    with closing(sqlite3.connect(tmp_path / "a.db")) as connection, connection:
+        connection.execute("CREATE TABLE things (id INTEGER PRIMARY KEY, name)")
+        connection.executemany("INSERT INTO things VALUES (?, ?)", expected)
+    table = read_sqlite(spark, str(tmp_path / "a.db"), "things", schema_of(id=BIGINT, name=TEXT), rows_per_task=20)
+    assert rows(table) == expected
+    assert rows(table.groupBy(F.spark_partition_id()).count(), "count") == [(10,), (20,), (20,)]

@@ -1,12 +1,12 @@
-"""Each named query against the SQL statement beside it, on sample, awkward and empty tables."""
+"""Each named query on sample, awkward and empty tables: its rows against its SQL statement, and its plans."""
 
 from __future__ import annotations
 
 import re
-from functools import cache
-from types import SimpleNamespace
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -14,6 +14,7 @@ from tests.support import UNUSUAL_SESSION, assert_matches_sql, plan_of
 from tillstar.plans.catalog import QUERIES
 from tillstar.plans.statements import STATEMENTS, statement
 from tillstar.session import changed_settings
+from tillstar.sources.scratch import materialize
 
 STATED = [name for name in QUERIES if name in STATEMENTS]
 # These statements find the columns in the rows, so they say nothing about a table that has none.
@@ -26,43 +27,55 @@ NEEDS_ROWS = {
 }
 
 
+def run_selected(request, run):
+    """The finished future of each query that a selected test needs. Several run at once, to save time."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = {name for item in tests for name in ([item.callspec.params["name"]] if "[" in item.name else QUERIES)}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, query in QUERIES.items() if name in names}
+
+
 @pytest.fixture(scope="module")
-def awkward_run(spark, awkward_folder):
-    """Runs a query once as if the awkward tables were large. Gives its result and the plans of all that it wrote."""
+def on_sample(request, spark, sample_folder):
+    return run_selected(request, lambda query: query(spark, sample_folder).toArrow())
 
-    @cache
-    def run(name):
-        spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
-        with changed_settings(spark, UNUSUAL_SESSION), spy as write:
-            result = QUERIES[name](spark, awkward_folder)
-            steps = [call.args[0]._df for call in write.call_args_list]
-            return SimpleNamespace(plans=[plan_of(step) for step in (*steps, result)], result=result.toArrow())
 
-    return run
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_folder):
+    return run_selected(request, lambda query: query(spark, empty_folder).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_folder):
+    """The results as if the awkward tables were large, and the plans of these and of every table on the way."""
+    spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
+    with changed_settings(spark, UNUSUAL_SESSION), spy as write:
+        results = run_selected(request, lambda query: materialize(query(spark, awkward_folder)).toArrow())
+        return results, [plan_of(call.args[0]._df) for call in write.call_args_list]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_the_sample(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), statement(name), sample_folder)
+def test_query_matches_its_statement_on_the_sample(on_sample, sample_folder, name):
+    assert_matches_sql(on_sample[name].result(), statement(name), sample_folder)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_awkward_tables(awkward_run, awkward_folder, name):
-    assert_matches_sql(awkward_run(name).result, statement(name), awkward_folder)
+def test_query_matches_its_statement_on_awkward_tables(on_awkward, awkward_folder, name):
+    results, _ = on_awkward
+    assert_matches_sql(results[name].result(), statement(name), awkward_folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_step_pairs_all_rows_calls_python_per_row_or_broadcasts_more_than_the_calendar(awkward_run, name):
-    for plan in awkward_run(name).plans:
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-        assert set(re.findall(r"BroadcastHashJoin\nLeft keys \[\d+\]: \[(\w+)", plan)) <= {"date_key"}
+def test_no_step_pairs_all_rows_calls_python_per_row_or_broadcasts_more_than_the_calendar(on_awkward):
+    results, plans = on_awkward
+    assert not [name for name in QUERIES if results[name].exception()]
+    assert len(plans) > len(QUERIES)
+    assert not [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
+    assert set(re.findall(r"BroadcastHashJoin\nLeft keys \[\d+\]: \[(\w+)", "".join(plans))) == {"date_key"}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
+def test_query_copes_with_empty_tables(on_empty, empty_folder, name):
+    result = on_empty[name].result()
+    assert pa.null() not in result.schema.types
     if name in STATED and name not in NEEDS_ROWS:
         assert_matches_sql(result, statement(name), empty_folder)
-    else:
-        assert all(data_type != "void" for _, data_type in result.dtypes)
-        result.collect()

@@ -25,6 +25,7 @@ from tillstar.warehouse.calendar import FIRST_DAY, LAST_DAY, extend_calendar, fi
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.load import run_load
 from tillstar.warehouse.maintenance import compact_dimensions, merge_small_folders
+from tillstar.warehouse.migration import import_sqlite
 from tillstar.warehouse.staging import stage_csv, stage_sales
 from tillstar.warehouse.tables import Warehouse
 
@@ -43,6 +44,11 @@ def init(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.warehouse).initialise(dict(args.existing))
 
 
+def migrate(spark: SparkSession, args: Arguments) -> None:
+    """Create a warehouse from the six tables of an SQLite file."""
+    import_sqlite(spark, args.sqlite_file, args.warehouse)
+
+
 def calendar(spark: SparkSession, args: Arguments) -> None:
     """Replace the calendar, or extend it by the years of sales that fall outside it."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -144,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command(init, "warehouse").add_argument(
         "--existing", nargs=2, action="append", default=[], metavar=("TABLE", "PARQUET"), help="rows to start from"
     )
+    command(migrate, "warehouse", "sqlite_file")
     days = command(calendar, "warehouse")
     days.add_argument("--first", type=date.fromisoformat, default=FIRST_DAY)
     days.add_argument("--last", type=date.fromisoformat, default=LAST_DAY)

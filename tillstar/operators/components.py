@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,20 +56,18 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
+    """Finish a graph of bounded size in one task, by hanging the higher root of each edge below the lower."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.column_stack(batch.columns) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+        while np.ptp(linked := roots[ends], axis=1).any():
+            np.minimum.at(roots, linked.max(axis=1), linked.min(axis=1))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

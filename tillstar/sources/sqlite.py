@@ -1,0 +1,68 @@
+"""Reading the tables of an SQLite file, which every executor must find under the same path."""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tillstar.functions.columns import column, small_table, text_of
+from tillstar.schemas import TEXT, schema_of
+
+ROWS_PER_TASK = 1_000_000
+ROWS_PER_BATCH = 10_000
+
+
+def read_sqlite(
+    spark: SparkSession, path: str, table: str, schema: StructType, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """A table under a declared schema, each task reading its own run of rows. The file must not change meanwhile.
+
+    SQLite stores any value in any column. One that does not fit its declared type fails the read.
+    """
+    uri = f"{Path(path).resolve().as_uri()}?mode=ro"
+    starts = _first_row_ids(uri, table, rows_per_task)
+    if not starts:
+        return small_table(spark, [], schema)
+    names = schema.names
+    texts = ", ".join(f"CAST(source.{_quoted(name)} AS TEXT)" for name in names)
+    select = f"SELECT {texts} FROM {_quoted(table)} AS source WHERE rowid >= ? ORDER BY rowid LIMIT ?"
+
+    def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as connection:
+            for run in (run for batch in batches for run in batch["id"].to_pylist()):
+                cursor = connection.execute(select, (starts[run], rows_per_task))
+                while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                    yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], names)
+
+    runs = spark.range(len(starts), numPartitions=len(starts))
+    return runs.mapInArrow(read_runs, schema_of(**dict.fromkeys(names, TEXT))).select(*map(_converted, schema))
+
+
+def _first_row_ids(uri: str, table: str, step: int) -> list[int]:
+    """The row id of every ``step``-th row, so that gaps in the ids do not make the runs uneven."""
+    skip = f"SELECT rowid FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
+    starts = []
+    with closing(sqlite3.connect(uri, uri=True)) as connection:
+        found = connection.execute(skip, (-(2**63), 0)).fetchone()
+        while found:
+            starts.append(found[0])
+            found = connection.execute(skip, (found[0], step)).fetchone()
+    return starts
+
+
+def _converted(field: StructField) -> Column:
+    text = column(field.name)
+    complaint = text_of(f"{field.name} is not a {field.dataType.simpleString()}: ", text)
+    value = F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
+    return value.alias(field.name)
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

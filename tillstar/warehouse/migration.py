@@ -1,0 +1,27 @@
+"""Moving in from a warehouse that has outgrown its SQLite file."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from tillstar.schemas import TABLES
+from tillstar.session import side_by_side
+from tillstar.sources.sqlite import read_sqlite
+from tillstar.warehouse.tables import Warehouse, create_absent_tables
+
+
+def import_sqlite(spark: SparkSession, path: str, root: str) -> Warehouse:
+    """Create a warehouse at ``root`` with the rows of an SQLite file's six tables, all or nothing.
+
+    Keys and flags are kept, so the next load carries on where the file left off. Amounts are rounded to their
+    declared scale, and times without a zone are taken to be in the session's.
+    """
+    warehouse = Warehouse(spark, root)
+    with warehouse.store.transaction() as changes:
+        if changes.base.version:
+            raise ValueError(f"there is a warehouse at {root} already")
+        tables = {name: read_sqlite(spark, path, name, TABLES[name]) for name in create_absent_tables(changes)}
+        side_by_side(spark, *[partial(changes.append, name, rows) for name, rows in tables.items()])
+    return warehouse

@@ -77,18 +77,15 @@ class Warehouse:
         """Create whichever of the six tables are absent. The others are not touched.
 
         A new table is empty, unless ``existing`` gives the path of a Parquet dataset for it to start from.
-        Such files are read in place and never changed.
+        Such files are read in place. The warehouse never changes them, and nobody else may.
         """
         existing = existing or {}
         for table in existing:
             check_table_name(table)
         with self.store.transaction() as changes:
-            for table in (table for table in TABLES if table not in changes.base):
-                changes.create(table, table_schema(table, lineage=True))
-                changes.relies_on(table)
+            for table in create_absent_tables(changes):
                 if table in existing:
                     changes.add(table, [files.qualified(self.spark, existing[table])])
-            changes.create(STAGING_ARCHIVE, table_schema(STAGING, lineage=True))
         return self
 
     def state(self) -> State:
@@ -101,6 +98,16 @@ class Warehouse:
         return self.state()[table]
 
 
+def create_absent_tables(changes: Transaction) -> list[str]:
+    """Create those of the six tables that the store lacks, empty, and return their names."""
+    absent = [table for table in TABLES if table not in changes.base]
+    for table in absent:
+        changes.create(table, table_schema(table, lineage=True))
+        changes.relies_on(table)
+    changes.create(STAGING_ARCHIVE, table_schema(STAGING, lineage=True))
+    return absent
+
+
 def replace_pending(changes: Transaction, rows: DataFrame) -> None:
     """Put these rows in place of those that were pending when the transaction began. All others stay."""
     folders = changes.base.folders[STAGING]
