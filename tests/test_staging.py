@@ -39,6 +39,14 @@ def test_other_table_names_are_refused(warehouse):
         warehouse.initialise({"sales": "somewhere"})
 
 
+def test_a_mistyped_path_is_refused_and_leaves_nothing_behind(spark, tmp_path):
+    with pytest.raises(ValueError, match="no warehouse"):
+        run_load(Warehouse(spark, str(tmp_path)))
+    with pytest.raises(FileNotFoundError, match="nothing at"):
+        Warehouse(spark, str(tmp_path)).initialise({FACTS: str(tmp_path / "facts")})
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_partitioned_dataset_can_be_taken_over_and_added_to(spark, warehouse, tmp_path):
     stage_sales(warehouse, delivery(spark, EDGE_CASES))
     warehouse.read(STAGING).write.partitionBy("category").parquet(str(tmp_path / "old"))

@@ -91,7 +91,7 @@ def import_csv(path: str, store: TableStore, table: str) -> DataFrame:
     dataset = read_csv(store.spark, path)
     with store.transaction() as changes:
         changes.replace(table, dataset.table)
-    return null_profile(changes.preview().read(table)).select(
+    return null_profile(changes.added(table)).select(
         "ordinal",
         F.element_at(F.lit(list(dataset.header)), F.col("ordinal")).alias("column_name"),
         F.col("data_type").alias("inferred_type"),

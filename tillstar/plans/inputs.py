@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.schemas import CALENDAR
 from tillstar.sources.parquet import read_table, table_path
 from tillstar.sources.scratch import scratch_path
-from tillstar.sources.store import TableStore
 from tillstar.warehouse.calendar import calendar_days
 from tillstar.warehouse.tables import Warehouse
 
 
 def tables_by_name(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Tables of a warehouse, as of one commit, or of a folder of ``<table>.parquet`` with the default calendar."""
-    state = Warehouse(spark, folder).state()
-    if state.snapshot.version:
+    warehouse = Warehouse(spark, folder)
+    if warehouse.exists():
+        state = warehouse.state()
         return {name: state[name] for name in names}
     return {name: calendar_days(spark) if name == CALENDAR else read_table(spark, folder, name) for name in names}
 
@@ -30,8 +30,8 @@ def trial_warehouse(spark: SparkSession, folder: str, *names: str) -> Warehouse:
 
     No file is copied, and nothing that is done to the trial reaches the folder.
     """
-    root, source = scratch_path(spark, "warehouse"), TableStore(spark, folder)
-    if source.snapshot().version:
-        source.branch(root)
+    root, source = scratch_path(spark, "warehouse"), Warehouse(spark, folder)
+    if source.exists():
+        source.store.branch(root)
         return Warehouse(spark, root)
     return Warehouse(spark, root).initialise({name: table_path(folder, name) for name in names})

@@ -51,7 +51,7 @@ def repeated_sales(pending: DataFrame, staging: DataFrame) -> DataFrame:
 
 def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
     """Move the ``repeated_sales`` from staging to the table ``held_sales``, leaving the rest to load. Returns them."""
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         state = State(changes.base)
         changes.append(HELD_SALES, repeated_sales(state.pending(), state[STAGING]))
         held = changes.added(HELD_SALES)
@@ -63,7 +63,7 @@ def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
 
 def release_held_sales(warehouse: Warehouse, ids: DataFrame) -> None:
     """Put the held rows whose ``id`` is listed back into staging, after a review has found them to be real sales."""
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         held, wanted = changes.base.read(HELD_SALES), ids.select("id").distinct()
         changes.append(STAGING, held.join(wanted, "id", "semi"))
         changes.replace(HELD_SALES, held.join(wanted, "id", "anti"))

@@ -27,7 +27,7 @@ def refresh_monthly_report(warehouse: Warehouse) -> DataFrame:
     Only facts loaded since the last refresh are read, and late sales restate their own months. The first
     refresh, and the first after a change to the calendar, reads all facts.
     """
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         state = State(changes.base)
         covered = changes.base.marks.get(MONTHLY_REPORT)
         current = {"load_no": state.last_load_no, "calendar": changes.base.folders[CALENDAR]}

@@ -30,7 +30,7 @@ def stage_continuously(
     """
 
     def stage(batch: DataFrame, _: int) -> None:
-        with temporary_table(batch.distinct(), warehouse.spark) as delivered, warehouse.store.transaction() as changes:
+        with temporary_table(batch.distinct(), warehouse.spark) as delivered, warehouse.transaction() as changes:
             append_sales(changes, _not_yet_staged(delivered, State(changes.base).with_lineage(STAGING)))
         if then_load:
             run_load(warehouse, then_load)
@@ -49,7 +49,7 @@ def load_continuously(
 
     def load(batch: DataFrame, batch_no: int) -> None:
         last_batch = f"last_batch_of_{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}"
-        with warehouse.store.transaction() as changes:
+        with warehouse.transaction() as changes:
             if batch_no > changes.base.marks.get(last_batch, -1):
                 append_staged(changes, batch)
                 changes.mark(last_batch, batch_no)

@@ -45,7 +45,7 @@ def calendar_days(spark: SparkSession, first: date = FIRST_DAY, last: date = LAS
 
 def fill_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
     """Replace the stored calendar. Sales on other days still load, but no report by period shows them."""
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         changes.replace(CALENDAR, calendar_days(warehouse.spark, first, last))
 
 
@@ -63,7 +63,7 @@ def on_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str | Column)
 
 def extend_calendar(warehouse: Warehouse) -> DataFrame:
     """Complete every year in which a sale falls outside the calendar. Returns the new days with a ``fact_count``."""
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         state = State(changes.base)
         per_key = state[FACTS].groupBy("date_key").agg(F.count("*").alias("fact_count"))
         sold = materialize(per_key.where(F.year(key_date(F.col("date_key"))) >= FIRST_PLAUSIBLE_YEAR))

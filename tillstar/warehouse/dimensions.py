@@ -86,7 +86,7 @@ def add_members(changes: Transaction, dimension: Dimension, sales: DataFrame, to
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Add the members of the pending sales to one dimension ahead of the load, and return the new ones."""
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         add_members(changes, dimension, State(changes.base).pending(), datetime.now(UTC).date())
     return changes.added(dimension.table)
 

@@ -10,7 +10,8 @@ from uuid import uuid4
 
 from tillstar.functions.columns import small_table
 from tillstar.schemas import JOBS, TABLES
-from tillstar.sources.store import TableStore, Transaction
+from tillstar.sources.store import Transaction
+from tillstar.warehouse.tables import Warehouse
 
 RUNNING = "RUNNING"
 COMPLETED = "COMPLETED"
@@ -50,16 +51,16 @@ class Run:
 
 
 @contextmanager
-def logged_run(store: TableStore, job_name: str) -> Iterator[Run]:
+def logged_run(warehouse: Warehouse, job_name: str) -> Iterator[Run]:
     """Log a RUNNING job for the block, which must ``complete`` it. An error is logged and raised again."""
     run = Run(job_name)
-    with store.transaction() as changes:
+    with warehouse.transaction() as changes:
         run.start(changes)
     try:
         yield run
     except BaseException as error:
         try:
-            with store.transaction() as changes:
+            with warehouse.transaction() as changes:
                 run.fail(changes, error)
         except Exception:
             log.exception("could not log the failure of job %s", run.job_id)

@@ -45,7 +45,7 @@ def run_load(
     A row whose customer, product or day cannot be found is rejected: it stays pending, and every later run
     tries it again. ``audit`` is shown the finished but unpublished tables, and stops the load by raising.
     """
-    with logged_run(warehouse.store, JOB_NAME) as run, warehouse.store.transaction() as changes:
+    with logged_run(warehouse, JOB_NAME) as run, warehouse.transaction() as changes:
         pending = State(changes.base).pending()
         result = LoadResult(run.job_id) if pending.isEmpty() else _load(changes, pending, run, rules)
         if audit:
@@ -72,7 +72,7 @@ def loaded_sales(warehouse: Warehouse, after_load_no: int = 0) -> DataFrame:
 
 def screen_pending(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Store and return the table ``expected_rejects``: the rows to repair before the next load. They stay pending."""
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         state = State(changes.base)
         changes.replace(EXPECTED_REJECTS, expected_rejects(state.pending(), state[CUSTOMERS], rules))
     return changes.added(EXPECTED_REJECTS)

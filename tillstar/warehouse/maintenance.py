@@ -42,7 +42,7 @@ def compact_dimensions(warehouse: Warehouse) -> DataFrame:
     to change is not rewritten.
     """
     spark, dimensions = warehouse.spark, (CUSTOMER, PRODUCT)
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         found = side_by_side(spark, *[partial(_find_copies, changes, dimension) for dimension in dimensions])
         copies = dict(zip(dimensions, found))
         removals = [partial(_remove_copies, changes, dimension, copies[dimension]) for dimension in dimensions]
@@ -56,7 +56,7 @@ def merge_small_folders(warehouse: Warehouse, small: int = SMALL_FOLDER_BYTES) -
     Run it between loads: a load in progress fails with a conflict if the folders that it works on are merged.
     """
     store, merged = warehouse.store, {}
-    with store.transaction() as changes:
+    with warehouse.transaction() as changes:
         for table in (STAGING, STAGING_ARCHIVE, CUSTOMERS, PRODUCTS, FACTS, JOBS):
             own = (folder for folder in changes.base.folders[table] if written_by(folder))
             folders = [folder for folder in own if files.size_in_bytes(store.spark, store.path(folder)) < small]

@@ -38,7 +38,7 @@ def stage_sales(warehouse: Warehouse, sales: DataFrame, order_by: Sequence[str]
     Nothing is cleaned or dropped. Ids continue after the highest so far, in the order of ``order_by``. By
     default that is ``feed_seq`` if the rows have one, and otherwise the order of their values.
     """
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         append_sales(changes, sales, order_by)
     return changes.added(STAGING)
 
@@ -73,7 +73,7 @@ def correct_pending(warehouse: Warehouse, corrections: DataFrame) -> None:
         raise ValueError("each row can have only one correction")
     names = [name for name in SALES_COLUMNS if name in corrections.columns]
     fixes = corrections.select("id", F.struct(*names).alias("fix"))
-    with warehouse.store.transaction() as changes:
+    with warehouse.transaction() as changes:
         rows = State(changes.base).pending().join(fixes, "id", "left")
         replace_pending(changes, rows.withColumns({name: F.coalesce(f"fix.{name}", name) for name in names}))
 
@@ -91,7 +91,7 @@ def stage_csv(warehouse: Warehouse, path: str) -> CsvIntake:
     The table ``csv_quarantine`` keeps each bad record's file, line number, text and ``problem``.
     """
     records = parse_sales(csv.read_lines(warehouse.spark, path))
-    with temporary_table(records) as parsed, warehouse.store.transaction() as changes:
+    with temporary_table(records) as parsed, warehouse.transaction() as changes:
         is_sound = F.col("problem").isNull()
         side_by_side(
             warehouse.spark,

@@ -8,6 +8,7 @@ writes only those rows anew.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,14 +81,28 @@ class Warehouse:
         Such files are read in place. The warehouse never changes them, and nobody else may.
         """
         existing = existing or {}
-        for table in existing:
+        for table, path in existing.items():
             check_table_name(table)
+            if not files.matching(self.spark, path):
+                raise FileNotFoundError(f"there is nothing at {path} to start {table} from")
         with self.store.transaction() as changes:
             for table in create_absent_tables(changes):
                 if table in existing:
                     changes.add(table, [files.qualified(self.spark, existing[table])])
         return self
 
+    def exists(self) -> bool:
+        """Whether the warehouse has been initialised."""
+        return STAGING in self.store.snapshot()
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Changes to the tables, which appear together if the block ends without an error."""
+        with self.store.transaction() as changes:
+            if STAGING not in changes.base:
+                raise ValueError(f"there is no warehouse at {self.store.root}; initialise it first")
+            yield changes
+
     def state(self) -> State:
         """All tables as of the latest commit."""
         return State(self.store.snapshot())
