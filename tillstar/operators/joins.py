@@ -101,7 +101,7 @@ def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[C
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, min(SALTS_PER_PARTITION * partitions, MAX_SALTS)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    repeated = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
+    spread = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
+    repeated = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join_on(spread, repeated, [*lookup.keys, _SALT], lookup.how, lookup.nulls_match).drop(_SALT)

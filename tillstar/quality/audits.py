@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import one_row_each, record
-from tillstar.operators.joins import Lookup
+from tillstar.operators.joins import Lookup, measured
 from tillstar.warehouse.dimensions import Dimension, with_members
 
 
 def broken_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per fact and foreign key that is ``missing`` or ``unmatched``, which keeps it out of a report."""
+    """One row per fact and foreign key that is ``missing`` or ``unmatched``, which keeps it out of a report.
+
+    Only distinct keys meet the dimensions. Few are left over as a rule, and then no fact is shuffled.
+    """
     targets = {"customer_id": customers, "product_id": products, "date_key": calendar}
-    lookups = [Lookup(rows.select(key, F.lit(True).alias(f"{key}_found")), [key]) for key, rows in targets.items()]
-    keys = (record(key_column=key, key_value=F.col(key).cast("bigint"), found=F.col(f"{key}_found")) for key in targets)
+    problems = (
+        record(
+            key_column=key,
+            key_value=F.col(key).cast("bigint"),
+            problem=F.when(F.col(key).isNull(), "missing").when(F.col(f"{key}_unmatched"), "unmatched"),
+        )
+        for key in targets
+    )
     return (
-        with_members(facts, *lookups)
-        .select("sale_id", one_row_each(keys), "total_amount")
-        .where(F.col("found").isNull())
-        .withColumn("problem", F.when(F.col("key_value").isNull(), "missing").otherwise("unmatched"))
-        .select("sale_id", "key_column", "key_value", "problem", "total_amount")
+        with_members(facts, *[_unmatched_keys(facts, target, key) for key, target in targets.items()])
+        .select("sale_id", one_row_each(problems), "total_amount")
+        .where(F.col("problem").isNotNull())
     )
 
 
@@ -56,3 +63,8 @@ def ambiguous_lookups(members: DataFrame, dimension: Dimension) -> DataFrame:
         .withColumn("table_name", F.lit(dimension.table))
         .select("table_name", "chosen_id", "lookup_value", "member_count", "variant_count")
     )
+
+
+def _unmatched_keys(facts: DataFrame, target: DataFrame, key: str) -> Lookup:
+    unmatched = facts.select(key).distinct().join(target, key, "anti")
+    return Lookup(measured(unmatched).withColumn(f"{key}_unmatched", F.lit(True)), [key])
