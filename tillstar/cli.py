@@ -166,8 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     command(tidy, "warehouse").add_argument("--compact-dimensions", action="store_true", help="merge repeated members")
     command(analyse, "csv").add_argument("--output", help="folder that keeps the results")
     named = command(query)
-    named.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    named.add_argument("folder")
+    named.formatter_class = argparse.RawDescriptionHelpFormatter
+    named.epilog = "\n".join(f"{name:30}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    named.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    named.add_argument("folder", help="a path or URI")
     named.add_argument("--output", help="new folder for the whole result as Parquet")
     return parser
 
