@@ -11,20 +11,21 @@ from tests.support import AS_IF_LARGE, UNUSUAL_SESSION
 from tillstar import Warehouse
 from tillstar.session import changed_settings, start_session
 
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each and change no plan's operators.
+LOW_OVERHEAD = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    return start_session(
-        "local[*,2]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    """A local session that, like a cluster, tries a failed task again."""
+    shared = str(tmp_path_factory.mktemp("shared"))
+    return start_session("local[*,2]", {**LOW_OVERHEAD, "spark.driver.memory": "4g", "spark.checkpoint.dir": shared})
 
 
 @pytest.fixture(scope="session")

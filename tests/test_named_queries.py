@@ -27,30 +27,28 @@ NEEDS_ROWS = {
 }
 
 
-def run_selected(request, run):
-    """The finished future of each query that a selected test needs. Several run at once, to save time."""
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    names = {name for item in tests for name in ([item.callspec.params["name"]] if "[" in item.name else QUERIES)}
+def run_all(run):
+    """The finished future of each query by name. Several run at once, since each leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, query) for name, query in QUERIES.items() if name in names}
+        return {name: pool.submit(run, query) for name, query in QUERIES.items()}
 
 
 @pytest.fixture(scope="module")
-def on_sample(request, spark, sample_folder):
-    return run_selected(request, lambda query: query(spark, sample_folder).toArrow())
+def on_sample(spark, sample_folder):
+    return run_all(lambda query: query(spark, sample_folder).toArrow())
 
 
 @pytest.fixture(scope="module")
-def on_empty(request, spark, empty_folder):
-    return run_selected(request, lambda query: query(spark, empty_folder).toArrow())
+def on_empty(spark, empty_folder):
+    return run_all(lambda query: query(spark, empty_folder).toArrow())
 
 
 @pytest.fixture(scope="module")
-def on_awkward(request, spark, awkward_folder):
+def on_awkward(spark, awkward_folder):
     """The results as if the awkward tables were large, and the plans of these and of every table on the way."""
     spy = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
     with changed_settings(spark, UNUSUAL_SESSION), spy as write:
-        results = run_selected(request, lambda query: materialize(query(spark, awkward_folder)).toArrow())
+        results = run_all(lambda query: materialize(query(spark, awkward_folder)).toArrow())
         return results, [plan_of(call.args[0]._df) for call in write.call_args_list]
 
 

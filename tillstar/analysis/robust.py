@@ -45,7 +45,8 @@ class _Loss:
 def robust_fit(df: DataFrame) -> DataFrame:
     """One row with the number of ``trend_points``, the threshold and the line; null without two distinct x.
 
-    The threshold comes from the exact median of the least-squares residuals and then stays fixed.
+    The threshold comes from the exact median of the least-squares residuals and then stays fixed. The two
+    columns are scanned once per step, so store a table that is expensive to compute first.
     """
     points = trend_points(df)
     line = line_statistics(points).first()

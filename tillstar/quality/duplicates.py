@@ -62,7 +62,10 @@ def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
 
 
 def release_held_sales(warehouse: Warehouse, ids: DataFrame) -> None:
-    """Put the held rows whose ``id`` is listed back into staging, after a review has found them to be real sales."""
+    """Put the held rows whose ``id`` is listed back into staging, once they have proved to be real sales.
+
+    Load them before holding back duplicates again, since they still look like repeats.
+    """
     with warehouse.transaction() as changes:
         held, wanted = changes.base.read(HELD_SALES), ids.select("id").distinct()
         changes.append(STAGING, held.join(wanted, "id", "semi"))

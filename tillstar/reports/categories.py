@@ -42,7 +42,7 @@ def revenue_forecast(
 
     The model is a line with a level of its own for each weekday, fitted by least squares to the days from
     ``first`` to ``cut_off``. Those days are the same for every category, so a fit needs only eight sums of
-    revenue, and days without sales add nothing to them.
+    revenue, and days without sales add nothing to them. The calendar must cover both periods.
     """
     length = (cut_off - first).days + 1
     if length <= DAYS_PER_WEEK or days_ahead < 1:

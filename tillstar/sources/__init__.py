@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV folders, atomically published tables and shared scratch space."""
+"""Reading and writing: Parquet, CSV and SQLite input, atomically published tables and shared scratch space."""

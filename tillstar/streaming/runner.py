@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -40,7 +43,7 @@ class Schedule:
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
         # A stream copies the session's settings as it starts, so they can be put back right after.
-        with changed_settings(rows.sparkSession, self._settings(rows.sparkSession)):
+        with _starting, changed_settings(rows.sparkSession, self._settings(rows.sparkSession)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
