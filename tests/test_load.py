@@ -18,6 +18,7 @@ from tillstar.schemas import CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.sources.store import ConflictError
 from tillstar.warehouse.dimensions import CUSTOMER, load_dimension
 from tillstar.warehouse.staging import correct_pending
+from tillstar.warehouse.tables import STAGING_ARCHIVE
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +118,13 @@ def test_a_rerun_adds_nothing_and_a_reject_loads_once_its_customer_is_known(spar
     assert staged.read(FACTS).select("sale_id").distinct().count() == 8
 
 
+def test_retried_rejects_leave_no_copies_in_the_archive(spark, staged):
+    run_load(staged)
+    stage_sales(staged, delivery(spark, [sale()]))
+    run_load(staged)
+    assert (staged.store.read(STAGING_ARCHIVE).count(), staged.store.read(STAGING).count()) == (7, 4)
+
+
 def test_corrected_rejects_load_in_the_next_run(spark, staged):
     run_load(staged)
     corrections = spark.sql(

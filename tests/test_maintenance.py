@@ -54,7 +54,9 @@ def test_extending_the_calendar_completes_years_and_stores_each_day_once(loaded)
     fill_calendar(loaded, date(2024, 1, 1), date(2024, 1, 31))
     added = extend_calendar(loaded)
     assert rows(added.where("fact_count > 0"), "date_key") == [(20240229,), (20240305,), (20250601,)]
+    extended = loaded.store.snapshot()
     assert extend_calendar(loaded).isEmpty()
+    assert loaded.store.snapshot() == extended
     assert rows(loaded.read(CALENDAR)) == rows(calendar_days(loaded.spark, date(2024, 1, 1), date(2025, 12, 31)))
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillstar.session import side_by_side
@@ -48,6 +49,23 @@ def test_a_snapshot_outlives_a_replacement_of_rows_and_schema(spark, store):
     assert rows(store.read("numbers"), "letter") == [("x",)]
 
 
+def test_rows_are_split_between_two_tables_and_each_part_is_given_up_on_its_own(spark, store):
+    with store.transaction() as changes:
+        changes.create("odd", changes.base.schema("numbers"))
+        changes.append_either(spark.range(2, 6), F.col("id") % 2 == 1, "odd", "numbers")
+    state = store.snapshot()
+    assert (rows(state.read("odd")), rows(state.read("numbers"))) == ([(3,), (5,)], [(0,), (1,), (2,), (4,)])
+    assert store.unused_folders() == []
+
+    [even] = state.folders_with("numbers", lambda numbers: numbers.where("id = 4"))
+    with store.transaction() as changes:
+        changes.drop("numbers", [even])
+    assert store.unused_folders() == [store.path(even)]
+    with store.transaction() as changes:
+        changes.drop("odd", state.folders["odd"])
+    assert store.unused_folders() == [store.path(even).rpartition("/")[0]]
+
+
 def test_a_transaction_without_changes_makes_no_version(store):
     with store.transaction():
         pass

@@ -67,8 +67,10 @@ def extend_calendar(warehouse: Warehouse) -> DataFrame:
         state = State(changes.base)
         per_key = state[FACTS].groupBy("date_key").agg(F.count("*").alias("fact_count"))
         sold = materialize(per_key.where(F.year(key_date(F.col("date_key"))) >= FIRST_PLAUSIBLE_YEAR))
-        changes.relies_on(CALENDAR)
-        changes.append(CALENDAR, _missing_days(sold, state[CALENDAR].select("date_key")))
+        missing = _missing_days(sold, state[CALENDAR].select("date_key"))
+        if not missing.isEmpty():
+            changes.relies_on(CALENDAR)
+            changes.append(CALENDAR, missing)
     return changes.added(CALENDAR).join(sold, "date_key", "left").fillna({"fact_count": 0})
 
 

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS
+from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS, STAGING
 from tillstar.session import side_by_side
 from tillstar.sources.store import Transaction
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_member_keys, with_members
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules, expected_rejects, rejects, screen, to_facts
 from tillstar.warehouse.job_log import Run, logged_run
-from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, is_pending, replace_pending
+from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, retire_pending
 
 JOB_NAME = "ETL Process"
 EXPECTED_REJECTS = "expected_rejects"
@@ -85,25 +85,28 @@ def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules)
         lambda: add_members(changes, CUSTOMER, pending, today),
         lambda: add_members(changes, PRODUCT, pending, today),
     )
-    flagged = _flag_rows(changes, pending, run, rules)
-    (loaded, rejected), _, _ = side_by_side(
+    _settle_rows(changes, pending, run, rules)
+    accepted, rejected = changes.added(STAGING_ARCHIVE), changes.added(STAGING)
+    records_processed, errors_count, _, _ = side_by_side(
         spark,
-        lambda: flagged.agg(F.count_if("processed"), F.count_if(is_pending())).first(),
-        lambda: _add_facts(changes, flagged.where("processed"), run, rules),
-        lambda: replace_pending(changes, flagged.where(is_pending())),
+        accepted.count,
+        rejected.count,
+        lambda: _add_facts(changes, accepted, run, rules),
+        lambda: retire_pending(changes),
     )
-    return LoadResult(run.job_id, new_customers, new_products, loaded, rejected)
+    return LoadResult(run.job_id, new_customers, new_products, records_processed, errors_count)
 
 
-def _flag_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> DataFrame:
-    """Decide once which rows load, and store that in the staging archive. Hardly any row is shuffled for it."""
+def _settle_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> None:
+    """Decide once which rows load. They go to the archive and the rejects back to the queue, mostly unshuffled."""
     screened = screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
     flagged = screened.withColumns({"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)})
-    changes.append(STAGING_ARCHIVE, flagged)
-    return changes.added(STAGING_ARCHIVE)
+    changes.append_either(flagged, F.col("processed"), STAGING_ARCHIVE, STAGING)
 
 
 def _add_facts(changes: Transaction, accepted: DataFrame, run: Run, rules: LoadRules) -> None:
+    if accepted.isEmpty():
+        return
     members = changes.preview()
     keyed = with_member_keys(accepted, members.read(CUSTOMERS), members.read(PRODUCTS))
     facts = to_facts(keyed, run.job_id, run.start_time, rules)

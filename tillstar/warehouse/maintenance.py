@@ -13,7 +13,7 @@ from tillstar.schemas import CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.session import side_by_side
 from tillstar.sources import files
 from tillstar.sources.scratch import materialize
-from tillstar.sources.store import Transaction, row_written_by, written_by
+from tillstar.sources.store import Transaction, written_by
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, with_members
 from tillstar.warehouse.tables import STAGING_ARCHIVE, Warehouse
 
@@ -82,10 +82,8 @@ def _move_facts(changes: Transaction, copies: dict[Dimension, DataFrame]) -> Non
     """Rewrite the folders that hold a fact of a removed member, and no others."""
     kept = {dimension.key: f"kept_{dimension.key}" for dimension in copies}
     moves = [_key_changes(rows, dimension.key, kept[dimension.key]) for dimension, rows in copies.items()]
-    facts = changes.base.read(FACTS).withColumn("written_by", row_written_by())
-    moving = with_members(facts, *moves).where(F.coalesce(*kept.values()).isNotNull())
-    writers = {row.written_by for row in moving.select("written_by").distinct().collect()}
-    if folders := [folder for folder in changes.base.folders[FACTS] if written_by(folder) in writers]:
+    is_moving = F.coalesce(*kept.values()).isNotNull()
+    if folders := changes.base.folders_with(FACTS, lambda facts: with_members(facts, *moves).where(is_moving)):
         new_keys = {key: F.coalesce(kept_key, key) for key, kept_key in kept.items()}
         changes.append(FACTS, with_members(changes.base.read(FACTS, folders), *moves).withColumns(new_keys))
         changes.drop(FACTS, folders)

@@ -1,8 +1,8 @@
 """The six tables of a warehouse, and consistent views of them.
 
-Staging is a work queue whose history may dwarf its backlog, so a load never rewrites it. It moves the folders
-that it has worked through to an archive, where rows that are still flagged as pending no longer count, and
-writes only those rows anew.
+Staging is a work queue whose history may dwarf its backlog, so it is stored in two parts. A load reads only
+the queue, and writes each pending row either to the archive or to the next queue. A queue folder that also
+holds other rows joins the archive as it is, where rows that are flagged as pending no longer count.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schemas import FACTS, STAGING, TABLES, check_table_name, table_schema
+from tillstar.session import side_by_side
 from tillstar.sources import files
 from tillstar.sources.store import Snapshot, TableStore, Transaction, written_by
 
@@ -123,10 +124,12 @@ def create_absent_tables(changes: Transaction) -> list[str]:
     return absent
 
 
+def retire_pending(changes: Transaction) -> None:
+    """Take the rows that were pending when the transaction began out of staging. All others stay."""
+    changes.drop(STAGING, changes.base.folders[STAGING])
+    changes.add(STAGING_ARCHIVE, changes.base.folders_with(STAGING, lambda rows: rows.where(~is_pending())))
+
+
 def replace_pending(changes: Transaction, rows: DataFrame) -> None:
-    """Put these rows in place of those that were pending when the transaction began. All others stay."""
-    folders = changes.base.folders[STAGING]
-    changes.drop(STAGING, folders)
-    if not changes.base.read(STAGING).where(~is_pending()).isEmpty():
-        changes.add(STAGING_ARCHIVE, folders)
-    changes.append(STAGING, rows)
+    """Put these rows in place of the pending ones."""
+    side_by_side(changes.store.spark, lambda: retire_pending(changes), lambda: changes.append(STAGING, rows))
