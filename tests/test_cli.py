@@ -57,3 +57,27 @@ def test_analyse_prints_every_result(run, tmp_path):
     (tmp_path / "data.csv").write_text("x,y\n1,3\n2,5\n4,9\n")
     printed = run("analyse", tmp_path / "data.csv", "--output", tmp_path / "results")
     assert all(title in printed for title in cli.RESULTS)
+
+
+def test_a_day_of_csv_deliveries_repairs_and_questions(spark, run, tmp_path):
+    root, inbox = tmp_path / "shop", tmp_path / "inbox"
+    # Two made-up sales whose dates a load rejects.
+    sales = ["Ana,a@example.com,Pen,,5 Mar 2024,1,2.50,2.50", "Ana,a@example.com,Pen,,soon,NA,4,4"]
+    inbox.mkdir()
+    (inbox / "till.csv").write_text("\n".join([",".join(SALES_COLUMNS), *sales]))
+    spark.sql("SELECT 2L AS id, '2024-03-09' AS sale_date").write.parquet(str(tmp_path / "fixes"))
+
+    run("init", root)
+    run("calendar", root)
+    run("follow", root, inbox, tmp_path / "checkpoint", "--csv", "--until-caught-up")
+    assert "2024-03-05" in run("repair", root)
+    run("repair", root, "--corrections", tmp_path / "fixes")
+    assert "records_processed=2" in run("load", root)
+    assert "6.50" in run("refresh", root)
+    assert "Column quantity has 1 null values" in run("quality", root, "--record")
+    first_check = Warehouse(spark, str(root)).store.read("quality_history").where("column_name = 'quantity'")
+    assert rows(first_check, "check_no", "share", "share_change") == [(1, 0.5, None)] * 2
+
+    by_day = "SELECT day_name, count(*) AS sales FROM fact_sales JOIN dim_time USING (date_key) GROUP BY day_name"
+    run("sql", root, by_day, "--output", tmp_path / "days")
+    assert rows(spark.read.parquet(str(tmp_path / "days"))) == [("Saturday", 1), ("Tuesday", 1)]

@@ -12,22 +12,26 @@ from tests.sales import delivery, sale
 from tests.support import rows
 from tillstar import LoadRules, run_load, stage_sales
 from tillstar.functions.columns import conform, small_table
-from tillstar.schemas import BIGINT, DELIVERY, FACTS, INT, JOBS, MONEY, STAGING, TABLES, TEXT, schema_of
+from tillstar.schemas import BIGINT, DELIVERY, FACTS, INT, JOBS, MONEY, SALES_COLUMNS, STAGING, TABLES, TEXT, schema_of
+from tillstar.session import changed_settings
+from tillstar.sources.csv import scan_lines
 from tillstar.sources.store import TableStore
 from tillstar.streaming import live_tables, quality, reports
-from tillstar.streaming.loading import load_continuously, publish_facts, stage_continuously
+from tillstar.streaming.loading import load_continuously, publish_facts, stage_continuously, stage_csv_continuously
 from tillstar.streaming.runner import Schedule, read_stream
 from tillstar.warehouse.calendar import calendar_days
 from tillstar.warehouse.load import loaded_sales
+from tillstar.warehouse.staging import CSV_QUARANTINE
 
 
 class Inbox:
-    """A folder that a job reads as a stream, with the job's checkpoint beside it."""
+    """A folder that a job reads as a stream, with the job's checkpoint beside it. Without a schema it holds text."""
 
     def __init__(self, spark, root, schema, job, *arguments, **options):
         self.folder, self.checkpoint, self.schema = root / "inbox", root / "checkpoint", schema
         self.folder.mkdir()
-        stream = read_stream(spark, str(self.folder), schema, files_per_batch=1)
+        path = str(self.folder)
+        stream = read_stream(spark, path, schema, files_per_batch=1) if schema else scan_lines(spark.readStream, path)
         schedule = Schedule(str(self.checkpoint), until_caught_up=True, partitions=2)
         self.start = partial(job, stream, *arguments, schedule, **options)
 
@@ -188,3 +192,22 @@ def test_a_live_table_is_written_anew_after_many_upserts(spark, store, monkeypat
         table.upsert(store, small_table(spark, [(key, step)], schema_of(key=TEXT, step=INT)))
     assert rows(table.read(store)) == [(None, 2), ("a", 1), ("b", 3)]
     assert store.read("latest").count() == 3
+
+
+def test_each_csv_file_is_staged_once_and_keeps_its_line_numbers(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, None, stage_csv_continuously, warehouse)
+
+    def deliver(name, *quantities):
+        # Made-up sales; a quantity in words damages its record on purpose.
+        records = (f"Ana,a@example.com,Pen,,2024-01-15,{quantity},1,1" for quantity in quantities)
+        (inbox.folder / name).write_text("\n".join([",".join(SALES_COLUMNS), *records]))
+        inbox.deliver()
+
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        deliver("monday.csv", *range(2, 200), "many")
+    inbox.repeat_last_batch()
+    deliver("friday.csv", 2)
+
+    staged = rows(warehouse.state().pending(), "id", "line_no", "quantity")
+    assert staged == [*((line - 1, line, line) for line in range(2, 200)), (199, 2, 2)]
+    assert rows(warehouse.store.read(CSV_QUARANTINE), "line_no", "problem") == [(200, "bad_number")]

@@ -81,14 +81,14 @@ def analyse(df: DataFrame) -> Analysis:
     )
 
 
-def analyse_csv(spark: SparkSession, path: str) -> Analysis:
+def analyse_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> Analysis:
     """``analyse`` a CSV file or folder of unknown schema. It is converted once, so later scans read columns."""
-    return analyse(materialize(read_csv(spark, path).table))
+    return analyse(materialize(read_csv(spark, path, multi_line=multi_line).table))
 
 
-def import_csv(path: str, store: TableStore, table: str) -> DataFrame:
+def import_csv(path: str, store: TableStore, table: str, *, multi_line: bool = False) -> DataFrame:
     """Store a CSV file or folder of unknown schema as a typed table, and return one row per column of it."""
-    dataset = read_csv(store.spark, path)
+    dataset = read_csv(store.spark, path, multi_line=multi_line)
     with store.transaction() as changes:
         changes.replace(table, dataset.table)
     return null_profile(changes.added(table)).select(

@@ -9,24 +9,29 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.analysis.dataset import RESULTS, analyse_csv
 from tillstar.build import build_warehouse
 from tillstar.plans.catalog import QUERIES
 from tillstar.quality.checks import check_table, quality_sweep
-from tillstar.reports.published import export_sales
+from tillstar.quality.history import record_quality
+from tillstar.quality.repairs import repair_pending
+from tillstar.reports.published import export_sales, refresh_monthly_report
 from tillstar.reports.standard import StandardReport
 from tillstar.schemas import DELIVERY, TABLES
 from tillstar.session import start_session
+from tillstar.sources.csv import scan_lines
 from tillstar.sources.store import TableStore
-from tillstar.streaming.loading import stage_continuously
+from tillstar.streaming.loading import stage_continuously, stage_csv_continuously
 from tillstar.streaming.runner import HOURLY, Schedule, read_stream
 from tillstar.warehouse.calendar import FIRST_DAY, LAST_DAY, extend_calendar, fill_calendar
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
+from tillstar.warehouse.job_log import close_abandoned_runs
 from tillstar.warehouse.load import run_load
 from tillstar.warehouse.maintenance import compact_dimensions, merge_small_folders
 from tillstar.warehouse.migration import import_sqlite
-from tillstar.warehouse.staging import stage_csv, stage_sales
+from tillstar.warehouse.staging import correct_pending, stage_csv, stage_sales
 from tillstar.warehouse.tables import Warehouse
 
 ROWS_SHOWN = 100
@@ -72,17 +77,34 @@ def load(spark: SparkSession, args: Arguments) -> None:
     print(run_load(Warehouse(spark, args.warehouse), _rules(args)))
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Correct pending rows so that the next load takes them, as suggested or as a Parquet table says."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.corrections:
+        correct_pending(warehouse, spark.read.parquet(args.corrections))
+    else:
+        _show("corrections", repair_pending(warehouse))
+
+
 def follow(spark: SparkSession, args: Arguments) -> None:
-    """Keep staging and loading the Parquet deliveries that appear in a folder."""
-    deliveries = read_stream(spark, args.deliveries, DELIVERY)
+    """Keep staging and loading the Parquet or CSV deliveries that appear in a folder."""
+    if args.csv:
+        start, deliveries = stage_csv_continuously, scan_lines(spark.readStream, args.deliveries)
+    else:
+        start, deliveries = stage_continuously, read_stream(spark, args.deliveries, DELIVERY)
     schedule = Schedule(args.checkpoint, args.interval, args.until_caught_up)
-    stage_continuously(deliveries, Warehouse(spark, args.warehouse), schedule, _rules(args)).awaitTermination()
+    start(deliveries, Warehouse(spark, args.warehouse), schedule, _rules(args)).awaitTermination()
 
 
 def quality(spark: SparkSession, args: Arguments) -> None:
     """Check one table in detail, or sweep staging, the dimensions and the facts."""
-    tables = Warehouse(spark, args.warehouse).state()
-    _show("quality", check_table(tables, args.table).orderBy("ordinal") if args.table else quality_sweep(tables))
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.table:
+        _show("quality", check_table(warehouse.state(), args.table).orderBy("ordinal"))
+    elif args.record:
+        _show("quality", record_quality(warehouse).orderBy(F.desc("share_change"), "table_name", "ordinal"))
+    else:
+        _show("quality", quality_sweep(warehouse.state()))
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -90,6 +112,11 @@ def report(spark: SparkSession, args: Arguments) -> None:
     _print_report(StandardReport(Warehouse(spark, args.warehouse).state()))
 
 
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Merge the latest loads into the stored monthly report and print it."""
+    _show("monthly report", refresh_monthly_report(Warehouse(spark, args.warehouse)).orderBy("year", "month"))
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the facts with their customer, product and day as one flat table, and print its folder."""
     print(export_sales(Warehouse(spark, args.warehouse).state(), TableStore(spark, args.target)))
@@ -98,6 +125,8 @@ def export(spark: SparkSession, args: Arguments) -> None:
 def tidy(spark: SparkSession, args: Arguments) -> None:
     """Merge small folders, and print the folders that no table uses any more. Nothing is deleted."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.close_abandoned_runs:
+        close_abandoned_runs(warehouse)
     if args.compact_dimensions:
         compact_dimensions(warehouse)
     merge_small_folders(warehouse)
@@ -106,7 +135,7 @@ def tidy(spark: SparkSession, args: Arguments) -> None:
 
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Summarise a CSV file or folder, correlate its numeric columns and fit a trend."""
-    analysis = analyse_csv(spark, args.csv)
+    analysis = analyse_csv(spark, args.csv, multi_line=args.multi_line)
     if args.output:
         analysis = analysis.save(TableStore(spark, args.output))
     for name in RESULTS:
@@ -115,11 +144,13 @@ def analyse(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a warehouse or on a folder of <table>.parquet."""
-    result = QUERIES[args.name](spark, args.folder)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(args.name, result)
+    _deliver(args.name, QUERIES[args.name](spark, args.folder), args.output)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL query over the six tables of a warehouse."""
+    Warehouse(spark, args.warehouse).state().create_views()
+    _deliver("result", spark.sql(args.statement), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -157,20 +188,32 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--extend", action="store_true", help="keep the calendar and add the missing years")
     command(stage, "warehouse", "sales").add_argument("--csv", action="store_true", help="the sales are CSV files")
     command(load, "warehouse", loads=True)
+    command(repair, "warehouse").add_argument("--corrections", help="Parquet with an id and any sales columns")
     stream = command(follow, "warehouse", "deliveries", "checkpoint", loads=True)
+    stream.add_argument("--csv", action="store_true", help="the deliveries are CSV files")
     stream.add_argument("--interval", default=HOURLY)
     stream.add_argument("--until-caught-up", action="store_true", help="stop once the present files are loaded")
-    command(quality, "warehouse").add_argument("--table", choices=TABLES)
+    scope = command(quality, "warehouse").add_mutually_exclusive_group()
+    scope.add_argument("--table", choices=TABLES)
+    scope.add_argument("--record", action="store_true", help="keep the findings and compare them with the last")
     command(report, "warehouse")
+    command(refresh, "warehouse")
     command(export, "warehouse", "target")
-    command(tidy, "warehouse").add_argument("--compact-dimensions", action="store_true", help="merge repeated members")
-    command(analyse, "csv").add_argument("--output", help="folder that keeps the results")
+    chores = command(tidy, "warehouse")
+    chores.add_argument("--compact-dimensions", action="store_true", help="merge repeated members")
+    chores.add_argument("--close-abandoned-runs", action="store_true", help="log killed loads as FAILED")
+    dataset = command(analyse, "csv")
+    dataset.add_argument("--output", help="folder that keeps the results")
+    dataset.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    ad_hoc = command(sql, "warehouse")
+    ad_hoc.add_argument("statement", help="a SELECT statement")
     named = command(query)
     named.formatter_class = argparse.RawDescriptionHelpFormatter
     named.epilog = "\n".join(f"{name:30}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     named.add_argument("folder", help="a path or URI")
-    named.add_argument("--output", help="new folder for the whole result as Parquet")
+    for options in (ad_hoc, named):
+        options.add_argument("--output", help="new folder for the whole result as Parquet")
     return parser
 
 
@@ -183,6 +226,13 @@ def _print_report(standard: StandardReport) -> None:
         _show(name, section)
 
 
+def _deliver(title: str, result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(title, result)
+
+
 def _show(title: str, df: DataFrame) -> None:
     print(title)
     df.show(ROWS_SHOWN, truncate=False)

@@ -11,13 +11,15 @@ from tillstar.build import build_warehouse
 from tillstar.functions.columns import small_table, union_labelled
 from tillstar.plans.inputs import tables, trial_warehouse
 from tillstar.quality.checks import profile_tables
+from tillstar.quality.repairs import repair_pending
 from tillstar.reports.loads import warehouse_status
 from tillstar.schemas import BIGINT, CUSTOMERS, DELIVERIES, FACTS, INT, JOBS, PRODUCTS, STAGING, TABLES, TEXT, schema_of
 from tillstar.sources.parquet import read_table
 from tillstar.sources.scratch import scratch_path
 from tillstar.warehouse.calendar import ensure_calendar, extend_calendar
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, load_dimension, with_member_keys
-from tillstar.warehouse.load import run_load, screen_pending
+from tillstar.warehouse.job_log import close_abandoned_runs
+from tillstar.warehouse.load import loaded_sales, run_load, screen_pending
 from tillstar.warehouse.maintenance import compact_dimensions
 from tillstar.warehouse.staging import stage_sales
 from tillstar.warehouse.tables import State, is_pending
@@ -91,6 +93,16 @@ def load_rerun_and_retry(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, repair the rejects that can be repaired and load again; return the sales that this recovers."""
+    warehouse = trial_warehouse(spark, folder, *STORED_TABLES)
+    run_load(warehouse)
+    last_load_no = warehouse.state().last_load_no
+    repair_pending(warehouse)
+    run_load(warehouse)
+    return loaded_sales(warehouse, last_load_no)
+
+
 def load_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop a load after its writes, restart it, and return what readers see at each moment."""
 
@@ -107,6 +119,11 @@ def load_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled("moment", {moment: warehouse_status(state) for moment, state in seen.items()})
 
 
+def abandoned_run_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the runs that were left RUNNING although a later one has completed, and return them."""
+    return close_abandoned_runs(trial_warehouse(spark, folder, JOBS))
+
+
 def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """Add the unseen customers of the pending sales and return them."""
     return load_dimension(trial_warehouse(spark, folder, STAGING, CUSTOMERS), CUSTOMER)

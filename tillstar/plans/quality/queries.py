@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.inputs import tables, tables_by_name, trial_warehouse
 from tillstar.quality import audits, cardinality, categories, checks, duplicates, identities, reconciliation, sale_dates
+from tillstar.quality.history import record_quality
+from tillstar.quality.repairs import suggest_corrections
 from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT
+from tillstar.warehouse.load import run_load
+from tillstar.warehouse.tables import is_pending
 
 
 def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +24,14 @@ def quality_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return checks.quality_sweep(tables_by_name(spark, folder, *checks.SWEPT_TABLES))
 
 
+def quality_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Record the daily check before and after a load, and return how the load changed each finding."""
+    warehouse = trial_warehouse(spark, folder, *checks.SWEPT_TABLES)
+    record_quality(warehouse)
+    run_load(warehouse)
+    return record_quality(warehouse).drop("check_no", "checked_at")
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The type and the nulls of every column of every table but the calendar."""
     return checks.profile_tables(tables_by_name(spark, folder, *checks.SWEPT_TABLES, JOBS))
@@ -72,6 +84,12 @@ def sale_date_free_form(spark: SparkSession, folder: str) -> DataFrame:
     return sale_dates.free_form_dates(*tables(spark, folder, STAGING))
 
 
+def reject_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The missing emails and unreadable dates of pending rows that can be repaired in only one way."""
+    staging, customers = tables(spark, folder, STAGING, CUSTOMERS)
+    return suggest_corrections(staging.where(is_pending()), customers)
+
+
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the distinct values in each column of staging."""
     return cardinality.column_cardinality(*tables(spark, folder, STAGING))

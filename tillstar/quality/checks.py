@@ -73,9 +73,18 @@ def check_table(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     return quality_report(tables[table], SAME_SALE if table == STAGING else ())
 
 
+def check_tables(tables: Mapping[str, DataFrame], names: Sequence[str] = SWEPT_TABLES) -> DataFrame:
+    """``check_table`` for several tables, each under its ``table_name``."""
+    return union_labelled("table_name", {name: check_table(tables, name) for name in names})
+
+
 def quality_sweep(tables: Mapping[str, DataFrame], names: Sequence[str] = SWEPT_TABLES) -> DataFrame:
     """Check several tables in one job, log what is found, and return one row per table with its issues."""
-    reports = union_labelled("table_name", {name: check_table(tables, name) for name in names})
+    return log_issues(check_tables(tables, names), names)
+
+
+def log_issues(reports: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Log the issues that ``check_tables`` found in these tables, and return one row per table."""
     # There is one finding per column, whatever the size of the tables.
     findings = sorted(reports.collect(), key=lambda finding: finding.ordinal)
     rows = []

@@ -1,24 +1,26 @@
 """Reading CSV files with a header line, with or without a known schema.
 
-Fields are separated by commas and may stand in double quotes, inner quotes being doubled. A record is one
-line, so files of any size can be split among tasks. ``NA`` marks a missing value.
+Fields are separated by commas and may stand in double quotes, inner quotes being doubled. By default a record
+is one line, so files of any size can be split among tasks. ``NA`` marks a missing value.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from tillstar.functions.columns import one_row_each
 from tillstar.functions.numerals import is_numeral, parse_double, parse_flag, parse_money, parse_whole_number
 from tillstar.operators.joins import Lookup, join_lookups, measured
 from tillstar.schemas import BIGINT, BOOLEAN, DOUBLE, MONEY, TEXT
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, temporary_table
 
 MISSING = "NA"
 
@@ -30,6 +32,7 @@ _PARSERS: dict[DataType, Callable[[Column], Column]] = {
 }
 # One bit per type that can be inferred. A column gets the first that all its values allow.
 _BITS = {BOOLEAN: 1, BIGINT: 2, DOUBLE: 4}
+_MULTI_LINE = {"multiLine": True, "escape": '"', "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -40,16 +43,23 @@ class CsvDataset:
     table: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> CsvDataset:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False) -> CsvDataset:
     """Read a CSV file or a folder of them. An empty field is missing, except in a text column.
 
     Without a schema, the first file's header names the columns. A column is then boolean, bigint or double if
     every one of its values allows it, and otherwise text; dates stay text. With a schema, a value that does not
     fit its column is missing too.
+
+    With ``multi_line`` a quoted field may hold line breaks. A file can then only be read from its start, by
+    one task, so a large dataset should come as many files.
     """
-    lines = read_lines(spark, path)
-    header = schema.names if schema else _header(lines, path)
-    records = split_records(lines, len(header))
+    if multi_line:
+        header = schema.names if schema else _multi_line_header(spark, path)
+        records = spark.read.csv(path, _text_fields(len(header)), header=True, **_MULTI_LINE)
+    else:
+        lines = read_lines(spark, path)
+        header = schema.names if schema else _header(lines, path)
+        records = split_records(lines, len(header))
     types = [declared.dataType for declared in schema] if schema else _inferred_types(records, len(header))
     typed = [typed_field(index, types[index]).alias(name) for index, name in enumerate(unique_names(header))]
     return CsvDataset(header, records.select(*typed))
@@ -61,22 +71,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each task counts the lines of its own split of a file. They are stored at once, which fixes the splits,
     and the sizes of a file's earlier splits then turn the counts into line numbers without a sort.
     """
-    counted = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = (
-        counted.groupBy("file_path", "split")
-        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
-        .select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
+    return _with_line_numbers(materialize(_counted(scan_lines(spark.read, path))))
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files at or below a path, as a table or a stream, with the ``split`` of the file they lie in."""
+    return reader.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
     )
-    placed = join_lookups(counted, Lookup(measured(shifts), ["file_path", "split"]), spread_by=["position"])
-    return placed.select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, scanned: DataFrame) -> Iterator[DataFrame]:
+    """``read_lines`` for the length of a block, from ``scan_lines`` or one batch of it, which must be unshuffled."""
+    with temporary_table(_counted(scanned), spark) as counted:
+        yield _with_line_numbers(counted)
 
 
 def split_records(lines: DataFrame, width: int) -> DataFrame:
@@ -84,9 +95,8 @@ def split_records(lines: DataFrame, width: int) -> DataFrame:
 
     Short records are padded with empty fields and extra fields are dropped. ``misfit`` is true for both.
     """
-    names = [*(f"field_{index}" for index in range(width)), "misfit"]
     options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-    parsed = F.from_csv("line_text", ", ".join(f"{name} string" for name in names), options)
+    parsed = F.from_csv("line_text", f"{_text_fields(width)}, misfit string", options)
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     # As a generator the parser runs once per line; a plain expression would be copied into later filters.
     return records.select("*", one_row_each([parsed])).withColumn("misfit", F.col("misfit").isNotNull())
@@ -114,6 +124,34 @@ def unique_names(header: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
+def _text_fields(width: int) -> str:
+    return ", ".join(f"field_{index} string" for index in range(width))
+
+
+def _counted(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("position", F.monotonically_increasing_id())
+
+
+def _with_line_numbers(counted: DataFrame) -> DataFrame:
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = (
+        counted.groupBy("file_path", "split")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
+        .select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
+    )
+    placed = join_lookups(counted, Lookup(measured(shifts), ["file_path", "split"]), spread_by=["position"])
+    return placed.select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def _multi_line_header(spark: SparkSession, path: str) -> list[str]:
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    first_file = listed.agg(F.min("path")).first()[0]
+    names = first_file and spark.read.csv(first_file, **_MULTI_LINE).first()
+    if not names:
+        raise ValueError(f"{path} holds no header line")
+    return [name or "" for name in names]
+
+
 def _header(lines: DataFrame, path: str) -> list[str]:
     first_file = lines.agg(F.min("file_path")).first()[0]
     if first_file is None:

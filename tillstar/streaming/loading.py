@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,11 @@ from tillstar.operators.joins import narrowed
 from tillstar.schemas import FACTS, STAGING, TABLES
 from tillstar.sources import files
 from tillstar.sources.scratch import temporary_table
+from tillstar.sources.store import Transaction
 from tillstar.streaming.runner import Schedule
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.load import run_load
-from tillstar.warehouse.staging import append_sales, append_staged
+from tillstar.warehouse.staging import append_csv, append_sales, append_staged
 from tillstar.warehouse.tables import State, Warehouse
 
 # Spark gives each checkpoint a lasting id, and shows it to the code that writes a batch under this name.
@@ -38,6 +41,17 @@ def stage_continuously(
     return schedule.start(deliveries, stage)
 
 
+def stage_csv_continuously(
+    lines: DataFrame, warehouse: Warehouse, schedule: Schedule, then_load: LoadRules | None = None
+) -> StreamingQuery:
+    """Stage each CSV file that appears in a folder once, and quarantine the records that do not fit.
+
+    ``lines`` is the folder as a stream: ``sources.csv.scan_lines(spark.readStream, folder)``. Files must appear
+    whole and under new names. Given rules in ``then_load``, a load follows every batch.
+    """
+    return schedule.start(lines, _each_batch_once(warehouse, append_csv, then_load))
+
+
 def load_continuously(
     staged: DataFrame, warehouse: Warehouse, schedule: Schedule, rules: LoadRules = DEFAULT_RULES
 ) -> StreamingQuery:
@@ -46,16 +60,7 @@ def load_continuously(
     Each batch joins the staging table and starts a load of everything pending, so a row that arrived before
     its customer's name loads as soon as the name does.
     """
-
-    def load(batch: DataFrame, batch_no: int) -> None:
-        last_batch = f"last_batch_of_{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}"
-        with warehouse.transaction() as changes:
-            if batch_no > changes.base.marks.get(last_batch, -1):
-                append_staged(changes, batch)
-                changes.mark(last_batch, batch_no)
-        run_load(warehouse, rules)
-
-    return schedule.start(staged, load)
+    return schedule.start(staged, _each_batch_once(warehouse, append_staged, rules))
 
 
 def publish_facts(warehouse: Warehouse, feed: str) -> None:
@@ -75,6 +80,23 @@ def publish_facts(warehouse: Warehouse, feed: str) -> None:
         files.claim(spark, draft, target)
 
 
+def _each_batch_once(
+    warehouse: Warehouse, append: Callable[[Transaction, DataFrame], None], then_load: LoadRules | None
+) -> Callable[[DataFrame, int], None]:
+    """A writer that commits each batch's number with its rows, and so knows a batch that comes again."""
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        last_batch = f"last_batch_of_{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}"
+        with warehouse.transaction() as changes:
+            if batch_no > changes.base.marks.get(last_batch, -1):
+                append(changes, batch)
+                changes.mark(last_batch, batch_no)
+        if then_load:
+            run_load(warehouse, then_load)
+
+    return write
+
+
 def _not_yet_staged(delivered: DataFrame, staging: DataFrame) -> DataFrame:
     lowest, highest = delivered.agg(F.min("feed_seq"), F.max("feed_seq")).first()
     # The range lets Parquet's statistics skip the older part of staging.

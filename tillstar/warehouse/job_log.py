@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillstar.functions.columns import small_table
 from tillstar.schemas import JOBS, TABLES
 from tillstar.sources.store import Transaction
@@ -16,6 +19,7 @@ from tillstar.warehouse.tables import Warehouse
 RUNNING = "RUNNING"
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
+ABANDONED = "Abandoned: still running after a later run had completed"
 
 log = logging.getLogger(__name__)
 
@@ -65,3 +69,24 @@ def logged_run(warehouse: Warehouse, job_name: str) -> Iterator[Run]:
         except Exception:
             log.exception("could not log the failure of job %s", run.job_id)
         raise
+
+
+def close_abandoned_runs(warehouse: Warehouse) -> DataFrame:
+    """Mark as FAILED, and return, the RUNNING runs that started before the latest completed one did.
+
+    A killed application cannot log its own failure. Its end time stays as it is, since nobody saw it end.
+    Should such a run be alive after all, it can no longer publish, so the log stays true.
+    """
+    status, started = F.col("status"), F.unix_micros("start_time")
+    with warehouse.transaction() as changes:
+        latest = changes.base.read(JOBS).where(status == COMPLETED).agg(F.max(started)).first()[0]
+        is_abandoned = ((status == RUNNING) & (started < F.lit(latest))).eqNullSafe(True)
+        folders = changes.base.folders_with(JOBS, lambda runs: runs.where(is_abandoned))
+        affected = changes.base.read(JOBS, folders)
+        if not folders:
+            return affected
+        closing = {"status": F.lit(FAILED), "error_details": F.lit(ABANDONED)}
+        closed = changes.append(JOBS, affected.where(is_abandoned).withColumns(closing))
+        changes.append(JOBS, affected.where(~is_abandoned))
+        changes.drop(JOBS, folders)
+    return changes.preview().read(JOBS, [closed])

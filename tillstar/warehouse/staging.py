@@ -71,11 +71,16 @@ def correct_pending(warehouse: Warehouse, corrections: DataFrame) -> None:
     """
     if not corrections.groupBy("id").count().where(F.col("count") > 1).isEmpty():
         raise ValueError("each row can have only one correction")
+    with warehouse.transaction() as changes:
+        apply_corrections(changes, corrections)
+
+
+def apply_corrections(changes: Transaction, corrections: DataFrame) -> None:
+    """``correct_pending`` as a part of a larger transaction, for corrections whose ids are known to differ."""
     names = [name for name in SALES_COLUMNS if name in corrections.columns]
     fixes = corrections.select("id", F.struct(*names).alias("fix"))
-    with warehouse.transaction() as changes:
-        rows = State(changes.base).pending().join(fixes, "id", "left")
-        replace_pending(changes, rows.withColumns({name: F.coalesce(f"fix.{name}", name) for name in names}))
+    rows = State(changes.base).pending().join(fixes, "id", "left")
+    replace_pending(changes, rows.withColumns({name: F.coalesce(f"fix.{name}", name) for name in names}))
 
 
 def last_staging_id(snapshot: Snapshot) -> int:
@@ -88,17 +93,23 @@ def last_staging_id(snapshot: Snapshot) -> int:
 def stage_csv(warehouse: Warehouse, path: str) -> CsvIntake:
     """Stage the sales in CSV files, in file and line order, and quarantine the records that do not fit.
 
-    The table ``csv_quarantine`` keeps each bad record's file, line number, text and ``problem``.
+    The table ``csv_quarantine`` keeps each bad record's file, line number, text and ``problem``. Every call
+    takes all files at the path; ``streaming.loading.stage_csv_continuously`` takes each file of an inbox once.
     """
-    records = parse_sales(csv.read_lines(warehouse.spark, path))
-    with temporary_table(records) as parsed, warehouse.transaction() as changes:
-        is_sound = F.col("problem").isNull()
+    with warehouse.transaction() as changes:
+        append_csv(changes, csv.scan_lines(warehouse.spark.read, path))
+    return CsvIntake(changes.added(STAGING), changes.added(CSV_QUARANTINE))
+
+
+def append_csv(changes: Transaction, scanned: DataFrame) -> None:
+    """``stage_csv`` as a part of a larger transaction, for the ``scan_lines`` of whole files."""
+    spark, is_sound = changes.store.spark, F.col("problem").isNull()
+    with csv.numbered_lines(spark, scanned) as lines, temporary_table(parse_sales(lines)) as parsed:
         side_by_side(
-            warehouse.spark,
+            spark,
             lambda: append_sales(changes, parsed.where(is_sound)),
             lambda: changes.append(CSV_QUARANTINE, parsed.where(~is_sound).drop(*SALES_COLUMNS)),
         )
-    return CsvIntake(changes.added(STAGING), changes.added(CSV_QUARANTINE))
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:

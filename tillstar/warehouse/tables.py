@@ -53,6 +53,11 @@ class State(Mapping[str, DataFrame]):
             return rows.unionByName(self._read(STAGING_ARCHIVE).where(~is_pending()))
         return rows
 
+    def create_views(self) -> None:
+        """Make the tables temporary views under their own names, so that ``spark.sql`` can query this state."""
+        for table, rows in self.items():
+            rows.createOrReplaceTempView(table)
+
     def pending(self) -> DataFrame:
         """The staged rows that wait for a load, with lineage. The archive is not read."""
         return self._read(STAGING).where(is_pending())
