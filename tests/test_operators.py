@@ -83,9 +83,18 @@ def test_running_totals_follow_the_order(spark, chance):
     assert totals == {"total": sum(amounts)}
 
 
-@pytest.mark.parametrize("values_per_task", [quantiles.MAX_VALUES_PER_TASK, 0])
-def test_column_quantiles_are_exact_for_any_distribution(spark, monkeypatch, values_per_task):
-    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", values_per_task)
+@pytest.mark.parametrize(
+    "limits",
+    [
+        pytest.param({}, id="all_rows_sketched"),
+        pytest.param({"MAX_VALUES_PER_TASK": 0}, id="ranked_in_slices"),
+        pytest.param({"MIN_SKETCHED_ROWS": 3000}, id="sample_sketched"),
+        pytest.param({"MIN_SKETCHED_ROWS": 1, "BRACKET_ERRORS": 0.1}, id="brackets_that_miss"),
+    ],
+)
+def test_column_quantiles_are_exact_for_any_distribution(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(quantiles, name, limit)
     draw, size = np.random.default_rng(3), 30_002
     columns = {
         "long_tail": draw.lognormal(0, 4, size),

@@ -9,62 +9,47 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import as_number, number_array, record, small_table
+from tillstar.functions.columns import all_of, as_number, number_array, record, small_table
 from tillstar.operators.joins import join_on
 from tillstar.operators.ordering import SLICE, ordered_slices
 from tillstar.operators.sketches import in_bounded_tasks
-from tillstar.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
+from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_FIGURES = ("value_count", "missing_count", "min_value", "q1", "median", "mean", "q3", "max_value")
 
-# The sketch is off by at most 1 / SKETCH_ACCURACY in rank, so the sketch's quantiles at p - BRACKET_MARGIN
-# and p + BRACKET_MARGIN enclose the true one once the margin is worth a few ranks more than that error.
+# A sketch is off by at most 1 / SKETCH_ACCURACY in rank, and is read at that many even steps.
 SKETCH_ACCURACY = 1000
-BRACKET_MARGIN = 3 / SKETCH_ACCURACY
-MIN_VALUES_TO_BRACKET = 2 * SKETCH_ACCURACY
+MIN_SKETCHED_ROWS = 100_000
+MIN_SKETCHED_SHARE = 0.01
+# How many standard errors of the sample a bracket allows for. With five, about one in two million misses.
+BRACKET_ERRORS = 5
 # The most distinct values of one column that are ranked by a single task.
 MAX_VALUES_PER_TASK = 1_000_000
 
-_COLUMN_FIGURES = schema_of(
-    position=INT,
-    column_name=TEXT,
-    value_count=BIGINT,
-    missing_count=BIGINT,
-    min_value=DOUBLE,
-    mean=DOUBLE,
-    max_value=DOUBLE,
-)
-
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
     """One row per numeric column: its counts, minimum, mean, maximum and one column per level.
 
-    Null and NaN are missing. A first scan brackets each quantile with a sketch. A second keeps only the
-    values inside the brackets apart, so about 2% of the values are shuffled and the result is still exact.
+    Null and NaN are missing. A sketch of a sample brackets each quantile. A scan of all rows then counts the
+    values between the brackets and keeps only those inside apart, so a few percent are shuffled. The sample
+    decides the cost but never the result: should a quantile lie outside, the scan is repeated with wider ones.
     """
     numbers = df.select(*[as_number(name).alias(f"v{position}") for position, name in enumerate(columns)])
-    sketches = [_sketch(F.col(name), levels) for name in numbers.columns]
-    row_count, *sketched = in_bounded_tasks(numbers).agg(F.count("*"), *sketches).first()
-    counts = (
-        numbers.select(F.posexplode(F.array(*numbers.columns).cast("array<double>")).alias("position", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("position", _snapped_to_brackets(sketched, len(levels)).alias("value"))
-        .agg(F.count("*").alias("weight"))
-    )
-    most_left = row_count * len(levels) * 2 * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY)
-    rank = _rank_whole_groups if most_left <= MAX_VALUES_PER_TASK else _rank_in_slices
-    quantiles = rank(counts, ["position"]).groupBy("position").agg(*_interpolated(levels))
-    figures = [
-        (position, name, seen.n, row_count - seen.n, seen.low, seen.mean, seen.high)
-        for position, (name, seen) in enumerate(zip(columns, sketched))
-    ]
-    return small_table(df.sparkSession, figures, _COLUMN_FIGURES).join(quantiles, "position", "left").drop("position")
+    row_count = numbers.count() if columns else 0
+    found = _exact_figures(numbers, row_count, levels) if row_count else {}
+    measures = dict.fromkeys(["min_value", "mean", "max_value", *levels], DOUBLE)
+    rows = []
+    for position, name in enumerate(columns):
+        figures = found.get(position, {"value_count": 0})
+        rows.append((name, figures["value_count"], row_count - figures["value_count"], *map(figures.get, measures)))
+    schema = schema_of(column_name=TEXT, value_count=BIGINT, missing_count=BIGINT, **measures)
+    return small_table(df.sparkSession, rows, schema)
 
 
 def group_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -88,29 +73,76 @@ def group_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str
     )
 
 
-def _sketch(value: Column, levels: Mapping[str, float]) -> Column:
-    """A column's exact figures, and the lower and upper edge of a bracket around each level."""
-    edges = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in sorted(levels.values()) for side in (-1, 1)]
-    return record(
-        n=F.count(value),
-        low=F.min(value),
-        mean=F.avg(value),
-        high=F.max(value),
-        edges=F.percentile_approx(value, number_array(edges, DOUBLE), SKETCH_ACCURACY),
+def _exact_figures(numbers: DataFrame, row_count: int, levels: Mapping[str, float]) -> dict[int, dict[str, Any]]:
+    """The figures of each column that has values, by its position."""
+    share = min(max(MIN_SKETCHED_ROWS / row_count, MIN_SKETCHED_SHARE), 1.0)
+    sketches = in_bounded_tasks(numbers.sample(share, seed=0)).agg(*map(_sketch, numbers.columns)).first()
+    errors = BRACKET_ERRORS
+    while True:
+        edges = [edge for sketch in sketches for p in sorted(levels.values()) for edge in _bracket(sketch, p, errors)]
+        kept_apart = row_count * len(levels) * 2 * _margin(row_count * share, errors)
+        rank = _rank_whole_groups if kept_apart <= MAX_VALUES_PER_TASK else _rank_in_slices
+        found = _describe_runs(rank(_runs(numbers, edges, len(levels)), ["position"]), levels).collect()
+        if not any(column.missed for column in found):
+            return {column.position: column.asDict() for column in found}
+        errors *= 4
+
+
+def _sketch(name: str) -> Column:
+    """A column's number of values, and its approximate quantiles at even steps from 0 to 1."""
+    steps = number_array((step / SKETCH_ACCURACY for step in range(SKETCH_ACCURACY + 1)), DOUBLE)
+    return record(size=F.count(name), steps=F.percentile_approx(name, steps, SKETCH_ACCURACY))
+
+
+def _margin(sample_size: float, errors: float) -> float:
+    """How far in rank a sketch of so many sampled values may be from the whole column, as a share."""
+    return 1 / SKETCH_ACCURACY + errors / (2 * math.sqrt(sample_size))
+
+
+def _bracket(sketch: Row, level: float, errors: float) -> tuple[float, float]:
+    if not sketch.size:
+        return -math.inf, math.inf
+    margin = _margin(sketch.size, errors)
+    low, high = math.floor((level - margin) * SKETCH_ACCURACY), math.ceil((level + margin) * SKETCH_ACCURACY)
+    return sketch.steps[low] if low > 0 else -math.inf, sketch.steps[high] if high < SKETCH_ACCURACY else math.inf
+
+
+def _runs(numbers: DataFrame, edges: Sequence[float], brackets: int) -> DataFrame:
+    """Each column's sorted values in runs from ``value`` to ``highest``, with their number and ``total``.
+
+    Inside a bracket a run is the copies of one value. All values between two brackets form a single run.
+    """
+    number, all_edges = F.col("number"), number_array(edges, DOUBLE)
+    own = [F.get(all_edges, F.col("position") * (2 * brackets) + index) for index in range(2 * brackets)]
+    lows, highs = own[::2], own[1::2]
+    brackets_below = sum((number > high).cast("int") for high in highs)
+    if_inside = F.coalesce(*[F.when(number.between(low, high), number) for low, high in zip(lows, highs)])
+    return (
+        numbers.select(F.posexplode(F.array(*numbers.columns)).alias("position", "number"))
+        .where(number.isNotNull())
+        .groupBy("position", brackets_below.alias("brackets_below"), if_inside.alias("if_inside"))
+        .agg(
+            F.min(number).alias("value"),
+            F.max(number).alias("highest"),
+            F.count("*").alias("weight"),
+            F.sum(number).alias("total"),
+        )
     )
 
 
-def _snapped_to_brackets(sketched: Sequence[Row], brackets: int) -> Column:
-    """The value, moved onto an edge if it is outside its column's brackets. That keeps the wanted quantiles."""
-    unbounded = [-math.inf, math.inf] * brackets
-    per_column = (seen.edges if seen.n >= MIN_VALUES_TO_BRACKET else unbounded for seen in sketched)
-    all_edges = number_array(chain.from_iterable(per_column), DOUBLE)
-    edges = [F.get(all_edges, F.col("position") * (2 * brackets) + index) for index in range(2 * brackets)]
-    value = F.col("value")
-    snapped = F.when(value > edges[-1], edges[-1])
-    for low, high in zip(edges[::2], edges[1::2]):
-        snapped = snapped.when(value <= high, F.greatest(value, low))
-    return snapped
+def _describe_runs(ranked: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+    """Each column's figures. Its brackets have ``missed`` if a wanted rank lies in a run of unequal values."""
+    up_to, is_mixed = F.col("up_to"), F.col("value") < F.col("highest")
+    wanted = [(F.col("value_count") - 1) * level for level in levels.values()]
+    is_unused = all_of([(up_to <= F.floor(rank)) | (up_to - F.col("weight") > F.ceil(rank)) for rank in wanted])
+    return ranked.groupBy("position").agg(
+        F.sum("weight").alias("value_count"),
+        F.min("value").alias("min_value"),
+        (F.sum("total") / F.sum("weight")).alias("mean"),
+        F.max("highest").alias("max_value"),
+        *_interpolated(levels),
+        F.bool_or(is_mixed & ~is_unused).alias("missed"),
+    )
 
 
 def _present_weight() -> Column:

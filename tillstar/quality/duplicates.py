@@ -32,15 +32,14 @@ def repeated_sales(pending: DataFrame, staging: DataFrame) -> DataFrame:
     ``same_values`` says whether the two also agree in the other sales columns.
     """
     values = F.struct(*[name for name in SALES_COLUMNS if name not in SAME_SALE])
-    originals = (
+    groups = (
         staging.groupBy(*SAME_SALE)
-        .agg(
-            F.min("id").alias("original_id"),
-            F.min_by(values, "id").alias("original_values"),
-            F.max(F.when(is_pending(), F.col("id"))).alias("last_pending_id"),
-        )
+        .agg(F.min("id").alias("original_id"), F.max(F.when(is_pending(), F.col("id"))).alias("last_pending_id"))
         .where(F.col("last_pending_id") > F.col("original_id"))
     )
+    # Fetching the values afterwards keeps text out of the aggregate, which would otherwise sort all of staging.
+    values_by_id = staging.select(F.col("id").alias("original_id"), values.alias("original_values"))
+    originals = measured(groups).join(values_by_id, "original_id")
     lookup = Lookup(measured(originals), SAME_SALE, "inner", nulls_match=True)
     return (
         join_lookups(pending, lookup, spread_by=["id"])
