@@ -21,6 +21,7 @@ WITH loaded_customers AS (
 ), shares AS (
     SELECT *, found / nullif(first(found) OVER (PARTITION BY check_no, table_name ORDER BY ordinal), 0) AS share
     FROM findings
+    WHERE table_name != 'etl_jobs'
 )
 SELECT
     * EXCLUDE (check_no),

@@ -10,6 +10,7 @@ from tillstar.functions.dates import parse_date
 from tillstar.functions.free_form_dates import with_guessed_date
 from tillstar.operators.joins import Lookup, join_lookups
 from tillstar.schemas import CUSTOMERS
+from tillstar.sources.scratch import materialize
 from tillstar.warehouse.staging import apply_corrections
 from tillstar.warehouse.tables import State, Warehouse
 
@@ -26,12 +27,13 @@ def suggest_corrections(pending: DataFrame, customers: DataFrame) -> DataFrame:
     text = F.col("sale_date")
     lacks_email = F.col("customer_email").isNull() & F.col("customer_name").isNotNull()
     lacks_day = text.isNotNull() & parse_date(text).isNull()
-    broken = pending.where(lacks_email | lacks_day).withColumn("free_form", F.when(lacks_day, text))
+    clues = {"customer_name": F.when(lacks_email, F.col("customer_name")), "free_form": F.when(lacks_day, text)}
+    broken = materialize(pending.where(lacks_email | lacks_day).withColumns(clues).select("id", *clues))
     is_certain = ~F.col("ambiguous")
     correction = record(
-        customer_email=F.when(lacks_email, F.col("only_email")),
+        customer_email=F.col("only_email"),
         sale_date=F.when(is_certain, F.col("guessed_date").cast("string")),
-        replaced_date=F.when(is_certain, text),
+        replaced_date=F.when(is_certain, F.col("free_form")),
     )
     return (
         with_guessed_date(join_lookups(broken, _only_emails(customers), spread_by=["id"]), F.col("free_form"))

@@ -75,7 +75,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files at or below a path, as a table or a stream, with the ``split`` of the file they lie in."""
+    """The lines of the files at or below a path, as a table or a stream, each with its file and ``split``."""
     return reader.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split"),
