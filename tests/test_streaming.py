@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
@@ -14,11 +15,10 @@ from tillstar import LoadRules, run_load, stage_sales
 from tillstar.functions.columns import conform, small_table
 from tillstar.schemas import BIGINT, DELIVERY, FACTS, INT, JOBS, MONEY, SALES_COLUMNS, STAGING, TABLES, TEXT, schema_of
 from tillstar.session import changed_settings
-from tillstar.sources.csv import scan_lines
 from tillstar.sources.store import TableStore
 from tillstar.streaming import live_tables, quality, reports
 from tillstar.streaming.loading import load_continuously, publish_facts, stage_continuously, stage_csv_continuously
-from tillstar.streaming.runner import Schedule, read_stream
+from tillstar.streaming.runner import Schedule, read_line_stream, read_stream
 from tillstar.warehouse.calendar import calendar_days
 from tillstar.warehouse.load import loaded_sales
 from tillstar.warehouse.staging import CSV_QUARANTINE
@@ -31,7 +31,7 @@ class Inbox:
         self.folder, self.checkpoint, self.schema = root / "inbox", root / "checkpoint", schema
         self.folder.mkdir()
         path = str(self.folder)
-        stream = read_stream(spark, path, schema, files_per_batch=1) if schema else scan_lines(spark.readStream, path)
+        stream = read_stream(spark, path, schema, files_per_batch=1) if schema else read_line_stream(spark, path)
         schedule = Schedule(str(self.checkpoint), until_caught_up=True, partitions=2)
         self.start = partial(job, stream, *arguments, schedule, **options)
 
@@ -211,3 +211,16 @@ def test_each_csv_file_is_staged_once_and_keeps_its_line_numbers(spark, warehous
     staged = rows(warehouse.state().pending(), "id", "line_no", "quantity")
     assert staged == [*((line - 1, line, line) for line in range(2, 200)), (199, 2, 2)]
     assert rows(warehouse.store.read(CSV_QUARANTINE), "line_no", "problem") == [(200, "bad_number")]
+
+
+def test_a_file_that_was_written_long_before_it_arrives_is_staged(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, DELIVERY, stage_continuously, warehouse)
+    inbox.deliver(delivery(spark, [sale()], first_seq=2))
+
+    delivery(spark, [sale()], first_seq=1).write.parquet(str(inbox.folder / "delayed"))
+    written = datetime(2020, 1, 1, tzinfo=UTC).timestamp()
+    for path in (inbox.folder / "delayed").iterdir():
+        os.utime(path, (written, written))
+    inbox.deliver()
+
+    assert rows(warehouse.state().pending(), "feed_seq") == [(1,), (2,)]

@@ -21,10 +21,9 @@ from tillstar.reports.published import export_sales, refresh_monthly_report
 from tillstar.reports.standard import StandardReport
 from tillstar.schemas import DELIVERY, TABLES
 from tillstar.session import start_session
-from tillstar.sources.csv import scan_lines
 from tillstar.sources.store import TableStore
 from tillstar.streaming.loading import stage_continuously, stage_csv_continuously
-from tillstar.streaming.runner import HOURLY, Schedule, read_stream
+from tillstar.streaming.runner import HOURLY, Schedule, read_line_stream, read_stream
 from tillstar.warehouse.calendar import FIRST_DAY, LAST_DAY, extend_calendar, fill_calendar
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.job_log import close_abandoned_runs
@@ -89,7 +88,7 @@ def repair(spark: SparkSession, args: Arguments) -> None:
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Keep staging and loading the Parquet or CSV deliveries that appear in a folder."""
     if args.csv:
-        start, deliveries = stage_csv_continuously, scan_lines(spark.readStream, args.deliveries)
+        start, deliveries = stage_csv_continuously, read_line_stream(spark, args.deliveries)
     else:
         start, deliveries = stage_continuously, read_stream(spark, args.deliveries, DELIVERY)
     schedule = Schedule(args.checkpoint, args.interval, args.until_caught_up)

@@ -46,8 +46,8 @@ def stage_csv_continuously(
 ) -> StreamingQuery:
     """Stage each CSV file that appears in a folder once, and quarantine the records that do not fit.
 
-    ``lines`` is the folder as a stream: ``sources.csv.scan_lines(spark.readStream, folder)``. Files must appear
-    whole and under new names. Given rules in ``then_load``, a load follows every batch.
+    ``lines`` comes from ``read_line_stream``. Files must appear whole and under new names. Given rules in
+    ``then_load``, a load follows every batch.
     """
     return schedule.start(lines, _each_batch_once(warehouse, append_csv, then_load))
 

@@ -7,12 +7,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstar.session import changed_settings
+from tillstar.sources.csv import scan_lines
 
 HOURLY = "1 hour"
+# By default Spark skips a file that is a week older than the newest, as a delayed delivery may well be.
+MAX_FILE_AGE = "36500d"
 
 # State per customer or per sale outgrows the heap, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -55,5 +58,14 @@ class Schedule:
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are or will be below a folder, under a declared schema."""
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the CSV files that are or will be below a folder."""
+    return scan_lines(_file_reader(spark, files_per_batch), folder)
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
+    return spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limit)
