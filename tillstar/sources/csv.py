@@ -43,7 +43,9 @@ class CsvDataset:
     table: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False) -> CsvDataset:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False
+) -> CsvDataset:
     """Read a CSV file or a folder of them. An empty field is missing, except in a text column.
 
     Without a schema, the first file's header names the columns. A column is then boolean, bigint or double if
