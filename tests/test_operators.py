@@ -112,12 +112,11 @@ def test_column_quantiles_are_exact_for_any_distribution(spark, monkeypatch, lim
     )
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 20])
-def test_components_join_long_chains_and_big_stars(spark, chance, edges_per_task):
+def test_components_join_long_chains_and_big_stars(spark, chance):
     nodes = chance.sample(range(-(2**40), 2**40), 400)
     chain, star, pair = nodes[:250], nodes[250:398], nodes[398:]
     links = [*zip(chain, chain[1:]), *((star[9], node) for node in star), pair, pair[::-1], (None, chain[0]), (1, 1)]
-    labels = dict(rows(connected_components(small_table(spark, links, schema_of(a=BIGINT, b=BIGINT)), edges_per_task)))
+    labels = dict(rows(connected_components(small_table(spark, links, schema_of(a=BIGINT, b=BIGINT)))))
     assert set(labels) == set(nodes)
     for members in (chain, star, pair):
         [label] = {labels[node] for node in members}

@@ -1,17 +1,13 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the node with the lowest hash among itself and its neighbours. That removes
-a constant share of the nodes whatever the graph's shape, so a chain of any length takes logarithmically many
-steps, each on less data than the last (Boegeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+In each step every node merges into the first of itself and its neighbours, until no edge is left. Under a hashed
+order that removes a constant share of the nodes whatever the graph's shape, so a chain of any length takes
+logarithmically many steps, each on less data than the last (Boegeholz, Brand and Todor, "In-database connected
+component analysis", 2020).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +15,23 @@ from tillstar.functions.columns import one_row_each, record
 from tillstar.operators.joins import Lookup, join_lookups
 from tillstar.sources.scratch import materialize
 
-# Contraction goes on until no more edges than this are left. One task then finishes them, which saves the
-# many steps that the last few nodes would take.
-MAX_EDGES_PER_TASK = 200_000
+# Two steps under one order collapse a star of any size: first its centre finds the first node, then its rays do.
+_STEPS_PER_ORDER = 2
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with a ``component``, which is one of its nodes.
 
     ``edges`` has two bigint columns. Repeated edges, loops and edges with a null end are ignored.
     """
     merges: list[DataFrame] = []
     remaining = _distinct_edges(edges)
-    while remaining.count() > max_edges_per_task:
-        merges.append(_choose_leaders(remaining, seed=len(merges)))
+    while not remaining.isEmpty():
+        merges.append(_choose_leaders(remaining, seed=len(merges) // _STEPS_PER_ORDER))
         ends = [Lookup(merges[-1].toDF(end, f"leader_{end}"), [end]) for end in ("a", "b")]
         remaining = _distinct_edges(join_lookups(remaining, *ends, spread_by=["a", "b"]).drop("a", "b"))
 
-    labels = materialize(_label_small_graph(remaining))
+    labels = (merges.pop() if merges else remaining).toDF("node", "component")
     for leaders in reversed(merges):
         followed = join_lookups(leaders, Lookup(labels.toDF("leader", "component"), ["leader"]), spread_by=["node"])
         labels = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
@@ -49,25 +44,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The first order is that of the nodes themselves, since callers tend to link a group to its lowest node."""
     ends = (F.col("a"), F.col("b"))
     choices = edges.select(one_row_each(record(node=node, choice=choice) for node in ends for choice in ends))
-    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice")) if seed else F.min("choice")
     return materialize(choices.groupBy("node").agg(leader.alias("leader")))
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Finish a graph of bounded size in one task, by hanging the higher root of each edge below the lower."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack(batch.columns) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        roots, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
-        while np.ptp(linked := roots[ends], axis=1).any():
-            np.minimum.at(roots, linked.max(axis=1), linked.min(axis=1))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
