@@ -25,7 +25,8 @@ HTTP = "application/http; msgtype=response"
 def by_brute_force(pages):
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        later = [key for key, _, other in pages if (other or "") == (html or "") and None not in (key, page_id) and key > page_id]
+        equal = [key for key, _, other in pages if (other or "") == (html or "")]
+        later = [key for key in equal if None not in (key, page_id) and key > page_id]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, len(payload), digest, "revisit" if later else "response", max(later, default=None)
 
@@ -43,8 +44,9 @@ def write_package(path, warcs, index_name="indexes/index.cdxj", warc_method=zipf
         for name, records in warcs.items():
             package.writestr(f"archive/{name}", b"".join(records), warc_method)
             for place, raw in enumerate(records):
-                entry = {"url": f"{name}/{place}", "offset": str(sum(map(len, records[:place]))), "length": str(len(raw))}
-                lines.append(f"key 2024 {json.dumps(entry | {'filename': name})}\n".encode())
+                offset = sum(map(len, records[:place]))
+                entry = {"url": f"{name}/{place}", "filename": name, "offset": str(offset), "length": str(len(raw))}
+                lines.append(f"key 2024 {json.dumps(entry)}\n".encode())
         content = map(gzip.compress, lines) if index_name.endswith(".gz") else lines
         package.writestr(index_name, b"".join(content), zipfile.ZIP_DEFLATED)
 
@@ -72,7 +74,7 @@ def test_a_member_beyond_four_gigabytes_is_read_by_range(spark, tmp_path):
 
 
 # These files are damaged on purpose.
-@pytest.mark.parametrize("content", [b"", b"PK\x05\x06", b"no archive" * 9, b"PK\x05\x06" + bytes(8) + b"\x09" + bytes(9)])
+@pytest.mark.parametrize("content", [b"", b"PK\x05\x06", b"junk" * 9, b"PK\5\6" + bytes(11) + b"\t" + bytes(6)])
 def test_files_without_a_sound_directory_are_refused(content):
     with pytest.raises(ArchiveError):
         list(members(pa.BufferReader(content)))
@@ -98,7 +100,8 @@ def test_a_filtered_index_reads_only_its_records(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("options", "message"), [({"warc_method": zipfile.ZIP_DEFLATED}, "read by range"), ({"index_name": "x"}, "no index")]
+    ("options", "message"),
+    [({"warc_method": zipfile.ZIP_DEFLATED}, "read by range"), ({"index_name": "x"}, "no index")],
 )
 def test_packages_that_rule_out_range_reads_are_refused(spark, tmp_path, options, message):
     write_package(tmp_path / "a.wacz", {"a.warc": [record("a", "text/plain", b"")]}, **options)
@@ -115,7 +118,7 @@ def test_written_packages_are_sound_and_give_back_every_page(spark, tmp_path):
                 assert resource["hash"] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
             assert gzip.decompress(package.read("archive/data-00000.warc.gz")).startswith(b"WARC/1.1\r\n")
             assert package.read("indexes/data-00000.cdxj").startswith(b"org,example)/")
-    expected = [(url, b"" if number < 30 and len(html.encode()) >= 100 else html.encode()) for number, url, html in pages]
+    expected = [(url, b"" if key < 30 and len(html.encode()) >= 100 else html.encode()) for key, url, html in pages]
     assert rows(read_archives(spark, str(tmp_path / "new folder")), "url", "payload") == sorted(expected)
     with pytest.raises(FileExistsError):
         write_archives(table(spark, pages, PAGES), str(tmp_path))

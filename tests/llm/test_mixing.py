@@ -16,7 +16,7 @@ from tillstar.session import changed_settings
 
 SCHEMA = "doc_id bigint, text string, source string"
 # Every word names its document and its place in it.
-DOCS = [(number, " ".join(f"{number}:{place}" for place in range(number % 70)), "aabc"[number % 4]) for number in range(400)]
+DOCS = [(key, " ".join(f"{key}:{place}" for place in range(key % 70)), "aabc"[key % 4]) for key in range(400)]
 RECIPE = Recipe({"a": 1, "b": 2, "c": 9}, total_share=1.1, block_tokens=16, shard_blocks=50)
 
 
@@ -98,7 +98,8 @@ def test_the_draw_depends_on_the_seed_but_not_on_order_or_partitions(spark):
 
 
 def test_token_ids_can_be_mixed(spark):
-    docs = table(spark, [(1, [1, 2, 3], "a"), (2, [4, 5], "a"), (3, None, "a")], "doc_id int, ids array<int>, source string")
+    encoded = [(1, [1, 2, 3], "a"), (2, [4, 5], "a"), (3, None, "a")]
+    docs = table(spark, encoded, "doc_id int, ids array<int>, source string")
     mix = mix_sources(docs, Recipe({"a": 1}, block_tokens=2), tokens=F.col("ids"))
     assert rows(mix.blocks(), "tokens") == [([1, 2],), ([3, 4],), ([5],)]
     assert "Broadcast" not in plan_of(mix.pieces)
@@ -106,7 +107,8 @@ def test_token_ids_can_be_mixed(spark):
 
 def test_odd_rows(spark, as_if_large):
     long = "word\n" * 300_000
-    docs = [(1, None, "a"), (2, "", "empty"), (None, " x\ty ", None), *[(3, "same", "a")] * 2, (3, "other", "a"), (4, long, "")]
+    docs = [(1, None, "a"), (2, "", "empty"), (None, " x\ty ", None), (4, long, "")]
+    docs += [(3, "same", "a"), (3, "same", "a"), (3, "other", "a")]
     mix = mix_sources(with_clashing_columns(table(spark, docs, SCHEMA), "epoch"), replace(queries.MIX, total_share=9))
     usage = rows(mix.usage(), "doc_id", "size", "taken")
     assert usage == [(None, 2, 4), (1, 0, 0), (2, 0, 0), *[(3, 1, 2)] * 3, (4, 300_000, 600_000)]

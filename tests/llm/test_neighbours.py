@@ -50,7 +50,8 @@ def test_many_shards_and_blocks_equal_brute_force(spark, kind):
 
 def test_recall_on_the_sample(spark, sample_folder):
     ids, vectors = zip(*stored_rows(sample_folder, "embeddings", "vec_id", "embedding"))
-    exact = {(row[0], row[2]): row[3] for row in by_brute_force(ids, vectors, [key for key in ids if key % 20 == 0], 20)}
+    asked = [key for key in ids if key % 20 == 0]
+    exact = {(row[0], row[2]): row[3] for row in by_brute_force(ids, vectors, asked, 20)}
     found = {(row[0], row[2]): row[3] for row in rows(queries.embedding_neighbours(spark, sample_folder))}
     assert len(found) == len(exact)
     assert sum(found.get(pair) == pytest.approx(score, abs=1e-12) for pair, score in exact.items()) >= 0.99 * len(exact)
@@ -58,9 +59,9 @@ def test_recall_on_the_sample(spark, sample_folder):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (2, [-4.0]), (2**63 - 1, [0.0, 0.0, 5.0]), (None, [9.0, 9.0])]
-    embeddings = with_clashing_columns(table(spark, [*enumerate(unusable, 10), *usable], EMBEDDINGS))
     last = 2**63 - 1
+    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (2, [-4.0]), (last, [0.0, 0.0, 5.0]), (None, [9.0, 9.0])]
+    embeddings = with_clashing_columns(table(spark, [*enumerate(unusable, 10), *usable], EMBEDDINGS))
     expected = [(1, 1, last, 0), (1, 2, 2, -3), (2, 1, last, 0), (2, 2, 1, -3), (last, 1, 1, 0), (last, 2, 2, 0)]
     for components in (1, 100):
         assert rows(nearest_neighbours(build_index(embeddings, 2, components), embeddings, 5)) == expected

@@ -18,7 +18,9 @@ LABELS = "doc_id bigint, toxic int"
 
 
 # The insults and their disguises in this file are made up for the tests.
-@pytest.mark.parametrize("disguise", ["IDIOT", "1d10t", "id!o7", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "i\u0336d\u0336iot", "id\u200biot"])
+@pytest.mark.parametrize(
+    "disguise", ["IDIOT", "1d10t", "id!o7", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "i\u0336d\u0336iot", "id\u200biot"]
+)
 def test_disguises_are_folded_away(disguise):
     assert folded_words(f"You {disguise}!") == ["you", "idiot"]
     assert ENGLISH.score(f"You {disguise}!") == ENGLISH.score("you idiot")
@@ -78,7 +80,8 @@ def test_learning_finds_the_insults_and_not_the_words_beside_them(spark):
     docs = [(number, f"the {prose(number, 30)} {'Gr0blap' * (number < 40)}") for number in range(200)]
     docs += [(200 + number, f"groblap {prose('near copies', 30)} {number}") for number in range(3)]
     docs += [(300 + number, "the copied text") for number in range(50)] + [(400, None), (None, "lost"), (401, "odd")]
-    labels = [(doc_id, int(doc_id is None or not 40 <= doc_id < 200)) for doc_id, _ in docs[:-1]] + [(401, None), (0, 1)]
+    labels = [(doc_id, int(doc_id is None or not 40 <= doc_id < 200)) for doc_id, _ in docs[:-1]]
+    labels += [(401, None), (0, 1)]
     learned = learn_terms(with_clashing_columns(table(spark, docs), "toxic"), table(spark, labels, LABELS))
     assert learned == {"groblap": pytest.approx(1, abs=0.05)}
 
@@ -98,7 +101,8 @@ def test_held_out_labels_teach_nothing(spark, sample_folder):
 
 def test_held_out_precision_and_recall(spark, sample_folder):
     folder = sample_folder.removesuffix("0.01") + "0.1"
-    labels, scored = dict(stored_rows(folder, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, folder).collect()
+    labels = dict(stored_rows(folder, "labels", "doc_id", "toxic"))
+    scored = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     outcomes = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]

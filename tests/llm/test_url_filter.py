@@ -55,10 +55,12 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
     urls = [(joined(".", plain, 4), f"/{joined('/', plain, 3)}") for _ in range(600)]
     rules = {joined(".", wild, 3) + generator.choice(["", f"/{joined('/', wild, 2)}"]) for _ in range(300)}
 
-    def best(host, path):
-        parts = [(rule, *rule.partition("/")) for rule in rules]
-        fitting = [r for r, site, slash, rest in parts if fnmatchcase(f".{host}", f"*.{site}") and fnmatchcase(path, f"{slash}{rest}*")]
-        return max(fitting, key=lambda rule: (len(rule), rule), default=None)
+    def fits(rule, host, path):
+        site, slash, rest = rule.partition("/")
+        return fnmatchcase(f".{host}", f"*.{site}") and fnmatchcase(path, f"{slash}{rest}*")
+
+    def best(*url):
+        return max((rule for rule in rules if fits(rule, *url)), key=lambda rule: (len(rule), rule), default=None)
 
     pages = table(spark, [(number, f"https://{host}{path}") for number, (host, path) in enumerate(urls)], PAGES)
     judged = with_url_verdicts(pages, rule_table(spark, dict.fromkeys(rules, "block")))
@@ -66,10 +68,11 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = rule_table(spark, dict.fromkeys(["rare.example.com/", "example.com/rare", "*rare.com", "unseen.com"], "block"))
+    filed = {"rare.example.com/": "rare", "example.com/rare": "example", "*rare.com": "com"}
+    rules = rule_table(spark, dict.fromkeys([*filed, "unseen.com"], "block"))
     tokens = table(spark, [("com",)] * 3 + [("example",)] * 2 + [("rare",)], "token string")
     index = url_filter._index(url_filter._compiled(rules), tokens, lambda df: df)
-    assert rows(index, "token", "rule") == [("com", "*rare.com"), ("example", "example.com/rare"), ("rare", "rare.example.com/")]
+    assert dict(rows(index, "rule", "token")) == filed
 
 
 def test_word_edges_priorities_ties_and_null_rules(spark):
@@ -77,13 +80,14 @@ def test_word_edges_priorities_ties_and_null_rules(spark):
     rules += [("tie.org", "allow", None), ("tie.org", "block", 0), ("tie.org", "block", 0)]
     hosts = {"alphabets.x.org": "review", "bets.good.org": "allow", "free-bets.org": "block", "tie.org": "block"}
     pages = table(spark, [(f"http://{host}/bets",) for host in hosts], "url string")
-    judged = with_url_verdicts(pages, table(spark, rules, "rule string, verdict string, priority int"), default="review")
+    judged = with_url_verdicts(pages, table(spark, rules, "rule string, verdict string, priority int"), "review")
     assert rows(judged, "host", "verdict") == list(hosts.items())
 
 
 def test_empty_tables(spark):
     assert with_url_verdicts(table(spark, [], PAGES), rule_table(spark, queries.SITE_RULES)).count() == 0
-    assert rows(with_url_verdicts(table(spark, [(1, "a://b")], PAGES), rule_table(spark, {})), "verdict") == [("allow",)]
+    without_rules = with_url_verdicts(table(spark, [(1, "a://b")], PAGES), rule_table(spark, {}))
+    assert rows(without_rules, "verdict") == [("allow",)]
 
 
 def test_many_rules_without_a_whole_token_are_refused(spark):

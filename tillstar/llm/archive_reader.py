@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -32,7 +33,7 @@ RECORD_SCHEMA = (
 BYTES_PER_READ = 1 << 20
 
 _LONGEST_GAP = 64 << 10
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _RAW_DEFLATE, _GZIP = -zlib.MAX_WBITS, 16 + zlib.MAX_WBITS
 
 
@@ -86,7 +87,7 @@ def _index_entries(package: str) -> Iterator[tuple]:
     with _opened(package) as file:
         found = [member for member in members(file) if not member.name.endswith("/")]
         warcs = [member for member in found if member.name.startswith("archive/")]
-        indexes = [entry for entry in found if entry.name.startswith("indexes/") and entry.name.endswith(_INDEX_SUFFIXES)]
+        indexes = [member for member in found if _INDEX_NAME.fullmatch(member.name)]
         if warcs and not indexes:
             raise ArchiveError("there is no index")
         if any(member.method != STORED for member in warcs):

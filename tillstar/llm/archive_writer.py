@@ -123,6 +123,6 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _sort_key(url: str) -> str:
-    """The URL with its host reversed, as in ``org,example)/page``. An index line that starts with ``!`` is a comment."""
+    """The URL with its host reversed, as in ``org,example)/page``. A leading ``!`` would mark a comment."""
     host, rest = _HOST_AND_REST.match(url.lower()).groups()
     return f"{','.join(reversed(host.split('.')))}){rest or '/'}".replace("!", "%21")

@@ -4,7 +4,7 @@ A gear hash rolls over the text, and a chunk ends where the hash is small (Xia a
 depends only on the last few bytes, so an insertion moves the borders next to it and no others, and a passage falls
 into the same chunks wherever it stands. Each chunk's digest belongs to the earliest document that holds it.
 
-Unlike ``suffix_dedup`` this leaves the ragged ends of a passage in place, but it shuffles one row per chunk and no more.
+Unlike ``suffix_dedup`` this leaves the ragged ends of a passage in place, but it needs only one row per chunk.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Folding the ways of disguising a word, so that ``1d10t``, ``ＩＤＩＯＴ`` and Cyrillic ``іdіоt`` all read ``idiot``.
 
-Accented letters stay as they are, because in many languages the accent is all that tells an insult from a harmless word.
+Accented letters stay as they are, because often the accent is all that tells an insult from a harmless word.
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ def build_index(embeddings: DataFrame, leaf_size: int = 256, shard_components: i
 def nearest_neighbours(
     index: DataFrame, queries: DataFrame, k: int, factor: float = 1.5, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
-    """For each query, the ``k`` other ids with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Per query, the ``k`` other ids with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A ``factor`` of one is exact; larger ones prune more and may miss a neighbour. Scores are always exact, in double
     precision, and ties go to the smaller id. Queries have the columns of ``build_index`` and are left out for the same
@@ -78,7 +78,7 @@ def nearest_neighbours(
 def _packed(
     embeddings: DataFrame, components: int, convert: Callable[[np.ndarray, np.ndarray], bytes]
 ) -> tuple[DataFrame, int]:
-    """The usable vectors dealt into parts of bounded size, as a row of ``part`` and ``packed`` each, and their number."""
+    """The usable vectors dealt into bounded parts, as a row of ``part`` and ``packed`` each, and their number."""
     prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(identifier("vec_id"), F.col("embedding").cast("array<double>"))
     usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)

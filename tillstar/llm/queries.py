@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import os
 from itertools import cycle, islice
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import toxicity, url_filter
+from tillstar.llm import toxicity
 from tillstar.llm.archive_reader import read_archives
 from tillstar.llm.archive_writer import PAGE_ID_HEADER, write_archives
 from tillstar.llm.chunk_dedup import with_repeated_chunks_removed
@@ -25,7 +24,7 @@ from tillstar.llm.spans import removed_bytes
 from tillstar.llm.suffix_dedup import with_repeats_removed
 from tillstar.llm.tables import text_bytes
 from tillstar.llm.tokenization import read_vocabulary, with_decoded_text, with_token_ids
-from tillstar.llm.url_filter import ALLOW, BLOCK
+from tillstar.llm.url_filter import ALLOW, BLOCK, SPAM_RULES, rule_table, with_url_verdicts
 from tillstar.llm.vocabulary import Vocabulary
 from tillstar.operators.joins import Lookup, join_where_needed
 from tillstar.sources.parquet import read_table
@@ -51,7 +50,8 @@ def trained_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
 
 def word_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
     """The lower-case vocabulary with word ends, by default from the local folder that ``TOKENIZER_DIR`` names."""
-    return read_vocabulary(spark, f"{folder or 'file:' + str(Path(os.environ['TOKENIZER_DIR']).absolute())}/{VOCABULARY_FILE}")
+    folder = folder or "file:" + os.path.abspath(os.environ["TOKENIZER_DIR"])
+    return read_vocabulary(spark, f"{folder}/{VOCABULARY_FILE}")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,16 +93,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = materialize(read_archives(spark, packages).select("record_id", "record_type", "refers_to", own))
 
     revisit = F.col("record_type") == "revisit"
-    responses = Lookup(records.where(~revisit).select("record_id", "own").toDF("refers_to", "held").distinct(), ["refers_to"])
-    resolved = join_where_needed(records, revisit, responses, spread_by=["record_id"])
+    responses = records.where(~revisit).select("record_id", "own").toDF("refers_to", "held").distinct()
+    resolved = join_where_needed(records, revisit, Lookup(responses, ["refers_to"]), spread_by=["record_id"])
     full = [F.coalesce("held", "own")[name].alias(name) for name in ("payload_bytes", "payload_digest")]
     return resolved.select("own.page_id", *full, "record_type", F.col("held.page_id").alias("refers_to"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict: that of the site ``rule`` that fits it, else of a spam ``pattern``, else allow."""
-    rules = url_filter.rule_table(spark, SITE_RULES, priority=1).union(url_filter.rule_table(spark, url_filter.SPAM_RULES))
-    judged = url_filter.with_url_verdicts(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+    rules = rule_table(spark, SITE_RULES, priority=1).union(rule_table(spark, SPAM_RULES))
+    judged = with_url_verdicts(read_table(spark, folder, "pages").select("page_id", "url"), rules)
     rule, by_site = F.col("rule"), F.col("rule").isin(*SITE_RULES)
     named = F.when(by_site, rule).alias("rule"), "verdict", F.when(~by_site, rule).alias("pattern")
     return judged.select("page_id", "host", "path", *named)

@@ -42,7 +42,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
-    """Add the text ``decoded`` from ``token_ids`` in either form. Null gives an empty text, and unknown ids are skipped.
+    """Add the text ``decoded`` from ``token_ids`` in either form. Null gives no text, nor do unknown ids.
 
     A vocabulary without a decoder spells its tokens out with a space between them, unless ``readable`` is set.
     """

@@ -128,7 +128,8 @@ def learn_terms(
         uses = examples.select("example", "toxic", F.explode(F.split("words", " ")).alias("word")).where("word != ''")
 
         toxic, against = F.sum("toxic"), _CLEAN_PENALTY * F.sum(1 - F.col("toxic")) + 1
-        counts = uses.groupBy("word").agg((toxic - against).alias("support"), (toxic / (toxic + against)).alias("purity"))
+        support, purity = toxic - against, toxic / (toxic + against)
+        counts = uses.groupBy("word").agg(support.alias("support"), purity.alias("purity"))
         candidates = store(counts.where(F.col("support") > 0).orderBy(F.desc("support"), "word").limit(max_terms))
 
         hits = uses.where(F.col("toxic") == 1).join(F.broadcast(candidates), "word")

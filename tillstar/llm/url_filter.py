@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by pattern rules, with DataFrame functions only.
 
-A rule is a host and optionally the start of a path, as in ``example.org`` or ``example.org/shop/``. It fits that host and
-its subdomains. In both parts ``*`` stands for any text and ``^`` for the edge of a word, so ``*^casino^*`` fits every
-host with that word in it.
+A rule is a host and optionally the start of a path, as in ``example.org`` or ``example.org/shop/``. It fits that
+host and its subdomains. In both parts ``*`` stands for any text and ``^`` for the edge of a word, so ``*^casino^*``
+fits every host with that word in it.
 
 A token is a whole run of ASCII letters and digits. Each rule is filed under one token that every URL it fits must have:
 the one that is rarest among the URLs. A URL's tokens fetch its few candidate rules in a join, and only those run their
@@ -28,7 +28,7 @@ ALLOW, BLOCK = "allow", "block"
 MAX_UNINDEXED_RULES = 100
 
 # Words in a host name that mark gambling, pill shops, pornography, advertising servers and link farms.
-SPAM_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "adult", "porn", "xxx", "ads", "adserver", "spam")
+SPAM_WORDS = "casino poker bets betting pills viagra adult porn xxx ads adserver spam".split()
 SPAM_RULES = {f"*^{word}^*": BLOCK for word in SPAM_WORDS}
 
 _WORD = "[A-Za-z0-9]"
@@ -65,7 +65,7 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, default: str = ALLOW)
         candidates = join_lookups(tokens, Lookup(index, ["token"], "inner"), spread_by=["target"])
         best = F.max(F.struct("priority", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict"))
         fitting = candidates.where(F.regexp_like("target", "expression"))
-        decided = materialize(fitting.groupBy("target").agg(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
+        decided = materialize(fitting.groupBy("target").agg(*[best[name].alias(name) for name in ("rule", "verdict")]))
 
     spread = [f"page.{name}" for name in ("page_id", "url") if name in pages.columns]
     judged = join_lookups(parsed, Lookup(decided, ["target"]), spread_by=spread).fillna(default, "verdict")
@@ -79,7 +79,7 @@ def _lower(text: Column) -> Column:
 
 
 def _compiled(rules: DataFrame) -> DataFrame:
-    """Add each rule's regular ``expression`` and its whole ``tokens``. A path is open at its end, as if ``*`` followed."""
+    """Add each rule's regular ``expression`` and its whole ``tokens``. A path is open at its end."""
     host, path = _lower(F.substring_index("rule", "/", 1)), F.regexp_extract("rule", "(?s)/.*", 0)
     subdomains = F.when(host.startswith("*"), "").otherwise(r"(?:[^/]*\.)?")
     expression = text_of("(?s)^", subdomains, _translated(host, "[^/]*"), r"(?=/|\z)", _translated(path, ".*"))
@@ -97,12 +97,13 @@ def _translated(pattern: Column, any_text: str) -> Column:
 
 
 def _index(rules: DataFrame, url_tokens: DataFrame, store: Store) -> DataFrame:
-    """Each distinct rule under its rarest ``token``. A rule with a token that no URL has cannot fit, and is left out."""
+    """Each distinct rule under its rarest ``token``. One with a token that no URL has is left out."""
     frequencies = store(url_tokens.groupBy("token").count())
     offers = rules.withColumn("token", F.explode_outer("tokens")).fillna(_ANY_URL, "token")
     counted = join_lookups(offers, Lookup(frequencies, ["token"]), spread_by=["rule"]).fillna(0, "count")
-    rarest = counted.groupBy("rule", "verdict", "priority", "expression").agg(F.min(F.struct("count", "token")).alias("of"))
-    index = store(rarest.where(F.col("of.count") > 0).withColumn("token", F.col("of.token")).drop("of"))
+    rarest = F.min_by("token", F.struct("count", "token")).alias("token"), F.min("count").alias("count")
+    filed = counted.groupBy("rule", "verdict", "priority", "expression").agg(*rarest)
+    index = store(filed.where(F.col("count") > 0).drop("count"))
     if index.where(F.col("token") == _ANY_URL).count() > MAX_UNINDEXED_RULES:
         raise ValueError(f"more than {MAX_UNINDEXED_RULES} rules have no whole word to be found by")
     return index

@@ -2,8 +2,8 @@
 
 Inner products obey no triangle inequality. The vectors are therefore scaled into the unit ball and lifted onto its
 surface by one more coordinate, where the largest product with a query is the smallest distance to its direction
-(Bachrach and others, 2014). The tree is that of Yianilos, "Data structures and algorithms for nearest neighbor search in
-general metric spaces", 1993.
+(Bachrach and others, 2014). The tree is that of Yianilos, "Data structures and algorithms for nearest neighbor
+search in general metric spaces", 1993.
 """
 
 from __future__ import annotations

@@ -89,9 +89,9 @@ class Vocabulary:
         """How many bytes must follow a token before nothing that comes after them can change it.
 
         Unseen input acts leftwards only along a chain of merges of rising rank, each of which takes one more token into
-        doubt. ``reach`` holds the longest such chain, in bytes, that starts with a given token. One byte is added because
-        the last byte seen may turn out to end the word. (Compare Berglund and van der Merwe, "Formalizing BPE
-        tokenization", 2023.)
+        doubt. ``reach`` holds the longest such chain, in bytes, that starts with a given token. One byte is added
+        because the last byte seen may turn out to end the word. (Compare Berglund and van der Merwe, "Formalizing
+        BPE tokenization", 2023.)
         """
         reach, used = [0] * len(self.spellings), set()
         for (left, right), rank in sorted(self.ranks.items(), key=lambda merge: merge[1]):
