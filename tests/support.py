@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # With these no table counts as small and no shuffle is merged, so small inputs take the paths of large ones.
 AS_IF_LARGE = {
@@ -29,6 +30,20 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[int, str]]]:
+    """Yield a list that gains the number of rows and the plan of each Parquet table written in the block."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        write(writer, path, **options)
+        stored = writer._df.sparkSession.read.schema(writer._df.schema).parquet(path)
+        writes.append((stored.count(), writer._df._jdf.queryExecution().executedPlan().toString()))
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield writes
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the ``<table>.parquet`` files of a folder."""
     with duckdb.connect() as connection:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillstar.session import side_by_side
+from tillstar.sources import files
 from tillstar.sources.scratch import materialize, scratch_path, temporary_table
 from tillstar.sources.store import ConflictError, TableStore, Transaction
 
@@ -72,6 +75,17 @@ def test_a_transaction_without_changes_makes_no_version(store):
     assert store.snapshot().version == 1
 
 
+def test_the_latest_state_is_found_without_listing_the_manifests(spark, store):
+    for version in range(2, 301):
+        store.publish(replace(store.snapshot(), version=version))
+    listing = patch.multiple(files, matching=None, last_matching=None)
+    with listing, patch.object(files, "exists", wraps=files.exists) as probe:
+        assert store.snapshot().version == 300
+        assert probe.call_count <= 3
+        assert TableStore(spark, store.root).snapshot().version == 300
+        assert probe.call_count <= 25
+
+
 def test_overlapping_appends_all_arrive(spark, store):
     def append(number):
         with store.transaction() as changes:
@@ -87,8 +101,9 @@ def test_overlapping_appends_all_arrive(spark, store):
         lambda changes: changes.replace("numbers", changes.base.read("numbers")),
         lambda changes: changes.drop("numbers", changes.base.folders["numbers"]),
         lambda changes: changes.mark("progress", 1),
+        lambda changes: changes.take_out_files("numbers", lambda numbers: numbers.where("id = 1")),
     ],
-    ids=["replace", "drop", "mark"],
+    ids=["replace", "drop", "mark", "files"],
 )
 def test_the_second_of_two_competing_changes_is_refused(store, change):
     first, second = Transaction(store.snapshot()), Transaction(store.snapshot())
