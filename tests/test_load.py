@@ -9,7 +9,7 @@ from uuid import UUID
 import pytest
 
 from tests.sales import EDGE_CASES, delivery, sale
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, recorded_writes, rows
 from tillstar import LoadRules, build_warehouse, rejected_rows, run_load, stage_sales
 from tillstar.plans.loading import queries
 from tillstar.plans.statements import statement
@@ -224,3 +224,31 @@ def test_new_members_match_their_statement(spark, folder, query, expected):
     assert_matches_sql(members.select(*members.columns[:3]), statement(expected), folder)
     [(*by_hand, created, updated)] = rows(members.select(*members.columns[3:]).distinct())
     assert by_hand == [None] * 3 and started <= created == updated <= datetime.now(UTC).date()
+
+
+def test_old_rejects_are_rewritten_only_when_one_of_them_fares_differently(spark, warehouse):
+    stage_sales(warehouse, delivery(spark, [sale(None, "z@example.com"), sale(day="5 Mar 2024"), sale()]))
+    run_load(warehouse)
+    queue = warehouse.store.snapshot().folders[STAGING]
+    with recorded_writes() as writes:
+        assert run_load(warehouse).errors_count == 2
+    assert max(size for size, _ in writes) == 1
+
+    stage_sales(warehouse, delivery(spark, [sale(), sale(product=None)]))
+    assert run_load(warehouse).errors_count == 3
+    first, second = warehouse.store.snapshot().folders[STAGING]
+    assert [first] == queue
+
+    stage_sales(warehouse, delivery(spark, [sale("Zoe", "z@example.com")]))
+    assert run_load(warehouse).records_processed == 2
+    result = run_load(warehouse, LoadRules(guess_dates=True))
+    assert (result.records_processed, result.errors_count) == (1, 1)
+    assert warehouse.store.snapshot().folders[STAGING] == [second]
+
+
+def test_the_rejects_of_many_loads_are_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillstar.warehouse.load.MAX_REJECT_FOLDERS", 2)
+    for number, folders in enumerate([1, 2, 1], start=1):
+        stage_sales(warehouse, delivery(spark, [sale(day="never")]))
+        assert run_load(warehouse).errors_count == number
+        assert len(warehouse.store.snapshot().folders[STAGING]) == folders

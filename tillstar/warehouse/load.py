@@ -1,6 +1,7 @@
 """The incremental load, from pending staged rows to members and facts.
 
-It reads the backlog and the two dimensions, but neither old facts nor the staging archive.
+It reads the backlog and the two dimensions, but neither old facts nor the staging archive. Earlier rejects are
+tried again, but stay where they are unless one in their folder fares differently.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from tillstar.sources.store import Transaction
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_member_keys, with_members
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules, expected_rejects, rejects, screen, to_facts
 from tillstar.warehouse.job_log import Run, logged_run
-from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, retire_pending
+from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, is_pending, retire_pending
 
 JOB_NAME = "ETL Process"
 EXPECTED_REJECTS = "expected_rejects"
+# When the rejects of this many loads lie in the queue, the next load that has new rows gathers them in one folder.
+MAX_REJECT_FOLDERS = 24
+
+_REJECT_FOLDERS = "reject_folders"
 
 log = logging.getLogger(__name__)
 
@@ -85,22 +90,48 @@ def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules)
         lambda: add_members(changes, CUSTOMER, pending, today),
         lambda: add_members(changes, PRODUCT, pending, today),
     )
-    _settle_rows(changes, pending, run, rules)
-    accepted, rejected = changes.added(STAGING_ARCHIVE), changes.added(STAGING)
+    folders = _changing_folders(changes, rules)
+    if not folders:
+        return LoadResult(run.job_id, new_customers, new_products, errors_count=pending.count())
+
+    _settle_rows(changes, changes.base.read(STAGING, folders).where(is_pending()), run, rules)
+    untouched = [folder for folder in changes.base.folders[STAGING] if folder not in folders]
+    queue = untouched + changes.added_folders(STAGING)
+    changes.mark(_REJECT_FOLDERS, queue)
+    accepted, rejected = changes.added(STAGING_ARCHIVE), changes.base.read(STAGING, queue)
     records_processed, errors_count, _, _ = side_by_side(
         spark,
         accepted.count,
         rejected.count,
         lambda: _add_facts(changes, accepted, run, rules),
-        lambda: retire_pending(changes),
+        lambda: retire_pending(changes, folders),
     )
     return LoadResult(run.job_id, new_customers, new_products, records_processed, errors_count)
 
 
+def _changing_folders(changes: Transaction, rules: LoadRules) -> list[str]:
+    """The folders of the queue that no load has seen, and those with a reject whose reason no longer holds."""
+    queue, rejected = changes.base.folders[STAGING], changes.base.marks.get(_REJECT_FOLDERS, [])
+    seen = [folder for folder in queue if folder in rejected]
+    unseen = [folder for folder in queue if folder not in rejected]
+    if unseen and len(seen) >= MAX_REJECT_FOLDERS:
+        return queue
+
+    def faring_differently(rows: DataFrame) -> DataFrame:
+        screened = _screened(changes, rows.withColumn("earlier_reason", F.col("reject_reason")), rules)
+        return screened.where(~F.col("reject_reason").eqNullSafe(F.col("earlier_reason")))
+
+    return unseen + changes.base.folders_with(STAGING, faring_differently, seen)
+
+
+def _screened(changes: Transaction, pending: DataFrame, rules: LoadRules) -> DataFrame:
+    return screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
+
+
 def _settle_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> None:
     """Decide once which rows load. They go to the archive and the rejects back to the queue, mostly unshuffled."""
-    screened = screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
-    flagged = screened.withColumns({"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)})
+    outcome = {"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)}
+    flagged = _screened(changes, pending, rules).withColumns(outcome)
     changes.append_either(flagged, F.col("processed"), STAGING_ARCHIVE, STAGING)
 
 

@@ -7,7 +7,7 @@ holds other rows joins the archive as it is, where rows that are flagged as pend
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -129,12 +129,13 @@ def create_absent_tables(changes: Transaction) -> list[str]:
     return absent
 
 
-def retire_pending(changes: Transaction) -> None:
-    """Take the rows that were pending when the transaction began out of staging. All others stay."""
-    changes.drop(STAGING, changes.base.folders[STAGING])
-    changes.add(STAGING_ARCHIVE, changes.base.folders_with(STAGING, lambda rows: rows.where(~is_pending())))
+def retire_pending(changes: Transaction, folders: Sequence[str]) -> None:
+    """Take the pending rows of these folders of the queue out of staging. All their other rows stay."""
+    changes.drop(STAGING, folders)
+    changes.add(STAGING_ARCHIVE, changes.base.folders_with(STAGING, lambda rows: rows.where(~is_pending()), folders))
 
 
 def replace_pending(changes: Transaction, rows: DataFrame) -> None:
-    """Put these rows in place of the pending ones."""
-    side_by_side(changes.store.spark, lambda: retire_pending(changes), lambda: changes.append(STAGING, rows))
+    """Put these rows in place of those that were pending when the transaction began."""
+    queue = changes.base.folders[STAGING]
+    side_by_side(changes.store.spark, lambda: retire_pending(changes, queue), lambda: changes.append(STAGING, rows))
