@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
+import duckdb
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.sales import EDGE_CASES, delivery, sale
 from tests.support import rows
-from tillstar import fill_calendar, run_load, stage_sales
+from tillstar import Warehouse, fill_calendar, run_load, stage_sales
 from tillstar.plans.inputs import trial_warehouse
-from tillstar.reports.published import FLAT_SALES, export_sales, refresh_monthly_report
+from tillstar.reports.published import export_sales, refresh_monthly_report
 from tillstar.reports.standard import monthly_sales
 from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, JOBS, PRODUCTS
-from tillstar.sources.store import TableStore, Transaction
+from tillstar.sources.store import Transaction
 from tillstar.warehouse.calendar import calendar_days, extend_calendar
 from tillstar.warehouse.maintenance import compact_dimensions, merge_small_folders
 from tillstar.warehouse.tables import STAGING_ARCHIVE
@@ -86,6 +89,28 @@ def test_compaction_leaves_the_folders_of_unaffected_facts(spark, sample_folder)
     assert warehouse.read(FACTS).count() == count
 
 
+@pytest.mark.parametrize("taken_over", [True, False])
+def test_compaction_rewrites_only_the_files_that_hold_a_moved_fact(spark, tmp_path, taken_over):
+    facts = spark.range(0, 1000, numPartitions=10).selectExpr("string(id) AS sale_id", "if(id = 7, 2L, 1L) customer_id")
+    facts.write.parquet(str(tmp_path / "old facts"))
+    existing = {FACTS: str(tmp_path / "old facts")} if taken_over else {}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).initialise(existing)
+    with warehouse.transaction() as changes:
+        changes.append(CUSTOMERS, spark.range(1, 3).selectExpr("id AS customer_id", "'Ana' AS customer_name"))
+        if not taken_over:
+            changes.append(FACTS, facts)
+
+    def places():
+        return set(rows(warehouse.read(FACTS).select("sale_id", F.input_file_name())))
+
+    before = places()
+    assert rows(compact_dimensions(warehouse)) == [(CUSTOMERS, 2, 1, 1)]
+    assert len(before & places()) == 900
+    assert not [folder for folder in warehouse.store.unused_folders() if FACTS in folder]
+    for each in (warehouse, trial_warehouse(spark, warehouse.store.root)):
+        assert rows(each.read(FACTS).groupBy("customer_id").count()) == [(1, 1000)]
+
+
 def test_compaction_that_cannot_write_the_facts_leaves_the_dimensions(spark, sample_folder, monkeypatch):
     warehouse = trial_warehouse(spark, sample_folder, CUSTOMERS, PRODUCTS, FACTS)
     before, write = warehouse.store.snapshot(), Transaction._write
@@ -134,9 +159,21 @@ def test_merging_small_folders_changes_no_row_and_counts_no_fact_twice(spark, lo
 
 
 def test_an_export_is_plain_parquet_and_replaces_the_one_before(spark, loaded, tmp_path):
-    target = TableStore(spark, str(tmp_path / "export"))
-    export_sales(loaded.state(), target)
+    path = str(tmp_path / "export")
+    assert export_sales(loaded.state(), path) is None
     load(spark, loaded, [sale(day="2023-07-01")])
-    folder = export_sales(loaded.state(), target)
-    assert rows(spark.read.parquet(folder).groupBy("year").count()) == [(2023, 1), (2024, 5)]
-    assert target.read(FLAT_SALES).count() == 6
+    earlier = export_sales(loaded.state(), f"{path}/")
+    by_year = f"SELECT year, count(*) FROM '{path}/**/*.parquet' GROUP BY year ORDER BY year"
+    assert rows(spark.read.parquet(path).groupBy("year").count()) == [(2023, 1), (2024, 5)]
+    assert duckdb.sql(by_year).fetchall() == [(2023, 1), (2024, 5)]
+    assert spark.read.parquet(f"{earlier}/year=2024").count() == 5
+
+
+def test_an_export_replaces_nothing_else_and_a_failed_one_nothing_at_all(spark, loaded, tmp_path):
+    with pytest.raises(FileExistsError):
+        export_sales(loaded.state(), loaded.store.root)
+    export_sales(loaded.state(), str(tmp_path / "export"))
+    failing = loaded.read(FACTS).withColumn("profit", F.raise_error("no room left").cast("double"))
+    with pytest.raises(SparkRuntimeException, match="no room left"):
+        export_sales({**loaded.state(), FACTS: failing}, str(tmp_path / "export"))
+    assert spark.read.parquet(str(tmp_path / "export")).count() == 5

@@ -10,7 +10,6 @@ from tillstar.plans.inputs import tables, tables_by_name, trial_warehouse
 from tillstar.reports import categories, customers, loads, periods, products, published, rollups, standard
 from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
 from tillstar.sources.scratch import scratch_path
-from tillstar.sources.store import TableStore
 from tillstar.warehouse.calendar import FIRST_DAY, ensure_calendar
 from tillstar.warehouse.load import run_load
 
@@ -61,9 +60,9 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the facts with their customer, product and day as one flat table, and read it back."""
-    target = TableStore(spark, scratch_path(spark, "export"))
+    target = scratch_path(spark, "export")
     published.export_sales(tables_by_name(spark, folder, *STAR), target)
-    return target.read(published.FLAT_SALES)
+    return published.read_export(spark, target)
 
 
 def monthly_report_refresh(spark: SparkSession, folder: str) -> DataFrame:

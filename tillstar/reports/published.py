@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.money import total_of
 from tillstar.reports.standard import MONTH, monthly_totals
-from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, PRODUCTS
-from tillstar.sources.store import TableStore
+from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, PRODUCTS, TABLES
+from tillstar.sources import files
 from tillstar.warehouse.calendar import on_calendar
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, with_members
 from tillstar.warehouse.tables import State, Warehouse
 
 MONTHLY_REPORT = "monthly_report"
-FLAT_SALES = "flat_sales"
 
+_EXPORT_MARKER = "_SALES_EXPORT"
 _DAY = ("full_date", "year", "quarter", "month", "week", "day_name", "is_weekend")
+_FLAT = ("sale_id", *CUSTOMER.identity, *PRODUCT.identity, *_DAY, "quantity", "total_amount", "profit")
 
 
 def refresh_monthly_report(warehouse: Warehouse) -> DataFrame:
@@ -50,18 +54,36 @@ def flat_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
         PRODUCT.attributes(tables[PRODUCTS], *PRODUCT.identity),
     )
     # The day's attributes come last, so that they do not widen the rows in any shuffle.
-    return on_calendar(described, tables[CALENDAR], *_DAY).select(
-        "sale_id", *CUSTOMER.identity, *PRODUCT.identity, *_DAY, "quantity", "total_amount", "profit"
-    )
+    return on_calendar(described, tables[CALENDAR], *_DAY).select(*_FLAT)
 
 
-def export_sales(tables: Mapping[str, DataFrame], target: TableStore) -> str:
-    """Write ``flat_sales`` as plain Parquet, partitioned by year, and return its folder.
+def export_sales(tables: Mapping[str, DataFrame], path: str) -> str | None:
+    """Make a path hold exactly ``flat_sales``, as plain Parquet that is partitioned by year.
 
-    It replaces the target's earlier export only once it is complete.
+    The export is finished beside the path and then renamed, so a failure leaves the earlier one in place. That one is
+    kept under a hidden name, which is returned. A path that holds anything else is refused.
     """
-    with target.transaction() as changes:
-        return target.path(changes.replace(FLAT_SALES, flat_sales(tables), partition_by=["year"]))
+    spark = tables[FACTS].sparkSession
+    path, earlier = files.qualified(spark, path), None
+    if files.exists(spark, path):
+        if files.size_in_bytes(spark, path) and not files.exists(spark, f"{path}/{_EXPORT_MARKER}"):
+            raise FileExistsError(f"{path} holds something other than an export")
+        parent, name = posixpath.split(path)
+        earlier = f"{parent}/_{name}-until-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    draft = files.draft_of(path)
+    flat_sales(tables).write.parquet(draft, partitionBy="year")
+    files.create_text(spark, f"{draft}/{_EXPORT_MARKER}", "")
+    if earlier:
+        files.claim(spark, path, earlier)
+    if not files.claim(spark, draft, path):
+        raise OSError(f"the finished export at {draft} could not be renamed to {path}")
+    return earlier
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """An export with its columns in their order, also if it has no rows."""
+    known = {field.name: field for table in (CUSTOMERS, PRODUCTS, CALENDAR, FACTS) for field in TABLES[table]}
+    return spark.read.schema(StructType([known[name] for name in _FLAT])).parquet(path).select(*_FLAT)
 
 
 def _without_new_sales(months: DataFrame) -> DataFrame:

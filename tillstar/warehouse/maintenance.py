@@ -79,14 +79,14 @@ def _remove_copies(changes: Transaction, dimension: Dimension, copies: DataFrame
 
 
 def _move_facts(changes: Transaction, copies: dict[Dimension, DataFrame]) -> None:
-    """Rewrite the folders that hold a fact of a removed member, and no others."""
+    """Rewrite the files that hold a fact of a removed member, and no others."""
     kept = {dimension.key: f"kept_{dimension.key}" for dimension in copies}
     moves = [_key_changes(rows, dimension.key, kept[dimension.key]) for dimension, rows in copies.items()]
     is_moving = F.coalesce(*kept.values()).isNotNull()
-    if folders := changes.base.folders_with(FACTS, lambda facts: with_members(facts, *moves).where(is_moving)):
+    affected = changes.take_out_files(FACTS, lambda facts: with_members(facts, *moves).where(is_moving))
+    if affected is not None:
         new_keys = {key: F.coalesce(kept_key, key) for key, kept_key in kept.items()}
-        changes.append(FACTS, with_members(changes.base.read(FACTS, folders), *moves).withColumns(new_keys))
-        changes.drop(FACTS, folders)
+        changes.append(FACTS, with_members(affected, *moves).withColumns(new_keys))
 
 
 def _key_changes(copies: DataFrame, key: str, kept_key: str) -> Lookup:
