@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -10,12 +11,14 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from tests.sales import EDGE_CASES, delivery, sale
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, recorded_writes, rows
 from tillstar import Warehouse, run_load, stage_csv, stage_sales
 from tillstar.plans.loading.queries import staging_append
 from tillstar.plans.statements import statement
-from tillstar.quality.duplicates import HELD_SALES, hold_back_duplicates, release_held_sales
+from tillstar.quality.duplicates import HELD_SALES, hold_back_duplicates, related_history, release_held_sales
 from tillstar.schemas import FACTS, SALES_COLUMNS, STAGING, TABLES
+from tillstar.session import changed_settings
+from tillstar.sources.scratch import materialize
 from tillstar.warehouse.staging import CSV_QUARANTINE
 
 
@@ -140,3 +143,22 @@ def test_held_duplicates_do_not_load_until_they_are_released(spark, warehouse):
     run_load(warehouse)
     assert rows(warehouse.state().with_lineage(FACTS), "staging_id") == [(1,), (2,), (4,), (5,)]
     assert rows(warehouse.store.read(HELD_SALES), "id") == [(3,)]
+
+
+def test_a_csv_record_is_written_twice_and_never_shuffled(warehouse, tmp_path):
+    # Made-up sales, every third of which is too short.
+    records = [f"Ana,a@example.com,Pen,,2024-01-15,{number},1,1" if number % 3 else "short" for number in range(300)]
+    (tmp_path / "till.csv").write_text("\n".join(["header", *records]))
+    with recorded_writes() as writes:
+        staged = stage_csv(warehouse, str(tmp_path / "till.csv")).staged
+    assert sorted(size for size, _ in writes) == [1, 100, 200, 301]
+    assert not [plan for size, plan in writes if size > 1 and re.search(r"\bExchange", plan)]
+    assert rows(staged, "id", "quantity") == list(enumerate((number for number in range(300) if number % 3), start=1))
+
+
+def test_a_small_backlog_meets_only_the_history_that_shares_a_key(spark):
+    columns = "id", "string(id % 25000) AS customer_email", "string(null) AS product_name", "'x' AS sale_date"
+    staging = materialize(spark.range(50_000).selectExpr(*columns))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        history = related_history(staging.where("id >= 49998"), staging)
+        assert rows(history, "id") == [(24998,), (24999,), (49998,), (49999,)]

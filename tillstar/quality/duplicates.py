@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import Lookup, join_lookups, measured
+from tillstar.operators.joins import Lookup, fits_broadcast, join_lookups, measured, narrowed
 from tillstar.schemas import SALES_COLUMNS, STAGING
 from tillstar.warehouse.staging import LAST_STAGING_ID, last_staging_id
 from tillstar.warehouse.tables import State, Warehouse, is_pending, replace_pending
@@ -26,33 +26,48 @@ def duplicate_groups(staging: DataFrame) -> DataFrame:
     return groups.where(F.col("row_count") > 1).select("first_id", "last_id", *SAME_SALE, "row_count", "pending_count")
 
 
-def repeated_sales(pending: DataFrame, staging: DataFrame) -> DataFrame:
+def repeated_sales(pending: DataFrame, staging: DataFrame, by_feed: bool = False) -> DataFrame:
     """The pending rows that repeat an earlier staged row, with the ``original_id`` of the earliest.
 
+    Earlier means staged earlier, or ``by_feed`` sent earlier, rows without a ``feed_seq`` coming first.
     ``same_values`` says whether the two also agree in the other sales columns.
     """
-    values = F.struct(*[name for name in SALES_COLUMNS if name not in SAME_SALE])
+    history = related_history(pending, staging)
+    original = F.min_by("id", F.struct("feed_seq", "id")) if by_feed else F.min("id")
     groups = (
-        staging.groupBy(*SAME_SALE)
-        .agg(F.min("id").alias("original_id"), F.max(F.when(is_pending(), F.col("id"))).alias("last_pending_id"))
-        .where(F.col("last_pending_id") > F.col("original_id"))
+        history.groupBy(*SAME_SALE)
+        .agg(original.alias("original_id"), ((F.count("*") > 1) & F.bool_or(is_pending())).alias("contested"))
+        .where("contested")
     )
-    # Fetching the values afterwards keeps text out of the aggregate, which would otherwise sort all of staging.
-    values_by_id = staging.select(F.col("id").alias("original_id"), values.alias("original_values"))
+    # Fetching the values afterwards keeps text out of the aggregate, which would otherwise sort the history.
+    values = F.struct(*[name for name in SALES_COLUMNS if name not in SAME_SALE])
+    values_by_id = history.select(F.col("id").alias("original_id"), values.alias("original_values"))
     originals = measured(groups).join(values_by_id, "original_id")
     lookup = Lookup(measured(originals), SAME_SALE, "inner", nulls_match=True)
     return (
         join_lookups(pending, lookup, spread_by=["id"])
-        .where(F.col("id") > F.col("original_id"))
+        .where(F.col("id") != F.col("original_id"))
         .select(*pending.columns, "original_id", (values == F.col("original_values")).alias("same_values"))
     )
 
 
-def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
+def related_history(pending: DataFrame, staging: DataFrame) -> DataFrame:
+    """The staged rows that may share a group with a pending one; all of them if the backlog is too large to broadcast.
+
+    Groups travel as hashes, eight bytes each, so the history is filtered while it is scanned.
+    """
+    if fits_broadcast(staging):
+        return staging
+    group = F.xxhash64(*SAME_SALE).alias("group")
+    wanted = measured(pending.select(group).distinct())
+    return narrowed(staging.select("*", group), wanted, ["group"]).drop("group")
+
+
+def hold_back_duplicates(warehouse: Warehouse, by_feed: bool = False) -> DataFrame:
     """Move the ``repeated_sales`` from staging to the table ``held_sales``, leaving the rest to load. Returns them."""
     with warehouse.transaction() as changes:
         state = State(changes.base)
-        changes.append(HELD_SALES, repeated_sales(state.pending(), state[STAGING]))
+        changes.append(HELD_SALES, repeated_sales(state.pending(), state.with_lineage(STAGING), by_feed))
         held = changes.added(HELD_SALES)
         replace_pending(changes, state.pending().join(held, "id", "anti"))
         # A held row keeps its id, so that id must not be given out again.
@@ -60,12 +75,16 @@ def hold_back_duplicates(warehouse: Warehouse) -> DataFrame:
     return held
 
 
-def release_held_sales(warehouse: Warehouse, ids: DataFrame) -> None:
-    """Put the held rows whose ``id`` is listed back into staging, once they have proved to be real sales.
+def release_held_sales(warehouse: Warehouse, ids: DataFrame | None = None) -> None:
+    """Put the held rows whose ``id`` is listed, or all, back into staging once they have proved to be real sales.
 
     Load them before holding back duplicates again, since they still look like repeats.
     """
     with warehouse.transaction() as changes:
-        held, wanted = changes.base.read(HELD_SALES), ids.select("id").distinct()
-        changes.append(STAGING, held.join(wanted, "id", "semi"))
-        changes.replace(HELD_SALES, held.join(wanted, "id", "anti"))
+        held = changes.base.read(HELD_SALES)
+        if ids is None:
+            changes.append(STAGING, held)
+            changes.drop(HELD_SALES, changes.base.folders[HELD_SALES])
+        else:
+            changes.append(STAGING, held.join(ids.select("id").distinct(), "id", "semi"))
+            changes.replace(HELD_SALES, held.join(ids.select("id").distinct(), "id", "anti"))

@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,9 +20,9 @@ from pyspark.sql.types import DataType, StructType
 
 from tillstar.functions.columns import one_row_each
 from tillstar.functions.numerals import is_numeral, parse_double, parse_flag, parse_money, parse_whole_number
-from tillstar.operators.joins import Lookup, join_lookups, measured
+from tillstar.operators.joins import Lookup, join_lookups
 from tillstar.schemas import BIGINT, BOOLEAN, DOUBLE, MONEY, TEXT
-from tillstar.sources.scratch import materialize, temporary_table
+from tillstar.sources.scratch import temporary_table
 
 MISSING = "NA"
 
@@ -32,6 +34,7 @@ _PARSERS: dict[DataType, Callable[[Column], Column]] = {
 }
 # One bit per type that can be inferred. A column gets the first that all its values allow.
 _BITS = {BOOLEAN: 1, BIGINT: 2, DOUBLE: 4}
+_SPLIT = ("file_path", "split")
 _MULTI_LINE = {"multiLine": True, "escape": '"', "recursiveFileLookup": True}
 
 
@@ -50,7 +53,7 @@ def read_csv(
 
     Without a schema, the first file's header names the columns. A column is then boolean, bigint or double if
     every one of its values allows it, and otherwise text; dates stay text. With a schema, a value that does not
-    fit its column is missing too.
+    fit its column is missing too. Nothing is copied: the table reads the files whenever it is used.
 
     With ``multi_line`` a quoted field may hold line breaks. A file can then only be read from its start, by
     one task, so a large dataset should come as many files.
@@ -59,23 +62,14 @@ def read_csv(
         header = schema.names if schema else _multi_line_header(spark, path)
         records = spark.read.csv(path, _text_fields(len(header)), header=True, **_MULTI_LINE)
     else:
-        lines = read_lines(spark, path)
+        lines = scan_lines(spark.read, path)
         header = schema.names if schema else _header(lines, path)
-        records = split_records(lines, len(header))
+        records = with_fields(with_records_marked(lines).where("is_record"), len(header))
     types = [declared.dataType for declared in schema] if schema else _inferred_types(records, len(header))
     typed = [typed_field(index, types[index]).alias(name) for index, name in enumerate(unique_names(header))]
     return CsvDataset(header, records.select(*typed))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``line_no`` from 1 and ``line_text`` of every line in the files at or below a path.
-
-    Each task counts the lines of its own split of a file. They are stored at once, which fixes the splits,
-    and the sizes of a file's earlier splits then turn the counts into line numbers without a sort.
-    """
-    return _with_line_numbers(materialize(_counted(scan_lines(spark.read, path))))
-
-
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the files at or below a path, as a table or a stream, each with its file and ``split``."""
     return reader.text(path, recursiveFileLookup=True).select(
@@ -85,27 +79,51 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-@contextmanager
-def numbered_lines(spark: SparkSession, scanned: DataFrame) -> Iterator[DataFrame]:
-    """``read_lines`` for the length of a block, from ``scan_lines`` or one batch of it, which must be unshuffled."""
-    with temporary_table(_counted(scanned), spark) as counted:
-        yield _with_line_numbers(counted)
+def with_records_marked(scanned: DataFrame) -> DataFrame:
+    """Add ``is_record``, which is false for empty lines and headers, to ``scan_lines`` or one batch of it.
+
+    A header is the first line of the split at offset 0, so the lines must not have been filtered or shuffled.
+    """
+    is_header = (F.col("split") == 0) & (F.col("line_in_split") == 1)
+    counted = scanned.withColumn("line_in_split", _count_in_split(F.lit(True)))
+    return counted.withColumn("is_record", ~is_header & (F.col("line_text") != ""))
+
 
+@contextmanager
+def numbered_lines(spark: SparkSession, lines: DataFrame, chosen: Column) -> Iterator[tuple[DataFrame, int]]:
+    """Yield marked lines with their ``line_no`` and, for the chosen ones, a ``number``; and how many those are.
 
-def split_records(lines: DataFrame, width: int) -> DataFrame:
-    """Drop headers and empty lines, and add ``width`` fields to the others; see ``field``.
+    Numbers run from 1 in file and line order. The lines are stored once, which fixes the splits. The totals of the
+    earlier splits then turn each task's own counts into numbers, so no line is sorted or shuffled.
+    """
+    with temporary_table(lines.withColumn("number_in_split", _count_in_split(chosen)), spark) as stored:
+        sizes = F.max("line_in_split").alias("lines"), F.max("number_in_split").alias("numbers")
+        # The second window sees one row per split, of which Spark holds a list in any case.
+        lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split")) - F.col("lines")
+        numbers_before = F.sum("numbers").over(Window.orderBy(*_SPLIT)) - F.col("numbers")
+        offsets = {"lines_before": lines_before, "numbers_before": numbers_before}
+        with temporary_table(stored.groupBy(*_SPLIT).agg(*sizes).withColumns(offsets)) as splits:
+            placed = join_lookups(stored, Lookup(splits, _SPLIT), spread_by=["line_in_split"]).select(
+                *lines.columns,
+                (F.col("lines_before") + F.col("line_in_split")).alias("line_no"),
+                (F.col("numbers_before") + F.col("number_in_split")).alias("number"),
+            )
+            yield placed, splits.agg(F.sum("numbers")).first()[0] or 0
+
+
+def with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``width`` fields to each line; see ``field``.
 
     Short records are padded with empty fields and extra fields are dropped. ``misfit`` is true for both.
     """
     options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
     parsed = F.from_csv("line_text", f"{_text_fields(width)}, misfit string", options)
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     # As a generator the parser runs once per line; a plain expression would be copied into later filters.
-    return records.select("*", one_row_each([parsed])).withColumn("misfit", F.col("misfit").isNotNull())
+    return lines.select("*", one_row_each([parsed])).withColumn("misfit", F.col("misfit").isNotNull())
 
 
 def field(index: int) -> Column:
-    """A field of ``split_records`` by its position from 0: null if it is marked missing, else its text."""
+    """A field of ``with_fields`` by its position from 0: null if it is marked missing, else its text."""
     return F.nullif(F.coalesce(f"field_{index}", F.lit("")), F.lit(MISSING))
 
 
@@ -130,24 +148,31 @@ def _text_fields(width: int) -> str:
     return ", ".join(f"field_{index} string" for index in range(width))
 
 
-def _counted(scanned: DataFrame) -> DataFrame:
-    return scanned.withColumn("position", F.monotonically_increasing_id())
+def _count_in_split(condition: Column) -> Column:
+    """How many lines of a split meet the condition, up to and including this one. A window would shuffle them.
 
+    Only a hash of the split and the flag travel to Python, never the text.
+    """
 
-def _with_line_numbers(counted: DataFrame) -> DataFrame:
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = (
-        counted.groupBy("file_path", "split")
-        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
-        .select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
-    )
-    placed = join_lookups(counted, Lookup(measured(shifts), ["file_path", "split"]), spread_by=["position"])
-    return placed.select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+    def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, so_far = None, 0
+        for splits, flags in batches:
+            splits, counts = splits.to_numpy(), flags.to_numpy(zero_copy_only=False).astype(np.int64)
+            starts = np.flatnonzero(np.diff(splits, prepend=~splits[:1]))
+            for split, run in zip(splits[starts], np.split(counts, starts[1:])):
+                run[:] = run.cumsum() + (so_far if split == current else 0)
+                current, so_far = split, run[-1]
+            yield pa.array(counts)
+
+    return F.arrow_udf(count, BIGINT).asNondeterministic()(F.xxhash64(*_SPLIT), condition)
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
 
 
 def _multi_line_header(spark: SparkSession, path: str) -> list[str]:
-    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    first_file = listed.agg(F.min("path")).first()[0]
+    first_file = _listing(spark, path).agg(F.min("path")).first()[0]
     names = first_file and spark.read.csv(first_file, **_MULTI_LINE).first()
     if not names:
         raise ValueError(f"{path} holds no header line")
@@ -155,11 +180,12 @@ def _multi_line_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _header(lines: DataFrame, path: str) -> list[str]:
-    first_file = lines.agg(F.min("file_path")).first()[0]
-    if first_file is None:
-        raise ValueError(f"{path} holds no header line")
-    line = lines.where((F.col("file_path") == first_file) & (F.col("line_no") == 1)).first().line_text
-    return next(csv.reader([line])) or [""]
+    """The names in the first line of the first file that has one. No other file is opened."""
+    listed, passed = _listing(lines.sparkSession, path).select("_metadata.file_path"), ""
+    while passed := listed.where(F.col("file_path") > passed).agg(F.min("file_path")).first()[0]:
+        if line := lines.where((F.col("file_path") == passed) & (F.col("split") == 0)).first():
+            return next(csv.reader([line.line_text])) or [""]
+    raise ValueError(f"{path} holds no header line")
 
 
 def _inferred_types(records: DataFrame, width: int) -> list[DataType]:

@@ -14,7 +14,6 @@ from tillstar.operators.ordering import numbered
 from tillstar.schemas import ORIGIN_COLUMNS, SALES_COLUMNS, STAGING, TEXT
 from tillstar.session import side_by_side
 from tillstar.sources import csv
-from tillstar.sources.scratch import temporary_table
 from tillstar.sources.store import Snapshot, Transaction
 from tillstar.warehouse.tables import State, Warehouse, replace_pending
 
@@ -48,13 +47,8 @@ def append_sales(changes: Transaction, sales: DataFrame, order_by: Sequence[str]
     origin = [name for name in ORIGIN_COLUMNS if name in sales.columns]
     order = list(order_by or origin or SALES_COLUMNS)
     rows = sales.select(*dict.fromkeys([*SALES_COLUMNS, *origin, *order]))
-    last_id = last_staging_id(changes.base)
-    with numbered(rows, order, "id", first=last_id + 1) as (with_ids, count):
-        if count:
-            stamped = with_ids.withColumns({"processed": F.lit(False), "created_at": F.lit(datetime.now(UTC))})
-            changes.append(STAGING, stamped)
-    changes.mark(LAST_STAGING_ID, last_id + count)
-    log.info("staged %d sales", count)
+    with numbered(rows, order, "number") as (in_order, count):
+        _append_numbered(changes, in_order, count)
 
 
 def append_staged(changes: Transaction, rows: DataFrame) -> None:
@@ -67,9 +61,13 @@ def append_staged(changes: Transaction, rows: DataFrame) -> None:
 def correct_pending(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Repair pending rows, such as rejects, so that the next load takes them.
 
-    ``corrections`` has an ``id`` and any of the sales columns. Its non-null values replace the staged ones.
+    ``corrections`` has an ``id`` and any of the sales columns. Its non-null values replace the staged ones, and ids
+    that are not pending are ignored. With a ``correction_seq`` a row may have several corrections, and in each column
+    the latest value counts.
     """
-    if not corrections.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+    if "correction_seq" in corrections.columns:
+        corrections = _latest_values(corrections)
+    elif not corrections.groupBy("id").count().where(F.col("count") > 1).isEmpty():
         raise ValueError("each row can have only one correction")
     with warehouse.transaction() as changes:
         apply_corrections(changes, corrections)
@@ -103,17 +101,18 @@ def stage_csv(warehouse: Warehouse, path: str) -> CsvIntake:
 
 def append_csv(changes: Transaction, scanned: DataFrame) -> None:
     """``stage_csv`` as a part of a larger transaction, for the ``scan_lines`` of whole files."""
-    spark, is_sound = changes.store.spark, F.col("problem").isNull()
-    with csv.numbered_lines(spark, scanned) as lines, temporary_table(parse_sales(lines)) as parsed:
+    spark, is_sound = changes.store.spark, F.col("is_record") & F.col("problem").isNull()
+    with csv.numbered_lines(spark, parse_sales(csv.with_records_marked(scanned)), is_sound) as (lines, count):
+        misfits = lines.where(F.col("problem").isNotNull()).select("file_path", "line_no", "line_text", "problem")
         side_by_side(
             spark,
-            lambda: append_sales(changes, parsed.where(is_sound)),
-            lambda: changes.append(CSV_QUARANTINE, parsed.where(~is_sound).drop(*SALES_COLUMNS)),
+            lambda: _append_numbered(changes, lines.where(is_sound), count),
+            lambda: changes.append(CSV_QUARANTINE, misfits),
         )
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:
-    """The eight sales columns of each CSV record, and its ``problem`` and ``line_text`` if it has a problem.
+    """Add the eight sales columns to marked CSV lines. Only a record with a ``problem`` keeps its ``line_text``.
 
     That is ``bad_field_count``, or ``bad_number`` for a number that is malformed or too large.
     """
@@ -123,13 +122,30 @@ def parse_sales(lines: DataFrame) -> DataFrame:
         if data_type != TEXT:
             problem = problem.when((csv.field(index) != "") & F.col(name).isNull(), "bad_number")
     return (
-        csv.split_records(lines, len(SALES_COLUMNS))
+        csv.with_fields(lines, len(SALES_COLUMNS))
         .withColumns(values)
-        .withColumn("problem", problem)
+        .withColumn("problem", F.when(F.col("is_record"), problem))
         .withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
-        .select("file_path", "line_no", "line_text", "problem", *SALES_COLUMNS)
+        .select(*lines.columns, "problem", *SALES_COLUMNS)
     )
 
 
+def _append_numbered(changes: Transaction, sales: DataFrame, count: int) -> None:
+    """Stage sales whose ``number`` runs from 1 to ``count``."""
+    last_id = last_staging_id(changes.base)
+    if count:
+        stamps = {"id": F.col("number") + last_id, "processed": F.lit(False), "created_at": F.lit(datetime.now(UTC))}
+        changes.append(STAGING, sales.withColumns(stamps))
+    changes.mark(LAST_STAGING_ID, last_id + count)
+    log.info("staged %d sales", count)
+
+
+def _latest_values(corrections: DataFrame) -> DataFrame:
+    sequence = F.col("correction_seq")
+    names = [name for name in SALES_COLUMNS if name in corrections.columns]
+    latest = [F.max_by(name, F.when(F.col(name).isNotNull(), sequence)).alias(name) for name in names]
+    return corrections.groupBy("id").agg(F.max(sequence), *latest)
+
+
 def _highest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("id")).first()[0] or 0
