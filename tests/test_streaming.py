@@ -13,6 +13,7 @@ from tests.sales import delivery, sale
 from tests.support import rows
 from tillstar import LoadRules, run_load, stage_sales
 from tillstar.functions.columns import conform, small_table
+from tillstar.quality.duplicates import hold_back_duplicates, release_held_sales
 from tillstar.schemas import BIGINT, DELIVERY, FACTS, INT, JOBS, MONEY, SALES_COLUMNS, STAGING, TABLES, TEXT, schema_of
 from tillstar.session import changed_settings
 from tillstar.sources.store import TableStore
@@ -151,6 +152,7 @@ def test_a_product_leaves_the_top_list_and_returns_with_its_history(spark, store
         inbox.deliver(facts(spark, *batch))
         leaders += rows(store.read(reports.TOP_PRODUCTS), "product_id", "sales_count", "revenue")
     assert leaders == [(1, 1, 10), (2, 1, 8), (1, 3, 9)]
+    assert rows(store.read(reports.PRODUCT_REVENUE.name), "product_id") == [(1,), (1,), (1,), (2,)]
 
 
 def test_only_customers_who_bought_are_written(spark, store, members, tmp_path):
@@ -224,3 +226,14 @@ def test_a_file_that_was_written_long_before_it_arrives_is_staged(spark, warehou
     inbox.deliver()
 
     assert rows(warehouse.state().pending(), "feed_seq") == [(1,), (2,)]
+
+
+def test_a_sale_that_is_delivered_again_while_it_is_held_loads_once(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, DELIVERY, stage_continuously, warehouse)
+    inbox.deliver(delivery(spark, [sale()], first_seq=2))
+    inbox.deliver(delivery(spark, [sale()]))
+    assert rows(hold_back_duplicates(warehouse, by_feed=True), "feed_seq") == [(2,)]
+    inbox.deliver(delivery(spark, [sale(), sale()]))
+    release_held_sales(warehouse)
+    assert run_load(warehouse).records_processed == 2
+    assert rows(warehouse.state().with_lineage(STAGING), "feed_seq", "processed") == [(1, True), (2, True)]

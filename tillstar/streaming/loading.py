@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.joins import narrowed
+from tillstar.quality.duplicates import HELD_SALES
 from tillstar.schemas import FACTS, STAGING, TABLES
 from tillstar.sources import files
 from tillstar.sources.scratch import temporary_table
-from tillstar.sources.store import Transaction
+from tillstar.sources.store import Snapshot, Transaction
 from tillstar.streaming.runner import Schedule
 from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.load import run_load
@@ -28,13 +29,13 @@ def stage_continuously(
 ) -> StreamingQuery:
     """Stage a stream of deliveries, taking each ``feed_seq`` once however late its row is delivered again.
 
-    Staging itself remembers the numbers, so the stream has no state and a repeated batch adds nothing. Given
-    rules in ``then_load``, a load follows every batch.
+    Staging and the held sales remember the numbers, so the stream has no state and a repeated batch adds nothing.
+    Given rules in ``then_load``, a load follows every batch.
     """
 
     def stage(batch: DataFrame, _: int) -> None:
         with temporary_table(batch.distinct(), warehouse.spark) as delivered, warehouse.transaction() as changes:
-            append_sales(changes, _not_yet_staged(delivered, State(changes.base).with_lineage(STAGING)))
+            append_sales(changes, _not_yet_staged(delivered, changes.base))
         if then_load:
             run_load(warehouse, then_load)
 
@@ -97,8 +98,11 @@ def _each_batch_once(
     return write
 
 
-def _not_yet_staged(delivered: DataFrame, staging: DataFrame) -> DataFrame:
+def _not_yet_staged(delivered: DataFrame, snapshot: Snapshot) -> DataFrame:
+    known = State(snapshot).with_lineage(STAGING).select("feed_seq")
+    if HELD_SALES in snapshot:
+        known = known.union(snapshot.read(HELD_SALES).select("feed_seq"))
     lowest, highest = delivered.agg(F.min("feed_seq"), F.max("feed_seq")).first()
     # The range lets Parquet's statistics skip the older part of staging.
-    staged = staging.select("feed_seq").where(F.col("feed_seq").between(lowest, highest))
+    staged = known.where(F.col("feed_seq").between(lowest, highest))
     return delivered.join(narrowed(staged, delivered, ["feed_seq"]).distinct(), "feed_seq", "anti")

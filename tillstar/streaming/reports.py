@@ -19,6 +19,7 @@ from tillstar.streaming.runner import Schedule
 
 MONTHLY_SALES = LiveTable("monthly_sales", keys=("year", "month"))
 CUSTOMER_SPEND = LiveTable("customer_spend", keys=("customer_id",))
+PRODUCT_REVENUE = LiveTable("product_revenue", keys=("product_id",))
 TOP_PRODUCTS = "top_products"
 
 # Called for every batch, so that it finds the members that loads have added since the stream began.
@@ -47,13 +48,15 @@ def follow_customer_spend(
 def follow_top_products(
     facts: DataFrame, products: Members, store: TableStore, schedule: Schedule, count: int = standard.TOP_PRODUCTS
 ) -> StreamingQuery:
-    """Publish the table ``top_products`` after each batch.
+    """Keep ``PRODUCT_REVENUE`` current, writing only the products sold in each batch, and publish ``top_products``.
 
-    Returns can lower a total, so all products are ranked each time and one that left the list can come back.
+    Returns can lower a total, so all stored totals are ranked each time and one that left the list can come back.
     """
 
     def publish(batch: DataFrame, _: int) -> None:
-        with temporary_table(batch, store.spark) as totals, store.transaction() as changes:
-            changes.replace(TOP_PRODUCTS, standard.top_products(standard.name_products(totals, products()), count))
+        with temporary_table(batch, store.spark) as changed:
+            PRODUCT_REVENUE.upsert(store, standard.name_products(changed, products()))
+        with store.transaction() as changes:
+            changes.replace(TOP_PRODUCTS, standard.top_products(PRODUCT_REVENUE.read(store), count))
 
-    return schedule.start(standard.product_totals(facts), publish, mode="complete")
+    return schedule.start(standard.product_totals(facts), publish, mode="update")
