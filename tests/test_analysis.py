@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
@@ -16,12 +17,13 @@ from tillstar.analysis.correlation import complete_cases, correlation_matrix
 from tillstar.analysis.regression import least_squares
 from tillstar.analysis.robust import robust_fit
 from tillstar.analysis.scatter import fitted_points, point_density
-from tillstar.analysis.summary import approximate_quartiles, level_counts, numeric_summary
+from tillstar.analysis.summary import approximate_quartiles, date_summary, level_counts, numeric_summary
 from tillstar.analysis.trend import linear_fit, trend_band
 from tillstar.functions.columns import small_table
 from tillstar.functions.student_t import exact_critical_value
 from tillstar.plans.analysis import queries
-from tillstar.schemas import DOUBLE, schema_of
+from tillstar.plans.inputs import tables
+from tillstar.schemas import DATE, DOUBLE, TABLES, schema_of
 
 NAN, INF = float("nan"), float("inf")
 
@@ -176,3 +178,39 @@ def test_the_sample_is_a_fair_part_of_the_points(spark, folder):
     assert Counter(zip(*sample)) <= Counter(zip(*points))
     for drawn, whole in zip(sample, points):
         assert max(abs((drawn <= value).mean() - (whole <= value).mean()) for value in whole) < 0.06
+
+
+@pytest.mark.parametrize("largest", [5000, 1_000_000])
+def test_standard_errors_survive_a_tight_fit(spark, largest):
+    x = np.random.default_rng(0).integers(0, largest, 20_000).astype(float)
+    y = np.round(19.987654 * x, 2)
+    spread = np.sum((x - x.mean()) ** 2)
+    residuals = y - y.mean() - np.sum((x - x.mean()) * (y - y.mean())) / spread * (x - x.mean())
+    variance, points = np.sum(residuals**2) / (len(x) - 2), doubles(spark, zip(x, y))
+
+    def error_at(place):
+        return np.sqrt(variance * (1 / len(x) + (place - x.mean()) ** 2 / spread))
+
+    places, errors = np.transpose(rows(trend_band(points), "x", "std_error"))
+    assert errors == pytest.approx(error_at(places), rel=1e-6, abs=0)
+    terms = dict(rows(least_squares(points, "y", ["x"]), "term", "std_error"))
+    assert terms == pytest.approx({"intercept": error_at(0), "x": np.sqrt(variance / spread)}, rel=1e-6, abs=0)
+
+
+def test_dates_and_timestamps_are_rounded_towards_the_past(spark):
+    days = small_table(spark, [(day and date(1960, 3, day),) for day in (8, 1, None, 4, 2)], schema_of(day=DATE))
+    assert rows(date_summary(days)) == [("day", "date", 4, 1, *(datetime(1960, 3, day) for day in (1, 1, 3, 3, 5, 8)))]
+
+    # A double cannot hold these microseconds, and would round them up to the next second.
+    late, second = datetime(9000, 1, 1, 0, 0, 0, 999_999), datetime(9000, 1, 1)
+    times = spark.range(50).selectExpr(f"timestamp'{late}Z' AS `a.b`", f"timestamp_ntz'{late}' AS local", "id")
+    figures = "timestamp", 50, 0, late, *[second] * 4, late
+    assert rows(date_summary(times)) == [("a.b", *figures), ("local", *figures)]
+
+
+def test_the_analysis_describes_every_column_of_every_table(spark, sample_folder):
+    nested = spark.sql("SELECT array(1) AS list, binary('x') AS bytes")
+    for table in (*tables(spark, sample_folder, *TABLES), nested):
+        analysis = analyse(table)
+        parts = analysis.numeric_summary, analysis.date_summary, analysis.non_numeric_summary
+        assert sorted(name for part in parts for (name,) in rows(part, "column_name")) == sorted(table.columns)

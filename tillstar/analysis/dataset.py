@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analysis.correlation import correlation_matrix
-from tillstar.analysis.summary import non_numeric_summary, numeric_columns, numeric_summary, shape
-from tillstar.analysis.trend import FIT_FIGURES, band_around, line_statistics, trend_axes, trend_points
+from tillstar.analysis.summary import date_summary, non_numeric_summary, numeric_columns, numeric_summary, shape
+from tillstar.analysis.trend import FIT_FIGURES, band_around, line_with_residuals, trend_axes, trend_points
 from tillstar.functions.columns import one_row_each, record, union_all
 from tillstar.quality.checks import null_profile
 from tillstar.session import side_by_side
@@ -19,7 +19,7 @@ from tillstar.sources.csv import read_csv
 from tillstar.sources.scratch import materialize
 from tillstar.sources.store import TableStore
 
-RESULTS = ("shape", "numeric_summary", "non_numeric_summary", "correlations", "trend", "band")
+RESULTS = ("shape", "numeric_summary", "date_summary", "non_numeric_summary", "correlations", "trend", "band")
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Analysis:
     trend_axes: Sequence[str]
     shape: DataFrame
     numeric_summary: DataFrame
+    date_summary: DataFrame
     non_numeric_summary: DataFrame
     correlations: DataFrame
     trend: DataFrame
@@ -63,17 +64,19 @@ class Analysis:
 
 def analyse(df: DataFrame) -> Analysis:
     """Summarise all columns, correlate the numeric ones, and fit a trend if the first two are numeric."""
-    summary, correlations, line = side_by_side(
+    summary, dates, correlations, line = side_by_side(
         df.sparkSession,
         lambda: numeric_summary(df),
+        lambda: date_summary(df),
         lambda: correlation_matrix(df),
-        lambda: materialize(line_statistics(trend_points(df))),
+        lambda: line_with_residuals(trend_points(df)),
     )
     return Analysis(
         numeric_columns=numeric_columns(df),
         trend_axes=trend_axes(df),
         shape=shape(df),
         numeric_summary=summary,
+        date_summary=dates,
         non_numeric_summary=non_numeric_summary(df),
         correlations=correlations,
         trend=line.select(*FIT_FIGURES),

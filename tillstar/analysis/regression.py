@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.columns import all_of, column, is_finite, small_table
+from tillstar.functions.columns import all_of, column, is_finite, number_array, small_table
 from tillstar.operators.moments import Extent, cross_products, extents
 from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
@@ -21,7 +22,7 @@ def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> Data
     """The ``coefficient`` and ``std_error`` of the intercept and each predictor, over the rows where all are finite.
 
     Both are null if the solution is not unique or leaves no degree of freedom. Two scans reduce the table to a
-    matrix with one row per column, and only that is solved outside Spark.
+    matrix with one row per column, and only that is solved outside Spark. A third sums the squared residuals.
     """
     values = [column(name) for name in (*predictors, target)]
     rows = df.select(*values).where(all_of([is_finite(value.cast("double")) for value in values]))
@@ -29,21 +30,21 @@ def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> Data
     terms = ["intercept", *predictors]
     estimates = None
     if n > len(terms) and all(scale.varies for scale in scales[:-1]):
-        products = np.reshape(cross_products(rows, scales).first().products, (len(scales), -1))
-        estimates = _solve(products, scales, n)
+        estimates = _solve(rows, scales, n)
     estimates = estimates or [(None, None)] * len(terms)
     return small_table(df.sparkSession, [(term, n, *pair) for term, pair in zip(terms, estimates)], _TERMS)
 
 
-def _solve(products: np.ndarray, scales: Sequence[Extent], n: int) -> list[tuple[float, float]] | None:
+def _solve(rows: DataFrame, scales: Sequence[Extent], n: int) -> list[tuple[float, float]] | None:
     """Solve the normal equations of centred columns, the target being the last."""
-    gram, with_target, target_squares = products[:-1, :-1], products[:-1, -1], products[-1, -1]
+    products = np.reshape(cross_products(rows, scales).first().products, (len(scales), -1))
+    gram, with_target = products[:-1, :-1], products[:-1, -1]
     lengths = np.sqrt(np.outer(np.diag(gram), np.diag(gram)))
     if np.any(np.linalg.eigvalsh(gram / lengths) < MIN_EIGENVALUE):
         return None
     inverse = np.linalg.inv(gram / lengths) / lengths
     slopes = inverse @ with_target
-    variance = max(target_squares - slopes @ with_target, 0.0) / (n - len(scales))
+    variance = _residual_squares(rows, scales, slopes) / (n - len(scales))
 
     *inputs, output = scales
     spans, means = np.array([(scale.span, scale.mean) for scale in inputs]).reshape(-1, 2).T
@@ -52,3 +53,11 @@ def _solve(products: np.ndarray, scales: Sequence[Extent], n: int) -> list[tuple
     sensitivities = np.array([1 / n + origin @ inverse @ origin, *(np.diag(inverse) / spans**2)])
     errors = output.span * np.sqrt(variance * sensitivities)
     return [(float(coefficient), float(error)) for coefficient, error in zip(coefficients, errors)]
+
+
+def _residual_squares(rows: DataFrame, scales: Sequence[Extent], slopes: np.ndarray) -> float:
+    """Summed row by row, because the matrix gives them only as a difference that a close fit loses in rounding."""
+    values = F.array(*[scale.normalise(column(name)) for name, scale in zip(rows.columns, scales)])
+    terms = F.zip_with(values, number_array([*-slopes, 1.0], DOUBLE), lambda value, factor: value * factor)
+    residual = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return rows.select(residual.alias("residual")).agg(F.var_pop("residual") * F.count("*")).first()[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,9 @@ _NON_NUMERIC = schema_of(
     column_name=TEXT, column_kind=TEXT, row_count=BIGINT, false_count=BIGINT, true_count=BIGINT, missing_count=BIGINT
 )
 _LEVELS = schema_of(column_name=TEXT, level_text=TEXT, row_count=BIGINT)
+_INSTANTS = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -55,20 +58,47 @@ def approximate_quartiles(df: DataFrame, rank_error: float = 0.0005) -> DataFram
     return in_bounded_tasks(numbers).agg(one_row_each(described)).withColumns(quartiles).select(*_APPROXIMATE.names)
 
 
+def date_summary(df: DataFrame) -> DataFrame:
+    """Exact counts, range, quartiles and mean of each date and timestamp column, as timestamps.
+
+    A date stands for its midnight in UTC, and a timestamp without a zone is read as UTC. Quartiles and means are
+    rounded towards the past, to a day for dates and to a second for timestamps.
+    """
+    names, dates = columns_of_type(df, *_INSTANTS), columns_of_type(df, T.DateType)
+    ticks = df.select(*[_ticks(df.schema[name]).alias(name) for name in names])
+    is_date = F.col("column_name").isin(dates)
+
+    def instant(figure: str) -> Column:
+        value = F.col(figure)
+        micros = value if figure in ("min_value", "max_value") else value - F.pmod(value, F.lit(_MICROS_PER_SECOND))
+        return F.timestamp_micros(F.when(is_date, value * _MICROS_PER_DAY).otherwise(micros)).alias(figure)
+
+    return column_quantiles(ticks, names, whole=True).select(
+        "column_name",
+        F.when(is_date, "date").otherwise("timestamp").alias("data_type"),
+        *[figure if figure.endswith("_count") else instant(figure) for figure in SUMMARY_FIGURES],
+    )
+
+
 def non_numeric_summary(df: DataFrame) -> DataFrame:
-    """The rows and nulls of each ``logical`` and ``character`` column, and the logical ones' two values."""
-    logical = columns_of_type(df, T.BooleanType)
+    """The rows and nulls of each column that holds neither numbers nor instants, and the logical ones' two values.
+
+    Its ``column_kind`` is ``logical``, ``character`` or, as for arrays and bytes, ``other``.
+    """
+    logical, text = columns_of_type(df, T.BooleanType), columns_of_type(df, T.StringType)
+    measured = columns_of_type(df, T.NumericType, *_INSTANTS)
     nothing = F.lit(None).cast(BIGINT)
     described = [
         record(
             column_name=name,
-            column_kind="logical" if name in logical else "character",
+            column_kind="logical" if name in logical else "character" if name in text else "other",
             row_count=F.count("*"),
             false_count=F.count_if(~column(name)) if name in logical else nothing,
             true_count=F.count_if(column(name)) if name in logical else nothing,
             missing_count=F.count("*") - F.count(column(name)),
         )
-        for name in columns_of_type(df, T.BooleanType, T.StringType)
+        for name in df.columns
+        if name not in measured
     ]
     return df.agg(one_row_each(described)) if described else small_table(df.sparkSession, [], _NON_NUMERIC)
 
@@ -79,3 +109,11 @@ def level_counts(df: DataFrame) -> DataFrame:
     if not levels:
         return small_table(df.sparkSession, [], _LEVELS)
     return df.select(one_row_each(levels)).groupBy("column_name", "level_text").agg(F.count("*").alias("row_count"))
+
+
+def _ticks(field: T.StructField) -> Column:
+    """A date's days since 1970, or a timestamp's microseconds."""
+    value = column(field.name)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(field.dataType), value)
+    return F.unix_date(value) if isinstance(field.dataType, T.DateType) else F.unix_micros(value)

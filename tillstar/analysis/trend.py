@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.analysis.summary import numeric_columns
 from tillstar.functions.columns import column, is_finite, small_table
@@ -53,7 +54,6 @@ def line_statistics(points: DataFrame) -> DataFrame:
         {
             "slope": slope,
             "intercept": F.col("y_mean") - slope * F.col("x_mean"),
-            "residual_squares": F.col("syy") - explained,
             "r_squared": F.when(F.col("y_varies"), F.try_divide(explained, "syy")),
         }
     )
@@ -69,11 +69,24 @@ def trend_band(df: DataFrame, steps: int = BAND_STEPS, confidence: float = BAND_
 
     Two points give a line without a band, and fewer give no rows.
     """
-    return band_around(line_statistics(trend_points(df)), steps, confidence)
+    return band_around(line_with_residuals(trend_points(df)), steps, confidence)
+
+
+def line_with_residuals(points: DataFrame) -> DataFrame:
+    """``line_statistics`` and, from a second scan, the sum of the ``residual_squares``.
+
+    The moments give that sum only as a difference, which is lost in rounding when the points lie close to the line.
+    """
+    statistics = line_statistics(points)
+    line = statistics.first()
+    residual = F.col("y") - F.lit(line.y_mean) - F.lit(line.slope) * (F.col("x") - F.lit(line.x_mean))
+    squares = points.agg(F.sum(residual * residual)).first()[0]
+    schema = StructType([*statistics.schema, *schema_of(residual_squares=DOUBLE)])
+    return small_table(points.sparkSession, [(*line, squares)], schema)
 
 
 def band_around(line: DataFrame, steps: int = BAND_STEPS, confidence: float = BAND_CONFIDENCE) -> DataFrame:
-    """``trend_band`` from the one row of ``line_statistics``."""
+    """``trend_band`` from the one row of ``line_with_residuals``."""
     if steps < 2:
         raise ValueError(f"a band needs at least two steps, not {steps}")
     degrees = F.col("n") - 2

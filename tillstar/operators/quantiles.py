@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import all_of, as_number, number_array, record, small_table
+from tillstar.functions.columns import all_of, as_number, column, number_array, record, small_table
 from tillstar.operators.joins import join_on
 from tillstar.operators.ordering import SLICE, ordered_slices
 from tillstar.operators.sketches import in_bounded_tasks
@@ -32,18 +32,25 @@ BRACKET_ERRORS = 5
 # The most distinct values of one column that are ranked by a single task.
 MAX_VALUES_PER_TASK = 1_000_000
 
+_ANY_BIGINT, _SHARE = "decimal(19, 0)", "decimal(10, 9)"
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], levels: Mapping[str, float] = QUARTILES, whole: bool = False
+) -> DataFrame:
     """One row per numeric column: its counts, minimum, mean, maximum and one column per level.
 
     Null and NaN are missing. A sketch of a sample brackets each quantile. A scan of all rows then counts the
     values between the brackets and keeps only those inside apart, so a few percent are shuffled. The sample
     decides the cost but never the result: should a quantile lie outside, the scan is repeated with wider ones.
+
+    For ``whole`` numbers no figure passes through a double; each is exact and then rounded down to a bigint.
     """
-    numbers = df.select(*[as_number(name).alias(f"v{position}") for position, name in enumerate(columns)])
+    values = [column(name).cast(BIGINT) if whole else as_number(name) for name in columns]
+    numbers = df.select(*[value.alias(f"v{position}") for position, value in enumerate(values)])
     row_count = numbers.count() if columns else 0
     found = _exact_figures(numbers, row_count, levels) if row_count else {}
-    measures = dict.fromkeys(["min_value", "mean", "max_value", *levels], DOUBLE)
+    measures = dict.fromkeys(["min_value", "mean", "max_value", *levels], BIGINT if whole else DOUBLE)
     rows = []
     for position, name in enumerate(columns):
         figures = found.get(position, {"value_count": 0})
@@ -125,7 +132,7 @@ def _runs(numbers: DataFrame, edges: Sequence[float], brackets: int) -> DataFram
             F.min(number).alias("value"),
             F.max(number).alias("highest"),
             F.count("*").alias("weight"),
-            F.sum(number).alias("total"),
+            F.sum(number.cast(_ANY_BIGINT) if numbers.schema[0].dataType == BIGINT else number).alias("total"),
         )
     )
 
@@ -135,12 +142,13 @@ def _describe_runs(ranked: DataFrame, levels: Mapping[str, float]) -> DataFrame:
     up_to, is_mixed = F.col("up_to"), F.col("value") < F.col("highest")
     wanted = [(F.col("value_count") - 1) * level for level in levels.values()]
     is_unused = all_of([(up_to <= F.floor(rank)) | (up_to - F.col("weight") > F.ceil(rank)) for rank in wanted])
+    total, count, whole = F.sum("total"), F.sum("weight"), ranked.schema["value"].dataType == BIGINT
     return ranked.groupBy("position").agg(
-        F.sum("weight").alias("value_count"),
+        count.alias("value_count"),
         F.min("value").alias("min_value"),
-        (F.sum("total") / F.sum("weight")).alias("mean"),
+        (F.call_function("div", total - F.pmod(total, count), count) if whole else total / count).alias("mean"),
         F.max("highest").alias("max_value"),
-        *_interpolated(levels),
+        *_interpolated(levels, whole),
         F.bool_or(is_mixed & ~is_unused).alias("missed"),
     )
 
@@ -176,14 +184,15 @@ def _rank_in_slices(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return placed.withColumn("up_to", F.col("before") + inside)
 
 
-def _interpolated(levels: Mapping[str, float]) -> list[Column]:
+def _interpolated(levels: Mapping[str, float], whole: bool = False) -> list[Column]:
     """Aggregates over ranked values that give one quantile each."""
-    value, up_to = F.col("value").cast("double"), F.col("up_to")
+    value, up_to = F.col("value").cast(_ANY_BIGINT if whole else DOUBLE), F.col("up_to")
     quantiles = []
     for name, level in levels.items():
         position = (F.col("value_count") - 1) * level
         below = F.min(F.when(up_to > F.floor(position), value))
         above = F.min(F.when(up_to > F.ceil(position), value))
-        fraction = F.max(position - F.floor(position))
-        quantiles.append(F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above).alias(name))
+        fraction = F.max(position - F.floor(position)).cast(_SHARE if whole else DOUBLE)
+        between = F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
+        quantiles.append((F.floor(between).cast(BIGINT) if whole else between).alias(name))
     return quantiles

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analysis import correlation, dataset, regression, robust, scatter, summary, trend
+from tillstar.functions.columns import union_labelled
 from tillstar.plans.inputs import tables
-from tillstar.schemas import FACTS
+from tillstar.schemas import FACTS, STORED_TABLES
+from tillstar.session import side_by_side
 from tillstar.sources.parquet import read_table
 
 STORE_METRICS = "store_metrics"
@@ -30,6 +34,12 @@ def non_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.non_numeric_summary(read_table(spark, folder, STORE_METRICS))
 
 
+def date_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact range, quartiles and mean of each date and timestamp column of the warehouse."""
+    jobs = [partial(summary.date_summary, rows) for rows in tables(spark, folder, *STORED_TABLES)]
+    return union_labelled("table_name", dict(zip(STORED_TABLES, side_by_side(spark, *jobs))))
+
+
 def level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each value of each text metric occurs."""
     return summary.level_counts(read_table(spark, folder, STORE_METRICS))

@@ -11,6 +11,9 @@ CALENDAR = "dim_time"
 FACTS = "fact_sales"
 JOBS = "etl_jobs"
 DELIVERIES = "incoming_sales"
+CORRECTIONS = "staging_corrections"
+# The warehouse tables that hold data of their own; the calendar is generated.
+STORED_TABLES = (STAGING, CUSTOMERS, PRODUCTS, FACTS, JOBS)
 
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
