@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.schemas import BIGINT, BOOLEAN, DELIVERIES, DELIVERY, DOUBLE, TABLES, TEXT, schema_of
+from tillstar.schemas import BIGINT, BOOLEAN, DELIVERIES, DELIVERY, DOUBLE, SALES_COLUMNS, TABLES, TEXT, schema_of
 
 STORE_METRICS = schema_of(
     visitors=BIGINT,
@@ -22,7 +22,8 @@ STORE_METRICS = schema_of(
     **dict.fromkeys(["promo", "audited"], BOOLEAN),
     **dict.fromkeys(["store_code", "store_format", "business_day", "remark"], TEXT),
 )
-SCHEMAS = {**TABLES, DELIVERIES: DELIVERY, "store_metrics": STORE_METRICS}
+CORRECTIONS = schema_of(correction_seq=BIGINT, id=BIGINT, **SALES_COLUMNS)
+SCHEMAS = {**TABLES, DELIVERIES: DELIVERY, "store_metrics": STORE_METRICS, "staging_corrections": CORRECTIONS}
 
 TEXTS = ["", " ", "NA", "a", "A", "a ", "é", "é", "カ", "\U0001f6d2", "Ａ", 'x,"y"\nz', "w" * 1200]
 NAMES = [*TEXTS, *(f"name {number}" for number in range(25))]
@@ -95,6 +96,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
             *([1e8 + number for number in numbers], [0.07], [True, False], [True], TEXTS, TEXTS, GOOD_DATES, TEXTS),
         ),
     }
+    corrected = values([*contents["staging_sales"][0], -99], 300)
+    contents["staging_corrections"] = [keys(300), corrected, *[values(each, 300, nulls=2) for each in sales]]
     for table, content in contents.items():
         write_table(folder, table, list(zip(*content)))
 

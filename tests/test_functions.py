@@ -67,11 +67,15 @@ def test_only_real_days_come_from_keys(spark):
 
 
 def test_free_form_dates_are_guessed_and_doubt_is_flagged(spark):
-    sure = ["5 Mar 2024", "March 5, 2024", "Tue, 5th of march 2024", "05-MAR-24", "5Mar2024"]
+    sure = ["5 Mar 2024", "March 5, 2024", "Tue, 5th of march 2024", "05-MAR-2024", "5Mar2024"]
     sure += ["2024.03.05", "Mar. 5 2024 3pm"]
     expected = {
         **dict.fromkeys(sure, (MARCH_5, False)),
-        **dict.fromkeys(["05.03.2024", "3-5-2024", "3/5/24"], (MARCH_5, True)),
+        **dict.fromkeys(["05.03.2024", "3-5-2024", "3/5/24", "05-MAR-24", "24-03-05"], (MARCH_5, True)),
+        **dict.fromkeys(["2024-03", "March 2024", "03/2024", "2024 mar"], (date(2024, 3, 1), True)),
+        **dict.fromkeys(["2024-13", "2024 2024", "03/24"], (None, None)),
+        "24/03/15": (date(2015, 3, 24), True),
+        "11/11/11": (date(2011, 11, 11), False),
         **dict.fromkeys(["27/03/2024", "03.27.2024"], (date(2024, 3, 27), False)),
         "1 Sept 69": (date(1969, 9, 1), False),
         **dict.fromkeys([None, "", "unknown", "2024-02-30", "31 Feb 2024", "13/13/2024", "May May 2024"], (None, None)),

@@ -10,23 +10,32 @@ from tillstar import rejected_rows, run_load, stage_sales
 from tillstar.plans.catalog import QUERIES
 from tillstar.plans.statements import expand, statement
 from tillstar.quality.repairs import APPLIED_CORRECTIONS, repair_pending
+from tillstar.schemas import STAGING
+from tillstar.warehouse.staging import correct_pending
 
 PENDING = "SELECT id, customer_name, customer_email, product_name, sale_date FROM staging_sales WHERE NOT processed"
 
 
 def corrections_row_by_row(spark, folder, members):
-    emails = defaultdict(set)
-    for name, email in members:
-        if name.strip(" ") and (email or "").strip(" "):
-            emails[name].add(email)
+    """Which days are certain is tested by hand below; here the guesses only stand for the rows that have one."""
+    emails, people, pending = defaultdict(set), defaultdict(set), rows(run_sql(PENDING, folder))
+    for name, email in [*members, *(row[1:3] for row in pending)]:
+        if loosely(name) and loosely(email):
+            emails[loosely(name)].add(email)
+            people[loosely(email)].add(loosely(name))
     guesses = rows(QUERIES["sale_date_free_form"](spark, folder), "staging_id", "full_date", "ambiguous")
     days = {key: day.isoformat() for key, day, ambiguous in guesses if day and not ambiguous}
-    for key, name, email, _, text in rows(run_sql(PENDING, folder)):
-        filled = min(emails[name]) if email is None and len(emails[name]) == 1 else None
+    for key, name, email, _, text in pending:
+        known = emails[loosely(name)]
+        filled = min(known) if email is None and [len(people[loosely(each)]) for each in known] == [1] else None
         if filled or key in days:
             yield key, filled, days.get(key), text if key in days else None
 
 
+def loosely(text):
+    return (text or "").strip(" ").lower()
+
+
 def test_suggestions_match_those_made_row_by_row(spark, folder):
     members = rows(run_sql("SELECT customer_name, email FROM dim_customers", folder))
     expected = list(corrections_row_by_row(spark, folder, members))
@@ -68,3 +77,40 @@ def test_a_repair_never_chooses_between_two_readings(spark, warehouse):
     assert rows(warehouse.store.read(APPLIED_CORRECTIONS)) == expected
     assert run_load(warehouse).records_processed == 3
     assert rows(rejected_rows(warehouse), "staging_id") == [(key,) for key in range(8, 13)]
+
+
+def test_namesakes_shared_accounts_and_short_years_are_left_alone(spark, warehouse):
+    regulars = [sale(), sale("Bo", "bo@example.com"), sale("Cy", "till@example.com"), sale("Di", "Till@example.com")]
+    stage_sales(warehouse, delivery(spark, regulars))
+    run_load(warehouse)
+    doubtful = [sale("Bo", None), sale("bo ", "another@example.com", None), sale("Cy", None)]
+    doubtful += [sale(day=text) for text in ("24-03-05", "24/03/15", "05-MAR-24", "March 2024")]
+    stage_sales(warehouse, delivery(spark, [*doubtful, sale("ANA", None), sale(day="2024.03.05")], first_seq=5))
+
+    suggested = QUERIES["reject_corrections"](spark, warehouse.store.root)
+    assert rows(suggested) == [(12, "a@example.com", None, None), (13, None, "2024-03-05", "2024.03.05")]
+    recovered = rows(QUERIES["load_with_corrections"](spark, warehouse.store.root), "staging_id", "email", "date_key")
+    assert recovered == [(12, "a@example.com", 20240115), (13, "a@example.com", 20240305)]
+
+
+def test_the_latest_typed_value_of_each_column_counts_for_pending_rows_only(spark, warehouse):
+    stage_sales(warehouse, delivery(spark, [sale(), sale(product=None, day="soon")]))
+    run_load(warehouse)
+    typed = [(3, 2, None, "2024-05-06"), (1, 2, "Ink", "later"), (4, 2, None, None)]
+    typed += [(2, 1, "Pad", None), (5, None, "", "")]
+    schema = "correction_seq bigint, id bigint, product_name string, sale_date string"
+    correct_pending(warehouse, spark.createDataFrame(typed, schema))
+    staged = rows(warehouse.read(STAGING), "id", "product_name", "sale_date")
+    assert staged == [(1, "Pen", "2024-01-15"), (2, "Ink", "2024-05-06")]
+
+
+def test_every_pending_row_that_a_clerk_corrected_has_an_outcome(spark, folder):
+    values = "customer_email, product_name, total_amount"
+    backlog = run_sql(f"SELECT id, {values} FROM staging_sales WHERE NOT processed", folder)
+    pending, corrected = {key: row for key, *row in rows(backlog)}, {}
+    for _, key, *typed in rows(run_sql(f"SELECT correction_seq, id, {values} FROM staging_corrections", folder)):
+        if key in pending:
+            corrected[key] = pending[key] = [old if new is None else new for old, new in zip(pending[key], typed)]
+    outcomes = QUERIES["load_with_clerk_corrections"](spark, folder)
+    assert {key: row for key, *row in rows(outcomes, "staging_id", *values.split(", "))} == corrected
+    assert set(rows(outcomes.selectExpr("processed", "reject_reason IS NULL"))) == {(False, False), (True, True)}

@@ -28,6 +28,7 @@ FIRST_SHORT_YEAR_OF_1900S = 69
 YEAR_FIRST = "year-month-day"
 MONTH_FIRST = "month-day-year"
 DAY_FIRST = "day-month-year"
+NO_DAY = "month only"
 
 _ABBREVIATIONS = [month[:3] for month in MONTHS]
 _PART = "([0-9]{1,4}|" + "|".join([*MONTHS, "sept", *_ABBREVIATIONS]) + ")(?:(?<=[0-9])(?:st|nd|rd|th))?"
@@ -35,6 +36,7 @@ _GAP = "( of |[ ,./-]+|(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9]))"
 _WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*[ ,.]+)?"
 _TIME = r"(?:(?:,? +(?:at )?|T)[0-9]{1,2}(?::[0-9]{2}| ?[ap]m).*)?"
 _FREE_FORM = rf"(?is)\A\s*{_WEEKDAY}{_PART}{_GAP}{_PART}{_GAP}{_PART}\.?{_TIME}\s*\z"
+_MONTH_ONLY = rf"(?i)\A\s*(?:([0-9]{{4}}){_GAP}{_PART}|{_PART}{_GAP}([0-9]{{4}}))\s*\z"
 
 
 def _is_name(part: Column) -> Column:
@@ -59,31 +61,34 @@ def _year(part: Column) -> Column:
 def with_guessed_date(df: DataFrame, text: Column) -> DataFrame:
     """Add ``guessed_date``, ``guessed_order`` and ``ambiguous``; all are null where no day can be read.
 
-    The text is cut into three parts, after dropping a weekday, ordinal endings and a time. A four-digit
-    year, a month name or a number above 12 settles their order. Where nothing does, dots mean day first
-    and other separators month first, and the guess is marked as ambiguous.
+    The text is cut into three parts, after dropping a weekday, ordinal endings and a time. A four-digit year, a month
+    name or a number above 12 suggests their order. Where nothing does, dots mean day first and other separators month
+    first. A month and a four-digit year alone stand for the first of that month.
+
+    A guess is ambiguous if the text names no day, or if another of the three orders gives a different real day.
     """
-    parts = F.when(text.rlike(_FREE_FORM), F.split(F.regexp_replace(text, _FREE_FORM, "$1;$2;$3;$5"), ";"))
+    parts = F.when(text.rlike(_FREE_FORM), F.regexp_replace(text, _FREE_FORM, "$1;$2;$3;$5")).when(
+        text.rlike(_MONTH_ONLY), F.regexp_replace(text, _MONTH_ONLY, f"$1$6;{NO_DAY};$3$4;1")
+    )
     first, gap, second, third = (F.col("_date_parts")[index] for index in range(4))
     order = (
-        F.when(_is_name(first), MONTH_FIRST)
+        F.when(gap == NO_DAY, NO_DAY)
+        .when(_is_name(first), MONTH_FIRST)
         .when(F.length(first) == 4, YEAR_FIRST)
-        .when(_is_name(second) | (_day(first) > 12), DAY_FIRST)
-        .when(gap.contains(".") & (_day(second) <= 12), DAY_FIRST)
+        .when(_is_name(second), DAY_FIRST)
+        .when((_day(first) > 12) & (gap == "-") & (F.length(third) <= 2), YEAR_FIRST)
+        .when((_day(first) > 12) | gap.contains(".") & (_day(second) <= 12), DAY_FIRST)
         .otherwise(MONTH_FIRST)
     )
-    chosen = F.col("guessed_order")
-    day = try_make_date(
-        _year(F.when(chosen == YEAR_FIRST, first).otherwise(third)),
-        _month(F.when(chosen == MONTH_FIRST, first).otherwise(second)),
-        _day(F.when(chosen == YEAR_FIRST, third).when(chosen == MONTH_FIRST, second).otherwise(first)),
-    )
-    swappable = F.coalesce((_day(first) <= 12) & (_day(second) <= 12) & (_day(first) != _day(second)), F.lit(False))
-    found = F.col("guessed_date").isNotNull()
+    orders = [(first, second, third), (third, first, second), (third, second, first)]
+    days = F.array(*[try_make_date(_year(year), _month(month), _day(day)) for year, month, day in orders])
+    chosen, found = F.col("guessed_order"), F.col("guessed_date").isNotNull()
+    reading = F.when(chosen == MONTH_FIRST, 1).when(chosen == DAY_FIRST, 2).otherwise(0)
+    doubtful = (chosen == NO_DAY) | (F.array_min("_days") != F.array_max("_days"))
     return (
-        df.withColumn("_date_parts", parts)
-        .withColumn("guessed_order", order)
-        .withColumn("guessed_date", day)
-        .withColumns({"guessed_order": F.when(found, chosen), "ambiguous": F.when(found, swappable)})
-        .drop("_date_parts")
+        df.withColumn("_date_parts", F.split(parts, ";"))
+        .withColumns({"guessed_order": order, "_days": days})
+        .withColumn("guessed_date", F.col("_days")[reading])
+        .withColumns({"guessed_order": F.when(found, chosen), "ambiguous": F.when(found, doubtful)})
+        .drop("_date_parts", "_days")
     )

@@ -13,7 +13,21 @@ from tillstar.plans.inputs import tables, trial_warehouse
 from tillstar.quality.checks import profile_tables
 from tillstar.quality.repairs import repair_pending
 from tillstar.reports.loads import warehouse_status
-from tillstar.schemas import BIGINT, CUSTOMERS, DELIVERIES, FACTS, INT, JOBS, PRODUCTS, STAGING, TABLES, TEXT, schema_of
+from tillstar.schemas import (
+    BIGINT,
+    CORRECTIONS,
+    CUSTOMERS,
+    DELIVERIES,
+    FACTS,
+    INT,
+    JOBS,
+    PRODUCTS,
+    STAGING,
+    STORED_TABLES,
+    TABLES,
+    TEXT,
+    schema_of,
+)
 from tillstar.sources.parquet import read_table
 from tillstar.sources.scratch import scratch_path
 from tillstar.warehouse.calendar import ensure_calendar, extend_calendar
@@ -21,11 +35,9 @@ from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, load_dimension, wit
 from tillstar.warehouse.job_log import close_abandoned_runs
 from tillstar.warehouse.load import loaded_sales, run_load, screen_pending
 from tillstar.warehouse.maintenance import compact_dimensions
-from tillstar.warehouse.staging import stage_sales
+from tillstar.warehouse.staging import correct_pending, stage_sales
 from tillstar.warehouse.tables import State, is_pending
 
-STORED_TABLES = (STAGING, CUSTOMERS, PRODUCTS, FACTS, JOBS)
-
 _RUNS = schema_of(run_no=INT, job_id=TEXT, new_customers=BIGINT, new_products=BIGINT, fact_rows=BIGINT)
 
 
@@ -103,6 +115,18 @@ def load_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_sales(warehouse, last_load_no)
 
 
+def load_with_clerk_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the corrections that clerks have typed for pending rows, load, and return what became of each such row."""
+    warehouse, corrections = trial_warehouse(spark, folder, *STORED_TABLES), read_table(spark, folder, CORRECTIONS)
+    corrected = warehouse.state().pending().select("id").join(corrections.select("id").distinct(), "id")
+    correct_pending(warehouse, corrections)
+    run_load(warehouse)
+    outcomes = warehouse.state().with_lineage(STAGING).join(corrected, "id").withColumnRenamed("id", "staging_id")
+    return outcomes.select(
+        "staging_id", "processed", "reject_reason", "customer_email", "product_name", "date_key", "total_amount"
+    )
+
+
 def load_crash_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop a load after its writes, restart it, and return what readers see at each moment."""
 

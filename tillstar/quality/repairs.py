@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import one_row_each, record
 from tillstar.functions.dates import parse_date
 from tillstar.functions.free_form_dates import with_guessed_date
-from tillstar.operators.joins import Lookup, join_lookups
+from tillstar.operators.joins import Lookup, join_lookups, measured
 from tillstar.schemas import CUSTOMERS
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.staging import apply_corrections
@@ -20,14 +20,15 @@ APPLIED_CORRECTIONS = "applied_corrections"
 def suggest_corrections(pending: DataFrame, customers: DataFrame) -> DataFrame:
     """The ``id`` of each repairable row with its new ``customer_email``, its new ``sale_date``, or both.
 
-    A missing email is filled if the stored customers know exactly one for the row's name. A date that a load
-    rejects is spelled yyyy-MM-dd if it can be read in only one way, and ``replaced_date`` keeps the old text.
-    The result can be reviewed and handed to ``correct_pending``.
+    A missing email is filled if customers and pending rows together know exactly one for the row's name, and no other
+    name with that email; names that differ only in case or outer spaces are one. A date that a load rejects is
+    spelled yyyy-MM-dd if it can be read in only one way, and ``replaced_date`` keeps the old text. The result can be
+    reviewed and handed to ``correct_pending``.
     """
     text = F.col("sale_date")
     lacks_email = F.col("customer_email").isNull() & F.col("customer_name").isNotNull()
     lacks_day = text.isNotNull() & parse_date(text).isNull()
-    clues = {"customer_name": F.when(lacks_email, F.col("customer_name")), "free_form": F.when(lacks_day, text)}
+    clues = {"person": F.when(lacks_email, _loosely("customer_name")), "free_form": F.when(lacks_day, text)}
     broken = materialize(pending.where(lacks_email | lacks_day).withColumns(clues).select("id", *clues))
     is_certain = ~F.col("ambiguous")
     correction = record(
@@ -36,7 +37,7 @@ def suggest_corrections(pending: DataFrame, customers: DataFrame) -> DataFrame:
         replaced_date=F.when(is_certain, F.col("free_form")),
     )
     return (
-        with_guessed_date(join_lookups(broken, _only_emails(customers), spread_by=["id"]), F.col("free_form"))
+        with_guessed_date(join_lookups(broken, _only_emails(customers, pending), spread_by=["id"]), F.col("free_form"))
         # As a generator the guess runs once per row; a plain expression would be copied into the filter.
         .select("id", one_row_each([correction]))
         .dropna(how="all", subset=["customer_email", "sale_date"])
@@ -54,11 +55,16 @@ def repair_pending(warehouse: Warehouse) -> DataFrame:
     return corrections
 
 
-def _only_emails(customers: DataFrame) -> Lookup:
-    """The email of each name that has just one. Blank names and emails identify nobody."""
-    names = (
-        customers.where((F.trim("customer_name") != "") & (F.trim("email") != ""))
-        .groupBy("customer_name")
-        .agg(F.min("email").alias("only_email"), F.max("email").alias("last_email"))
-    )
-    return Lookup(names.where(F.col("only_email") == F.col("last_email")).drop("last_email"), ["customer_name"])
+def _only_emails(customers: DataFrame, pending: DataFrame) -> Lookup:
+    """The email of each ``person`` who has just one and shares it with nobody. Blanks identify nobody."""
+    mentions = customers.select("customer_name", "email").union(pending.select("customer_name", "customer_email"))
+    pairs = mentions.select(_loosely("customer_name").alias("person"), _loosely("email").alias("account"), "email")
+    pairs = materialize(pairs.where((F.col("person") != "") & (F.col("account") != "")).distinct())
+    private = pairs.groupBy("account").agg((F.min("person") == F.max("person")).alias("private")).where("private")
+    only = pairs.groupBy("person").agg(F.min("email").alias("only_email"), F.count("*").alias("emails"))
+    certain = only.where(F.col("emails") == 1).join(private, _loosely("only_email") == F.col("account"), "semi")
+    return Lookup(measured(certain.drop("emails")), ["person"])
+
+
+def _loosely(name: str) -> Column:
+    return F.lower(F.trim(name))
