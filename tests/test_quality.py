@@ -131,7 +131,9 @@ def test_every_product_without_a_category_gets_one_suggestion(spark, folder):
     assert all(category in categories and 0 < confidence <= 1 for *_, category, confidence in suggestions)
 
 
-def test_suggestions_for_held_out_products_beat_the_commonest_category(spark, sample_folder):
-    held_out, correct = zip(*rows(queries.category_prediction_accuracy(spark, sample_folder), "held_out", "correct"))
-    assert sum(correct) > max(held_out)
-    assert sum(correct) > 0.4 * sum(held_out)
+def test_suggestions_for_held_out_products_are_mostly_right_in_every_category(spark, sample_folder):
+    larger = sample_folder.removesuffix("0.01") + "0.1"
+    _, held_out, correct, accuracy = zip(*rows(queries.category_prediction_accuracy(spark, larger)))
+    assert accuracy == tuple(right / tried for right, tried in zip(correct, held_out))
+    assert sum(correct) > 0.75 * sum(held_out)
+    assert min(accuracy) > 0.5

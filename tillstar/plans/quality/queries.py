@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.inputs import tables, tables_by_name, trial_warehouse
 from tillstar.quality import audits, cardinality, categories, checks, duplicates, identities, reconciliation, sale_dates
+from tillstar.quality.fact_repair import repair_facts
 from tillstar.quality.history import record_quality
 from tillstar.quality.repairs import suggest_corrections
 from tillstar.schemas import CALENDAR, CUSTOMERS, FACTS, JOBS, PRODUCTS, STAGING
@@ -69,6 +70,11 @@ def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.reconcile_staging(*tables(spark, folder, STAGING, FACTS, CUSTOMERS, PRODUCTS))
 
 
+def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Take out doubled and altered facts, queue the sales without a sound fact again, and list both."""
+    return repair_facts(trial_warehouse(spark, folder, STAGING, CUSTOMERS, PRODUCTS, FACTS))
+
+
 def job_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The runs whose logged count differs from the facts stamped during them."""
     return reconciliation.reconcile_job_log(*tables(spark, folder, JOBS, FACTS))

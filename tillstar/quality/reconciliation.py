@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import union_all
 from tillstar.functions.dates import date_key, parse_date
 from tillstar.operators.intervals import count_within
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, with_members
 
-_SALE = ("email", "product_name", "date_key", "quantity", "unit_price", "total_amount")
+SALE = ("email", "product_name", "date_key", "quantity", "unit_price", "total_amount")
 
 
 def reconcile_staging(staging: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -17,20 +18,33 @@ def reconcile_staging(staging: DataFrame, facts: DataFrame, customers: DataFrame
 
     Sales are matched by their values, so this also works for facts that carry no staging id.
     """
+    return unbalanced(described_sales(staging, facts, customers, products))
+
+
+def described_sales(staging: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``SALE`` of each processed row, with its ``staging_id``, and of each fact, with its ``sale_id``.
+
+    A load under wider date rules leaves the day that it booked in the row's lineage. That counts if it is given.
+    """
+    booked = F.col("date_key") if "date_key" in staging.columns else F.lit(None)
     staged = (
         staging.where("processed")
         .withColumns({"email": F.col("customer_email"), "day": parse_date(F.col("sale_date"))})
-        .withColumn("date_key", date_key(F.col("day")))
-        .select(*_SALE, F.lit(True).alias("is_staged"))
+        .withColumn("date_key", F.coalesce(booked, date_key(F.col("day"))))
+        .select(*SALE, F.lit(True).alias("is_staged"), F.col("id").alias("staging_id"))
     )
     stored = with_members(
         facts,
         CUSTOMER.attributes(customers, "email", how="left"),
         PRODUCT.attributes(products, "product_name", how="left"),
-    ).select(*_SALE, F.lit(False).alias("is_staged"))
+    ).select(*SALE, F.lit(False).alias("is_staged"), "sale_id")
+    return union_all([staged, stored])
+
+
+def unbalanced(described: DataFrame) -> DataFrame:
+    """Each ``SALE`` whose ``staged_count`` and ``fact_count`` differ."""
     return (
-        staged.unionByName(stored)
-        .groupBy(*_SALE)
+        described.groupBy(*SALE)
         .agg(F.count_if("is_staged").alias("staged_count"), F.count_if(~F.col("is_staged")).alias("fact_count"))
         .where(F.col("staged_count") != F.col("fact_count"))
     )
