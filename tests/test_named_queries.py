@@ -63,12 +63,12 @@ def test_query_matches_its_statement_on_awkward_tables(on_awkward, awkward_folde
     assert_matches_sql(results[name].result(), statement(name), awkward_folder)
 
 
-def test_no_step_pairs_all_rows_calls_python_per_row_or_broadcasts_more_than_the_calendar(on_awkward):
+def test_no_step_pairs_all_rows_calls_python_per_row_or_broadcasts_without_checking_the_size(on_awkward):
     results, plans = on_awkward
     assert not [name for name in QUERIES if results[name].exception()]
     assert len(plans) > len(QUERIES)
     assert not [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)]
-    assert set(re.findall(r"BroadcastHashJoin\nLeft keys \[\d+\]: \[(\w+)", "".join(plans))) == {"date_key"}
+    assert not [plan for plan in plans if "BroadcastHashJoin" in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -16,16 +16,21 @@ from tillstar.warehouse.dimensions import PRODUCT, with_members
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, exact distinct buyers, items, revenue and profit per subcategory, per category and in total."""
     hierarchy = ["category", "subcategory"]
-    return (
+    # A rollup copies each row once per level, so the facts are totalled first.
+    per_buyer = (
         with_members(facts, PRODUCT.attributes(products, *hierarchy))
-        .rollup(*hierarchy)
+        .groupBy(*hierarchy, "customer_id")
+        .agg(sales_count(), F.sum("quantity").alias("items_sold"), revenue(), F.sum("profit").alias("profit"))
+    )
+    return (
+        per_buyer.rollup(*hierarchy)
         .agg(
             _finest_level("subcategory", "category").otherwise("total").alias("grain"),
-            sales_count(),
+            F.sum("sales_count").alias("sales_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            F.sum("quantity").alias("items_sold"),
-            revenue(),
-            F.sum("profit").alias("profit"),
+            F.sum("items_sold").alias("items_sold"),
+            total_of("revenue"),
+            F.sum("profit").cast(per_buyer.schema["profit"].dataType).alias("profit"),
         )
         .select("grain", *hierarchy, "sales_count", "customer_count", "items_sold", "revenue", "profit")
     )

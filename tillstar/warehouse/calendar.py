@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key, key_date
+from tillstar.operators.joins import Lookup, fits_broadcast, join_lookups
 from tillstar.schemas import CALENDAR, FACTS
 from tillstar.sources.scratch import materialize
 from tillstar.warehouse.tables import State, Warehouse
@@ -57,8 +58,11 @@ def ensure_calendar(warehouse: Warehouse) -> None:
 
 def on_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str | Column) -> DataFrame:
     """The rows whose ``date_key`` is in the calendar, with these attributes of their day."""
-    # A calendar has at most one row per day of the years 1 to 9999, however many sales there are.
-    return rows.join(F.broadcast(calendar.select("date_key", *attributes)), "date_key")
+    days = calendar.select("date_key", *attributes)
+    if rows.isStreaming:
+        return rows.join(F.broadcast(days) if fits_broadcast(days) else days, "date_key")
+    spread_by = ["sale_id"] if "sale_id" in rows.columns else rows.columns
+    return join_lookups(rows, Lookup(days, ["date_key"], "inner"), spread_by=spread_by)
 
 
 def extend_calendar(warehouse: Warehouse) -> DataFrame:
