@@ -50,7 +50,19 @@ def test_a_warehouse_can_be_run_step_by_step(spark, run, tmp_path):
 
     assert "7.50" in run("report", root)
     assert [table.count() for table in Warehouse(spark, str(root)).state().values()] == [2, 1, 2, 365, 2, 2]
-    assert spark.read.parquet(run("export", root, tmp_path / "flat").strip()).count() == 2
+    run("export", root, tmp_path / "flat")
+    assert spark.read.parquet(str(tmp_path / "flat")).count() == 2
+    assert run("repair", root, "--facts") == "action,sale_id,staging_id,date_key,total_amount\n"
+
+
+def test_no_printed_result_is_cut_short(spark, run, tmp_path):
+    root = tmp_path / "shop"
+    sales = [sale(day=f"{year}-{month}-1") for year in range(2010, 2021) for month in range(1, 13)]
+    delivery(spark, sales).write.parquet(str(tmp_path / "sales"))
+    run("build", root, tmp_path / "sales")
+    run("calendar", root, "--extend")
+    assert run("report", root).count("December") == run("refresh", root).count("December") == 11
+    assert len(run("sql", root, "SELECT * FROM dim_time WHERE year = 2020").splitlines()) == 1 + 366
 
 
 def test_analyse_prints_every_result(run, tmp_path):

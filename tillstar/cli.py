@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -15,6 +17,7 @@ from tillstar.analysis.dataset import RESULTS, analyse_csv
 from tillstar.build import build_warehouse
 from tillstar.plans.catalog import QUERIES
 from tillstar.quality.checks import check_table, quality_sweep
+from tillstar.quality.fact_repair import repair_facts
 from tillstar.quality.history import record_quality
 from tillstar.quality.repairs import repair_pending
 from tillstar.reports.published import export_sales, refresh_monthly_report
@@ -29,12 +32,9 @@ from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules
 from tillstar.warehouse.job_log import close_abandoned_runs
 from tillstar.warehouse.load import run_load
 from tillstar.warehouse.maintenance import compact_dimensions, merge_small_folders
-from tillstar.warehouse.migration import import_sqlite
 from tillstar.warehouse.staging import correct_pending, stage_csv, stage_sales
 from tillstar.warehouse.tables import Warehouse
 
-ROWS_SHOWN = 100
-
 Arguments = argparse.Namespace
 
 
@@ -48,11 +48,6 @@ def init(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.warehouse).initialise(dict(args.existing))
 
 
-def migrate(spark: SparkSession, args: Arguments) -> None:
-    """Create a warehouse from the six tables of an SQLite file."""
-    import_sqlite(spark, args.sqlite_file, args.warehouse)
-
-
 def calendar(spark: SparkSession, args: Arguments) -> None:
     """Replace the calendar, or extend it by the years of sales that fall outside it."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -77,12 +72,12 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
-    """Correct pending rows so that the next load takes them, as suggested or as a Parquet table says."""
+    """Correct pending rows so that the next load takes them, or make the facts agree with staging."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.corrections:
         correct_pending(warehouse, spark.read.parquet(args.corrections))
     else:
-        _show("corrections", repair_pending(warehouse))
+        _deliver(repair_facts(warehouse) if args.facts else repair_pending(warehouse), args.output)
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
@@ -117,8 +112,9 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
-    """Write the facts with their customer, product and day as one flat table, and print its folder."""
-    print(export_sales(Warehouse(spark, args.warehouse).state(), TableStore(spark, args.target)))
+    """Write the facts with their customer, product and day as one flat table, in place of an earlier export."""
+    if earlier := export_sales(Warehouse(spark, args.warehouse).state(), args.target):
+        print(f"the earlier export is kept at {earlier}")
 
 
 def tidy(spark: SparkSession, args: Arguments) -> None:
@@ -143,13 +139,13 @@ def analyse(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a warehouse or on a folder of <table>.parquet."""
-    _deliver(args.name, QUERIES[args.name](spark, args.folder), args.output)
+    _deliver(QUERIES[args.name](spark, args.folder), args.output)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a Spark SQL query over the six tables of a warehouse."""
     Warehouse(spark, args.warehouse).state().create_views()
-    _deliver("result", spark.sql(args.statement), args.output)
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -180,14 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     command(init, "warehouse").add_argument(
         "--existing", nargs=2, action="append", default=[], metavar=("TABLE", "PARQUET"), help="rows to start from"
     )
-    command(migrate, "warehouse", "sqlite_file")
     days = command(calendar, "warehouse")
     days.add_argument("--first", type=date.fromisoformat, default=FIRST_DAY)
     days.add_argument("--last", type=date.fromisoformat, default=LAST_DAY)
     days.add_argument("--extend", action="store_true", help="keep the calendar and add the missing years")
     command(stage, "warehouse", "sales").add_argument("--csv", action="store_true", help="the sales are CSV files")
     command(load, "warehouse", loads=True)
-    command(repair, "warehouse").add_argument("--corrections", help="Parquet with an id and any sales columns")
+    mending = command(repair, "warehouse")
+    kind = mending.add_mutually_exclusive_group()
+    kind.add_argument("--corrections", help="Parquet with an id and any sales columns, instead of the suggestions")
+    kind.add_argument("--facts", action="store_true", help="take out doubled and altered facts, and queue lost sales")
     stream = command(follow, "warehouse", "deliveries", "checkpoint", loads=True)
     stream.add_argument("--csv", action="store_true", help="the deliveries are CSV files")
     stream.add_argument("--interval", default=HOURLY)
@@ -211,8 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     named.epilog = "\n".join(f"{name:30}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     named.add_argument("folder", help="a path or URI")
-    for options in (ad_hoc, named):
-        options.add_argument("--output", help="new folder for the whole result as Parquet")
+    for options in (ad_hoc, named, mending):
+        options.add_argument("--output", help="new folder for the result as Parquet, instead of printing it as CSV")
     return parser
 
 
@@ -225,13 +223,18 @@ def _print_report(standard: StandardReport) -> None:
         _show(name, section)
 
 
-def _deliver(title: str, result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Store a result of any size, or else print all of it, fetching one partition at a time."""
     if output:
         result.write.parquet(output)
     else:
-        _show(title, result)
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerow(result.columns)
+        writer.writerows(result.toLocalIterator())
 
 
-def _show(title: str, df: DataFrame) -> None:
+def _show(title: str, summary: DataFrame) -> None:
+    """Print the whole of a result whose size does not depend on the number of sales."""
+    rows = summary.toArrow()
     print(title)
-    df.show(ROWS_SHOWN, truncate=False)
+    summary.sparkSession.createDataFrame(rows).show(rows.num_rows, truncate=False)
