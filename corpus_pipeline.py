@@ -50,7 +50,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample the sources to their weights. A document comes once per epoch that takes words of it, under its own id."""
+    """Resample the sources to their weights. A document comes once per epoch that takes from it, under its own id."""
     return _rewritten(mix_sources(_documents(docs), queries.MIX).documents(), F.lit(True), F.col("text"))
 
 
@@ -84,7 +84,8 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 def _rewritten(rows: DataFrame, changed: Column, text: Column) -> DataFrame:
     values = {"text": text, "n_chars": F.length(text)}
-    return _documents(rows.withColumns({name: F.when(changed, new).otherwise(F.col(name)) for name, new in values.items()}))
+    updates = {name: F.when(changed, value).otherwise(F.col(name)) for name, value in values.items()}
+    return _documents(rows.withColumns(updates))
 
 
 if __name__ == "__main__":
