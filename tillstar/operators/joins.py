@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,13 +13,14 @@ from tillstar.functions.columns import union_all
 from tillstar.operators.sketches import in_bounded_tasks
 from tillstar.sources.scratch import materialize
 
-# Keys with at least this share of the rows are salted. Adaptive execution splits the partition of a rarer
+# Keys with more than this share of the rows are salted. Adaptive execution splits the partition of a rarer
 # key if that is still too much for one task.
 HOT_SHARE = 0.005
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 MAX_SALTS = 8192
 
 _SALT = "_salt"
+_SKETCHED_KEYS = 3000
 
 
 @dataclass(frozen=True)
@@ -46,17 +48,17 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) ->
     """Add the columns of each lookup to the rows.
 
     A lookup within the broadcast limit is broadcast. For larger ones, a single pass over the key columns
-    sketches the frequent keys; their rows are spread over many tasks and their lookup rows repeated to match.
+    sketches the frequent keys; their rows are spread over their share of the tasks and their lookup rows repeated.
     ``spread_by`` names columns that tell rows of one key apart. The salt is their hash, not a random
     number, so a task that is run again sends every row to the same place.
     """
     large = {index: lookup.keys for index, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
-    is_hot = dict(zip(large, _hot_key_tests(rows, list(large.values())))) if large else {}
+    salts = dict(zip(large, _salt_counts(rows, list(large.values())))) if large else {}
     joined = rows
     for index, lookup in enumerate(lookups):
         if index in large:
             relevant = replace(lookup, table=narrowed(lookup.table, rows, lookup.keys))
-            joined = _salted_join(joined, relevant, is_hot[index], spread_by)
+            joined = _salted_join(joined, relevant, salts[index], spread_by)
         else:
             joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how, lookup.nulls_match)
     return joined
@@ -90,18 +92,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
-    """For each set of key columns, a test that holds for its hot keys and for at most 1 / HOT_SHARE in all."""
+def _salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+    """For each set of key columns, over how many salts a row's key is spread.
+
+    That follows the key's share of the rows, so all hot keys together add a few lookup rows per partition.
+    """
     # The cast makes both sides hash alike, even if the lookup stores a key in another type.
     digests = [F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]) for keys in key_sets]
     hashed = rows.select(*[digest.alias(f"digest_{index}") for index, digest in enumerate(digests)])
-    frequent = in_bounded_tasks(hashed).freqItems(hashed.columns, HOT_SHARE).first()
-    return [digest.isin(hot) for digest, hot in zip(digests, frequent)]
+    sketches = [F.expr(f"approx_top_k({name}, {round(1 / HOT_SHARE)}, {_SKETCHED_KEYS})") for name in hashed.columns]
+    total, *frequent = in_bounded_tasks(hashed).agg(F.count("*"), *sketches).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
 
+    def salts_of(digest: Column, counts: Sequence[tuple[int, int]]) -> Column:
+        hot = {key: count / total for key, count in counts if count / total > max(HOT_SHARE, 1 / all_salts)}
+        entries = ", ".join(f"{key}L, {math.ceil(all_salts * share)}" for key, share in hot.items())
+        return F.when(digest.isin(*hot), F.expr(f"map({entries})")[digest]).otherwise(1) if hot else F.lit(1)
 
-def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    repeated = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return [salts_of(digest, counts) for digest, counts in zip(digests, frequent)]
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    spread = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(F.hash(*spread_by), salts)).otherwise(0))
+    repeated = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread, repeated, [*lookup.keys, _SALT], lookup.how, lookup.nulls_match).drop(_SALT)
