@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.minhash import SKETCH_SCHEMA, MinHash
-from tillstar.llm.tables import Store, attach, identifier, text_bytes, working_tables
+from tillstar.llm.tables import Store, attach, identifier, probably_among, text_bytes, working_tables
 from tillstar.llm.tasks import map_groups, with_computed
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import Lookup, join_lookups
@@ -139,10 +139,16 @@ class _Comparison:
 
     def links(self, cells: DataFrame) -> DataFrame:
         """Enough confirmed links to join whatever can be joined in each ``cell``, from ``doc_id`` and ``component``."""
-        signed = join_lookups(self.store(cells), Lookup(self.signatures, ["doc_id"], "inner"), spread_by=["cell"])
+        signed = _fetched(self.store(cells), self.signatures)
         plausible = self.store(map_groups(signed, "cell", partial(_plausible_members, self.minhash), _CELL_MEMBERS))
-        fetched = join_lookups(plausible, Lookup(self.texts, ["doc_id"], "inner"), spread_by=["cell"])
-        return map_groups(fetched, "cell", partial(_spanning_links, self.minhash), "a bigint, b bigint")
+        with_texts = _fetched(plausible, self.texts)
+        return map_groups(with_texts, "cell", partial(_spanning_links, self.minhash), "a bigint, b bigint")
+
+
+def _fetched(cells: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the documents' columns to the cells. Most documents are in none, and are not shuffled."""
+    lookup = Lookup(probably_among(documents, cells, "doc_id"), ["doc_id"], "inner")
+    return join_lookups(cells, lookup, spread_by=["cell"])
 
 
 def _plausible_members(minhash: MinHash, cell: list[tuple]) -> Iterator[tuple]:

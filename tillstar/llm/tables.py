@@ -16,6 +16,9 @@ from tillstar.sources.scratch import temporary_table
 Store = Callable[[DataFrame], DataFrame]
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The Bloom filter of ``probably_among`` has at most this many words of 64 bits, and sets three bits per key.
+_FILTER_WORDS = 1 << 19
+_FILTER_SHIFTS = (46, 52, 58)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -52,3 +55,14 @@ def attach(rows: DataFrame, findings: DataFrame, keys: Mapping[str, Column]) ->
     name = f"_{uuid4().hex}"
     matches = [F.col(name)[key] == value for key, value in keys.items()]
     return rows.join(findings.select(F.struct("*").alias(name)), matches, "left"), name
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is wanted and a few others, picked during the scan so that a later join shuffles little.
+
+    The broadcast Bloom filter has a fixed greatest size. Beyond some ten million keys it lets more and more rows pass.
+    """
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {shift})))" for shift in _FILTER_SHIFTS)
+    word, mask = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)), F.expr(bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")
