@@ -32,6 +32,7 @@ from tillstar.sources.scratch import materialize
 SHINGLES_PER_TILE = 500_000
 DOCUMENTS_PER_TILE = 1000
 
+_LEAST_FILLING = 0.1
 _CELL_MEMBERS = "cell string, doc_id bigint, component bigint, signature binary"
 
 
@@ -117,9 +118,11 @@ def _unsettled_cells(members: DataFrame, labels: DataFrame, store: Store) -> Dat
     labelled = store(labelled.select("centre", "doc_id", "load", "component", "loose"))
 
     loose, loose_tiles, settled_tiles = F.col("loose"), F.col("loose_tiles"), F.col("settled_tiles")
+    loose_load, settled_load = (F.sum(F.when(side, F.col("load"))) for side in (loose, ~loose))
+    # A few loose members are cheap to repeat, so against them the settled ones are spread over more, smaller tiles.
+    filling = F.least(F.greatest(loose_load, F.lit(_LEAST_FILLING)), F.lit(1.0))
     counts = labelled.groupBy("centre").agg(
-        F.ceil(F.sum(F.when(loose, F.col("load")))).alias("loose_tiles"),
-        F.ceil(F.sum(F.when(~loose, F.col("load")))).alias("settled_tiles"),
+        F.ceil(loose_load).alias("loose_tiles"), F.ceil(settled_load / filling).alias("settled_tiles")
     )
     unsettled = Lookup(store(counts.where(loose_tiles.isNotNull())), ["centre"], "inner")
     draw = F.xxhash64("doc_id")
