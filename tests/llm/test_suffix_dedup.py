@@ -48,7 +48,8 @@ def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(symbols, repe
     order = suffix_array(data)
     assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
     suffixes = [b"", *(text[start:] for start in order)]
-    assert permuted_common_prefixes(data, order)[order].tolist() == [len(commonprefix(two)) for two in pairwise(suffixes)]
+    expected = [len(commonprefix(neighbours)) for neighbours in pairwise(suffixes)]
+    assert permuted_common_prefixes(data, order)[order].tolist() == expected
 
 
 def test_a_fibonacci_word_is_sorted_through_many_levels_of_recursion():
@@ -84,7 +85,8 @@ def test_odd_rows(spark, as_if_large):
         *[(5, prose(5, 20))] * 2,
         *[(6, prose(6, 20) + PASSAGE), (6, PASSAGE + prose(6, 20)), (7, prose(7, 20) * 3)],
         *[(8, prose(8, 10)[:30]), (9, prose(8, 10)[30:]), (10, prose(8, 10))],
-        *[(11, "a" * 30_000), (12, "b" + "a" * 50), (13, "\0" * 70), (14, "\0" * 60), (15, "ab" * 9000), (16, "ba" * 40)],
+        *[(11, "a" * 30_000), (12, "b" + "a" * 50), (13, "\0" * 70), (14, "\0" * 60)],
+        *[(15, "ab" * 9000), (16, "ba" * 40)],
     ]
     assert_like_brute_force(spark, docs)
 
@@ -110,12 +112,19 @@ def test_the_kept_text_loses_what_is_left_of_a_split_character(spark):
 @pytest.mark.parametrize("sample_share", [0.0, 0.2])
 def test_a_passage_in_every_document_is_split_over_homes_and_still_found(spark, monkeypatch, sample_share):
     monkeypatch.setattr(anchors, "SAMPLE_SHARE", sample_share)
+    monkeypatch.setattr(anchors, "COPIES_PER_HOME", 1024)
     docs = [(number, f"{prose(number % 2900, 4)} {PASSAGE[:70]} {prose(-number, 4)}") for number in range(5000)]
     homes = stretches_of(spark, docs).groupBy("home").agg(F.count_distinct("doc_id").alias("copies"))
     assert homes.agg(F.max("copies")).first()[0] < 1500
     assert_like_brute_force(spark, docs)
 
 
+def test_a_much_copied_text_is_cut_lengthwise_before_its_copies_are_split(spark):
+    stretches = stretches_of(spark, [(number, prose("copied", 300)) for number in range(5000)])
+    assert stretches.where("split").isEmpty()
+    assert stretches.groupBy("home").sum("windows").agg(F.max("sum(windows)")).first()[0] < anchors.HOME_BYTES
+
+
 def test_only_text_that_may_repeat_reaches_a_shard(spark):
     docs = [(number, prose(number, 500) + PASSAGE * (number < 2)) for number in range(50)]
     stretches = stretches_of(spark, docs).collect()

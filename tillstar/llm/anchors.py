@@ -24,8 +24,10 @@ from tillstar.llm.tasks import map_parts
 from tillstar.session import side_by_side
 
 TEXT_BYTES_PER_BUCKET = 6 << 20
-# A home holds the copies of this many bytes, and is split when they are more than this many.
-HOME_BYTES, COPIES_PER_HOME = 1024, 1024
+# A home holds the copies of this much text, and of less the more copies there are, to stay within about so many bytes.
+HOME_LENGTH, HOME_BYTES = 1024, 1 << 20
+# Beyond this many copies a shorter piece saves nothing, since each window needs its bytes. Then the copies are split.
+COPIES_PER_HOME = 1 << 14
 # A sample of the documents finds the anchors that would flood a bucket. It decides where rows go, never a result.
 SAMPLE_SHARE, SAMPLED_COPIES_PER_SALT, MAX_SALTED_ANCHORS = 1 / 256, 64, 1 << 20
 
@@ -100,7 +102,7 @@ def shared_stretches(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         _frequent_anchors(texts, winnowing).toArrow,
     )
     buckets = total // TEXT_BYTES_PER_BUCKET + int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent.sort_by("anchor")
+    frequent, copies_per_home = frequent.sort_by("anchor"), COPIES_PER_HOME
     salted, salts = frequent["anchor"].to_numpy(), _parts(frequent["count"].to_numpy(), SAMPLED_COPIES_PER_SALT)
 
     def by_anchor(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -114,7 +116,7 @@ def shared_stretches(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         yield _pack(stretches, hashes, buckets)
 
     def by_document(bucket: pa.Table) -> pa.Table:
-        homed = _send_home(_unpack(bucket))
+        homed = _send_home(_unpack(bucket), copies_per_home)
         return pa.Table.from_batches([_pack(homed, scramble(homed["doc_id"]), buckets)])
 
     anchored = map_parts(texts, by_anchor, _PACKED)
@@ -135,7 +137,7 @@ def _parts(copies: np.ndarray, limit: int) -> np.ndarray:
     return np.uint64(1) << np.ceil(np.log2(np.maximum(copies / limit, 1))).astype(np.uint64)
 
 
-def _send_home(stretches: np.ndarray) -> np.ndarray:
+def _send_home(stretches: np.ndarray, copies_per_home: int) -> np.ndarray:
     """Those stretches of a bucket whose anchor may be shared, each keyed by its home."""
     stretches = stretches.take(_stable_order(stretches["key"]))
     firsts = run_starts(stretches["key"])
@@ -149,8 +151,10 @@ def _send_home(stretches: np.ndarray) -> np.ndarray:
     places = per_anchor(np.maximum, np.where(documents == origins, stretches["start"], 0))
     shared = np.flatnonzero((origins < per_anchor(np.maximum, documents)) | stretches["split"])
 
-    homed, parts = stretches.take(shared), _parts(np.repeat(copies, copies)[shared], COPIES_PER_HOME)
-    homes = scramble(scramble(origins[shared]) + (places[shared] // HOME_BYTES).astype(np.uint64))
+    homed, crowds = stretches.take(shared), np.repeat(copies, copies)[shared]
+    cuts = _parts(np.minimum(crowds, copies_per_home), HOME_BYTES // HOME_LENGTH)
+    pieces, parts = places[shared].astype(np.uint64) * cuts // HOME_LENGTH, _parts(crowds, copies_per_home)
+    homes = scramble(scramble(scramble(origins[shared]) + cuts) + pieces)
     homed["key"] = scramble(homes + scramble(~homed["doc_id"]) % parts) >> np.uint64(33)
     homed["split"] |= parts > 1
     return homed
