@@ -61,7 +61,9 @@ def read_records(index: DataFrame) -> DataFrame:
     """
     ranges = index.select("package", "offset", "length").dropna()
     ranges = ranges.withColumn("stretch", F.floor(F.col("offset") / BYTES_PER_READ))
-    ordered = ranges.repartition("package", "stretch").sortWithinPartitions("package", "offset")
+    # A range is tiny beside its record, so adaptive execution would merge the partitions unless their number is given.
+    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = ranges.repartition(partitions, "package", "stretch").sortWithinPartitions("package", "offset")
     return map_rows(ordered, _records, RECORD_SCHEMA)
 
 
