@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import stored_rows, table, with_clashing_columns
-from tests.support import assert_rows, plan_of, rows
+from tests.support import assert_rows, recorded_writes, rows
 from tillstar.llm import queries
 from tillstar.llm.neighbours import build_index, nearest_neighbours
 from tillstar.llm.vantage_tree import VantageTree
@@ -42,10 +42,12 @@ def test_many_shards_and_blocks_equal_brute_force(spark, kind):
     vectors[::3] = vectors[0]
     embeddings = table(spark, zip(ids, vectors.tolist()), EMBEDDINGS)
     index = build_index(embeddings, leaf_size=8, shard_components=1500)
-    found = nearest_neighbours(index, embeddings.where("vec_id % 10 = 0"), 20, factor=1, block_components=200)
-    assert index.count() == 4
+    with recorded_writes() as writes:
+        found = nearest_neighbours(index, embeddings.where("vec_id % 10 = 0"), 20, factor=1, block_components=30)
+    waves = [plan for _, plan in writes if "Join" in plan]
+    assert (index.count(), len(waves)) == (4, 3)
     assert_rows(rows(found), by_brute_force(ids, vectors, ids[::10], 20))
-    assert not any(node in plan_of(found) for node in ("Broadcast", "Cartesian"))
+    assert not any(node in plan for plan in waves for node in ("Broadcast", "Cartesian"))
 
 
 def test_recall_on_the_sample(spark, sample_folder):

@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product, with a vantage-point tree per shard.
 
 Vectors are dealt to shards by a hash of their id, so neither a dense region nor a much-copied vector overloads one.
-Queries are packed into blocks, each block searches each tree, and the best of all shards are kept.
+Queries are packed into blocks, each block searches each tree, and the best of all shards are kept. The blocks go in
+waves that just fill the cluster, so the disk needed is a few times the index however many queries there are.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import is_finite
 from tillstar.llm.arrays import enumerate_runs
-from tillstar.llm.tables import identifier
+from tillstar.llm.tables import identifier, working_tables
 from tillstar.llm.tasks import map_parts, prepare_workers
 from tillstar.llm.vantage_tree import VantageTree, pack, unpack
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_path
 
 # Shards and blocks are sized by their vectors' components, of eight bytes each.
 SHARD_COMPONENTS = 1 << 20
-BLOCK_COMPONENTS = 1 << 17
+BLOCK_COMPONENTS = 1 << 19
+SEARCHES_PER_PARTITION = 4
+
+_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 def build_index(embeddings: DataFrame, leaf_size: int = 256, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
@@ -66,13 +70,23 @@ def nearest_neighbours(
 
     blocks, count = _packed(queries, block_components, lambda ids, vectors: pack(ids=ids, vectors=vectors))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    # Both sides are repeated for each cell of the grid, so that the cells are spread evenly over the tasks.
-    trees = index.select("shard", "tree", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("part"))
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    cells = trees.join(blocks.hint("merge"), ["shard", "part"])
-    found = map_parts(cells, search, "query_id bigint, vec_id bigint, score double")
+    spark, path = queries.sparkSession, scratch_path(queries.sparkSession, "neighbours")
+    per_wave = math.ceil(SEARCHES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with working_tables(spark):
+        for first in range(0, count, per_wave):
+            wave = _wave(index, shards, blocks, first, min(first + per_wave, count) - 1)
+            found = map_parts(wave, search, "query_id bigint, vec_id bigint, score double")
+            found.withColumn("rank", rank).where(F.col("rank") <= k).write.parquet(path, mode="append")
+    return spark.read.schema(_NEIGHBOURS).parquet(path)
+
+
+def _wave(index: DataFrame, shards: int, blocks: DataFrame, first: int, last: int) -> DataFrame:
+    """Each tree with each of these blocks. Both numbers are the key, which spreads the searches evenly."""
+    trees = index.select("shard", "tree", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("part"))
+    asking = blocks.where(F.col("part").between(first, last))
+    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return trees.join(asking.hint("merge"), ["shard", "part"])
 
 
 def _packed(

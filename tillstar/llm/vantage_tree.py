@@ -138,16 +138,19 @@ class Neighbours:
         self.ids[changed] = np.take_along_axis(all_ids, best, axis=1)
 
 
-def pack(**arrays: np.ndarray) -> bytes:
-    """Named arrays in NumPy's own file format."""
+def pack(vectors: np.ndarray, **arrays: np.ndarray) -> bytes:
+    """Named arrays in NumPy's own file format. The vectors are kept in single precision if that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
     stream = io.BytesIO()
-    np.savez(stream, **arrays)
+    np.savez(stream, vectors=single if np.array_equal(single, vectors) else vectors, **arrays)
     return stream.getvalue()
 
 
 def unpack(packed: bytes) -> dict[str, np.ndarray]:
     """The inverse of ``pack``."""
-    return dict(np.load(io.BytesIO(packed)))
+    arrays = dict(np.load(io.BytesIO(packed)))
+    return arrays | {"vectors": arrays["vectors"].astype(np.float64)}
 
 
 def _longest(vectors: np.ndarray) -> float:
