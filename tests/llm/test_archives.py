@@ -10,6 +10,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose, stored_rows, table, with_clashing_columns
 from tests.support import in_order, rows
@@ -90,6 +91,17 @@ def test_packages_of_other_tools(spark, tmp_path, index_name):
     assert found == [("a", b"ab\r\nc"), ("b", b"<p>"), ("c", b"x\r\n\r\ny")]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 97, 5000])
+def test_one_package_is_shared_among_tasks(spark, tmp_path, split_bytes):
+    pages = [(number, f"http://example.org/{number}", prose(number, 9000)) for number in range(60)]
+    write_archives(table(spark, pages, PAGES).coalesce(1), str(tmp_path / "packages"))
+    index = read_index(spark, str(tmp_path / "packages"), split_bytes)
+    for found in (index, read_records(index)):
+        urls, tasks = zip(*rows(found.select("url", F.spark_partition_id())))
+        assert list(urls) == sorted(url for _, url, _ in pages)
+        assert len(set(tasks)) > 1
+
+
 def test_a_filtered_index_reads_only_its_records(spark, tmp_path):
     # The first record is damaged on purpose.
     write_package(tmp_path / "a.wacz", {"a.warc": [b"\x1f\x8b broken", record("b", "text/plain", b"sound")]})

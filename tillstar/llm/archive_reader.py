@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 import posixpath
 import re
+import sys
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache, partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -25,13 +27,16 @@ from tillstar.llm import warc
 from tillstar.llm.tasks import map_rows
 from tillstar.llm.zip_directory import DEFLATED, STORED, ArchiveError, Member, members, read_range
 
+INDEX_SCHEMA = "package string, offset bigint, length bigint, url string, timestamp string, mime string"
 RECORD_SCHEMA = (
     "package string, offset bigint, record_id string, record_type string, url string, refers_to string, "
     "headers map<string, string>, payload binary, payload_digest string"
 )
 # Records that lie within one such stretch of a package go to one task, and neighbours among them are fetched together.
 BYTES_PER_READ = 1 << 20
+INDEX_BYTES_PER_SPLIT = 32 << 20
 
+_SPLIT_SCHEMA = "package string, name string, start bigint, stop bigint"
 _LONGEST_GAP = 64 << 10
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _RAW_DEFLATE, _GZIP = -zlib.MAX_WBITS, 16 + zlib.MAX_WBITS
@@ -42,15 +47,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return read_records(read_index(spark, path))
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
+def read_index(spark: SparkSession, path: str, split_bytes: int = INDEX_BYTES_PER_SPLIT) -> DataFrame:
     """One row per indexed record: its ``package``, ``offset`` and ``length``, ``url``, ``timestamp`` and ``mime``.
 
-    An empty folder gives no rows. A package that is damaged, has WARC files but no index, or has compressed them a
-    second time raises an ``ArchiveError`` that names it.
+    An uncompressed index is split among tasks like any text file. An empty folder gives no rows. A package that is
+    damaged, has WARC files but no index, or has compressed them again raises an ``ArchiveError`` that names it.
     """
     packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(path).select("path")
-    schema = "package string, offset bigint, length bigint, url string, timestamp string, mime string"
-    return map_rows(packages, lambda rows: (entry for (package,) in rows for entry in _index_entries(package)), schema)
+    splits = map_rows(packages, partial(_index_splits, split_bytes), _SPLIT_SCHEMA)
+    return map_rows(_spread(splits, "package", "name", "start"), _index_entries, INDEX_SCHEMA)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -61,9 +66,7 @@ def read_records(index: DataFrame) -> DataFrame:
     """
     ranges = index.select("package", "offset", "length").dropna()
     ranges = ranges.withColumn("stretch", F.floor(F.col("offset") / BYTES_PER_READ))
-    # A range is tiny beside its record, so adaptive execution would merge the partitions unless their number is given.
-    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = ranges.repartition(partitions, "package", "stretch").sortWithinPartitions("package", "offset")
+    ordered = _spread(ranges, "package", "stretch").sortWithinPartitions("package", "offset")
     return map_rows(ordered, _records, RECORD_SCHEMA)
 
 
@@ -75,6 +78,11 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, f"{root.rstrip('/')}/{inner}"
 
 
+def _spread(pointers: DataFrame, *keys: str) -> DataFrame:
+    """Pointers are tiny beside what they point at, so adaptive execution would merge partitions of no given number."""
+    return pointers.repartition(int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
     file_system, path = locate(package)
@@ -85,28 +93,51 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
             raise ArchiveError(f"{package}: {error}") from error
 
 
-def _index_entries(package: str) -> Iterator[tuple]:
-    with _opened(package) as file:
-        found = [member for member in members(file) if not member.name.endswith("/")]
-        warcs = [member for member in found if member.name.startswith("archive/")]
-        indexes = [member for member in found if _INDEX_NAME.fullmatch(member.name)]
-        if warcs and not indexes:
-            raise ArchiveError("there is no index")
-        if any(member.method != STORED for member in warcs):
-            raise ArchiveError("a WARC file has ZIP compression, so its records cannot be read by range")
-        places = {posixpath.basename(member.name): (member.data_offset(file), member.size) for member in warcs}
-        for index in indexes:
-            for line in _lines(_content(file, index)):
-                if line.strip() and not line.startswith(b"!"):
-                    yield package, *_index_entry(line, places)
+def _index_splits(split_bytes: int, packages: Iterator[tuple]) -> Iterator[tuple]:
+    for (package,) in packages:
+        with _opened(package) as file:
+            _, indexes = _contents(file)
+        for name, index in indexes.items():
+            step = split_bytes if index.method == STORED and not name.endswith(".gz") else sys.maxsize
+            yield from ((package, name, start, start + step) for start in range(0, index.size, step))
 
 
-def _index_entry(line: bytes, places: dict[str, tuple[int, int]]) -> tuple:
+def _index_entries(splits: Iterator[tuple]) -> Iterator[tuple]:
+    for package, *split in splits:
+        with _opened(package) as file:
+            yield from ((package, *entry) for entry in _split_entries(file, *split))
+
+
+def _split_entries(file: pa.NativeFile, name: str, start: int, stop: int) -> Iterator[tuple]:
+    """A split owns the lines that begin after its start and up to its stop; the first split also the first line."""
+    warcs, indexes = _contents(file)
+    place_of, position = cache(lambda warc_name: (warcs[warc_name].data_offset(file), warcs[warc_name].size)), start
+    for line in _lines(_content(file, indexes[name], start)):
+        if position > stop:
+            break
+        if (position > start or not start) and line.strip() and not line.startswith(b"!"):
+            yield _index_entry(line, place_of)
+        position += len(line) + 1
+
+
+def _contents(file: pa.NativeFile) -> tuple[dict[str, Member], dict[str, Member]]:
+    """The WARC files by their names without the folder, and the indexes by their full names."""
+    found = [member for member in members(file) if not member.name.endswith("/")]
+    warcs = {posixpath.basename(member.name): member for member in found if member.name.startswith("archive/")}
+    indexes = {member.name: member for member in found if _INDEX_NAME.fullmatch(member.name)}
+    if warcs and not indexes:
+        raise ArchiveError("there is no index")
+    if any(member.method != STORED for member in warcs.values()):
+        raise ArchiveError("a WARC file has ZIP compression, so its records cannot be read by range")
+    return warcs, indexes
+
+
+def _index_entry(line: bytes, place_of: Callable[[str], tuple[int, int]]) -> tuple:
     try:
         _, timestamp, details = line.decode().split(" ", 2)
         fields = json.loads(details)
         offset, length = int(fields["offset"]), int(fields["length"])
-        start, size = places[posixpath.basename(fields["filename"])]
+        start, size = place_of(posixpath.basename(fields["filename"]))
     except (ValueError, KeyError, TypeError) as error:
         raise ArchiveError(f"an index line names no record of the package: {line[:200]!r}") from error
     if offset < 0 or offset + length > size:
@@ -114,11 +145,11 @@ def _index_entry(line: bytes, places: dict[str, tuple[int, int]]) -> tuple:
     return start + offset, length, fields.get("url"), timestamp, fields.get("mime")
 
 
-def _content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
+def _content(file: pa.NativeFile, member: Member, skipped: int) -> Iterator[bytes]:
     if member.method not in (STORED, DEFLATED):
         raise ArchiveError(f"{member.name} has an unknown compression")
     start = member.data_offset(file)
-    steps = range(0, member.size, BYTES_PER_READ)
+    steps = range(skipped, member.size, BYTES_PER_READ)
     chunks = (read_range(file, start + step, min(BYTES_PER_READ, member.size - step)) for step in steps)
     if member.method == DEFLATED:
         chunks = _inflated(chunks, _RAW_DEFLATE)
