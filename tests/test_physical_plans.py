@@ -31,6 +31,10 @@ def test_facts_are_totalled_before_they_meet_their_customers(spark, sample_folde
     assert len(re.findall(r"\) Exchange\n", plan)) == 2
 
 
+def test_the_summary_and_the_months_share_a_scan_of_the_facts(spark, sample_folder):
+    assert plan_of(QUERIES["analytics_report"](spark, sample_folder)).count("fact_sales.parquet") == 3
+
+
 def test_each_task_keeps_only_its_best_products_of_a_month(spark, sample_folder):
     assert "row_number(), 5, Partial" in plan_of(QUERIES["top_products_per_month"](spark, sample_folder))
 

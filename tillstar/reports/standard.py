@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.functions.columns import conform, one_row_each, record, text_of, union_all
 from tillstar.functions.dates import month_label, month_number
-from tillstar.functions.money import avg_order_value, money_label, revenue, sales_count
+from tillstar.functions.money import avg_order_value, money_label, revenue, sales_count, total_of
 from tillstar.operators.ordering import top_rows
 from tillstar.schemas import BIGINT, CALENDAR, CUSTOMERS, DOUBLE, FACTS, INT, MONEY_TOTAL, PRODUCTS, TEXT, schema_of
 from tillstar.warehouse.calendar import on_calendar
@@ -125,15 +125,8 @@ class StandardReport:
 
     def as_table(self) -> DataFrame:
         """All sections in one table, by ``section`` and ``place``. A figure that a section lacks is null."""
-        month = month_number(F.col("year"), F.col("month"))
-        in_time_order = {"place": F.row_number().over(Window.orderBy(month)), "label": month_label(month)}
-        return _combined(
-            _TABLE,
-            sales_summary=sales_summary(self.tables[FACTS]).withColumn("place", F.lit(1)),
-            top_products=self._top_products(),
-            monthly_sales=monthly_totals(self.tables[FACTS], self.tables[CALENDAR]).withColumns(in_time_order),
-            top_customers=self._top_customers(),
-        )
+        totals = conform(_summary_and_months(self.tables[FACTS], self.tables[CALENDAR]), _TABLE)
+        return totals.union(_combined(_TABLE, top_products=self._top_products(), top_customers=self._top_customers()))
 
     def as_lines(self) -> DataFrame:
         """The summary and the two top lists as ``line_text`` for printing. A line without an amount is null."""
@@ -162,6 +155,30 @@ def _combined(schema: StructType, **sections: DataFrame) -> DataFrame:
     )
 
 
+def _summary_and_months(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Those two sections from one scan: each day's total counts for the summary and, if it has one, for its month."""
+    amounts, items = F.count("total_amount").alias("amounts"), F.sum("quantity").alias("items_sold")
+    days = facts.groupBy("date_key").agg(sales_count(), revenue(), amounts, items)
+    # One more day without sales gives the summary its row even if there are no facts.
+    days = union_all([days, facts.sparkSession.sql("SELECT 0L AS sales_count")]).join(calendar, "date_key", "left")
+    summary = record(section="sales_summary", period=None, detail=None)
+    month = record(section="monthly_sales", period=month_number(F.col("year"), F.col("month")), detail=days.month_name)
+    period, is_summary = F.col("period"), F.col("section") == "sales_summary"
+    place = F.row_number().over(Window.partitionBy("section").orderBy(period))
+    return (
+        days.select("*", one_row_each([summary, month]))
+        .where(is_summary | period.isNotNull())
+        .groupBy("section", "period", "detail")
+        .agg(
+            F.sum("sales_count").alias("sales_count"),
+            total_of("revenue"),
+            F.when(is_summary, F.try_divide(F.sum("revenue").cast(DOUBLE), F.sum("amounts"))).alias("avg_order_value"),
+            F.when(is_summary, F.sum("items_sold")).alias("items_sold"),
+        )
+        .withColumns({"place": place, "label": F.when(~is_summary, month_label(period))})
+    )
+
+
 def _summary_lines(facts: DataFrame) -> DataFrame:
     total = F.sum("total_amount")
     # The mean stays a decimal here, because a double would not land exactly on half a cent.

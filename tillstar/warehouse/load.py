@@ -140,6 +140,7 @@ def _add_facts(changes: Transaction, accepted: DataFrame, run: Run, rules: LoadR
         return
     members = changes.preview()
     keyed = with_member_keys(accepted, members.read(CUSTOMERS), members.read(PRODUCTS))
-    facts = to_facts(keyed, run.job_id, run.start_time, rules)
+    # In the order of their days, Parquet's statistics let a question about one period skip most of a file.
+    facts = to_facts(keyed.sortWithinPartitions("date_key"), run.job_id, run.start_time, rules)
     changes.append(FACTS, facts.withColumn("load_no", F.lit(changes.number)))
     changes.mark(LAST_LOAD, changes.number)
