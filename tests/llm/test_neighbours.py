@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import stored_rows, table, with_clashing_columns
 from tests.support import assert_rows, recorded_writes, rows
 from tillstar.llm import queries
-from tillstar.llm.neighbours import build_index, nearest_neighbours
+from tillstar.llm.neighbours import build_index, nearest_neighbours, recall
 from tillstar.llm.vantage_tree import VantageTree
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -59,6 +59,12 @@ def test_recall_on_the_sample(spark, sample_folder):
     assert sum(found.get(pair) == pytest.approx(score, abs=1e-12) for pair, score in exact.items()) >= 0.99 * len(exact)
 
 
+def test_recall_shows_what_a_factor_costs(spark, sample_folder):
+    embeddings = spark.read.parquet(f"{sample_folder}/embeddings.parquet")
+    index = build_index(embeddings, leaf_size=8)
+    assert recall(index, embeddings, 5, factor=1.5) > 0.99 > 0.8 > recall(index, embeddings, 5, factor=50) > 0
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     last = 2**63 - 1

@@ -81,6 +81,16 @@ def nearest_neighbours(
     return spark.read.schema(_NEIGHBOURS).parquet(path)
 
 
+def recall(index: DataFrame, queries: DataFrame, k: int, factor: float) -> float:
+    """The share of the exact neighbours that a search with this factor finds, or 1 if there are none.
+
+    Use it on a sample of the queries to choose the factor.
+    """
+    exact, found = (nearest_neighbours(index, queries, k, each) for each in (1, factor))
+    missed = exact.join(found, ["query_id", "vec_id"], "anti")
+    return 1 - missed.count() / max(exact.count(), 1)
+
+
 def _wave(index: DataFrame, shards: int, blocks: DataFrame, first: int, last: int) -> DataFrame:
     """Each tree with each of these blocks. Both numbers are the key, which spreads the searches evenly."""
     trees = index.select("shard", "tree", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("part"))
