@@ -9,6 +9,7 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -136,6 +137,17 @@ def test_written_packages_are_sound_and_give_back_every_page(spark, tmp_path):
         write_archives(table(spark, pages, PAGES), str(tmp_path))
 
 
+def test_a_task_that_fails_midway_leaves_no_second_copy(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("the executor is lost")
+
+    pages = table(spark, [(number, "http://a", prose(number, 20_000)) for number in range(100)], PAGES)
+    assert write_archives(pages.coalesce(1).mapInArrow(fail_once, PAGES), str(tmp_path / "packages")) == 100
+    assert read_archives(spark, str(tmp_path / "packages")).count() == 100
+
+
 def test_the_sample_equals_brute_force(spark, sample_folder):
     pages = stored_rows(sample_folder, "pages", "page_id", "url", "html")
     assert rows(queries.archived_pages(spark, sample_folder)) == in_order(by_brute_force(pages))
