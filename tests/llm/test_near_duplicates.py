@@ -16,6 +16,7 @@ from tests.llm.support import (
 )
 from tests.support import in_order, rows
 from tillstar.llm import near_duplicates, queries
+from tillstar.llm.comparison import Comparison
 from tillstar.llm.minhash import MinHash
 from tillstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -74,20 +75,50 @@ def test_crowded_buckets_are_tiled_and_lose_no_link(spark, monkeypatch):
     assert rows(near_duplicate_groups(table(spark, docs))) == expected
 
 
-def test_a_large_group_of_near_copies_costs_comparisons_in_proportion(spark, monkeypatch):
-    compared, links = [], near_duplicates._Comparison.links
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of cell members in each comparison."""
+    sizes, links = [], Comparison.links
 
     def counted(self, cells):
-        compared.append(cells.count())
+        sizes.append(cells.count())
         return links(self, cells)
 
-    monkeypatch.setattr(near_duplicates._Comparison, "links", counted)
+    monkeypatch.setattr(Comparison, "links", counted)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_costs_comparisons_in_proportion(spark, compared):
     base = prose("base", 150)
     docs = [(number, edited(base, number, 2 * (number != 1234))) for number in range(3000)]
     assert rows(drop_near_duplicates(table(spark, docs))) == docs[:1]
     assert sum(compared) <= 2 * len(docs)
 
 
+def test_so_does_a_group_whose_original_is_missing(spark, compared):
+    base = prose("base", 150)
+    docs = [(number, edited(base, number, 4 + number % 2)) for number in range(4000)]
+    assert drop_near_duplicates(table(spark, docs), MinHash(shingle_words=2)).count() == 1
+    assert compared[0] <= 1.05 * len(docs)
+
+
+def test_pages_of_one_template_are_not_tiled_against_each_other(spark, compared, monkeypatch):
+    memberships, with_activity = [], Comparison.with_activity
+
+    def counted(self, members):
+        memberships.append(members.count())
+        return with_activity(self, members)
+
+    monkeypatch.setattr(Comparison, "with_activity", counted)
+    template = prose("template", 104)
+    docs = [(number, f"{template} {prose(number, 17)}") for number in range(6000)]
+    docs += [(6000 + number, f"{text} and more") for number, text in docs[:10]]
+    dropped = near_duplicate_groups(table(spark, docs)).where("not kept")
+    assert rows(dropped, "doc_id", "component_id") == [(6000 + number, number) for number in range(10)]
+    # Tiling them all would put each member into some six cells of each of its neighbourhoods.
+    assert compared[1] <= 1.25 * memberships[0]
+
+
 def test_odd_rows(spark, as_if_large):
     text, other, long = prose(1, 60), prose(2, 60), prose(3, 100_000)
     docs = [

@@ -6,24 +6,25 @@ plausible are the texts fetched and their full sets compared.
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Each bucket has a centre: its member with the most company over all bands, which tends to be the text that the
    others were copied from. The buckets of one centre form its neighbourhood.
-3. Every document is compared with its best centre. That joins a group of any size at linear cost.
-4. Neighbourhoods that still span several components are cut into tiles of bounded size, and each two tiles that can
+3. Every document is compared with its best centre and a few others around it. That joins a group of any size at
+   linear cost.
+4. Where many members of a neighbourhood are still loose, as the pages of one template are, those with too many
+   shingles of their own to reach the threshold are not compared with each other. That is exact, and linear too.
+5. Neighbourhoods that still span several components are cut into tiles of bounded size, and each two tiles that can
    add a link are compared in a task of their own. No candidate is left out, however full its bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.comparison import Comparison
 from tillstar.llm.minhash import SKETCH_SCHEMA, MinHash
-from tillstar.llm.tables import Store, attach, identifier, probably_among, text_bytes, working_tables
-from tillstar.llm.tasks import map_groups, with_computed
+from tillstar.llm.tables import Store, attach, identifier, text_bytes, working_tables
+from tillstar.llm.tasks import with_computed
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import Lookup, join_lookups
 from tillstar.sources.scratch import materialize
@@ -32,8 +33,8 @@ from tillstar.sources.scratch import materialize
 SHINGLES_PER_TILE = 500_000
 DOCUMENTS_PER_TILE = 1000
 
+# Small cells and tiles are filled to this share.
 _LEAST_FILLING = 0.1
-_CELL_MEMBERS = "cell string, doc_id bigint, component bigint, signature binary"
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -50,10 +51,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         sketches = store(with_computed(texts, partial(map, minhash.sketch), SKETCH_SCHEMA, F.col("text")).drop("text"))
         sets, copies = _distinct_sets(sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)), store)
         members = _neighbourhoods(sets, store)
-        comparison = _Comparison(minhash, sets.select("doc_id", "signature"), texts, store)
+        comparison = Comparison(minhash, sets.select("doc_id", "signature"), texts, store)
 
-        labels = connected_components(copies.union(comparison.links(_pairs_with_best_centre(members))))
-        further = store(comparison.links(_unsettled_cells(members, labels, store)))
+        labels = connected_components(copies.union(comparison.links(_cells_around_best_centres(members, store))))
+        members = comparison.with_activity(store(_labelled(members, labels)))
+        further = store(comparison.links(_unsettled_cells(members, store)))
         if not further.isEmpty():
             labels = connected_components(labels.union(further))
 
@@ -92,101 +94,54 @@ def _neighbourhoods(sets: DataFrame, store: Store) -> DataFrame:
     shared = join_lookups(banded, Lookup(sizes, ["bucket"], "inner"), spread_by=["doc_id"])
     shared = store(shared.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id"))))
 
-    best = F.max(F.struct("company", F.col("doc_id").alias("centre")))
-    centres = store(shared.groupBy("bucket").agg(best.alias("best")).select("bucket", "best.*"))
+    centres = store(shared.groupBy("bucket").agg(_best_centre("doc_id"), F.max("company").alias("company")))
     members = join_lookups(shared.drop("company"), Lookup(centres, ["bucket"], "inner"), spread_by=["doc_id"])
     return store(members.groupBy("centre", "company", "doc_id").agg(F.max("load").alias("load")))
 
 
-def _pairs_with_best_centre(members: DataFrame) -> DataFrame:
-    best = members.groupBy("doc_id").agg(F.max(F.struct("company", "centre"))["centre"].alias("centre"))
-    pairs = best.where(F.col("doc_id") != F.col("centre")).select(F.array("centre", "doc_id").alias("pair"))
-    cells = pairs.select(F.col("pair").cast("string").alias("cell"), F.explode("pair").alias("doc_id"))
-    return cells.withColumn("component", F.col("doc_id"))
+def _best_centre(candidate: str) -> Column:
+    """The candidate with the most company. Of equals it is the earliest, which is likeliest to be the original."""
+    return F.min_by(candidate, F.struct(-F.col("company"), candidate)).alias("centre")
 
 
-def _unsettled_cells(members: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
-    """A cell for each two tiles of a neighbourhood, unless both lie in the centre's component.
+def _cells_around_best_centres(members: DataFrame, store: Store) -> DataFrame:
+    """Each document in one small cell with its best centre and some others that chose it."""
+    choices = members.groupBy("doc_id").agg(_best_centre("centre"), F.max("load").alias("load"))
+    followers = store(choices.where(F.col("doc_id") != F.col("centre")))
+    counts = store(followers.groupBy("centre").agg(F.ceil(F.sum("load") / _LEAST_FILLING).alias("cells")))
+    dealt = join_lookups(followers, Lookup(counts, ["centre"]), spread_by=["doc_id"])
+    dealt = dealt.select("centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "cells").alias("number"))
+    leading = counts.select("centre", "centre", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    cell = F.array("centre", "number").cast("string").alias("cell")
+    return dealt.union(leading).select(cell, "doc_id", F.col("doc_id").alias("component"))
 
-    The tiles of the other, loose members come first. The centre makes sure that there is a tile after them.
-    """
+
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each member's ``component``, and whether it is ``loose``, which is to say outside that of the centre."""
     ends = [Lookup(labels.toDF(end, f"{end}_label"), [end]) for end in ("doc_id", "centre")]
-    component = F.coalesce("doc_id_label", "doc_id")
-    labelled = join_lookups(members, *ends, spread_by=["doc_id", "centre"]).withColumns(
-        {"component": component, "loose": component != F.coalesce("centre_label", "centre")}
-    )
-    labelled = store(labelled.select("centre", "doc_id", "load", "component", "loose"))
-
-    loose, loose_tiles, settled_tiles = F.col("loose"), F.col("loose_tiles"), F.col("settled_tiles")
-    loose_load, settled_load = (F.sum(F.when(side, F.col("load"))) for side in (loose, ~loose))
-    # A few loose members are cheap to repeat, so against them the settled ones are spread over more, smaller tiles.
-    filling = F.least(F.greatest(loose_load, F.lit(_LEAST_FILLING)), F.lit(1.0))
-    counts = labelled.groupBy("centre").agg(
-        F.ceil(loose_load).alias("loose_tiles"), F.ceil(settled_load / filling).alias("settled_tiles")
+    component = F.coalesce("doc_id_label", "doc_id").alias("component")
+    loose = (component != F.coalesce("centre_label", "centre")).alias("loose")
+    labelled = join_lookups(members, *ends, spread_by=["doc_id", "centre"])
+    return labelled.select("centre", "doc_id", "load", component, loose)
+
+
+def _unsettled_cells(members: DataFrame, store: Store) -> DataFrame:
+    """A cell for each two tiles of a neighbourhood of which at least one holds ``active`` members.
+
+    Their tiles come first. At least one passive tile follows, if need be an empty one, so each is in some cell.
+    """
+    active, active_tiles, passive_tiles = F.col("active"), F.col("active_tiles"), F.col("passive_tiles")
+    active_load, passive_load = (F.sum(F.when(side, F.col("load"))) for side in (active, ~active))
+    # A few active members are cheap to repeat, so against them the passive ones are spread over more, smaller tiles.
+    filling = F.least(F.greatest(active_load, F.lit(_LEAST_FILLING)), F.lit(1.0))
+    counts = members.groupBy("centre").agg(
+        F.ceil(active_load).alias("active_tiles"),
+        F.coalesce(F.ceil(passive_load / filling), F.lit(1)).alias("passive_tiles"),
     )
-    unsettled = Lookup(store(counts.where(loose_tiles.isNotNull())), ["centre"], "inner")
+    unsettled = Lookup(store(counts.where(active_tiles.isNotNull())), ["centre"], "inner")
     draw = F.xxhash64("doc_id")
-    tile = F.when(loose, F.pmod(draw, loose_tiles)).otherwise(loose_tiles + F.pmod(draw, settled_tiles))
-    partners = F.sequence(F.lit(0), loose_tiles + F.when(loose, settled_tiles).otherwise(0) - 1)
-    tiled = join_lookups(labelled, unsettled, spread_by=["doc_id"]).withColumn("partner", F.explode(partners))
+    tile = F.when(active, F.pmod(draw, active_tiles)).otherwise(active_tiles + F.pmod(draw, passive_tiles))
+    partners = F.sequence(F.lit(0), active_tiles + F.when(active, passive_tiles).otherwise(0) - 1)
+    tiled = join_lookups(members, unsettled, spread_by=["doc_id"]).withColumn("partner", F.explode(partners))
     cell = F.array("centre", F.least(tile, "partner"), F.greatest(tile, "partner")).cast("string")
     return tiled.where(tile != F.col("partner")).select(cell.alias("cell"), "doc_id", "component")
-
-
-@dataclass(frozen=True)
-class _Comparison:
-    minhash: MinHash
-    signatures: DataFrame
-    texts: DataFrame
-    store: Store
-
-    def links(self, cells: DataFrame) -> DataFrame:
-        """Enough confirmed links to join whatever can be joined in each ``cell``, from ``doc_id`` and ``component``."""
-        signed = _fetched(self.store(cells), self.signatures)
-        plausible = self.store(map_groups(signed, "cell", partial(_plausible_members, self.minhash), _CELL_MEMBERS))
-        with_texts = _fetched(plausible, self.texts)
-        return map_groups(with_texts, "cell", partial(_spanning_links, self.minhash), "a bigint, b bigint")
-
-
-def _fetched(cells: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the documents' columns to the cells. Most documents are in none, and are not shuffled."""
-    lookup = Lookup(probably_among(documents, cells, "doc_id"), ["doc_id"], "inner")
-    return join_lookups(cells, lookup, spread_by=["cell"])
-
-
-def _plausible_members(minhash: MinHash, cell: list[tuple]) -> Iterator[tuple]:
-    """The members whose signature resembles one of another component."""
-    _, _, components, signatures = zip(*cell)
-    components, signatures = np.array(components), minhash.unpack(signatures)
-    for index, member in enumerate(cell):
-        if len(_plausible_partners(minhash, signatures, components, index)):
-            yield member
-
-
-def _plausible_partners(minhash: MinHash, signatures: np.ndarray, components: np.ndarray, index: int) -> np.ndarray:
-    alike = minhash.estimate(signatures, index) >= minhash.least_estimate
-    return np.flatnonzero(alike & (components != components[index]))
-
-
-def _spanning_links(minhash: MinHash, cell: list[tuple]) -> Iterator[tuple[int, int]]:
-    """A link for each merger of two components. Members that are joined already are not compared."""
-    _, ids, components, signatures, texts = zip(*cell)
-    components, signatures = np.array(components), minhash.unpack(signatures)
-    sets = [minhash.shingles(text) for text in texts]
-    sizes = np.array([len(shingles) for shingles in sets])
-    vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    sets, marked = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(vocabulary), bool)
-
-    for index, own in enumerate(sets):
-        partners = _plausible_partners(minhash, signatures, components, index)
-        partners = partners[(partners > index) & (sizes[partners] > 0)]
-        if not len(partners):
-            continue
-        marked[own] = True
-        hits = marked[np.concatenate([sets[partner] for partner in partners])]
-        marked[own] = False
-        common = np.add.reduceat(hits, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
-        for partner in partners[minhash.confirms(common, sizes[partners] + len(own))]:
-            if components[partner] != components[index]:
-                components[components == components[partner]] = components[index]
-                yield ids[index], ids[partner]
