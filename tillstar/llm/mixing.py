@@ -137,7 +137,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     spans many blocks. Rows with a repeated or null id count like any others.
     """
     spark = docs.sparkSession
-    size = F.coalesce(F.array_size(_words() if tokens is None else tokens), F.lit(0)).cast("bigint")
+    size = F.coalesce(_word_count() if tokens is None else F.array_size(tokens), F.lit(0)).cast("bigint")
     with working_tables(spark) as store:
         sized = store(docs.select(_row_key(tokens).alias("row"), F.col("source").cast("string"), size.alias("size")))
         sizes = _source_sizes(sized)
@@ -154,6 +154,11 @@ def _words() -> Column:
     return F.regexp_extract_all("text", F.lit(r"\S+"), 0)
 
 
+def _word_count() -> Column:
+    """Shrinks each word to one letter, since the list of a very long text's words would take far more memory."""
+    return F.length(F.regexp_replace(F.concat("text", F.lit(" .")), r"\s*+\S++", ".")) - 1
+
+
 def _row_key(tokens: Column | None) -> Column:
     content = F.col("text") if tokens is None else tokens
     return F.struct(identifier(), F.xxhash64(F.isnull("source"), "source", content).alias("variant"))
