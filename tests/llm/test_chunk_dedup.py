@@ -13,14 +13,19 @@ from tillstar.llm.chunk_dedup import GEAR, Chunker, with_repeated_chunks_removed
 
 
 def chunks_byte_by_byte(text: str | None) -> list[bytes]:
-    found, chunk, rolling = [], b"", 0
-    for character in map(str.encode, text or ""):
-        if len(chunk) >= 32 and rolling < 2**16 // 32 or len(chunk + character) > 256:
-            found, chunk = [*found, chunk], b""
-        for byte in character:
-            rolling = (2 * rolling + int(GEAR[byte])) % 2**16
-        chunk += character
-    return [*found, chunk] if chunk else found
+    data, hashes, rolling, found = (text or "").encode(), {}, 0, []
+    for place, byte in enumerate(data):
+        if byte >> 6 != 2:
+            hashes[place] = rolling
+        rolling = (2 * rolling + int(GEAR[byte])) % 2**16
+    start = 0
+    while start < len(data):
+        allowed = [place for place in range(start + 24, start + 129) if place in hashes]
+        stops = [place for place in allowed if hashes[place] < 2**16 // 24]
+        stop = stops[0] if stops else len(data) if len(data) <= start + 128 else min(allowed, key=hashes.get)
+        found.append(data[start:stop])
+        start = stop
+    return found
 
 
 def chunks(text: str) -> list[bytes]:
@@ -50,10 +55,15 @@ def test_chunks_equal_those_of_a_rolling_hash(text, repeats):
 
 def test_an_insertion_changes_only_the_chunks_near_it():
     text = prose(1, 5000)
-    assert 55 < len(text.encode()) / len(chunks(text)) < 75
+    assert 42 < len(text.encode()) / len(chunks(text)) < 54
     assert len(set(chunks(f"A {text[:9000]} new {text[9000:]}")) - set(chunks(text))) <= 6
 
 
+def test_repetitive_text_resists_shifts_too():
+    for word in prose(1, 50).split():
+        assert set(chunks(f"{word} " * 60)[2:-2]) & set(chunks("x" + f"{word} " * 60))
+
+
 def test_the_sample_equals_brute_force(spark, sample_folder):
     expected = kept_by_brute_force(stored_rows(sample_folder, "documents", "doc_id", "text"))
     assert rows(queries.repeated_chunks(spark, sample_folder), "doc_id", "text", "n_chunks") == in_order(expected)

@@ -37,32 +37,35 @@ _LONGEST_CHARACTER = 4
 class Chunker:
     """Lengths of chunks in bytes. A text's last chunk may be shorter, and none ends inside a character."""
 
-    shortest: int = 32
-    mean: int = 64
-    longest: int = 256
+    shortest: int = 24
+    mean: int = 48
+    longest: int = 128
 
     def __post_init__(self) -> None:
         if not 0 < self.shortest < self.mean <= self.longest - _LONGEST_CHARACTER:
             raise ValueError("chunk lengths must rise from shortest over mean to longest")
 
     def borders(self, text: bytes) -> list[int]:
-        """The offset at which each chunk starts, and then the text's length."""
+        """The offset at which each chunk starts, and then the text's length.
+
+        Where no hash is small enough in time, as in repetitive text, the smallest one decides. So that border too
+        follows the content.
+        """
         data = np.frombuffer(text, np.uint8)
         hashes, shift = GEAR.take(data), 1
         while shift < GEAR_BITS:
             hashes[shift:] += hashes[:-shift] << shift
             shift *= 2
-        small = hashes[:-1] < (1 << GEAR_BITS) // (self.mean - self.shortest)
-        offers = [*(np.flatnonzero(small & ~_continues(data[1:])) + 1).tolist(), len(text)]
+        inside_character = data[1:] & 0xC0 == 0x80
+        hashes = np.where(inside_character, np.int32(1 << GEAR_BITS), hashes[:-1])
+        offers = [*(np.flatnonzero(hashes < (1 << GEAR_BITS) // (self.mean - self.shortest)) + 1).tolist(), len(text)]
 
         borders, offer = [0], 0
         while (start := borders[-1]) < len(text):
-            offer = bisect_left(offers, start + self.shortest, offer, len(offers) - 1)
-            stop = offers[offer]
-            if stop > start + self.longest:
-                latest = range(start + self.longest, start + self.longest - _LONGEST_CHARACTER, -1)
-                stop = next((place for place in latest if not _continues(text[place])), latest[0])
-            borders.append(stop)
+            earliest, latest = start + self.shortest, start + self.longest
+            offer = bisect_left(offers, earliest, offer, len(offers) - 1)
+            in_time = offers[offer] <= latest
+            borders.append(offers[offer] if in_time else earliest + int(hashes[earliest - 1 : latest].argmin()))
         return borders
 
 
@@ -99,11 +102,6 @@ def with_repeated_chunks_removed(docs: DataFrame, chunker: Chunker = Chunker(),
     return with_computed(joined, partial(map, cut), f"{spans.CUT_SCHEMA}, n_chunks bigint", *inputs).drop(found)
 
 
-def _continues(byte: int | np.ndarray) -> bool | np.ndarray:
-    """Whether a byte of UTF-8 lies inside a character."""
-    return byte & 0xC0 == 0x80
-
-
 def _digests(text: bytes, borders: list[int]) -> np.ndarray:
     """The 128-bit digest of each chunk, as two numbers."""
     joined = b"".join([xxh3_128_digest(text[start:stop]) for start, stop in pairwise(borders)])
