@@ -12,6 +12,7 @@ stages accept empty tables, nulls anywhere, repeated rows and texts of any lengt
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tillstar.llm.tokenization import with_token_ids
 from tillstar.llm.toxicity import with_toxicity
 from tillstar.session import start_session
 from tillstar.sources.parquet import read_table
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, temporary_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -71,11 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each to all that the one before has kept."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents, each to all that the one before has kept.
+
+    A stage's table is removed as soon as that of the next one is written.
+    """
+    docs, (*earlier, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as stage_input:
+        for _, stage in earlier:
+            with stage_input.pop_all():
+                docs = stage_input.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _documents(rows: DataFrame) -> DataFrame:
