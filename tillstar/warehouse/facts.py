@@ -66,8 +66,12 @@ def rejects(screened: DataFrame) -> DataFrame:
 
 def expected_rejects(pending: DataFrame, customers: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The ``rejects`` that the next load will have, found without adding a member."""
-    named = pending.where(F.col("customer_name").isNotNull()).select("customer_email")
-    return rejects(screen(pending, named.union(customers.select("email")), rules))
+    return rejects(screen(pending, emails_after_load(pending, customers), rules))
+
+
+def emails_after_load(pending: DataFrame, customers: DataFrame) -> DataFrame:
+    """The emails that the customers will have once the pending rows have added theirs."""
+    return pending.where(F.col("customer_name").isNotNull()).select("customer_email").union(customers.select("email"))
 
 
 def to_facts(keyed: DataFrame, job_id: str, loaded_at: datetime, rules: LoadRules = DEFAULT_RULES) -> DataFrame:

@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS, STAGING
 from tillstar.session import side_by_side
-from tillstar.sources.store import Transaction
+from tillstar.sources.store import Snapshot, Transaction
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_member_keys, with_members
-from tillstar.warehouse.facts import DEFAULT_RULES, LoadRules, expected_rejects, rejects, screen, to_facts
+from tillstar.warehouse.facts import (
+    DEFAULT_RULES,
+    LoadRules,
+    emails_after_load,
+    expected_rejects,
+    rejects,
+    screen,
+    to_facts,
+)
 from tillstar.warehouse.job_log import Run, logged_run
 from tillstar.warehouse.tables import LAST_LOAD, STAGING_ARCHIVE, State, Warehouse, is_pending, retire_pending
 
@@ -85,12 +93,12 @@ def screen_pending(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> Da
 
 def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> LoadResult:
     spark, today = changes.store.spark, run.start_time.date()
-    new_customers, new_products = side_by_side(
+    new_customers, new_products, folders = side_by_side(
         spark,
         lambda: add_members(changes, CUSTOMER, pending, today),
         lambda: add_members(changes, PRODUCT, pending, today),
+        lambda: _changing_folders(changes.base, pending, rules),
     )
-    folders = _changing_folders(changes, rules)
     if not folders:
         return LoadResult(run.job_id, new_customers, new_products, errors_count=pending.count())
 
@@ -109,29 +117,26 @@ def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules)
     return LoadResult(run.job_id, new_customers, new_products, records_processed, errors_count)
 
 
-def _changing_folders(changes: Transaction, rules: LoadRules) -> list[str]:
+def _changing_folders(base: Snapshot, pending: DataFrame, rules: LoadRules) -> list[str]:
     """The folders of the queue that no load has seen, and those with a reject whose reason no longer holds."""
-    queue, rejected = changes.base.folders[STAGING], changes.base.marks.get(_REJECT_FOLDERS, [])
+    queue, rejected = base.folders[STAGING], base.marks.get(_REJECT_FOLDERS, [])
     seen = [folder for folder in queue if folder in rejected]
     unseen = [folder for folder in queue if folder not in rejected]
     if unseen and len(seen) >= MAX_REJECT_FOLDERS:
         return queue
 
     def faring_differently(rows: DataFrame) -> DataFrame:
-        screened = _screened(changes, rows.withColumn("earlier_reason", F.col("reject_reason")), rules)
+        emails = emails_after_load(pending, base.read(CUSTOMERS))
+        screened = screen(rows.withColumn("earlier_reason", F.col("reject_reason")), emails, rules)
         return screened.where(~F.col("reject_reason").eqNullSafe(F.col("earlier_reason")))
 
-    return unseen + changes.base.folders_with(STAGING, faring_differently, seen)
-
-
-def _screened(changes: Transaction, pending: DataFrame, rules: LoadRules) -> DataFrame:
-    return screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
+    return unseen + base.folders_with(STAGING, faring_differently, seen)
 
 
 def _settle_rows(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> None:
     """Decide once which rows load. They go to the archive and the rejects back to the queue, mostly unshuffled."""
-    outcome = {"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)}
-    flagged = _screened(changes, pending, rules).withColumns(outcome)
+    screened = screen(pending, changes.preview().read(CUSTOMERS).select("email"), rules)
+    flagged = screened.withColumns({"processed": F.col("reject_reason").isNull(), "job_id": F.lit(run.job_id)})
     changes.append_either(flagged, F.col("processed"), STAGING_ARCHIVE, STAGING)
 
 
