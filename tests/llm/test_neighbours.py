@@ -33,6 +33,20 @@ def test_a_factor_of_one_is_exact_and_larger_ones_prune_more():
     assert 0.5 > shares[0] > shares[1] > shares[2]
 
 
+@pytest.mark.parametrize("dimensions", [2, 8, 64])
+@pytest.mark.parametrize(("spread", "outlier"), [(0, 1.5), (0, 3), (0, 1e3), (0, 1e30), (0.1, 1), (0.5, 1), (1, 1)])
+def test_recall_does_not_depend_on_the_lengths_of_the_vectors(dimensions, spread, outlier):
+    generator, ids = np.random.default_rng(2), np.arange(4000)
+    vectors = generator.normal(size=(30, dimensions))[ids % 30] + generator.normal(size=(4000, dimensions)) / 2
+    vectors *= generator.lognormal(0, spread, (4000, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[-1] *= outlier
+    tree = VantageTree.build(ids, vectors, 256)
+    exact = {(query, found) for query, _, found, _ in by_brute_force(ids, vectors, range(100), 20)}
+    searches = [tree.search(ids[:100], vectors[:100], 20, factor) for factor in (1, 1.5)]
+    recalls = [np.mean([found in search.ids[query] for query, found in exact]) for search in searches]
+    assert 1 == recalls[0] >= recalls[1] > 0.95
+
+
 @pytest.mark.parametrize("kind", ["lengths", "ties"])
 def test_many_shards_and_blocks_equal_brute_force(spark, kind):
     generator, ids = np.random.default_rng(1), range(-300, 600)

@@ -54,8 +54,8 @@ def nearest_neighbours(
     reasons. Vectors of different lengths are compared as if padded with zeros. Of rows that share an id one takes part,
     that with the greatest vector. Without queries or candidates there are no rows.
     """
-    if k < 1 or not factor >= 1:
-        raise ValueError("k and the factor must be at least one")
+    if k < 1 or not 1 <= factor < math.inf:
+        raise ValueError("k and the factor must be finite and at least one")
 
     def search(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for packed_tree, packed_block in zip(part["tree"].to_pylist(), part["packed"].to_pylist()):

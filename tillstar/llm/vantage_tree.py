@@ -25,24 +25,26 @@ _PAIRS_PER_STEP = 1 << 12
 class VantageTree:
     """A complete binary tree in arrays. Node n, from 1, has the children 2n, nearer to its vantage point, and 2n + 1.
 
-    ``shells`` holds each node's least and greatest distance from its parent's vantage point, and ``borders`` where each
-    leaf's vectors start.
+    ``shells`` holds each node's least and greatest distance from its parent's vantage point, ``lengths`` the length of
+    its longest vector within the unit ball, and ``borders`` where each leaf's vectors start.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     shells: np.ndarray
+    lengths: np.ndarray
     borders: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageTree:
         """Halve the vectors at the median distance from an outlying one, until the halves fit a leaf."""
         scaled = vectors / _longest(vectors)
-        points = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+        norms = np.linalg.norm(scaled, axis=1)
+        points = np.column_stack([scaled, np.sqrt(np.maximum(1 - norms**2, 0))])
         leaves = 1 << ((len(ids) - 1) // leaf_size).bit_length()
         vantages, shells = np.zeros((leaves, points.shape[1])), np.zeros((2 * leaves, 2))
-        members = {1: np.argsort(ids, kind="stable")}
+        members, lengths = {1: np.argsort(ids, kind="stable")}, np.ones(2 * leaves)
         for node in range(1, leaves):
             rows = members.pop(node)
             own = points[rows]
@@ -50,8 +52,9 @@ class VantageTree:
             distances = np.linalg.norm(own - vantages[node], axis=1)
             for child, half in enumerate(np.array_split(np.argsort(distances, kind="stable"), 2), 2 * node):
                 members[child], shells[child] = rows[half], distances[half[[0, -1]]]
+                lengths[child] = norms[rows[half]].max()
         order = np.concatenate(list(members.values()))
-        return cls(ids[order], vectors[order], vantages, shells, np.cumsum([0, *map(len, members.values())]))
+        return cls(ids[order], vectors[order], vantages, shells, lengths, np.cumsum([0, *map(len, members.values())]))
 
     def to_bytes(self) -> bytes:
         """The tree as one value for a table."""
@@ -65,9 +68,9 @@ class VantageTree:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> Neighbours:
         """Each query's best ``k`` vectors other than those with its id.
 
-        A subtree is skipped if the triangle inequality puts it further away than the k-th best so far, divided by
-        ``factor``. With a factor of one nothing better is ever skipped. Each query first visits the leaf that it falls
-        into, so that the traversal starts with a tight radius.
+        A subtree is skipped if the triangle inequality, or the shortness of its vectors, puts it further away than the
+        k-th best so far, shrunk by ``factor``. With a factor of one nothing better is ever skipped. Each query first
+        visits the leaf that it falls into, so that the traversal starts with a tight radius.
         """
         found = Neighbours(query_ids, queries, k, _longest(self.vectors))
         leaves = len(self.borders) - 1
@@ -81,12 +84,13 @@ class VantageTree:
             found.offer(active, self.ids[rows], self.vectors[rows])
 
         def visit(node: int, active: np.ndarray, bounds: np.ndarray) -> None:
-            hopeful = bounds * factor <= found.radius(active)
+            length = self.lengths[node]
+            hopeful = np.maximum(bounds, _distance(length)) <= found.radius(active, length, factor)
             active, bounds = active[hopeful], bounds[hopeful]
             if node >= leaves:
                 scan(node, active[homes[active] != node])
             elif len(active):
-                distances = np.sqrt(np.maximum(2 - 2 * directions[active] @ self.vantages[node], 0))
+                distances = _distance(directions[active] @ self.vantages[node])
                 for child in (2 * node, 2 * node + 1):
                     least, greatest = self.shells[child]
                     visit(child, active, np.maximum.reduce([bounds, least - distances, distances - greatest]))
@@ -108,10 +112,15 @@ class Neighbours:
         lengths[self._blind] = 1
         self.directions, self._greatest = queries / lengths[:, None], lengths * longest
 
-    def radius(self, active: np.ndarray) -> np.ndarray:
-        """The distance of each query's k-th best on the unit sphere. A query without a direction rules out nothing."""
+    def radius(self, active: np.ndarray, length: float, factor: float) -> np.ndarray:
+        """How far on the unit sphere each query looks among vectors up to this length; without a direction, everywhere.
+
+        At full length that is the distance of its k-th best, divided by the factor. Shorter vectors are far from every
+        query, so the factor shrinks only the part of the squared distance that they could avoid. Otherwise a single
+        long vector would have all others pruned.
+        """
         cosines = np.where(self._blind[active], -np.inf, self.scores[active, -1] / self._greatest[active])
-        return np.sqrt(2 - 2 * (cosines - _SLACK))
+        return _distance(length - (length - cosines) / factor**2 - _SLACK)
 
     def offer(self, active: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Compare some queries with one leaf's vectors."""
@@ -153,5 +162,9 @@ def unpack(packed: bytes) -> dict[str, np.ndarray]:
     return arrays | {"vectors": arrays["vectors"].astype(np.float64)}
 
 
+def _distance(cosines: np.ndarray | float) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
 def _longest(vectors: np.ndarray) -> float:
     return np.linalg.norm(vectors, axis=1).max() or 1.0
