@@ -20,10 +20,11 @@ from tests.llm.support import (
     with_clashing_columns,
     without,
 )
-from tests.support import in_order, rows
+from tests.support import AS_IF_LARGE, in_order, recorded_writes, rows
 from tillstar.llm import anchors, queries
 from tillstar.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillstar.llm.suffix_dedup import with_repeats_removed
+from tillstar.session import changed_settings
 
 PASSAGE = prose("passage", 30)
 
@@ -91,6 +92,15 @@ def test_odd_rows(spark, as_if_large):
     assert_like_brute_force(spark, docs)
 
 
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["few_repeated_ids", "many_repeated_ids"])
+def test_a_row_that_is_repeated_thousands_of_times_is_searched_once(spark, session):
+    docs = [(1, PASSAGE), *[(2, f"<{PASSAGE}")] * 3000, (2, f"{PASSAGE}>"), (3, PASSAGE)]
+    with changed_settings(spark, session), recorded_writes() as writes:
+        kept = rows(with_repeats_removed(table(spark, docs)), "doc_id", "kept_text")
+    assert kept == [(1, PASSAGE), *[(2, "<")] * 3000, (2, ">"), (3, "")]
+    assert max(count for count, _ in writes) < 20
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     long = prose("long", 700_000)
     docs = table(spark, [(1, PASSAGE), (2, f"{long}#{PASSAGE}"), (3, long[-3000:]), (4, long[:2_000_000])])

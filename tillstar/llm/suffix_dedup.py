@@ -21,7 +21,7 @@ from tillstar.llm import spans
 from tillstar.llm.anchors import Winnowing, shared_stretches
 from tillstar.llm.arrays import enumerate_runs, joined_bytes, run_starts, split_bytes
 from tillstar.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tillstar.llm.tables import Store, attach, identifier, text_bytes, working_tables
+from tillstar.llm.tables import Store, attach, distinct_texts, identifier, text_bytes, working_tables
 from tillstar.llm.tasks import map_rows, with_computed
 from tillstar.operators.joins import Lookup, join_lookups
 from tillstar.sources.scratch import materialize
@@ -49,8 +49,8 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = 50, anchor_bytes: int
     """
     winnowing = Winnowing(min_bytes, min(anchor_bytes, min_bytes))
     keys = {"doc_id": identifier(), "variant": F.hash(text_bytes())}
-    texts = docs.select(*keys.values(), text_bytes()).toDF(*keys, "text").where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as store:
+        texts = distinct_texts(docs, store).select("doc_id", F.hash("text").alias("variant"), "text")
         verdicts = store(_judge_in_shards(texts, store(shared_stretches(texts, winnowing)), min_bytes))
         late = _judge_across_shards(verdicts.where(~F.col("repeated")), min_bytes, store)
         repeats = verdicts.where("repeated").select(*_WINDOWS).unionByName(late)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import column
+from tillstar.operators.joins import fits_broadcast
 from tillstar.session import changed_settings
 from tillstar.sources.scratch import temporary_table
 
@@ -47,6 +48,21 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda df: tables.enter_context(temporary_table(df))
 
 
+def distinct_texts(docs: DataFrame, store: Store) -> DataFrame:
+    """Each distinct pair of a non-null ``doc_id`` and the bytes of its ``text``, so that a join on ids multiplies none.
+
+    A scan of the ids finds those that repeat. As long as they fit a broadcast, no other text is shuffled or stored.
+    """
+    texts = docs.select(identifier(), text_bytes().alias("text")).where(F.col("doc_id").isNotNull())
+    repeated = store(texts.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    if not fits_broadcast(repeated):
+        return store(texts.distinct())
+    single, others = (texts.join(F.broadcast(repeated), "doc_id", how) for how in ("anti", "semi"))
+    return single.union(store(others.distinct()))
+
+
 def attach(rows: DataFrame, findings: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, str]:
     """Left-join findings as one struct column whose name clashes with none, and return that name too.
 
