@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import in_order, rows
-from tillstar.llm import near_duplicates, queries
+from tillstar.llm import comparison, near_duplicates, queries
 from tillstar.llm.comparison import Comparison
 from tillstar.llm.minhash import MinHash
 from tillstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -119,6 +119,19 @@ def test_pages_of_one_template_are_not_tiled_against_each_other(spark, compared,
     assert compared[1] <= 1.25 * memberships[0]
 
 
+def test_a_row_that_is_repeated_thousands_of_times_is_compared_once(spark, monkeypatch):
+    members, map_groups = [], comparison.map_groups
+
+    def counted(cells, *arguments):
+        members.append(cells.count())
+        return map_groups(cells, *arguments)
+
+    monkeypatch.setattr(comparison, "map_groups", counted)
+    docs = [(1, f"{prose(1, 60)} more"), *[(2, prose(1, 60))] * 3000]
+    assert rows(near_duplicate_groups(table(spark, docs)), "doc_id", "component_id") == [(key, 1) for key, _ in docs]
+    assert max(members) == 2
+
+
 def test_odd_rows(spark, as_if_large):
     text, other, long = prose(1, 60), prose(2, 60), prose(3, 100_000)
     docs = [

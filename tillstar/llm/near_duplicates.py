@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.comparison import Comparison
 from tillstar.llm.minhash import SKETCH_SCHEMA, MinHash
-from tillstar.llm.tables import Store, attach, identifier, text_bytes, working_tables
+from tillstar.llm.tables import Store, attach, distinct_texts, identifier, text_bytes, working_tables
 from tillstar.llm.tasks import with_computed
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import Lookup, join_lookups
@@ -51,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         sketches = store(with_computed(texts, partial(map, minhash.sketch), SKETCH_SCHEMA, F.col("text")).drop("text"))
         sets, copies = _distinct_sets(sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)), store)
         members = _neighbourhoods(sets, store)
-        comparison = Comparison(minhash, sets.select("doc_id", "signature"), texts, store)
+        comparison = Comparison(minhash, sets.select("doc_id", "signature"), distinct_texts(docs, store), store)
 
         labels = connected_components(copies.union(comparison.links(_cells_around_best_centres(members, store))))
         members = comparison.with_activity(store(_labelled(members, labels)))
