@@ -112,16 +112,16 @@ def _packed(
     def packed(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         return pa.table({"part": pa.array([key[0]]), "packed": [convert(*_matrix(group))]})
 
-    dealt = rows.withColumn("part", F.pmod(F.hash("vec_id"), F.lit(parts)))
+    distinct = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    dealt = distinct.withColumn("part", F.pmod(F.hash("vec_id"), F.lit(parts)))
     return materialize(dealt.groupBy("part").applyInArrow(packed, "part int, packed binary")), parts
 
 
 def _matrix(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors padded to one length."""
+    """The ids in order, and their vectors padded to one length."""
     ids, lists = group["vec_id"].to_numpy(), group["embedding"].combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     vectors = np.zeros((len(ids), lengths.max()))
     vectors[enumerate_runs(lengths)] = lists.flatten().to_numpy()
-    order = np.lexsort([*vectors.T[::-1], ids]) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
-    chosen = order[np.append(ids[order][1:] != ids[order][:-1], True)]
-    return ids[chosen], vectors[chosen]
+    order = np.argsort(ids)
+    return ids[order], vectors[order]
