@@ -125,3 +125,9 @@ def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="at most 2 sources"):
         mix_sources(table(spark, DOCS, SCHEMA), RECIPE)
+
+
+def test_each_copy_of_a_repeated_row_fills_its_own_slots(spark):
+    docs = table(spark, [(None, "a b c", "web")] * 500, "doc_id bigint, text string, source string")
+    blocks = mix_sources(docs, Recipe({"web": 1}, block_tokens=7)).blocks().collect()
+    assert sorted(token for block in blocks for token in block.tokens) == sorted("abc" * 500)

@@ -95,7 +95,7 @@ class Mix:
         """
         tokens = _words() if self.tokens is None else self.tokens
         piece = F.struct("shard", "slot", "source", "end", "first", "count")
-        rows, found = self._fetch(self.pieces.groupBy("row").agg(F.collect_list(piece).alias("pieces")))
+        rows, found = self._fetch(self.pieces.groupBy("row", "end").agg(F.collect_list(piece).alias("pieces")))
         pieces = F.col(found)["pieces"]
         filled = F.arrays_zip(pieces.alias("piece"), _slices(tokens, pieces).alias("tokens"))
         parts = rows.select(identifier(), F.inline(filled)).select("doc_id", "piece.*", "tokens")
