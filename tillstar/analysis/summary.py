@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillstar.functions.columns import as_number, column, columns_of_type, one_row_each, record, small_table
 from tillstar.operators.quantiles import QUARTILES, SUMMARY_FIGURES, column_quantiles
-from tillstar.operators.sketches import in_bounded_tasks
+from tillstar.operators.sketches import approximate_quantiles
 from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
 _APPROXIMATE = schema_of(
@@ -43,19 +43,10 @@ def approximate_quartiles(df: DataFrame, rank_error: float = 0.0005) -> DataFram
     names = numeric_columns(df)
     if not names:
         return small_table(df.sparkSession, [], _APPROXIMATE)
-    numbers = df.select(*[as_number(name).alias(name) for name in names])
-    described = (
-        record(
-            column_name=name,
-            value_count=F.count(value),
-            min_value=F.min(value),
-            max_value=F.max(value),
-            quartiles=F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error)),
-        )
-        for name, value in zip(names, map(column, names))
-    )
-    quartiles = {name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)}
-    return in_bounded_tasks(numbers).agg(one_row_each(described)).withColumns(quartiles).select(*_APPROXIMATE.names)
+    numbers = df.select(*[as_number(name).alias(f"v{position}") for position, name in enumerate(names)])
+    quartiles = {name: F.col("quantiles")[index] for index, name in enumerate(QUARTILES)}
+    found = approximate_quantiles(numbers, QUARTILES.values(), rank_error)
+    return found.withColumns({"column_name": F.lit(names)[F.col("position")], **quartiles}).select(*_APPROXIMATE.names)
 
 
 def date_summary(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import union_all
-from tillstar.operators.sketches import in_bounded_tasks
+from tillstar.operators.sketches import most_frequent
 from tillstar.sources.scratch import materialize
 
 # Keys with more than this share of the rows are salted. Adaptive execution splits the partition of a rarer
@@ -100,8 +100,10 @@ def _salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Col
     # The cast makes both sides hash alike, even if the lookup stores a key in another type.
     digests = [F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]) for keys in key_sets]
     hashed = rows.select(*[digest.alias(f"digest_{index}") for index, digest in enumerate(digests)])
-    sketches = [F.expr(f"approx_top_k({name}, {round(1 / HOT_SHARE)}, {_SKETCHED_KEYS})") for name in hashed.columns]
-    total, *frequent = in_bounded_tasks(hashed).agg(F.count("*"), *sketches).first()
+    sketched = most_frequent(hashed, round(1 / HOT_SHARE), _SKETCHED_KEYS).collect()
+    if not sketched:
+        return [F.lit(1)] * len(digests)
+    total, *frequent = sketched[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
 

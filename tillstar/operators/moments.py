@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import column, record
-from tillstar.operators.sketches import in_bounded_tasks
 
 # Up to here one aggregate per pair of columns still fits whole-stage code generation.
 MAX_COLUMNS_FOR_SUMS = 12
@@ -106,6 +105,6 @@ def _gram_by_blocks(df: DataFrame) -> DataFrame:
             gram += block.T @ block
         yield pa.record_batch({"cell": np.arange(gram.size), "part": gram.ravel()})
 
-    parts = in_bounded_tasks(df).mapInArrow(multiply, "cell bigint, part double")
+    parts = df.mapInArrow(multiply, "cell bigint, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total"))
     return cells.agg(F.sort_array(F.collect_list(F.struct("cell", "total")))["total"].alias("gram"))

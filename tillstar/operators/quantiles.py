@@ -14,17 +14,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import all_of, as_number, column, number_array, record, small_table
+from tillstar.functions.columns import all_of, as_number, column, number_array, small_table
 from tillstar.operators.joins import join_on
 from tillstar.operators.ordering import SLICE, ordered_slices
-from tillstar.operators.sketches import in_bounded_tasks
+from tillstar.operators.sketches import approximate_quantiles
 from tillstar.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_FIGURES = ("value_count", "missing_count", "min_value", "q1", "median", "mean", "q3", "max_value")
 
-# A sketch is off by at most 1 / SKETCH_ACCURACY in rank, and is read at that many even steps.
-SKETCH_ACCURACY = 1000
+# A sketch is off by at most this share in rank, and is read at this many even steps.
+SKETCH_ERROR, SKETCH_STEPS = 0.002, 1000
 MIN_SKETCHED_ROWS = 100_000
 MIN_SKETCHED_SHARE = 0.01
 # How many standard errors of the sample a bracket allows for. With five, about one in two million misses.
@@ -83,7 +83,8 @@ def group_quantiles(counts: DataFrame, group: Sequence[str], levels: Mapping[str
 def _exact_figures(numbers: DataFrame, row_count: int, levels: Mapping[str, float]) -> dict[int, dict[str, Any]]:
     """The figures of each column that has values, by its position."""
     share = min(max(MIN_SKETCHED_ROWS / row_count, MIN_SKETCHED_SHARE), 1.0)
-    sketches = in_bounded_tasks(numbers.sample(share, seed=0)).agg(*map(_sketch, numbers.columns)).first()
+    steps = (step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
+    sketches = sorted(approximate_quantiles(numbers.sample(share, seed=0), steps, SKETCH_ERROR).collect())
     errors = BRACKET_ERRORS
     while True:
         edges = [edge for sketch in sketches for p in sorted(levels.values()) for edge in _bracket(sketch, p, errors)]
@@ -95,23 +96,17 @@ def _exact_figures(numbers: DataFrame, row_count: int, levels: Mapping[str, floa
         errors *= 4
 
 
-def _sketch(name: str) -> Column:
-    """A column's number of values, and its approximate quantiles at even steps from 0 to 1."""
-    steps = number_array((step / SKETCH_ACCURACY for step in range(SKETCH_ACCURACY + 1)), DOUBLE)
-    return record(size=F.count(name), steps=F.percentile_approx(name, steps, SKETCH_ACCURACY))
-
-
 def _margin(sample_size: float, errors: float) -> float:
     """How far in rank a sketch of so many sampled values may be from the whole column, as a share."""
-    return 1 / SKETCH_ACCURACY + errors / (2 * math.sqrt(sample_size))
+    return SKETCH_ERROR + errors / (2 * math.sqrt(sample_size))
 
 
 def _bracket(sketch: Row, level: float, errors: float) -> tuple[float, float]:
-    if not sketch.size:
+    if not sketch.value_count:
         return -math.inf, math.inf
-    margin = _margin(sketch.size, errors)
-    low, high = math.floor((level - margin) * SKETCH_ACCURACY), math.ceil((level + margin) * SKETCH_ACCURACY)
-    return sketch.steps[low] if low > 0 else -math.inf, sketch.steps[high] if high < SKETCH_ACCURACY else math.inf
+    margin, steps = _margin(sketch.value_count, errors), sketch.quantiles
+    low, high = math.floor((level - margin) * SKETCH_STEPS), math.ceil((level + margin) * SKETCH_STEPS)
+    return steps[low] if low > 0 else -math.inf, steps[high] if high < SKETCH_STEPS else math.inf
 
 
 def _runs(numbers: DataFrame, edges: Sequence[float], brackets: int) -> DataFrame:

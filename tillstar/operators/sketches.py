@@ -1,20 +1,74 @@
-"""Fixed-size summaries of a whole table."""
+"""Fixed-size summaries of a whole table.
+
+Each task of the scan makes a sketch. They are merged in two levels, first by group of tasks and then over the groups,
+so the scan may have a million tasks and no merge more than about a thousand sketches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-MAX_PARTIAL_SKETCHES = 8192
+from tillstar.functions.columns import column, number_array, one_row_each, record, union_all
+from tillstar.schemas import DOUBLE
+
+TASKS_PER_MERGE = 1024
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+_TASK_GROUP = "_task_group"
 
-def in_bounded_tasks(df: DataFrame) -> DataFrame:
-    """The table in few enough partitions for one task to merge a sketch from each. Nothing is shuffled."""
-    return df.coalesce(MAX_PARTIAL_SKETCHES)
+
+def by_task_group(df: DataFrame, *keys: str) -> GroupedData:
+    """The first level. A task's rows all belong to one group, so only its sketches are shuffled."""
+    return df.withColumn(_TASK_GROUP, F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy(_TASK_GROUP, *keys)
 
 
 def distinct_sketch(value: Column) -> Column:
     """A mergeable HyperLogLog sketch of the non-null values of a bigint column."""
     return F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)
+
+
+def most_frequent(df: DataFrame, most: int, counters: int) -> DataFrame:
+    """The ``row_count``, and per column a list ``top_<position>`` of up to ``most`` items with approximate counts.
+
+    That is one row, or none for an empty table.
+    """
+    names = [f"top_{position}" for position in range(len(df.columns))]
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in names]
+    groups = by_task_group(df.toDF(*names)).agg(F.count("*").alias("row_count"), *sketches)
+    merged = [F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}), {most}) AS {name}") for name in names]
+    whole = groups.withColumn(_TASK_GROUP, F.lit(0)).groupBy(_TASK_GROUP)
+    return whole.agg(F.sum("row_count").alias("row_count"), *merged).drop(_TASK_GROUP)
+
+
+def approximate_quantiles(numbers: DataFrame, levels: Iterable[float], rank_error: float) -> DataFrame:
+    """Per ``position`` of a double column: exact ``value_count``, ``min_value`` and ``max_value``, and ``quantiles``.
+
+    Each group of tasks is stood in for by evenly spaced quantiles of its own, weighted by its size. Half of the
+    ``rank_error`` goes to their sketch and half to their spacing. A column without values has nulls but for its count.
+    """
+    count = math.ceil(1 / rank_error)
+    middles = number_array(((step + 0.5) / count for step in range(count)), DOUBLE)
+    sketches = (
+        record(
+            position=position,
+            size=F.count(value),
+            low=F.min(value),
+            high=F.max(value),
+            steps=F.percentile_approx(value, middles, 2 * count),
+        )
+        for position, value in enumerate(map(column, numbers.columns))
+    )
+    # A row of nulls gives even an empty table a group.
+    padded = union_all([numbers, numbers.sparkSession.range(1, numPartitions=1).select()])
+    steps = by_task_group(padded).agg(one_row_each(sketches)).withColumn("step", F.explode_outer("steps"))
+    return steps.groupBy("position").agg(
+        F.call_function("div", F.sum("size"), F.lit(count)).alias("value_count"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.percentile("step", number_array(levels, DOUBLE), F.col("size")).alias("quantiles"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import column, one_row_each, record, union_all
-from tillstar.operators.sketches import distinct_sketch, in_bounded_tasks
+from tillstar.operators.sketches import by_task_group, distinct_sketch, most_frequent
 
 # The sketch's counts are off by at most 3.5 n / counters, so this many counters per frequent value keep the
 # error under a tenth of the share that is looked for. Reporting from a little below that share misses none.
@@ -20,16 +20,17 @@ _REPORTED_FROM = 0.8
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones, good to about 1%."""
     # Hashing admits every type, and also the empty text, which the sketch would skip.
-    hashed = df.select(*[F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(name) for name in df.columns])
+    hashes = {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in df.columns}
+    parts = [record(size=F.count(value), sketch=distinct_sketch(value)).alias(name) for name, value in hashes.items()]
     described = (
         record(
             column_name=name,
-            value_count=F.count(column(name)),
-            approx_distinct=F.hll_sketch_estimate(distinct_sketch(column(name))),
+            value_count=F.coalesce(F.sum(column(name)["size"]), F.lit(0)),
+            approx_distinct=F.hll_sketch_estimate(F.hll_union_agg(column(name)["sketch"])),
         )
         for name in df.columns
     )
-    return in_bounded_tasks(hashed).agg(one_row_each(described))
+    return by_task_group(df).agg(*parts).agg(one_row_each(described))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -41,13 +42,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
 
 
 def _frequent_in_column(df: DataFrame, name: str, share: float) -> DataFrame:
-    most = math.ceil(2 / share)
-    value = column(name).cast("string")
-    top = F.call_function("approx_top_k", value, F.lit(most), F.lit(math.ceil(_COUNTERS_PER_FREQUENT_VALUE / share)))
+    values = df.select(column(name).cast("string").alias("value")).where(F.col("value").isNotNull())
     return (
-        in_bounded_tasks(df.where(value.isNotNull()))
-        .agg(F.count("*").alias("value_count"), top.alias("top"))
-        .select("value_count", F.inline("top").alias("key_value", "approx_count"))
+        most_frequent(values, math.ceil(2 / share), math.ceil(_COUNTERS_PER_FREQUENT_VALUE / share))
+        .select(F.col("row_count").alias("value_count"), F.inline("top_0").alias("key_value", "approx_count"))
         .where(F.col("approx_count") >= _REPORTED_FROM * share * F.col("value_count"))
         .select(F.lit(name).alias("column_name"), "key_value", "value_count", "approx_count")
     )

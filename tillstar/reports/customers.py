@@ -9,7 +9,7 @@ from tillstar.functions.dates import month_label, month_number, month_of
 from tillstar.functions.money import revenue, sales_count, total_of
 from tillstar.operators.kmeans import cluster_number
 from tillstar.operators.ordering import running_totals
-from tillstar.operators.sketches import distinct_sketch, in_bounded_tasks
+from tillstar.operators.sketches import by_task_group, distinct_sketch
 from tillstar.reports.standard import customer_totals
 from tillstar.schemas import MONEY_TOTAL
 from tillstar.sources.scratch import materialize
@@ -40,11 +40,9 @@ def active_customers(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The facts are sketched once, by month, and the longer spans merge those sketches.
     """
-    months = (
-        on_calendar(in_bounded_tasks(facts.where(F.col("customer_id").isNotNull())), calendar, "year", "month")
-        .groupBy("year", "month")
-        .agg(sales_count(), distinct_sketch(F.col("customer_id")).alias("buyers"))
-    )
+    buyer = F.col("customer_id")
+    dated = on_calendar(facts.where(buyer.isNotNull()), calendar, "year", "month")
+    months = by_task_group(dated, "year", "month").agg(sales_count(), distinct_sketch(buyer).alias("buyers"))
     year = F.col("year")
     spans = F.array(month_label(month_number(year, F.col("month"))), year.cast("string"), F.lit("all"))
     return (
