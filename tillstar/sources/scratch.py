@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor.
 
 Everything lies in one new folder below ``spark.checkpoint.dir``, which is made on first use and removed
-when the application exits.
+when the application exits. A session on one machine may leave that unset, and then uses its temporary folder.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
