@@ -6,12 +6,12 @@ However a text or its ids are cut into pieces, feeding them one after the other
 from __future__ import annotations
 
 import codecs
-import unicodedata
 from array import array
 from collections.abc import Iterable
 
 import regex
 
+from tillstar.llm.characters import WordPattern, composed, lowered
 from tillstar.llm.vocabulary import Vocabulary
 
 MAX_REMEMBERED_WORDS = 1 << 18
@@ -29,7 +29,7 @@ class Encoding(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.lookahead = vocabulary.lookahead()
-        self.words = regex.compile(vocabulary.word_pattern)
+        self.words = WordPattern(vocabulary.word_pattern)
         by_length = sorted(vocabulary.special_ids, key=len, reverse=True)
         self.specials = regex.compile("|".join(map(regex.escape, by_length)) or "(?!)")
         self.longest_special = max(map(len, by_length), default=1)
@@ -111,9 +111,8 @@ class StreamEncoder:
             text = self._uncomposed + text
             starter = None if last else _LAST_STARTER.search(text)
             stop = len(text) if last else starter.start() if starter else 0
-            text, self._uncomposed = unicodedata.normalize("NFC", text[:stop]), text[stop:]
-        # Each character is lowered on its own, so a capital sigma does not become the final form.
-        return text.replace("Σ", "σ").lower() if self._encoding.vocabulary.lowers else text
+            text, self._uncomposed = composed(text[:stop]), text[stop:]
+        return lowered(text) if self._encoding.vocabulary.lowers else text
 
     def _split(self, piece: str, last: bool) -> tuple[list[str], str]:
         """The words that are complete, and a further part of a word that is not."""
