@@ -30,6 +30,24 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_shuffle(df: DataFrame) -> int:
+    """Compute the rows and return how many records the largest shuffle on the way has written."""
+
+    def written(node: Any) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from written(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from written(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from written(node.children().apply(index))
+
+    df.collect()
+    return max(written(df._jdf.queryExecution().executedPlan()), default=0)
+
+
 @contextmanager
 def recorded_writes() -> Iterator[list[tuple[int, str]]]:
     """Yield a list that gains the number of rows and the plan of each Parquet table written in the block."""

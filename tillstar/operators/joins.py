@@ -1,10 +1,11 @@
-"""Joining many rows to lookup tables when one key may hold a large share of the rows."""
+"""Joining many rows to lookup tables when one key may hold a large share of the rows, or few rows have a match."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from tillstar.sources.scratch import materialize
 HOT_SHARE = 0.005
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 8192
+# The most 64-bit words in a key filter. Of the rows without a match it lets 1% pass at 2.5 million keys, and 25% at 10.
+FILTER_WORDS = 1 << 19
 
 _SALT = "_salt"
+_WORD, _BITS = "_word", "_bits"
 _SKETCHED_KEYS = 3000
 
 
@@ -35,8 +39,7 @@ class Lookup:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(df)
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -72,6 +75,25 @@ def join_where_needed(rows: DataFrame, needed: Column, lookup: Lookup, spread_by
     return union_all([looked_up, rows.where(~needed.eqNullSafe(True))])
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, keys: Sequence[str], keep_unmatched: bool = False) -> DataFrame:
+    """An inner join, or with ``keep_unmatched`` a left join, for a table that only a small share of the rows match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the rows that
+    pass it are shuffled. The filter keeps to the broadcast limit and misses no key; the join decides what matches.
+    """
+    how = "left" if keep_unmatched else "inner"
+    size = _filter_size(rows)
+    if size < 1 or fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    word, bits = _filter_place(_digest(rows, keys), size)
+    # Stored, so that the rows that pass and those that do not are told apart by the very same filter.
+    words = materialize(table.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)))
+    probed = rows.join(F.broadcast(words), word == F.col(_WORD), "left")
+    passes = F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits)
+    joined = probed.where(passes).drop(_WORD, _BITS).join(table, list(keys), how)
+    return union_all([joined, probed.where(~passes).drop(_WORD, _BITS)]) if keep_unmatched else joined
+
+
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table without the keys that ``rows`` lacks, if their keys fit a broadcast; otherwise all of it.
 
@@ -92,13 +114,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # The cast makes both sides hash alike, even if the lookup stores a key in another type.
+    return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _filter_size(df: DataFrame) -> int:
+    """How many words a filter may have. Each takes 16 bytes of the broadcast, with its number."""
+    return min(FILTER_WORDS, _broadcast_limit(df) // 16)
+
+
+def _filter_place(digest: Column, size: int) -> tuple[Column, Column]:
+    """The word of the filter that a key falls into, and the four bits that it sets there."""
+    positions = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions]
+    return F.pmod(digest, F.lit(size)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 def _salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
     """For each set of key columns, over how many salts a row's key is spread.
 
     That follows the key's share of the rows, so all hot keys together add a few lookup rows per partition.
     """
-    # The cast makes both sides hash alike, even if the lookup stores a key in another type.
-    digests = [F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]) for keys in key_sets]
+    digests = [_digest(rows, keys) for keys in key_sets]
     hashed = rows.select(*[digest.alias(f"digest_{index}") for index, digest in enumerate(digests)])
     sketched = most_frequent(hashed, round(1 / HOT_SHARE), _SKETCHED_KEYS).collect()
     if not sketched:

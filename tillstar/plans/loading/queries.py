@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.build import build_warehouse
 from tillstar.functions.columns import small_table, union_labelled
+from tillstar.operators.joins import join_sparse, measured
 from tillstar.plans.inputs import tables, trial_warehouse
 from tillstar.quality.checks import profile_tables
 from tillstar.quality.repairs import repair_pending
@@ -118,11 +119,12 @@ def load_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def load_with_clerk_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the corrections that clerks have typed for pending rows, load, and return what became of each such row."""
     warehouse, corrections = trial_warehouse(spark, folder, *STORED_TABLES), read_table(spark, folder, CORRECTIONS)
-    corrected = warehouse.state().pending().select("id").join(corrections.select("id").distinct(), "id")
+    pending_ids = warehouse.state().pending().select("id")
+    corrected = measured(join_sparse(pending_ids, corrections.select("id").distinct(), ["id"]))
     correct_pending(warehouse, corrections)
     run_load(warehouse)
-    outcomes = warehouse.state().with_lineage(STAGING).join(corrected, "id").withColumnRenamed("id", "staging_id")
-    return outcomes.select(
+    outcomes = join_sparse(warehouse.state().with_lineage(STAGING), corrected, ["id"])
+    return outcomes.withColumnRenamed("id", "staging_id").select(
         "staging_id", "processed", "reject_reason", "customer_email", "product_name", "date_key", "total_amount"
     )
 

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import join_sparse
 from tillstar.operators.ordering import numbered
 from tillstar.schemas import ORIGIN_COLUMNS, SALES_COLUMNS, STAGING, TEXT
 from tillstar.session import side_by_side
@@ -77,7 +78,7 @@ def apply_corrections(changes: Transaction, corrections: DataFrame) -> None:
     """``correct_pending`` as a part of a larger transaction, for corrections whose ids are known to differ."""
     names = [name for name in SALES_COLUMNS if name in corrections.columns]
     fixes = corrections.select("id", F.struct(*names).alias("fix"))
-    rows = State(changes.base).pending().join(fixes, "id", "left")
+    rows = join_sparse(State(changes.base).pending(), fixes, ["id"], keep_unmatched=True)
     replace_pending(changes, rows.withColumns({name: F.coalesce(f"fix.{name}", name) for name in names}))
 
 
