@@ -30,22 +30,32 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
-def largest_shuffle(df: DataFrame) -> int:
-    """Compute the rows and return how many records the largest shuffle on the way has written."""
+def plan_metrics(df: DataFrame, operator: str, metric: str) -> list[int]:
+    """Compute the rows and return a metric of each operator of one class on the way."""
 
-    def written(node: Any) -> Iterator[int]:
+    def values(node: Any) -> Iterator[int]:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            yield from written(node.executedPlan())
+            yield from values(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
-            yield from written(node.plan())
-        elif kind == "ShuffleExchangeExec":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
+            yield from values(node.plan())
+        elif kind == operator:
+            yield node.metrics().apply(metric).value()
         for index in range(node.children().size()):
-            yield from written(node.children().apply(index))
+            yield from values(node.children().apply(index))
 
     df.collect()
-    return max(written(df._jdf.queryExecution().executedPlan()), default=0)
+    return list(values(df._jdf.queryExecution().executedPlan()))
+
+
+def largest_shuffle(df: DataFrame) -> int:
+    """Compute the rows and return how many records the largest shuffle on the way has written."""
+    return max(plan_metrics(df, "ShuffleExchangeExec", "shuffleRecordsWritten"), default=0)
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Compute the rows and return how many were read from files for them."""
+    return sum(plan_metrics(df, "FileSourceScanExec", "numOutputRows"))
 
 
 @contextmanager

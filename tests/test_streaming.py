@@ -6,11 +6,12 @@ import os
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from tests.sales import delivery, sale
-from tests.support import rows
+from tests.support import rows, rows_scanned
 from tillstar import LoadRules, run_load, stage_sales
 from tillstar.functions.columns import conform, small_table
 from tillstar.quality.duplicates import hold_back_duplicates, release_held_sales
@@ -21,6 +22,7 @@ from tillstar.streaming import live_tables, quality, reports
 from tillstar.streaming.loading import load_continuously, publish_facts, stage_continuously, stage_csv_continuously
 from tillstar.streaming.runner import Schedule, read_line_stream, read_stream
 from tillstar.warehouse.calendar import calendar_days
+from tillstar.warehouse.facts import is_nameless, screen
 from tillstar.warehouse.load import loaded_sales
 from tillstar.warehouse.staging import CSV_QUARANTINE
 
@@ -108,6 +110,42 @@ def test_streamed_rows_load_once_and_a_reject_waits_for_its_customer(spark, ware
     assert rows(stage_sales(warehouse, delivery(spark, [sale()])), "id") == [(10,)]
 
 
+def test_a_streamed_load_reads_only_the_rows_that_each_step_needs(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, TABLES[STAGING], load_continuously, warehouse)
+    # The customers are made up for the test.
+    inbox.deliver(staged(spark, (1, sale(None, "z@example.com"), False)))
+    named = [(key, sale(), flag) for key, flag in enumerate([False, True, None] * 10, start=3)]
+    with patch("tillstar.warehouse.load.screen", wraps=screen) as screened:
+        inbox.deliver(staged(spark, (2, sale(None), False), *named))
+
+    (_, emails_for_the_retry, _), (backlog, _, _) = [call.args for call in screened.call_args_list]
+    assert rows_scanned(backlog) == 11
+    assert rows_scanned(backlog.where(is_nameless())) == 1
+    assert rows_scanned(emails_for_the_retry) == 1
+    assert rows(warehouse.read(JOBS), "records_processed", "errors_count") == [(0, 1), (11, 1)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_odd_batches_are_staged_whole_and_each_is_logged(spark, warehouse, tmp_path):
+    stage_sales(warehouse, delivery(spark, []))
+    inbox = Inbox(spark, tmp_path, TABLES[STAGING], load_continuously, warehouse)
+    # Made-up batches: nothing pending, no row, no name, and one whose repeated row brings a missing name.
+    batches = [
+        [(90, sale(), True), (91, sale(None), None)],
+        [],
+        [(1, sale(None), False), (2, sale(None, None), False), (3, [None] * 8, False)],
+        [(4, sale(""), False), (4, sale(""), False), (5, sale("Bo", None), False)],
+    ]
+    for batch in batches:
+        inbox.deliver(staged(spark, *batch))
+
+    assert rows(loaded_sales(warehouse).select("staging_id")) == [(1,), (4,), (4,)]
+    flagged = [(key, values, key in (1, 4) or flag) for batch in batches for key, values, flag in batch]
+    assert rows(warehouse.read(STAGING)) == rows(staged(spark, *flagged))
+    assert rows(warehouse.read(JOBS), "records_processed", "errors_count") == [(0, 0), (0, 0), (0, 3), (3, 3)]
+    assert rows(stage_sales(warehouse, delivery(spark, [sale()])), "id") == [(92,)]
+
+
 def test_by_default_a_stream_handles_what_is_there_and_then_waits(spark, warehouse, tmp_path):
     delivery(spark, [sale()]).write.parquet(str(tmp_path / "inbox"))
     deliveries = read_stream(spark, str(tmp_path / "inbox"), DELIVERY)

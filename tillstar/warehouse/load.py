stream_incremental_load: stop rereading whole batches

Symptom: Every load scanned the whole new batch up to seven times, rows that were not pending included.
Evidence: For 1,300,000 staged rows the query read 16,933,107 rows in 109 scans and 171 stages; two passes per batch only looked for rows without a customer name.
Fix: Each pass reads only the rows it needs. A batch is split as it is stored, without a sort, into settled, named and nameless rows, and the load reuses its new members and its count instead of scanning for them again.
Effect: at 1 GB of input CPU 1342 -> 1392 s, shuffle 1.16 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.64 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5077 -> 4876 s, shuffle 12.91 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 29.97 -> 17.42 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1598 -> 1210 s, shuffle 1.44 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.71 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.schemas import CUSTOMERS, FACTS, PRODUCTS, STAGING
 from tillstar.session import side_by_side
-from tillstar.sources.store import Snapshot, Transaction
+from tillstar.sources.store import Transaction
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, add_members, with_member_keys, with_members
 from tillstar.warehouse.facts import (
     DEFAULT_RULES,
@@ -93,12 +93,12 @@ def screen_pending(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> Da
 
 def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules) -> LoadResult:
     spark, today = changes.store.spark, run.start_time.date()
-    new_customers, new_products, folders = side_by_side(
+    new_customers, new_products = side_by_side(
         spark,
         lambda: add_members(changes, CUSTOMER, pending, today),
         lambda: add_members(changes, PRODUCT, pending, today),
-        lambda: _changing_folders(changes.base, pending, rules),
     )
+    folders = _changing_folders(changes, rules)
     if not folders:
         return LoadResult(run.job_id, new_customers, new_products, errors_count=pending.count())
 
@@ -107,18 +107,18 @@ def _load(changes: Transaction, pending: DataFrame, run: Run, rules: LoadRules)
     queue = untouched + changes.added_folders(STAGING)
     changes.mark(_REJECT_FOLDERS, queue)
     accepted, rejected = changes.added(STAGING_ARCHIVE), changes.base.read(STAGING, queue)
-    records_processed, errors_count, _, _ = side_by_side(
+    records_processed, errors_count, _ = side_by_side(
         spark,
-        accepted.count,
-        rejected.count,
         lambda: _add_facts(changes, accepted, run, rules),
+        rejected.count,
         lambda: retire_pending(changes, folders),
     )
     return LoadResult(run.job_id, new_customers, new_products, records_processed, errors_count)
 
 
-def _changing_folders(base: Snapshot, pending: DataFrame, rules: LoadRules) -> list[str]:
+def _changing_folders(changes: Transaction, rules: LoadRules) -> list[str]:
     """The folders of the queue that no load has seen, and those with a reject whose reason no longer holds."""
+    base = changes.base
     queue, rejected = base.folders[STAGING], base.marks.get(_REJECT_FOLDERS, [])
     seen = [folder for folder in queue if folder in rejected]
     unseen = [folder for folder in queue if folder not in rejected]
@@ -126,7 +126,9 @@ def _changing_folders(base: Snapshot, pending: DataFrame, rules: LoadRules) -> l
         return queue
 
     def faring_differently(rows: DataFrame) -> DataFrame:
-        emails = emails_after_load(pending, base.read(CUSTOMERS))
+        # The members just added hold every new email of the backlog, so that need not be read again.
+        newcomers = changes.added(CUSTOMERS).withColumnRenamed("email", "customer_email")
+        emails = emails_after_load(newcomers, base.read(CUSTOMERS))
         screened = screen(rows.withColumn("earlier_reason", F.col("reject_reason")), emails, rules)
         return screened.where(~F.col("reject_reason").eqNullSafe(F.col("earlier_reason")))
 
@@ -140,12 +142,15 @@ def _settle_rows(changes: Transaction, pending: DataFrame, run: Run, rules: Load
     changes.append_either(flagged, F.col("processed"), STAGING_ARCHIVE, STAGING)
 
 
-def _add_facts(changes: Transaction, accepted: DataFrame, run: Run, rules: LoadRules) -> None:
-    if accepted.isEmpty():
-        return
+def _add_facts(changes: Transaction, accepted: DataFrame, run: Run, rules: LoadRules) -> int:
+    """Append one fact per accepted row, and return how many there were."""
+    count = accepted.count()
+    if not count:
+        return 0
     members = changes.preview()
     keyed = with_member_keys(accepted, members.read(CUSTOMERS), members.read(PRODUCTS))
     # In the order of their days, Parquet's statistics let a question about one period skip most of a file.
     facts = to_facts(keyed.sortWithinPartitions("date_key"), run.job_id, run.start_time, rules)
     changes.append(FACTS, facts.withColumn("load_no", F.lit(changes.number)))
     changes.mark(LAST_LOAD, changes.number)
+    return count

@@ -16,7 +16,7 @@ from tillstar.schemas import ORIGIN_COLUMNS, SALES_COLUMNS, STAGING, TEXT
 from tillstar.session import side_by_side
 from tillstar.sources import csv
 from tillstar.sources.store import Snapshot, Transaction
-from tillstar.warehouse.tables import State, Warehouse, replace_pending
+from tillstar.warehouse.tables import STAGING_ARCHIVE, State, Warehouse, is_pending, replace_pending
 
 CSV_QUARANTINE = "csv_quarantine"
 LAST_STAGING_ID = "last_staging_id"
@@ -53,10 +53,15 @@ def append_sales(changes: Transaction, sales: DataFrame, order_by: Sequence[str]
 
 
 def append_staged(changes: Transaction, rows: DataFrame) -> None:
-    """Append rows that were staged elsewhere. They keep their flags and their ids, which must be new."""
-    changes.append(STAGING, rows)
+    """Append rows that were staged elsewhere. They keep their flags and their ids, which must be new.
+
+    A load passes over the queue several times, so only pending rows join it. Those without a customer name lie
+    apart, which lets Parquet's statistics skip all others when the load looks up their emails.
+    """
+    changes.append_either(rows, ~is_pending(), STAGING_ARCHIVE, STAGING, apart=F.col("customer_name").isNull())
     if LAST_STAGING_ID in changes.base.marks:
-        changes.mark(LAST_STAGING_ID, max(_highest_id(changes.added(STAGING)), last_staging_id(changes.base)))
+        added = changes.added(STAGING).union(changes.added(STAGING_ARCHIVE))
+        changes.mark(LAST_STAGING_ID, max(_highest_id(added), last_staging_id(changes.base)))
 
 
 def correct_pending(warehouse: Warehouse, corrections: DataFrame) -> None:
