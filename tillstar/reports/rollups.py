category_rollup: count buyers before the rollup

Symptom: The report shuffled about three times as much as its input tables hold.
Evidence: 43 of 75 shuffle MB came from copying every buyer's row, with its sums, to all three levels for the distinct count; another 16 MB carried those sums per buyer.
Fix: Amounts are summed per subcategory within each task, apart from the buyers. Each buyer is counted at their first row of a level, so the rollup gets one row per subcategory. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 285 -> 254 s, shuffle 0.67 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 152 MB; at 6 GB of input CPU 1082 -> 781 s, shuffle 4.86 -> 2.11 GB, spill 0.11 -> 0.11 GB, read 1.24 -> 1.24 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 977 -> 977 MB; with hot keys, at 1 GB of input CPU 242 -> 224 s, shuffle 0.54 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 118 MB.

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import revenue, sales_count, total_of
@@ -16,21 +16,36 @@ from tillstar.warehouse.dimensions import PRODUCT, with_members
 def category_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, exact distinct buyers, items, revenue and profit per subcategory, per category and in total."""
     hierarchy = ["category", "subcategory"]
-    # A rollup copies each row once per level, so the facts are totalled first.
-    per_buyer = (
-        with_members(facts, PRODUCT.attributes(products, *hierarchy))
-        .groupBy(*hierarchy, "customer_id")
-        .agg(sales_count(), F.sum("quantity").alias("items_sold"), revenue(), F.sum("profit").alias("profit"))
+    sales = with_members(facts, PRODUCT.attributes(products, *hierarchy))
+    grouped = _totals_and_buyers(sales, *hierarchy)
+    totals = [
+        F.sum("sales_count").alias("sales_count"),
+        F.sum("items_sold").alias("items_sold"),
+        total_of("revenue"),
+        F.sum("profit").cast(grouped.schema["profit"].dataType).alias("profit"),
+    ]
+    # A buyer has one row per subcategory. Counting only their first row in a category, or their first of all, gives
+    # numbers that add up to the distinct buyers of that level, so the rollup needs no customer ids.
+    by_category = Window.partitionBy("customer_id").orderBy("category")
+    placed = grouped.withColumns({"place": F.row_number().over(by_category), "first": F.rank().over(by_category)})
+    is_buyer = F.col("customer_id").isNotNull()
+    per_subcategory = placed.groupBy(*hierarchy).agg(
+        *totals,
+        F.count_if(is_buyer).alias("buyers"),
+        F.count_if(is_buyer & (F.col("place") == F.col("first"))).alias("first_in_category"),
+        F.count_if(is_buyer & (F.col("place") == 1)).alias("first_of_all"),
+    )
+    customer_count = (
+        F.when(F.grouping("subcategory") == 0, F.sum("buyers"))
+        .when(F.grouping("category") == 0, F.sum("first_in_category"))
+        .otherwise(F.sum("first_of_all"))
     )
     return (
-        per_buyer.rollup(*hierarchy)
+        per_subcategory.rollup(*hierarchy)
         .agg(
             _finest_level("subcategory", "category").otherwise("total").alias("grain"),
-            F.sum("sales_count").alias("sales_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.sum("items_sold").alias("items_sold"),
-            total_of("revenue"),
-            F.sum("profit").cast(per_buyer.schema["profit"].dataType).alias("profit"),
+            customer_count.alias("customer_count"),
+            *totals,
         )
         .select("grain", *hierarchy, "sales_count", "customer_count", "items_sold", "revenue", "profit")
     )
@@ -55,6 +70,24 @@ def geography_rollup(facts: DataFrame, customers: DataFrame, calendar: DataFrame
     )
 
 
+def _totals_and_buyers(sales: DataFrame, *group: str) -> DataFrame:
+    """Per group, one row with its totals and a null ``customer_id``, and one row without totals for each buyer.
+
+    Kept apart like this, the amounts are summed within each task instead of being shuffled once per buyer.
+    """
+    for_totals = F.col("for_totals")
+    return (
+        sales.withColumn("for_totals", F.explode(F.lit([True, False])))
+        .groupBy(*group, F.when(~for_totals, F.col("customer_id")).alias("customer_id"))
+        .agg(
+            F.count_if(for_totals).alias("sales_count"),
+            F.sum(F.when(for_totals, F.col("quantity"))).alias("items_sold"),
+            F.sum(F.when(for_totals, F.col("total_amount"))).alias("revenue"),
+            F.sum(F.when(for_totals, F.col("profit"))).alias("profit"),
+        )
+    )
+
+
 def _finest_level(finest: str, *coarser: str) -> Column:
     level = F.when(F.grouping(finest) == 0, finest)
     for name in coarser:
