@@ -10,7 +10,9 @@ from tillstar.functions.dates import date_key, parse_date
 from tillstar.operators.intervals import count_within
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, with_members
 
-SALE = ("email", "product_name", "date_key", "quantity", "unit_price", "total_amount")
+_TEXTS = ("email", "product_name")
+_NUMBERS = ("date_key", "quantity", "unit_price", "total_amount")
+SALE = (*_TEXTS, *_NUMBERS)
 
 
 def reconcile_staging(staging: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -18,7 +20,8 @@ def reconcile_staging(staging: DataFrame, facts: DataFrame, customers: DataFrame
 
     Sales are matched by their values, so this also works for facts that carry no staging id.
     """
-    return unbalanced(described_sales(staging, facts, customers, products))
+    # Here a fact's id only spreads hot members over tasks. A short hash does that without shuffling the whole UUID.
+    return unbalanced(described_sales(staging, facts.withColumn("sale_id", F.hash("sale_id")), customers, products))
 
 
 def described_sales(staging: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,10 +46,12 @@ def described_sales(staging: DataFrame, facts: DataFrame, customers: DataFrame,
 
 def unbalanced(described: DataFrame) -> DataFrame:
     """Each ``SALE`` whose ``staged_count`` and ``fact_count`` differ."""
+    # The shuffle compresses better when the numbers come before the two texts.
     return (
-        described.groupBy(*SALE)
+        described.groupBy(*_NUMBERS, *_TEXTS)
         .agg(F.count_if("is_staged").alias("staged_count"), F.count_if(~F.col("is_staged")).alias("fact_count"))
         .where(F.col("staged_count") != F.col("fact_count"))
+        .select(*SALE, "staged_count", "fact_count")
     )
 
 
